@@ -1,6 +1,6 @@
 """SQL literals, for stating a large constant in one expression instead of one call per item."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 
 def sql_string(text: str) -> str:
@@ -10,7 +10,12 @@ def sql_string(text: str) -> str:
 
 def sql_array(texts: Sequence[str]) -> str:
     """`texts` as a SQL array of strings."""
-    return f"CAST(array({', '.join(map(sql_string, texts))}) AS array<string>)"
+    return f"CAST({sql_list(map(sql_string, texts))} AS array<string>)"
+
+
+def sql_list(items: Iterable[object]) -> str:
+    """Numbers or SQL expressions as a SQL array."""
+    return f"array({', '.join(map(str, items))})"
 
 
 def sql_name(name: str) -> str:

@@ -5,7 +5,7 @@ Unbounded repeats are possessive, so values of any length are matched in linear
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from colsight.functions.text import ALPHANUMERIC, SPACE, WORD
 
@@ -51,11 +51,13 @@ BOROUGH_LETTERS = ("K", "M", "Q", "R", "X")
 NAME_EDGE_CHARACTERS = "[]+,/-._;"
 
 
-def _any_of(keywords: Iterable[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, keywords)) + ")"
+def _any_of(keywords: Sequence[str]) -> str:
+    """One of the keywords. Testing the first character first saves trying each in turn."""
+    initials = re.escape("".join(sorted({keyword[0] for keyword in keywords})))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, keywords))})"
 
 
-def _any_token(words: Iterable[str]) -> str:
+def _any_token(words: Sequence[str]) -> str:
     return rf"(?:\A|[^{ALPHANUMERIC}_]){_any_of(words)}(?!{WORD})"
 
 
@@ -82,7 +84,7 @@ TWO_CAPITALS = rf"\A[A-Z]\.*+{SPACE}*+[A-Z]"
 # For the lower-cased value.
 WEBSITE = rf"\A(?:https?://)?(?:{_HOST_LABEL}\.)++{WORD}{{2,}}+(?:/[^{SPACE}]*+)?\z"
 ADDRESS = rf"\d(?:th|st|rd)?{SPACE}++{_any_of(STREET_SUFFIXES)}[^{ALPHANUMERIC}_]?(?:{SPACE}|\z)"
-STREET_NAME = rf"{_any_of(STREET_SUFFIXES + PLACE_SUFFIXES)}{SPACE}*+\z"
+STREET_NAME = rf"(?s)\A(?>.*[^{SPACE}])(?<={'|'.join(STREET_SUFFIXES + PLACE_SUFFIXES)})"
 SCHOOL = _any_of(SCHOOL_KEYWORDS)
 COLLEGE = _any_of(COLLEGE_KEYWORDS)
 

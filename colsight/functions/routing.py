@@ -83,17 +83,22 @@ ROUTES = (
 )
 
 
-def candidate_types(upper_name: str, routes: Sequence[Route] = ROUTES) -> Column:
-    """The ordered candidates for the upper-cased names in column `upper_name`; [] if none."""
-    unknown = {name for route in routes for name in route.candidates} - set(SEMANTIC_TYPES)
-    if unknown:
-        raise ValueError(f"Routes name unknown semantic types: {sorted(unknown)}")
+def route_number(upper_name: str, routes: Sequence[Route] = ROUTES) -> str:
+    """SQL for the position of the first route that a name takes, or `len(routes)` if none."""
     branches = " ".join(
-        f"WHEN {_passes(upper_name, test)} THEN {sql_array(route.candidates)}"
-        for route in routes
+        f"WHEN {_passes(upper_name, test)} THEN {number}"
+        for number, route in enumerate(routes)
         for test in route.names
     )
-    return F.expr(f"CASE {branches} ELSE {sql_array([])} END" if branches else sql_array([]))
+    return f"CASE {branches} ELSE {len(routes)} END" if branches else str(len(routes))
+
+
+def candidate_lists(routes: Sequence[Route] = ROUTES) -> list[Sequence[str]]:
+    """The candidates for each result of `route_number`."""
+    unknown = {name for route in routes for name in route.candidates} - set(SEMANTIC_TYPES)
+    if unknown:
+        raise ValueError(f"Routes name unknown semantic types: {sorted(unknown)}")
+    return [*(route.candidates for route in routes), []]
 
 
 def header_labels(column_name: Column | str) -> Column:

@@ -1,9 +1,9 @@
-"""Similarity of a value and a dictionary term by their longest common subsequence (LCS)."""
+"""Similarity of a value and a dictionary term by their longest common subsequence (LCS).
 
-from dataclasses import dataclass
+Everything here takes and returns SQL expressions.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
 # Two Unicode noncharacters: the first pads terms, the second stands in for it in the data.
 _PAD = "\uffff"
@@ -15,79 +15,71 @@ class Similarity:
     """When a value of length m counts as a misspelling of a term of length n.
 
     Their score is 200 * LCS / (m + n). It must round to at least `threshold`, the lengths may
-    differ by at most `band`, and the value needs `min_length` characters. The methods take the
-    names of string columns.
+    differ by at most `band`, and the value needs `min_length` characters.
+
+    To find such pairs by an equi-join, a value is cut into one piece more than it may have edits.
+    An edit spoils at most one piece, so every qualifying term contains a piece intact and near
+    its place (Li et al., "Pass-Join", VLDB 2011).
     """
 
     threshold: int = 88
     band: int = 2
     min_length: int = 5
 
-    def accepts(self, value: str, term: str) -> Column:
-        """Whether the pair qualifies. A banded edit distance rejects most pairs early."""
-        m, n = f"length({value})", f"length({term})"
-        needed = self._needed(m, n)
-        return F.expr(f"""
-            CASE
-                WHEN {m} < {self.min_length} OR abs({m} - {n}) > {self.band} THEN false
-                WHEN {needed} > least({m}, {n}) THEN false
-                WHEN levenshtein({value}, {term}, {m} + {n} - 2 * {needed}) < 0 THEN false
-                ELSE {self._common(value, term)} >= {needed}
-            END""")
-
-    def score(self, value: str, term: str) -> Column:
-        """The unrounded score of a pair that qualifies."""
-        return F.expr(f"200D * {self._common(value, term)} / (length({value}) + length({term}))")
-
-    def value_keys(self, value: str) -> Column:
-        """Join keys of a value: its text, cut into one piece more than it may have edits.
-
-        An edit spoils at most one piece, so every qualifying term contains a piece intact and
-        near its place (Li et al., "Pass-Join", VLDB 2011).
-        """
-        m = f"length({value})"
-        return F.expr(f"transform({self._pieces(m)}, piece -> {self._key(value, m, '0')})")
-
-    def term_keys(self, term: str) -> Column:
-        """Join keys of a term: each piece that a qualifying value could have kept intact."""
-        n = f"length({term})"
-        needed = self._needed("m", n)
-        lengths = f"""filter(sequence({n} - {self.band}, {n} + {self.band}),
-                             m -> m >= {self.min_length} AND {needed} <= least(m, {n}))"""
-        shifts = f"sequence({needed} - m, {n} - {needed})"
-        return F.expr(f"""
-            array_distinct(flatten(transform({lengths}, m ->
-                flatten(transform({self._pieces('m')}, piece ->
-                    transform({shifts}, shift -> {self._key(term, 'm', 'shift')}))))))""")
-
-    def _needed(self, m: str, n: str) -> str:
-        """The shortest common subsequence with which the score rounds up to the threshold."""
-        return f"int(({2 * self.threshold - 1}L * ({m} + {n}) + 399) DIV 400)"
-
-    def _most_edits(self, m: str) -> str:
-        return f"({201 - 2 * self.threshold}L * (2 * {m} + {self.band}) DIV 200)"
-
-    def _pieces(self, m: str) -> str:
-        return f"sequence(0, {self._most_edits(m)})"
-
-    def _key(self, text: str, m: str, shift: str) -> str:
-        start = f"(piece * {m} DIV ({self._most_edits(m)} + 1))"
-        end = f"((piece + 1) * {m} DIV ({self._most_edits(m)} + 1))"
-        piece_text = f"substring({text}, int({start} + {shift} + 1), int({end} - {start}))"
-        return f"concat_ws(':', {m}, piece, {piece_text})"
-
-    def _common(self, value: str, term: str) -> str:
-        """The LCS length: exact for a pair that qualifies, and never too high for another.
-
-        With padding around each of the term's characters, whatever the value has in excess can
-        be substituted for padding. The edit distance is then the padded length minus the LCS, so
-        the built-in `levenshtein` does the dynamic programming.
+    def piece_count(self, m: str) -> str:
+        """How many pieces a value of length `m` is cut into."""
+        return f"int({201 - 2 * self.threshold}L * (2 * {m} + {self.band}) DIV 200 + 1)"
+
+    def term_entries(self, term: str) -> str:
+        """A term's (key, slack) entries: each piece that a qualifying value could have kept.
+
+        `slack` is how many characters of such a value may be left out of the common subsequence.
         """
-        m, n = f"length({value})", f"length({term})"
-        value, term = (f"replace({text}, '{_PAD}', '{_PAD_STAND_IN}')" for text in (value, term))
-        gap = f"({m} - {self._needed(m, n)})"
-        padded = f"concat_ws(repeat('{_PAD}', {gap}), '', split({term}, ''), '')"
-        return f"({n} + ({n} + 1) * {gap} - levenshtein({value}, {padded}))"
+        n, pieces = f"length({term})", self.piece_count("m")
+        needed = f"int(({2 * self.threshold - 1}L * (m + {n}) + 399) DIV 400)"
+        cuts = f"""filter(
+            transform(sequence({n} - {self.band}, {n} + {self.band}), m ->
+                struct(m AS m, {pieces} AS pieces, m - {needed} AS slack, {n} - m AS excess)),
+            cut -> cut.m >= {self.min_length} AND cut.slack >= greatest(0, -cut.excess))"""
+        # Some intact piece has no more edits on either side than there are pieces on that side.
+        shifts = """filter(sequence(-cut.slack, cut.slack + cut.excess),
+                           s -> abs(s) <= piece AND abs(cut.excess - s) < cut.pieces - piece)"""
+        shifted = f"IF(shift < 0, space(-shift) || {term}, substring({term}, shift + 1))"
+        key = piece_key(shifted, "cut.m", "cut.pieces", "piece")
+        return f"""
+            flatten(transform({cuts}, cut ->
+                flatten(transform(sequence(0, cut.pieces - 1), piece ->
+                    transform({shifts}, shift -> struct({key} AS key, cut.slack AS slack))))))"""
 
 
 MISSPELLING = Similarity()
+
+
+def piece_key(value: str, length: str, pieces: str, piece: str) -> str:
+    """The join key of one of a value's pieces, counting from 0."""
+    start, end = f"{piece} * {length} DIV {pieces}", f"({piece} + 1) * {length} DIV {pieces}"
+    text = f"substring(substring({value}, 1, int({end})), int({start}) + 1)"
+    return f"concat_ws(':', string({length}), string({piece}), {text})"
+
+
+def qualifies(value: str, term: str, slack: str) -> str:
+    """Whether a value qualifies for a term with whose entry it shares a key.
+
+    A banded edit distance rejects most pairs before their common subsequence is needed.
+    """
+    edits = f"2 * {slack} + length({term}) - length({value})"
+    enough = f"{common_length(value, term, slack)} >= length({value}) - {slack}"
+    return f"IF(levenshtein({value}, {term}, {edits}) < 0, false, {enough})"
+
+
+def common_length(value: str, term: str, slack: str) -> str:
+    """The LCS length if it is within `slack` of the value's length, and otherwise no more than it.
+
+    With padding around each of the term's characters, whatever the value has in excess can be
+    substituted for padding. The edit distance is then the padded length minus the LCS, so the
+    built-in `levenshtein` does the dynamic programming.
+    """
+    padded_length = f"length({term}) * ({slack} + 1) + {slack}"
+    value, term = (f"replace({text}, '{_PAD}', '{_PAD_STAND_IN}')" for text in (value, term))
+    padded = f"concat_ws(repeat('{_PAD}', {slack}), '', split({term}, ''), '')"
+    return f"({padded_length} - levenshtein({value}, {padded}))"

@@ -1,68 +1,86 @@
 """Apply the detectors to value counts.
 
 However many types are tried, the plan is one pass: each value is paired with its candidate types,
-the rules whose condition holds emit their keys, one join finds the keys in the lexicon, and the
-rules with enough keys found are counted up. Value counts that come straight from an aggregation
-are already partitioned by value, so with a broadcast lexicon all this adds no shuffle.
+the rules whose condition holds emit their keys, one join finds the keys in the lexicon, and one
+aggregate gathers the rules that hold into the bits of `holding`. Value counts that come straight
+from an aggregation are already partitioned by value, so with a broadcast lexicon all this adds no
+shuffle.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.literals import sql_array
-from colsight.functions.routing import OTHER, ROUTES, SEMANTIC_TYPES, Route, candidate_types
+from colsight.functions.literals import sql_array, sql_list
+from colsight.functions.routing import (
+    OTHER,
+    ROUTES,
+    SEMANTIC_TYPES,
+    Route,
+    candidate_lists,
+    route_number,
+)
 from colsight.functions.text import tokens
-from colsight.operators.detectors import Rule, detector
-from colsight.operators.lexicon import keep_found, longest_term
+from colsight.operators.detectors import DETECTORS, Rule
+from colsight.operators.lexicon import NOTHING, keep_found, probe_inputs
 from colsight.workspace import Measured
 
-
-class _Rulebook(NamedTuple):
-    """The detectors of several types as expressions that choose by the row's `candidate`."""
-
-    text: Column
-    words: Column
-    attempts: Column
-    type_of_rule: Column
-    name_of_rule: Column
+# In a plan, types and rules go by their position here. A rule's position is also its bit.
+_TYPES = list(DETECTORS)
+_RULES = [(name, rule) for name, detector in DETECTORS.items() for rule in detector.rules]
 
 
 def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Add the ordered `candidates` that each row's `column_name` suggests."""
-    named = frame.withColumn("upper_name", F.upper("column_name"))
-    return named.withColumn("candidates", candidate_types("upper_name", routes)).drop("upper_name")
+    lists = sql_list(map(sql_array, candidate_lists(routes)))
+    return _with_route(frame, routes).selectExpr(*frame.columns, f"{lists}[route] AS candidates")
 
 
 def detect(
     values: DataFrame, semantic_types: Sequence[str], lexicon: Measured | None = None
 ) -> DataFrame:
-    """Search value counts for a few types, shuffling only the rows that match.
+    """Search value counts for a few types, shuffling only the rows that may match.
 
     Returns each matching row once per `semantic_type`, with the rule in `matched_by`. The input
     may repeat a value; the repeats' `freq` is added up.
     """
-    book = _rulebook(tuple(semantic_types))
     identity = [name for name in values.columns if name != "freq"]
-    if not any(detector(name).uses_lexicon for name in semantic_types):
-        attempts = _attempts(_with_candidates(values, semantic_types), book, None)
-        matches = attempts.groupBy(*identity, "rule").agg(F.expr("sum(freq) AS freq"))
-        return matches.select(*values.columns, book.type_of_rule, book.name_of_rule)
-    found = _found_keys(_with_candidates(values, semantic_types), book, lexicon)
-    pooled = found.groupBy(*identity, "priority", "rule", "needed", "key").agg(
-        F.expr("sum(freq) AS freq")
+    rules = _rules_of(semantic_types)
+    filled = values.where("cell_value != ''")
+    found = _found_keys(filled, semantic_types, _type_numbers(semantic_types), lexicon)
+    pooled = found.groupBy(*identity, "rule", "key_count", "i").agg(F.expr("sum(freq) AS freq"))
+    if len(rules) == len(semantic_types) and all(r.probe.count == "1" for r in rules.values()):
+        # One key decides each type, so there is nothing to gather.
+        judged = pooled.selectExpr("*", "shiftleft(1L, rule) AS holding")
+    else:
+        judged = pooled.groupBy(*values.columns).agg(_holding(semantic_types))
+    named = name_matches(judged, semantic_types)
+    return named.select(*values.columns, "semantic_type", "matched_by")
+
+
+def try_all_rules(values: DataFrame, lexicon: Measured) -> DataFrame:
+    """The distinct rows of `values` that match any type, with all the rules that are `holding`."""
+    found = _found_keys(values, SEMANTIC_TYPES, _type_numbers(SEMANTIC_TYPES), lexicon)
+    return found.groupBy(*values.columns).agg(_holding(SEMANTIC_TYPES))
+
+
+def name_matches(judged: DataFrame, semantic_types: Sequence[str] = SEMANTIC_TYPES) -> DataFrame:
+    """Each row once per `semantic_type` with a rule in `holding`, the first as `matched_by`."""
+    types = sql_list(f"struct('{name}', {_mask(name)})" for name in semantic_types)
+    matches = judged.selectExpr("*", f"inline({types}) AS (semantic_type, mask)")
+    first_rule = "bit_count((holding & mask) ^ ((holding & mask) - 1)) - 1"
+    rule_names = sql_array([rule.matched_by for _, rule in _RULES])
+    return matches.where("holding & mask != 0").selectExpr(
+        *judged.columns, "semantic_type", f"{rule_names}[{first_rule}] AS matched_by"
     )
-    return _first_rule_per_type(pooled.repartition(*identity), values.columns, book)
 
 
 def match_all_types(values: DataFrame, lexicon: Measured) -> DataFrame:
     """Each distinct row of `values` once per `semantic_type` that it matches, with `matched_by`."""
-    book = _rulebook(SEMANTIC_TYPES)
-    found = _found_keys(_with_candidates(values, SEMANTIC_TYPES), book, lexicon)
-    return _first_rule_per_type(found, values.columns, book)
+    return name_matches(try_all_rules(values, lexicon)).drop("holding")
 
 
 def classify_values(
@@ -73,84 +91,105 @@ def classify_values(
     Adds `semantic_type`, OTHER if none matches, and `priority`, the type's position among the
     candidates, in which OTHER comes last.
     """
-    book = _rulebook((*SEMANTIC_TYPES, OTHER))
-    tried = F.array_append("candidates", OTHER)
-    routed = route_columns(values, routes).withColumn("candidates", tried)
-    holding = _holding_rules(_found_keys(routed, book, lexicon), values.columns)
-    best = holding.groupBy(*values.columns).agg(
-        F.expr("min(priority) AS priority"), F.expr("min_by(rule, priority) AS rule")
+    lists = [[*candidates, OTHER] for candidates in candidate_lists(routes)]
+    candidates = f"{sql_list(map(_type_numbers, lists))}[route]"
+    found = _found_keys(_with_route(values, routes), _TYPES, candidates, lexicon)
+    judged = found.groupBy(*values.columns, "route").agg(_holding(_TYPES))
+    masks = f"{sql_list(sql_list(map(_mask, names)) for names in lists)}[route] AS masks"
+    places = range(max(map(len, lists)))
+    matches = " ".join(f"WHEN holding & get(masks, {n}) != 0 THEN {n}" for n in places)
+    return judged.selectExpr("*", masks).selectExpr(
+        *values.columns,
+        f"CASE {matches} END AS priority",
+        f"{sql_list(map(sql_array, lists))}[route][priority] AS semantic_type",
     )
-    return best.select(*values.columns, book.type_of_rule, "priority")
 
 
-def _with_candidates(values: DataFrame, semantic_types: Sequence[str]) -> DataFrame:
-    filled = values.where("cell_value != ''")
-    return filled.withColumn("candidates", F.expr(sql_array(semantic_types)))
+def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    named = frame.selectExpr("*", "coalesce(upper(column_name), '') AS upper_name")
+    return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
 
 
-def _attempts(routed: DataFrame, book: _Rulebook, lexicon: Measured | None) -> DataFrame:
-    """One row per value, candidate and rule whose condition holds, with the rule's `keys`."""
-    columns = [name for name in routed.columns if name != "candidates"]
-    pairs = routed.selectExpr(
-        *columns,
-        f"{longest_term(lexicon)} AS longest_term",
-        "posexplode_outer(candidates) AS (priority, candidate)",
+def _found_keys(
+    values: DataFrame, types: Sequence[str], candidates: str, lexicon: Measured | None
+) -> DataFrame:
+    """One row per value, `rule` and number `i` of those of its `key_count` keys that are found."""
+    rules = _rules_of(types)
+    rules_of_type = f"{sql_list(sql_list(_rules_of([name])) for name in _TYPES)}[type]"
+    text, words = _cleaned_forms(tuple(types))
+    attempts = (
+        values.selectExpr("*", f"explode({candidates}) AS type")
+        .select("*", text)
+        .select("*", words)
+        .selectExpr("*", *probe_inputs(lexicon))
+        .selectExpr("*", f"explode({rules_of_type}) AS rule")
+        .selectExpr("*", f"{_by_rule(rules, _key_count)} AS key_count")
+        .selectExpr("*", "explode(IF(key_count > 0, sequence(0, key_count - 1), NULL)) AS i")
     )
-    prepared = pairs.withColumn("text", book.text).withColumn("words", book.words)
-    attempts = prepared.select(*columns, "priority", "text", book.attempts.alias("attempts"))
-    rules = attempts.selectExpr(*columns, "priority", "text", "inline_outer(attempts)")
-    return rules.where("keys IS NOT NULL")
-
-
-def _found_keys(routed: DataFrame, book: _Rulebook, lexicon: Measured | None) -> DataFrame:
+    if all(rule.probe == NOTHING for rule in rules.values()):
+        return attempts
     if lexicon is None:
         raise ValueError("These semantic types need a lexicon; see build_lexicon.")
-    attempts = _attempts(routed, book, lexicon)
-    counted = attempts.withColumn("needed", F.expr("IF(any_key, 1, size(keys))"))
-    probes = counted.withColumn("key", F.explode_outer("keys")).drop("keys", "any_key")
-    return keep_found(probes, lexicon)
+    section = _by_rule(rules, lambda rule: rule.probe.section)
+    key = _by_rule(rules, lambda rule: rule.probe.key)
+    return keep_found(attempts.selectExpr("*", f"{section} AS section", f"{key} AS key"), lexicon)
 
 
-def _holding_rules(found: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counted = found.groupBy(*columns, "priority", "rule", "needed").agg(F.expr("count(*) AS found"))
-    return counted.where("found >= needed")
+@cache
+def _cleaned_forms(types: tuple[str, ...]) -> tuple[Column, Column]:
+    """`text` and `words` as the row's candidate `type` wants them."""
 
+    def is_among(names: Iterable[str]) -> Column:
+        return F.expr(_is_among("type", map(_TYPES.index, names)))
 
-def _first_rule_per_type(found: DataFrame, columns: Sequence[str], book: _Rulebook) -> DataFrame:
-    holding = _holding_rules(found, columns)
-    first = holding.groupBy(*columns, "priority").agg(F.expr("min(rule) AS rule"))
-    return first.select(*columns, book.type_of_rule, book.name_of_rule)
+    forms = [
+        F.when(is_among(n for n in types if DETECTORS[n].clean is clean), clean("cell_value"))
+        for clean in dict.fromkeys(DETECTORS[name].clean for name in types)
+    ]
+    words = F.when(is_among(name for name in types if DETECTORS[name].uses_words), tokens("text"))
+    return F.coalesce(*forms, F.lit("")).alias("text"), words.alias("words")
 
 
-@cache
-def _rulebook(semantic_types: tuple[str, ...]) -> _Rulebook:
-    numbered = [(name, rule) for name in semantic_types for rule in detector(name).rules]
-    attempts = {name: [] for name in semantic_types}
-    for number, (name, rule) in enumerate(numbered):
-        attempts[name].append(_attempt(number, rule))
-    tokenized = sql_array([name for name in semantic_types if detector(name).uses_words])
-    rule_types = sql_array([name for name, _ in numbered])
-    rule_names = sql_array([rule.matched_by for _, rule in numbered])
-    return _Rulebook(
-        text=_by_candidate({name: detector(name).clean("cell_value") for name in semantic_types}),
-        words=F.when(F.expr(f"array_contains({tokenized}, candidate)"), tokens("text")),
-        attempts=_by_candidate({name: F.array(*rules) for name, rules in attempts.items()}),
-        type_of_rule=F.expr(f"{rule_types}[rule] AS semantic_type"),
-        name_of_rule=F.expr(f"{rule_names}[rule] AS matched_by"),
-    )
+def _holding(types: Sequence[str]) -> Column:
+    """Aggregate found keys into the bits of the rules that have found enough of them."""
+    demanding = [number for number, rule in _rules_of(types).items() if rule.probe.needs_all]
+    unmet = [
+        f"IF(count_if(rule = {n}) < max(IF(rule = {n}, key_count, 0)), {1 << n}L, 0L)"
+        for n in demanding
+    ]
+    return F.expr(f"bit_or(shiftleft(1L, rule)) & ~({' | '.join(['0L', *unmet])}) AS holding")
 
 
-def _attempt(number: int, rule: Rule) -> Column:
-    keys = F.expr("array('')") if rule.keys is None else F.array_distinct(rule.keys)
-    if rule.condition is not None:
-        keys = F.when(rule.condition, keys)
-    return F.struct(
-        F.expr(f"{number} AS rule"), F.expr(f"{rule.any_key} AS any_key"), keys.alias("keys")
-    )
+def _rules_of(types: Sequence[str]) -> dict[int, Rule]:
+    if unknown := set(types) - set(DETECTORS):
+        raise ValueError(f"Unknown semantic types: {sorted(unknown)}")
+    return {number: rule for number, (name, rule) in enumerate(_RULES) if name in types}
+
+
+def _mask(semantic_type: str) -> str:
+    return f"{sum(1 << number for number in _rules_of([semantic_type]))}L"
+
+
+def _type_numbers(types: Sequence[str]) -> str:
+    return sql_list(map(_TYPES.index, types))
+
+
+def _key_count(rule: Rule) -> str:
+    return f"IF({rule.when}, {rule.probe.count}, 0)"
+
+
+def _by_rule(rules: dict[int, Rule], expression: Callable[[Rule], str]) -> str:
+    """SQL that chooses by the row's `rule`.
+
+    Rules with equal expressions share a branch, as the JVM does not compile very long methods.
+    """
+    numbers = defaultdict(list)
+    for number, rule in rules.items():
+        numbers[expression(rule)].append(number)
+    *rarer, commonest = sorted(numbers, key=lambda sql: len(numbers[sql]))
+    branches = " ".join(f"WHEN {_is_among('rule', numbers[sql])} THEN {sql}" for sql in rarer)
+    return f"CASE {branches} ELSE {commonest} END" if rarer else commonest
 
 
-def _by_candidate(choices: dict[str, Column]) -> Column:
-    chosen = F
-    for name, choice in choices.items():
-        chosen = chosen.when(F.expr(f"candidate = '{name}'"), choice)
-    return chosen
+def _is_among(column: str, numbers: Iterable[int]) -> str:
+    return f"getbit({sum(1 << number for number in numbers)}L, {column}) = 1"

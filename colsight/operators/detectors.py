@@ -1,36 +1,42 @@
 """What makes a value one of the 23 semantic types, stated as rules for `classify` to apply.
 
 A detector cleans `cell_value` into `text`, cuts that into `words` if it needs tokens, and lists
-its rules in order. A rule has a condition on the value, lexicon keys to be found, or both.
-Values are not trimmed or case-folded unless a detector says so: the dictionaries are upper case
-and expect upper-case data.
+its rules in order. Values are not trimmed or case-folded unless a detector says so: the
+dictionaries are upper case and expect upper-case data.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from colsight.functions import patterns
+from colsight.functions.literals import sql_array, sql_string
 from colsight.functions.routing import OTHER
 from colsight.functions.text import squash, strip_edges, trim
-from colsight.operators.lexicon import code_word_keys, fragment_keys, fuzzy_keys, term_keys
+from colsight.operators.lexicon import (
+    NOTHING,
+    Probe,
+    all_terms,
+    describes_code,
+    is_fragment,
+    is_misspelled,
+    is_term,
+)
 from colsight.operators.matching import MIN_FRAGMENT_LENGTH
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """Holds when `condition` is true and all `keys`, or with `any_key` one of them, are found."""
+    """Holds when the SQL condition `when` is true and the lexicon satisfies the `probe`."""
 
     matched_by: str
-    condition: Column | None = None
-    keys: Column | None = None
-    any_key: bool = False
+    when: str = "true"
+    probe: Probe = NOTHING
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Detector:
     """The rules of one semantic type, and the inputs that they read."""
 
@@ -40,139 +46,126 @@ class Detector:
     dictionaries: Sequence[str] = ()
     uses_codes: bool = False
 
-    @property
-    def uses_lexicon(self) -> bool:
-        return bool(self.dictionaries) or self.uses_codes
 
-
-@cache
-def detector(semantic_type: str) -> Detector:
-    """The detector of a semantic type. That of OTHER accepts everything."""
-    if semantic_type not in _DETECTORS:
-        raise ValueError(f"Unknown semantic type: {semantic_type}")
-    return _DETECTORS[semantic_type]()
-
-
-def _like(matched_by: str, pattern: str) -> Rule:
-    return Rule(matched_by, F.col("text").rlike(pattern))
-
-
-def _listed(matched_by: str, dictionary: str, texts: str = "array(text)", when: str = "") -> Rule:
-    """A rule for values whose `texts`, a SQL array, are all terms of the dictionary."""
-    return Rule(matched_by, F.expr(when) if when else None, term_keys(dictionary, F.expr(texts)))
-
-
-def _misspelled(dictionary: str, when: str = "") -> Rule:
-    return Rule("FUZZY", F.expr(when) if when else None, fuzzy_keys(dictionary), any_key=True)
+def _like(pattern: str, text: str = "text") -> str:
+    return f"{text} RLIKE {sql_string(pattern)}"
 
 
 def _by_pattern(pattern: str, clean: Callable[[str], Column] = F.col) -> Detector:
-    return Detector([_like("PATTERN", pattern)], clean)
+    return Detector([Rule("PATTERN", _like(pattern))], clean)
 
 
 def _by_term(dictionary: str, clean: Callable[[str], Column], *further: Rule) -> Detector:
-    return Detector([_listed("TERM", dictionary), *further], clean, dictionaries=[dictionary])
+    listed = Rule("TERM", probe=is_term(dictionary))
+    return Detector([listed, *further], clean, dictionaries=[dictionary])
 
 
 _HAS_SPACE = "contains(text, ' ')"
-_FIRST_WORD = "array(substring_index(text, ' ', 1))"
-_AFTER_FIRST_WORD = "array(substring(text, instr(text, ' ') + 1))"
-
-
-def _school_level() -> Detector:
-    return _by_term(
-        "SCHOOL_LEVEL",
-        trim,
-        _listed("FIRST_WORD", "SCHOOL_LEVEL", _FIRST_WORD, _HAS_SPACE),
-        _listed("REST", "SCHOOL_LEVEL", _AFTER_FIRST_WORD, _HAS_SPACE),
-    )
-
-
-def _borough() -> Detector:
-    letter = Rule("LETTER", F.col("text").isin(*patterns.BOROUGH_LETTERS))
-    return _by_term("BOROUGH", trim, letter, _misspelled("BOROUGH"))
-
-
-def _car_make() -> Detector:
-    """A make with its model is judged by its first word; a lone word may be cut off or misspelt."""
-    lone_word = f"NOT {_HAS_SPACE} AND length(text) >= {MIN_FRAGMENT_LENGTH}"
-    return _by_term(
-        "CAR_MAKE",
-        strip_edges,
-        _listed("FIRST_WORD", "CAR_MAKE", _FIRST_WORD, _HAS_SPACE),
-        Rule("FRAGMENT", F.expr(lone_word), fragment_keys("CAR_MAKE")),
-        _misspelled("CAR_MAKE", lone_word),
-    )
-
-
-def _color() -> Detector:
-    """Two-tone colors are written with a separator, BK/WH, or run together, BKWH."""
-    halves = "array(left(get(words, 0), 2), right(get(words, 0), 2))"
-    rules = [
-        _listed("TERM", "COLOR"),
-        _listed("HALVES", "COLOR", halves, "size(words) = 1 AND length(get(words, 0)) = 4"),
-        _listed("TOKENS", "COLOR", "words", "size(words) > 1"),
-    ]
-    return Detector(rules, trim, uses_words=True, dictionaries=["COLOR"])
-
-
-def _building_class() -> Detector:
-    """A code followed by words of its description. A lone token has nothing to contradict it."""
-    described = code_word_keys(F.expr("get(words, 0)"), F.expr("slice(words, 2, size(words))"))
-    rules = [
-        Rule("LONE_TOKEN", F.expr("size(words) = 1")),
-        Rule("DESCRIPTION", F.expr("size(words) > 1"), described),
-    ]
-    return Detector(rules, uses_words=True, uses_codes=True)
-
-
-def _person_name() -> Detector:
-    """Two leading capitals mark a title or an initial, after which only the surname is checked."""
-    abbreviated = F.col("cell_value").rlike(patterns.TWO_CAPITALS)
-
-    def clean(value: str) -> Column:
-        stripped = F.btrim(value, F.lit(patterns.NAME_EDGE_CHARACTERS))
-        return F.when(abbreviated, F.col(value)).otherwise(stripped)
-
-    last_word = F.expr("array(upper(try_element_at(words, -1)))")
-    other_words = F.expr("transform(slice(reverse(words), 2, size(words)), word -> upper(word))")
-    surname = term_keys("LAST_NAME", last_word)
-    full_name = F.concat(term_keys("FIRST_NAME", other_words), surname)
-    rules = [
-        Rule("INITIALS", F.col("cell_value").rlike(patterns.INITIALS)),
-        Rule("SURNAME", abbreviated, surname),
-        Rule("NAMES", ~abbreviated & F.expr("size(words) > 0"), full_name),
-        Rule("NAMES", ~abbreviated & F.expr("size(words) = 1"), term_keys("FIRST_NAME", last_word)),
-    ]
-    return Detector(rules, clean, uses_words=True, dictionaries=["FIRST_NAME", "LAST_NAME"])
-
-
-# Expressions need a running session, so detectors are built on first use.
-_DETECTORS: Mapping[str, Callable[[], Detector]] = {
-    "ADDRESS": lambda: _by_pattern(patterns.ADDRESS, F.lower),
-    "AREA_OF_STUDY": lambda: _by_term("AREA_OF_STUDY", trim),
-    "BOROUGH": _borough,
-    "BUILDING_CLASSIFICATION": _building_class,
-    "BUSINESS_NAME": lambda: _by_pattern(patterns.BUSINESS, F.upper),
-    "CAR_MAKE": _car_make,
-    "CITY": lambda: _by_term("CITY", strip_edges),
-    "CITY_AGENCY": lambda: _by_term("CITY_AGENCY", F.col, _like("KEYWORD", patterns.AGENCY)),
-    "COLLEGE_NAME": lambda: _by_pattern(patterns.COLLEGE, F.lower),
-    "COLOR": _color,
-    "LAT_LON_CORD": lambda: _by_pattern(patterns.COORDINATES),
-    "LOCATION_TYPE": lambda: _by_term("LOCATION_TYPE", trim),
-    "NEIGHBORHOOD": lambda: _by_term("NEIGHBORHOOD", squash, _misspelled("NEIGHBORHOOD")),
-    "PARK_PLAYGROUND": lambda: _by_pattern(patterns.PARK),
-    "PERSON_NAME": _person_name,
-    "PHONE_NUMBER": lambda: _by_pattern(patterns.PHONE_NUMBER),
-    "SCHOOL_LEVEL": _school_level,
-    "SCHOOL_NAME": lambda: _by_pattern(patterns.SCHOOL, F.lower),
-    "STREET_NAME": lambda: _by_pattern(patterns.STREET_NAME, F.lower),
-    "SUBJECT_IN_SCHOOL": lambda: _by_term("SUBJECT_IN_SCHOOL", trim),
-    "VEHICLE_TYPE": lambda: _by_term(
-        "VEHICLE_TYPE", strip_edges, _like("KEYWORD", patterns.VEHICLE)
+_LONE_WORD = f"NOT {_HAS_SPACE} AND length(text) >= {MIN_FRAGMENT_LENGTH}"
+_BEFORE_SPACE = "substring_index(text, ' ', 1)"
+_AFTER_SPACE = "substring(text, instr(text, ' ') + 1)"
+
+_SCHOOL_LEVEL = _by_term(
+    "SCHOOL_LEVEL",
+    trim,
+    Rule("FIRST_WORD", _HAS_SPACE, is_term("SCHOOL_LEVEL", _BEFORE_SPACE)),
+    Rule("REST", _HAS_SPACE, is_term("SCHOOL_LEVEL", _AFTER_SPACE)),
+)
+
+_BOROUGH = _by_term(
+    "BOROUGH",
+    trim,
+    Rule("LETTER", f"array_contains({sql_array(patterns.BOROUGH_LETTERS)}, text)"),
+    Rule("FUZZY", probe=is_misspelled("BOROUGH")),
+)
+
+# A make with its model is judged by its first word; a lone word may be cut off or misspelled.
+_CAR_MAKE = _by_term(
+    "CAR_MAKE",
+    strip_edges,
+    Rule("FIRST_WORD", _HAS_SPACE, is_term("CAR_MAKE", _BEFORE_SPACE)),
+    Rule("FRAGMENT", _LONE_WORD, is_fragment("CAR_MAKE")),
+    Rule("FUZZY", _LONE_WORD, is_misspelled("CAR_MAKE")),
+)
+
+# Two-tone colors are run together, BKWH, or written with a separator, BK/WH.
+_COLOR = Detector(
+    [
+        Rule("TERM", probe=is_term("COLOR")),
+        Rule(
+            "HALVES",
+            "size(words) = 1 AND length(get(words, 0)) = 4",
+            all_terms("COLOR", "substring(get(words, 0), 2 * i + 1, 2)", "2"),
+        ),
+        Rule("TOKENS", "size(words) > 1", all_terms("COLOR", "get(words, i)", "size(words)")),
+    ],
+    trim,
+    uses_words=True,
+    dictionaries=["COLOR"],
+)
+
+# A code followed by words of its description. A lone token has nothing to contradict it.
+_BUILDING_CLASS = Detector(
+    [
+        Rule("LONE_TOKEN", "size(words) = 1"),
+        Rule(
+            "DESCRIPTION",
+            probe=describes_code("get(words, 0)", "get(words, i + 1)", "size(words) - 1"),
+        ),
+    ],
+    uses_words=True,
+    uses_codes=True,
+)
+
+# Two leading capitals mark a title or an initial, after which only the surname is checked.
+_ABBREVIATED = _like(patterns.TWO_CAPITALS, "cell_value")
+_FIRST_NAME = is_term("FIRST_NAME", "upper(get(words, i))")
+_SURNAME = is_term("LAST_NAME", "upper(get(words, size(words) - 1))")
+_FULL_NAME = all_terms("FIRST_NAME", "upper(get(words, i))", "size(words)", last_in="LAST_NAME")
+
+
+def _clean_name(value: str) -> Column:
+    stripped = f"btrim({value}, {sql_string(patterns.NAME_EDGE_CHARACTERS)})"
+    return F.expr(f"IF({_ABBREVIATED}, {value}, {stripped})")
+
+
+_PERSON_NAME = Detector(
+    [
+        Rule("INITIALS", _like(patterns.INITIALS, "cell_value")),
+        Rule("SURNAME", _ABBREVIATED, _SURNAME),
+        Rule("NAMES", f"NOT {_ABBREVIATED}", _FULL_NAME),
+        Rule("NAMES", f"size(words) = 1 AND NOT {_ABBREVIATED}", _FIRST_NAME),
+    ],
+    _clean_name,
+    uses_words=True,
+    dictionaries=["FIRST_NAME", "LAST_NAME"],
+)
+
+DETECTORS = {
+    "ADDRESS": _by_pattern(patterns.ADDRESS, F.lower),
+    "AREA_OF_STUDY": _by_term("AREA_OF_STUDY", trim),
+    "BOROUGH": _BOROUGH,
+    "BUILDING_CLASSIFICATION": _BUILDING_CLASS,
+    "BUSINESS_NAME": _by_pattern(patterns.BUSINESS, F.upper),
+    "CAR_MAKE": _CAR_MAKE,
+    "CITY": _by_term("CITY", strip_edges),
+    "CITY_AGENCY": _by_term("CITY_AGENCY", F.col, Rule("KEYWORD", _like(patterns.AGENCY))),
+    "COLLEGE_NAME": _by_pattern(patterns.COLLEGE, F.lower),
+    "COLOR": _COLOR,
+    "LAT_LON_CORD": _by_pattern(patterns.COORDINATES),
+    "LOCATION_TYPE": _by_term("LOCATION_TYPE", trim),
+    "NEIGHBORHOOD": _by_term(
+        "NEIGHBORHOOD", squash, Rule("FUZZY", probe=is_misspelled("NEIGHBORHOOD"))
     ),
-    "WEBSITE": lambda: _by_pattern(patterns.WEBSITE, F.lower),
-    "ZIP_CODE": lambda: _by_pattern(patterns.ZIP_CODE),
-    OTHER: lambda: Detector([Rule("NONE")]),
+    "PARK_PLAYGROUND": _by_pattern(patterns.PARK),
+    "PERSON_NAME": _PERSON_NAME,
+    "PHONE_NUMBER": _by_pattern(patterns.PHONE_NUMBER),
+    "SCHOOL_LEVEL": _SCHOOL_LEVEL,
+    "SCHOOL_NAME": _by_pattern(patterns.SCHOOL, F.lower),
+    "STREET_NAME": _by_pattern(patterns.STREET_NAME, F.lower),
+    "SUBJECT_IN_SCHOOL": _by_term("SUBJECT_IN_SCHOOL", trim),
+    "VEHICLE_TYPE": _by_term("VEHICLE_TYPE", strip_edges, Rule("KEYWORD", _like(patterns.VEHICLE))),
+    "WEBSITE": _by_pattern(patterns.WEBSITE, F.lower),
+    "ZIP_CODE": _by_pattern(patterns.ZIP_CODE),
+    OTHER: Detector([Rule("NONE")]),
 }

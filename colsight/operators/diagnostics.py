@@ -8,10 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.literals import sql_array
-from colsight.functions.routing import OTHER, SEMANTIC_TYPES
+from colsight.functions.routing import OTHER
 from colsight.operators.cells import pool_values
-from colsight.operators.classify import match_all_types, route_columns
+from colsight.operators.classify import match_all_types, name_matches, route_columns, try_all_rules
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
 from colsight.operators.semantic import (
@@ -45,20 +44,15 @@ def unmatched_values(
 def type_overlap(values: DataFrame, lexicon: Measured) -> DataFrame:
     """How many distinct values, and cells, each pair of types both claim.
 
-    Values are first reduced to the combinations of types that occur, so pairs are formed for a
+    Values are first reduced to the combinations of rules that hold, so pairs are formed for a
     few hundred combinations rather than for every value.
     """
-    types = sql_array(SEMANTIC_TYPES)
-    bit = f"shiftleft(1, int(array_position({types}, semantic_type)) - 1)"
-    matches = match_all_types(pool_values(values, []), lexicon)
-    claims = matches.groupBy("cell_value", "freq").agg(F.expr(f"bit_or({bit}) AS claimed"))
-    combinations = claims.groupBy("claimed").agg(
+    combinations = try_all_rules(pool_values(values, []), lexicon).groupBy("holding").agg(
         F.expr("count(*) AS n"), F.expr("sum(freq) AS freq"), F.expr("min(cell_value) AS example")
     )
-    named = f"filter({types}, (name, position) -> getbit(claimed, position) = 1)"
-    pairs = combinations.selectExpr("*", f"explode({named}) AS type_a").selectExpr(
-        "*", f"explode(filter({named}, name -> name >= type_a)) AS type_b"
-    )
+    firsts = name_matches(combinations).withColumnRenamed("semantic_type", "type_a")
+    seconds = name_matches(firsts.drop("matched_by")).withColumnRenamed("semantic_type", "type_b")
+    pairs = seconds.where("type_a <= type_b")
     return pairs.groupBy("type_a", "type_b").agg(
         F.expr("sum(n) AS shared_values"),
         F.expr("sum(freq) AS shared_cells"),
@@ -67,13 +61,23 @@ def type_overlap(values: DataFrame, lexicon: Measured) -> DataFrame:
 
 
 def content_labels(
-    values: DataFrame, matches: DataFrame, keys: Sequence[str], percent: int = LABEL_PERCENT
+    values: DataFrame,
+    keys: Sequence[str],
+    lexicon: Measured,
+    percent: int = LABEL_PERCENT,
+    ignored_rules: Sequence[str] = (),
 ) -> DataFrame:
-    """The types whose `matches` cover more than `percent` of a column's non-empty `values`.
+    """The types that match more than `percent` of a column's non-empty cells, whatever its name.
 
-    `is_candidate` tells whether the column's name would have suggested the type.
+    A value counts for every type it matches. Trying them all is costly, so it is done once per
+    distinct value of the whole collection. `is_candidate` tells whether the column's name would
+    have suggested the type.
     """
-    matched = matches.groupBy(*keys, "semantic_type").agg(F.expr("sum(freq) AS matched_cells"))
+    matches = match_all_types(values.select("cell_value").distinct(), lexicon)
+    trusted = matches.where(~F.col("matched_by").isin(list(ignored_rules))).drop("matched_by")
+    matched = lookup_join(values, trusted, ["cell_value"]).groupBy(*keys, "semantic_type").agg(
+        F.expr("sum(freq) AS matched_cells")
+    )
     filled = values.where("cell_value != ''").groupBy(*keys).agg(
         F.expr("sum(freq) AS non_empty_cells")
     )
@@ -91,7 +95,7 @@ def frequent_label_sets(
     labels = profiles.select("dataset", F.explode_outer("predicted_labels").alias("label"))
     baskets = measure(labels.groupBy("dataset").agg(F.collect_set("label").alias("items")))
     needed = max(min_datasets, ceil(min_support * baskets.rows))
-    # FP-growth rounds its share up to a count; half a dataset of slack makes that count exact.
+    # FP-growth takes the ceiling of share * datasets; half a dataset of slack makes that exact.
     share = min(1.0, (needed - 0.5) / max(baskets.rows, 1))
     item_sets = FPGrowth(minSupport=share).fit(baskets.frame).freqItemsets
     return item_sets.where(f"size(items) > 1 AND freq >= {needed}").selectExpr(

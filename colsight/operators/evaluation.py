@@ -1,4 +1,4 @@
-"""Judge predicted column labels against labels given by hand."""
+"""Score predicted column labels against labels given by hand."""
 
 from collections.abc import Sequence
 

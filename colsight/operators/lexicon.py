@@ -1,102 +1,133 @@
 """All dictionaries as one join table, so that every detector is served by a single join.
 
-A detector states what it needs as *keys*. A key is *found* when the lexicon has an entry with
-that key whose check, if it has one, passes for the detector's `text`. The functions that make
-keys and the one that makes entries are kept together here because they must agree.
+A detector states what it needs as a `Probe` of keys. A key is *found* when the lexicon has an
+entry with that key whose check, if it has one, passes for the detector's `text`. The functions
+that make probes and the one that makes entries are kept together because they must agree.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.similarity import MISSPELLING
+from colsight.functions.literals import sql_array, sql_list
+from colsight.functions.similarity import MISSPELLING, piece_key, qualifies
 from colsight.operators.joins import lookup_join
-from colsight.operators.matching import fragment_key, grams
+from colsight.operators.matching import first_gram, grams
 from colsight.workspace import Measured, measure
 
 # The dictionaries in which misspelled terms are looked for, and cut-off ones as well.
 FUZZY_DICTIONARIES = ("BOROUGH", "CAR_MAKE", "NEIGHBORHOOD")
 FRAGMENT_DICTIONARIES = ("CAR_MAKE",)
 
-_TERM, _FUZZY, _FRAGMENT, _LENGTH, _CODE_WORD = "=", "~", "<", "#", "@"
+# A section's first character tells what kind of entries it has.
+_TERM, _FUZZY, _FRAGMENT, _LENGTH, _CODE_WORDS = "=", "~", "<", "#", "@"
 
 
-def term_keys(dictionary: str, texts: Column) -> Column:
-    """Keys that are all found when each of the array's `texts` is a term."""
-    return _prefixed(F.lit(_TERM + dictionary), texts)
+class Probe(NamedTuple):
+    """SQL for `count` keys in a `section`, in terms of their number `i`; one or all are needed."""
 
+    section: str
+    key: str
+    count: str = "1"
+    needs_all: bool = False
 
-def fuzzy_keys(dictionary: str) -> Column:
-    """Keys of which one is found when `text` is a misspelled term; null if it cannot be one."""
-    fits = f"length(text) BETWEEN {MISSPELLING.min_length} AND longest_term + {MISSPELLING.band}"
-    keys = _prefixed(F.lit(_FUZZY + dictionary), MISSPELLING.value_keys("text"))
-    return F.when(F.expr(fits), keys)
 
+# Always found: the probe of a rule that needs no dictionary.
+NOTHING = Probe("''", "''")
 
-def fragment_keys(dictionary: str) -> Column:
-    """Keys that are both found when `text` is part of a term and about as long as some term."""
-    return F.array(
-        F.concat_ws(":", F.lit(_FRAGMENT + dictionary), fragment_key("text")),
-        F.concat_ws(":", F.lit(_LENGTH + dictionary), F.length("text")),
+
+def is_term(dictionary: str, text: str = "text") -> Probe:
+    """The text is a term."""
+    return Probe(f"'{_TERM}{dictionary}'", text)
+
+
+def all_terms(dictionary: str, text: str, count: str, last_in: str | None = None) -> Probe:
+    """Each of `count` texts is a term. The last may be wanted in another dictionary."""
+    section = is_term(dictionary).section
+    if last_in:
+        section = f"IF(i = {count} - 1, {is_term(last_in).section}, {section})"
+    return Probe(section, text, count, needs_all=True)
+
+
+def is_misspelled(dictionary: str) -> Probe:
+    """`text` is similar enough to a term."""
+    key = piece_key("text", "text_length", "pieces", "i")
+    return Probe(f"'{_FUZZY}{dictionary}'", key, "pieces")
+
+
+def is_fragment(dictionary: str) -> Probe:
+    """`text` is part of a term, and about as long as some term."""
+    return Probe(
+        f"IF(i = 0, '{_FRAGMENT}{dictionary}', '{_LENGTH}{dictionary}')",
+        f"IF(i = 0, {first_gram('text')}, string(text_length))",
+        "2",
+        needs_all=True,
     )
 
 
-def code_word_keys(code: Column, words: Column) -> Column:
-    """Keys that are all found when each of `words` is in the description of `code`."""
-    return _prefixed(F.concat(F.lit(_CODE_WORD), code), words)
+def describes_code(code: str, word: str, count: str = "1") -> Probe:
+    """Each of `count` words is in the description of the code."""
+    return Probe(f"'{_CODE_WORDS}'", f"concat_ws(' ', {code}, {word})", count, needs_all=True)
+
+
+def probe_inputs(lexicon: Measured | None) -> list[str]:
+    """The columns that probes read beside `text`. A text that can match no term has no pieces."""
+    longest = (lexicon.figures["longest"] if lexicon else 0) + MISSPELLING.band
+    fits = f"text_length BETWEEN {MISSPELLING.min_length} AND {longest}"
+    pieces = f"IF({fits}, {MISSPELLING.piece_count('text_length')}, 0)"
+    return ["length(text) AS text_length", f"{pieces} AS pieces"]
 
 
 def build_lexicon(terms: DataFrame | None = None, codes: DataFrame | None = None) -> Measured:
     """Index (dict_name, term) rows and (code, words) rows. Repeated terms do no harm."""
-    parts = []
-    if terms is not None:
-        parts.append(_term_entries(terms))
+
+    def unchecked(rows: DataFrame, probe: Probe) -> DataFrame:
+        entry = [f"{probe.section} AS section", f"{probe.key} AS key"]
+        return rows.selectExpr(*entry, "string(NULL) AS term", "0 AS slack")
+
+    parts = [] if terms is None else [_term_entries(terms)]
     if codes is not None:
-        key = F.explode(code_word_keys(F.col("code"), F.col("words"))).alias("key")
-        parts.append(codes.select(key, F.expr("string(NULL) AS term")))
+        words = codes.selectExpr("code", "explode(words) AS word")
+        parts.append(unchecked(words, describes_code("code", "word")))
     if not parts:
         raise ValueError("A lexicon needs terms, codes or both.")
-    return measure(reduce(DataFrame.unionByName, parts), longest=F.max(F.length("term")))
-
-
-def longest_term(lexicon: Measured | None) -> int:
-    """The length of the longest term that is checked against values."""
-    return (lexicon and lexicon.figures["longest"]) or 0
+    parts.append(unchecked(parts[0].sparkSession.range(1, numPartitions=1), NOTHING))
+    entries = reduce(DataFrame.unionByName, parts)
+    return measure(entries, longest=F.expr("coalesce(max(length(term)), 0)"))
 
 
 def keep_found(probes: DataFrame, lexicon: Measured) -> DataFrame:
-    """The rows whose `key` is found for their `text`, or is '', which asks for nothing."""
-    passes = (
-        F.when(F.expr("term IS NULL"), True)
-        .when(F.expr(f"startswith(key, '{_FRAGMENT}')"), F.expr("contains(term, text)"))
-        .otherwise(MISSPELLING.accepts("text", "term"))
-    )
-    free_pass = lexicon.frame.sparkSession.sql("SELECT '' AS key, string(NULL) AS term")
-    entries = lexicon._replace(frame=lexicon.frame.unionByName(free_pass))
-    return lookup_join(probes, entries, ["key"], "semi", passes)
+    """The rows whose `key` is found in their `section` for their `text`."""
+    passes = f"""
+        CASE
+            WHEN term IS NULL OR term = text THEN true
+            WHEN startswith(section, '{_FRAGMENT}') THEN contains(term, text)
+            ELSE {qualifies("text", "term", "slack")}
+        END"""
+    check = F.expr(passes) if lexicon.figures["longest"] else None
+    return lookup_join(probes, lexicon, ["section", "key"], "semi", check)
 
 
 def _term_entries(terms: DataFrame) -> DataFrame:
-    def section(kind: str, texts: Column, dictionaries: tuple[str, ...] = ()) -> Column:
-        if dictionaries:
-            texts = F.when(F.col("dict_name").isin(*dictionaries), texts)
-        return F.struct(F.lit(kind).alias("kind"), texts.alias("texts"))
-
-    band = MISSPELLING.band
-    near_lengths = f"CAST(sequence(length(term) - {band}, length(term) + {band}) AS array<string>)"
-    sections = F.array(
-        section(_TERM, F.array("term")),
-        section(_FUZZY, MISSPELLING.term_keys("term"), FUZZY_DICTIONARIES),
-        section(_FRAGMENT, grams("term"), FRAGMENT_DICTIONARIES),
-        section(_LENGTH, F.expr(near_lengths), FRAGMENT_DICTIONARIES),
-    )
-    entries = terms.select("dict_name", "term", F.inline(sections))
-    return entries.withColumn("text", F.explode("texts")).selectExpr(
-        "concat(kind, dict_name, ':', text) AS key",
+    def plain(keys: str) -> str:
+        return f"transform({keys}, key -> struct(string(key) AS key, 0 AS slack))"
+
+    def only(dictionaries: tuple[str, ...], entries: str) -> str:
+        return f"IF(array_contains({sql_array(dictionaries)}, dict_name), {entries}, NULL)"
+
+    near_lengths = f"sequence(length(term) - {MISSPELLING.band}, length(term) + {MISSPELLING.band})"
+    entries = {
+        _TERM: plain("array(term)"),
+        _FUZZY: only(FUZZY_DICTIONARIES, MISSPELLING.term_entries("term")),
+        _FRAGMENT: only(FRAGMENT_DICTIONARIES, plain(grams("term"))),
+        _LENGTH: only(FRAGMENT_DICTIONARIES, plain(near_lengths)),
+    }
+    kinds = sql_list(f"struct('{kind}' AS kind, {sql} AS entries)" for kind, sql in entries.items())
+    sections = terms.selectExpr("dict_name", "term", f"inline({kinds})")
+    return sections.selectExpr(
+        "kind || dict_name AS section",
+        "inline(entries)",
         f"IF(kind IN ('{_FUZZY}', '{_FRAGMENT}'), term, NULL) AS term",
     )
-
-
-def _prefixed(prefix: Column, texts: Column) -> Column:
-    return F.transform(texts, lambda text: F.concat_ws(":", prefix, text))

@@ -11,11 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.similarity import MISSPELLING, Similarity
+from colsight.functions.similarity import (
+    MISSPELLING,
+    Similarity,
+    common_length,
+    piece_key,
+    qualifies,
+)
 from colsight.functions.text import fold, squash, tokens
 from colsight.operators.dictionaries import SQUASHED_DICTIONARY
 from colsight.operators.joins import lookup_join
-from colsight.workspace import measure
+from colsight.workspace import Measured, measure
 
 MIN_FRAGMENT_LENGTH = 5
 
@@ -51,17 +57,19 @@ def match_fuzzy(
 
     Ties between terms go to the first in code-point order.
     """
-    pairs = _blocked_pairs(
-        values,
-        similarity.value_keys("cell_value"),
-        terms.select("dict_name", "term", F.explode(similarity.term_keys("term")).alias("key")),
-        similarity.min_length,
-        similarity.band,
+    entries = f"inline({similarity.term_entries('term')})"
+    index = _measure_index(terms.selectExpr("dict_name", "term", entries))
+    probes = (
+        _within_reach(values, index, similarity.min_length, similarity.band)
+        .selectExpr("*", "length(cell_value) AS m", f"{similarity.piece_count('m')} AS pieces")
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .selectExpr("*", f"{piece_key('cell_value', 'm', 'pieces', 'piece')} AS key")
     )
-    similar = pairs.where(similarity.accepts("cell_value", "term"))
-    scored = similar.withColumn("deficit", -similarity.score("cell_value", "term"))
+    pair = ("cell_value", "term", "slack")
+    similar = lookup_join(probes, index, _join_columns(values)).where(qualifies(*pair))
+    scored = similar.selectExpr("*", f"200D * {common_length(*pair)} / (m + length(term)) AS score")
     columns = _match_columns(values)
-    best = scored.groupBy(*columns).agg(F.expr("min(struct(deficit, term)) AS best"))
+    best = scored.groupBy(*columns).agg(F.expr("min(struct(-score AS deficit, term)) AS best"))
     return best.selectExpr(*columns, "best.term AS best_term", "int(round(-best.deficit)) AS score")
 
 
@@ -69,12 +77,11 @@ def match_fragments(
     values: DataFrame, terms: DataFrame, min_length: int = MIN_FRAGMENT_LENGTH
 ) -> DataFrame:
     """The rows whose value is contained in a term, with `term_count` and the `shortest_term`."""
-    pairs = _blocked_pairs(
-        values,
-        F.array(fragment_key("cell_value", min_length)),
-        terms.select("dict_name", "term", F.explode(grams("term", min_length)).alias("key")),
-        min_length,
-    )
+    keys = f"explode({grams('term', min_length)}) AS key"
+    index = _measure_index(terms.selectExpr("dict_name", "term", keys))
+    key = f"{first_gram('cell_value', min_length)} AS key"
+    probes = _within_reach(values, index, min_length).selectExpr("*", key)
+    pairs = lookup_join(probes, index, _join_columns(values))
     return pairs.where("contains(term, cell_value)").groupBy(*_match_columns(values)).agg(
         F.expr("count(*) AS term_count"),
         F.expr("min(struct(length(term), term)).term AS shortest_term"),
@@ -88,24 +95,24 @@ def flag_matches(values: DataFrame, matches: DataFrame) -> DataFrame:
     return rows.join(found.distinct(), "row", "left").drop("row").fillna({"matched": False})
 
 
-def grams(term: str, length: int = MIN_FRAGMENT_LENGTH) -> Column:
-    """The distinct substrings of `length` characters of the column named `term`."""
-    return F.array_distinct(F.regexp_extract_all(term, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
+def grams(term: str, length: int = MIN_FRAGMENT_LENGTH) -> str:
+    """SQL for a term's distinct substrings of `length` characters."""
+    return f"array_distinct(regexp_extract_all({term}, '(?s)(?=(.{{{length}}})).'))"
 
 
-def fragment_key(value: str, length: int = MIN_FRAGMENT_LENGTH) -> Column:
-    """A join key that is among the `grams` of every term that contains the value."""
-    return F.substring(value, 1, length)
+def first_gram(value: str, length: int = MIN_FRAGMENT_LENGTH) -> str:
+    """SQL for a join key that is among the `grams` of every term that contains the whole value."""
+    return f"substring({value}, 1, {length})"
 
 
-def _blocked_pairs(
-    values: DataFrame, keys: Column, index: DataFrame, min_length: int, excess: int = 0
-) -> DataFrame:
-    """Pair values with the terms that share a key, unless they are too long to match any."""
-    measured = measure(index, longest=F.max(F.length("term")))
-    max_length = (measured.figures["longest"] or 0) + excess
-    probes = values.where(F.length("cell_value").between(min_length, max_length))
-    return lookup_join(probes.withColumn("key", F.explode(keys)), measured, _join_columns(values))
+def _measure_index(index: DataFrame) -> Measured:
+    return measure(index, longest=F.expr("coalesce(max(length(term)), 0)"))
+
+
+def _within_reach(values: DataFrame, index: Measured, shortest: int, excess: int = 0) -> DataFrame:
+    """Leave out the values that are too short or too long to match any term of the index."""
+    longest = index.figures["longest"] + excess
+    return values.where(f"length(cell_value) BETWEEN {shortest} AND {longest}")
 
 
 def _join_columns(values: DataFrame) -> list[str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.functions.hashing import fingerprint
@@ -92,13 +92,15 @@ def outlying_numbers(
     return scored.where(f"round(abs(z_score), 6) > {deviations}")
 
 
-def placeholder_counts(
-    cells: DataFrame, keys: Sequence[str], placeholders: Sequence[str] = PLACEHOLDERS
-) -> DataFrame:
-    """The columns in which placeholders, or cells without a letter or digit, pose as data."""
+def is_placeholder(value: Column) -> Column:
+    """Whether a value is one of the `PLACEHOLDERS` or has no letter or digit at all."""
+    return ~value.rlike(f"[{ALPHANUMERIC}]") | fold(value).isin(*PLACEHOLDERS)
+
+
+def placeholder_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns in which placeholders pose as data, with the commonest of them."""
     value = F.col("cell_value")
-    is_placeholder = ~value.rlike(f"[{ALPHANUMERIC}]") | fold(value).isin(*placeholders)
-    counts = cells.groupBy(*keys, F.when(is_placeholder, value).alias("placeholder")).agg(
+    counts = cells.groupBy(*keys, F.when(is_placeholder(value), value).alias("placeholder")).agg(
         F.expr("count(cell_value) AS filled"), F.expr("count_if(cell_value IS NULL) AS empty")
     )
     commonest = "min(nvl2(placeholder, struct(-filled, placeholder), NULL)).placeholder"

@@ -80,8 +80,8 @@ def find_domains(
     domains = members.groupBy("domain").agg(
         F.min(F.struct(*BY_NAME)).alias("first"), F.expr("count(*) AS size")
     )
-    columns = values.select(*BY_NAME).distinct()
-    return columns.join(lookup_join(members, domains, ["domain"]), list(BY_NAME), "left").selectExpr(
+    grouped = lookup_join(members, domains, ["domain"])
+    return values.select(*BY_NAME).distinct().join(grouped, list(BY_NAME), "left").selectExpr(
         *BY_NAME,
         "coalesce(first.dataset, dataset) AS domain_dataset",
         "coalesce(first.column_name, column_name) AS domain_column",
@@ -106,7 +106,7 @@ def spread_labels(
     )
     labelled = checkpoint(named.join(given, ["upper_dataset", "upper_name"], "left"))
     sources = labelled.selectExpr("set_id AS node", "own_label AS label").dropna()
-    reached = nearest_labels(_links(family, similarity), sources).withColumnRenamed("node", "set_id")
+    reached = nearest_labels(_links(family, similarity), sources).toDF("set_id", "label", "hops")
     # Columns with equal sets share a node, but are one link apart.
     return lookup_join(labelled, reached, ["set_id"], "left").selectExpr(
         *BY_NAME,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators import sketches
 from colsight.operators.cells import BY_POSITION, BY_POSITION_NAMED, collection_cells, table_cells
-from colsight.operators.quality import with_month
 from colsight.operators.relatedness import similar_columns
 from colsight.plans import inputs
 from colsight.sources.portal import load_table
@@ -20,8 +19,7 @@ def approx_distinct_growth(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save a small sketch per column and month, and show from them how distinct counts grow."""
-    headers, records = inputs.collection(spark, data_dir)
-    months = sketches.monthly_sketches(collection_cells(headers, with_month(records)), BY_POSITION)
+    months = sketches.monthly_sketches(inputs.monthly_cells(spark, data_dir), BY_POSITION)
     return sketches.distinct_growth(save(months, output), BY_POSITION)
 
 

@@ -102,5 +102,6 @@ def detect_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _find(spark: SparkSession, data_dir: str, types: list[str], *details: str) -> DataFrame:
-    matches = detect(inputs.extracts(spark, data_dir), types, inputs.lexicon(spark, data_dir, types))
+    lexicon = inputs.lexicon(spark, data_dir, types)
+    matches = detect(inputs.extracts(spark, data_dir), types, lexicon)
     return matches.selectExpr(*BY_NAME, "cell_value", *details, "freq AS cells")

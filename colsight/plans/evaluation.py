@@ -1,11 +1,8 @@
-"""Jobs that judge the predicted labels of the extracted columns against the hand labels."""
+"""Jobs that score the predicted labels of the extracted columns against the hand labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators import evaluation
-from colsight.operators.cells import BY_NAME, pool_values
-from colsight.operators.classify import classify_values
-from colsight.operators.semantic import assemble_profiles, semantic_counts
 from colsight.plans import inputs
 from colsight.sinks.reports import write_evaluation
 from colsight.workspace import checkpoint, new_folder
@@ -37,19 +34,9 @@ def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the labelling rule: overall precision and recall at each share threshold."""
     truth = inputs.hand_labels(spark, data_dir)
-    return evaluation.sweep_thresholds(truth, _counts(spark, data_dir))
-
-
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The semantic profiles under upper-cased keys, as hand labels refer to the columns."""
-    return assemble_profiles(_counts(spark, data_dir), BY_NAME)
-
-
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = pool_values(evaluation.upper_keys(inputs.extracts(spark, data_dir)), BY_NAME)
-    return semantic_counts(classify_values(values, inputs.lexicon(spark, data_dir)), BY_NAME)
+    return evaluation.sweep_thresholds(truth, inputs.upper_key_counts(spark, data_dir))
 
 
 def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = inputs.hand_labels(spark, data_dir)
-    return evaluation.compare_labels(truth, predictions(spark, data_dir))
+    return evaluation.compare_labels(truth, inputs.predictions(spark, data_dir))

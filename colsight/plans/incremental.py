@@ -9,7 +9,7 @@ from colsight.functions.literals import sql_array
 from colsight.functions.routing import SEMANTIC_TYPES
 from colsight.operators.cells import BY_POSITION, collection_cells, count_values
 from colsight.operators.classify import route_columns
-from colsight.operators.detectors import detector
+from colsight.operators.detectors import DETECTORS
 from colsight.operators.semantic import semantic_profile
 from colsight.sinks.keyed_table import KeyedTable
 from colsight.sources.sheets import CODE_LIST
@@ -63,8 +63,8 @@ def refresh_semantic_profiles(
     affected = [
         name
         for name in SEMANTIC_TYPES
-        if set(changed) & set(detector(name).dictionaries)
-        or (CODE_LIST in changed and detector(name).uses_codes)
+        if set(changed) & set(DETECTORS[name].dictionaries)
+        or (CODE_LIST in changed and DETECTORS[name].uses_codes)
     ]
     exposed = route_columns(values).where(f"arrays_overlap(candidates, {sql_array(affected)})")
     profiles = semantic_profile(exposed, lexicon)

@@ -16,13 +16,15 @@ from colsight.operators.cells import (
     pool_values,
 )
 from colsight.operators.classify import classify_values
-from colsight.operators.detectors import detector
+from colsight.operators.detectors import DETECTORS
 from colsight.operators.dictionaries import clean_codes, term_entries
-from colsight.operators.evaluation import clean_labels
+from colsight.operators.evaluation import clean_labels, upper_keys
 from colsight.operators.joins import lookup_join
 from colsight.operators.lexicon import build_lexicon
+from colsight.operators.quality import with_month
+from colsight.operators.semantic import assemble_profiles, semantic_counts
 from colsight.sources.portal import load_table
-from colsight.workspace import Measured
+from colsight.workspace import Measured, spread
 
 
 def collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,16 +33,22 @@ def collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the raw datasets."""
+    """The cells of the raw datasets, for jobs that work on each cell rather than each value."""
     headers, records = collection(spark, data_dir)
-    return collection_cells(headers, records.select("dataset", "cells"))
+    return collection_cells(headers, spread(records, "row_id"))
+
+
+def monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the dated records, each with the `month_start` of its publication."""
+    headers, records = collection(spark, data_dir)
+    return collection_cells(headers, with_month(spread(records, "row_id")))
 
 
 def collection_values(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = BY_POSITION_NAMED
 ) -> DataFrame:
     """The value counts of the raw datasets."""
-    return count_values(cells(spark, data_dir), keys)
+    return count_values(collection_cells(*collection(spark, data_dir)), keys)
 
 
 def with_column_names(findings: DataFrame, data_dir: str) -> DataFrame:
@@ -77,7 +85,7 @@ def lexicon(
     spark: SparkSession, data_dir: str, semantic_types: Sequence[str] = SEMANTIC_TYPES
 ) -> Measured | None:
     """A lexicon of just what the types need, or None if patterns are enough for them."""
-    detectors = [detector(name) for name in semantic_types]
+    detectors = [DETECTORS[name] for name in semantic_types]
     names = [name for each in detectors for name in each.dictionaries]
     terms = term_entries(term_lists(spark, data_dir, names)) if names else None
     if any(each.uses_codes for each in detectors):
@@ -88,3 +96,14 @@ def lexicon(
 def hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hand labels of each column, under upper-cased keys."""
     return clean_labels(load_table(spark, data_dir, "hand_labels"))
+
+
+def upper_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Semantic counts under upper-cased keys, which is how hand labels refer to columns."""
+    values = pool_values(upper_keys(extracts(spark, data_dir)), BY_NAME)
+    return semantic_counts(classify_values(values, lexicon(spark, data_dir)), BY_NAME)
+
+
+def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The semantic profiles, with their predicted labels, under upper-cased keys."""
+    return assemble_profiles(upper_key_counts(spark, data_dir), BY_NAME)

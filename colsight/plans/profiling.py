@@ -20,7 +20,7 @@ from colsight.plans import inputs
 from colsight.sinks.documents import profile_documents, profile_file_name, read_profile_documents
 from colsight.sources.portal import load_table
 from colsight.storage import exists, list_files, write_files
-from colsight.workspace import checkpoint, measure, new_folder, save
+from colsight.workspace import checkpoint, measure, new_folder, save, spread
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "customer", "part", "documents")
 
@@ -88,7 +88,7 @@ def profile_typed_tables(
 
     Floating-point columns get no frequent values, since a double has no one spelling.
     """
-    tables = {name: load_table(spark, data_dir, name) for name in names}
+    tables = {name: spread(load_table(spark, data_dir, name)) for name in names}
     floating = [
         f"{name}/{ordinal}"
         for name, table in tables.items()

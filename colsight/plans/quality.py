@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators import cleaning, quality
-from colsight.operators.cells import BY_NAME, BY_POSITION, BY_POSITION_NAMED, collection_cells
+from colsight.operators.cells import BY_NAME, BY_POSITION, BY_POSITION_NAMED
 from colsight.operators.dictionaries import folded_terms
 from colsight.plans import inputs
 from colsight.sources.portal import load_table
-from colsight.workspace import checkpoint, new_folder
+from colsight.workspace import checkpoint, new_folder, spread
 
 # The columns of the service requests that should hold terms, and their dictionaries.
 REQUEST_DICTIONARIES = {
@@ -48,9 +48,7 @@ def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each column's mix of empty cells and value types by month, to catch format changes."""
-    headers, records = inputs.collection(spark, data_dir)
-    cells = collection_cells(headers, quality.with_month(records))
-    return quality.monthly_drift(cells, BY_POSITION)
+    return quality.monthly_drift(inputs.monthly_cells(spark, data_dir), BY_POSITION)
 
 
 def load_typed_table(
@@ -65,7 +63,7 @@ def load_typed_table(
     Writes every row to `output/table` and the cells that do not fit to `output/quarantine`.
     """
     source = load_table(spark, data_dir, table)
-    choices = cleaning.choose_storage_types(source)
+    choices = cleaning.choose_storage_types(spread(source))
     # One row per column, needed here because it decides the schema of the output.
     chosen = choices.toArrow()
     types = {row["column_name"]: row["storage_type"] for row in chosen.to_pylist()}

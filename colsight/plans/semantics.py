@@ -10,7 +10,7 @@ from colsight.sinks.documents import semantic_documents
 from colsight.sources.manifests import manifest_entries, reconcile
 from colsight.sources.portal import load_table
 from colsight.storage import write_files
-from colsight.workspace import checkpoint, new_folder, save
+from colsight.workspace import checkpoint, new_folder, save, spread
 
 
 def check_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +59,14 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how ambiguous the detectors are: the values that each pair of types both claim."""
-    lexicon = inputs.lexicon(spark, data_dir)
-    return diagnostics.type_overlap(inputs.extracts(spark, data_dir), lexicon)
+    values = spread(inputs.extracts(spark, data_dir), "cell_value")
+    return diagnostics.type_overlap(values, inputs.lexicon(spark, data_dir))
 
 
 def label_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label columns by trying every detector, to find those that a misleading name hides."""
-    values = inputs.extract_values(spark, data_dir)
-    matches = classify.match_all_types(values, inputs.lexicon(spark, data_dir))
-    return diagnostics.content_labels(inputs.extracts(spark, data_dir), matches, BY_NAME)
+    values = spread(inputs.extracts(spark, data_dir), "cell_value")
+    return diagnostics.content_labels(values, BY_NAME, inputs.lexicon(spark, data_dir))
 
 
 def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

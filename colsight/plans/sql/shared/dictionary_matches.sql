@@ -14,7 +14,8 @@ WITH listed AS (
 ), name_words AS (
     SELECT cell_value, upper(unnest(names)) AS word, len(names) AS total,
            generate_subscripts(names, 1) AS place
-    FROM (SELECT cell_value, regexp_extract_all(trim(cell_value, '[]+,/-._;'), '[\pL\pN_]+') AS names
+    FROM (SELECT cell_value,
+                 regexp_extract_all(trim(cell_value, '[]+,/-._;'), '[\pL\pN_]+') AS names
           FROM spellings)
 ), all_names AS (
     SELECT cell_value

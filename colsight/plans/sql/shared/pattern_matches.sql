@@ -22,7 +22,8 @@ WITH read AS (
            regexp_matches(lowered || ' ', '\d(th|st|rd)?' || space || '+' || suffix
                || '[^\pL\pN_]?' || space) AS ADDRESS,
            regexp_matches(lowered, '(' || suffix || '|place|pl)' || space || '*$') AS STREET_NAME,
-           regexp_matches(' ' || upper(cell_value) || ' ', 'ARCHITECT|ASSOC|CONSULT|DESIGN|ENGINEER|'
+           regexp_matches(' ' || upper(cell_value) || ' ',
+               'ARCHITECT|ASSOC|CONSULT|DESIGN|ENGINEER|'
                || space || '(CO|CORP|GROUP|INC|LLC|LLP|LTD|PLLC|P.?[CE]|R.?A)(\.|' || space || ')')
                AS BUSINESS_NAME,
            regexp_matches(lowered, 'academic|academy|center|elementary|institute|preparatory|school'

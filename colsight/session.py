@@ -9,6 +9,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows are small but costly to match, so few bytes are already worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Keeps stream state on disk, and saves only its changes after each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop a checkpoint's files once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

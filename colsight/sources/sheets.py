@@ -24,7 +24,7 @@ def read_term_lists(spark: SparkSession, folder: str) -> DataFrame:
     The first line of each file is a header. The code list is left to `read_codes`.
     """
     rows = _read_csv(spark, f"{folder}/*.csv", TERM_FIELDS, header=True)
-    sheet = F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv(?:/[^/]+)?\z", 1)
+    sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)\.csv(?:/[^/]+)?\z", 1)
     lists = rows.select(F.url_decode(sheet).alias("dict_name"), *TERM_FIELDS)
     return lists.where(F.col("dict_name") != CODE_LIST)
 

@@ -94,9 +94,10 @@ def _number_records(lines: DataFrame) -> DataFrame:
     })
     numbered = checkpoint(numbered)
     within = "IF(starts_inside, within_from_inside, within_from_outside)"
+    begun = "IF(starts_inside, records_from_inside, records_from_outside)"
     placed = lookup_join(numbered, _block_starts(numbered), _BLOCK).selectExpr(
         "dataset",
-        "records_before + IF(starts_inside, records_from_inside, records_from_outside) AS record_no",
+        f"records_before + {begun} AS record_no",
         "struct(block, position, line) AS piece",
         f"{within} OR open_from_outside AS is_partial",
     )

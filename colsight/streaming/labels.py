@@ -44,15 +44,15 @@ def current_semantic_labels(spark: SparkSession, output: str) -> DataFrame:
 def track_hand_labels(
     sheet: DataFrame, predictions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Follow a stream of label sheet lines, in any order, and judge the static `predictions`."""
+    """Follow a stream of label sheet lines, in any order, and check the static `predictions`."""
     table = result_table(sheet.sparkSession, output, BY_NAME)
     predicted = checkpoint(predictions.select(*BY_NAME, "predicted_labels"))
 
-    def judge(changed: DataFrame, tag: str) -> None:
+    def add_verdicts(changed: DataFrame, tag: str) -> None:
         judged = with_verdict(compare_labels(changed, predicted))
         table.upsert(judged.select(*BY_NAME, "line_no", "labels", "verdict"), tag)
 
-    return start(clean_labels(sheet), judge, table, output, every)
+    return start(clean_labels(sheet), add_verdicts, table, output, every)
 
 
 def current_hand_labels(spark: SparkSession, output: str) -> DataFrame:

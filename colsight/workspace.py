@@ -75,10 +75,15 @@ def measure(frame: DataFrame, *, as_table: bool = False, **figures: Column) -> M
     return Measured(stored, seen.pop("row_count"), seen.pop("byte_count"), seen)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores; larger ones are left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """Share out a scan that would leave most cores idle, ahead of costly work on each row.
+
+    This is for inputs of a few splits. Any larger input is returned as it is, with no shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *map(sql_name, columns or scan.columns))
 
 
 def _row_size(schema: T.StructType) -> str:
