@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from colsight.operators.joins import lookup_join
 from colsight.workspace import Measured, measure
 
-# The most links that a task holds in memory at a time.
+# About how many links a task holds in memory at a time.
 LINKS_PER_CHUNK = 2_000_000
 
 
@@ -100,10 +100,11 @@ def _shorten_chains(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_size:
-                yield stars(chunk)
-                chunk = []
+            for start in range(0, len(batch), chunk_size):
+                chunk.append(batch.slice(start, chunk_size))
+                if sum(map(len, chunk)) >= chunk_size:
+                    yield stars(chunk)
+                    chunk = []
         if chunk:
             yield stars(chunk)
 

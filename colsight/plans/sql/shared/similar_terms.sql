@@ -3,10 +3,9 @@
 WITH RECURSIVE close AS (
     SELECT DISTINCT dict_name, text, term, length(text) AS m, length(term) AS n
     FROM compared
-    WHERE CASE WHEN length(text) >= 5 AND abs(length(text) - length(term)) <= 2
-               THEN 8 * levenshtein(regexp_replace(text, '[^ -~]', '?', 'g'),
-                                    regexp_replace(term, '[^ -~]', '?', 'g'))
-                    <= length(text) + length(term) END
+    -- This edit distance counts bytes, so it gets an allowance for longer characters.
+    WHERE CASE WHEN m >= 5 AND abs(m - n) <= 2
+               THEN levenshtein(text, term) <= (m + n) / 8 + strlen(text) + strlen(term) - m - n END
 ), steps AS (
     SELECT *, 0 AS i, list_transform(range(n + 1), lambda j: 0) AS best FROM close
     UNION ALL

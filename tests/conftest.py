@@ -3,8 +3,14 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from colsight.operators.dictionaries import clean_codes, term_entries
+from colsight.operators.lexicon import build_lexicon
 from colsight.session import build_session
+from colsight.sources.portal import SCHEMAS
+from colsight.workspace import Measured
+from tests.cases import CODES, TERMS
 from tests.portal import build_portal
+from tests.support import frame
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +34,11 @@ def spark() -> SparkSession:
 def portal(tmp_path_factory) -> str:
     """The smallest data folder with awkward rows added to every portal table."""
     return build_portal(tmp_path_factory.mktemp("portal"))
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark) -> Measured:
+    """The dictionaries of the worked examples."""
+    terms = frame(spark, TERMS, SCHEMAS["dictionary_terms"])
+    codes = frame(spark, [(n, *line) for n, line in enumerate(CODES)], SCHEMAS["building_codes"])
+    return build_lexicon(term_entries(terms), clean_codes(codes))

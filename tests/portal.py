@@ -20,8 +20,8 @@ COLUMN_NAMES = [
 ]
 
 
-def build_portal(folder: Path) -> str:
-    """Write the tables into `folder` and return its path."""
+def build_portal(folder: Path, more: dict[str, list] | None = None) -> str:
+    """Write the tables, with any `more` rows per table, into `folder` and return its path."""
     rng = random.Random(7)
     headers, records = _collection(rng)
     extra = {
@@ -61,6 +61,8 @@ def build_portal(folder: Path) -> str:
             ("odd-3", "[]"),
         ],
     }
+    for name, rows in (more or {}).items():
+        extra[name] = extra[name] + rows
     for path in Path(data_folder("sf0.001")).glob("*.parquet"):
         table = pq.read_table(path)
         rows = [dict(zip(table.column_names, row)) for row in extra.get(path.stem, [])]

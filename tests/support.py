@@ -4,11 +4,42 @@ import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from colsight.operators.joins import BROADCAST_SETTING
+from colsight.sources.portal import SCHEMAS
+
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table. Going through Arrow spares every later action a Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def values_frame(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+    """A table with just `cell_value`."""
+    return frame(spark, [(value,) for value in values], "cell_value string")
+
+
+def extracts_frame(spark: SparkSession, columns: Mapping[str, Iterable[tuple]]) -> DataFrame:
+    """Value counts of the dataset 'd', from each column's (value, freq) pairs."""
+    rows = [("d", name, *pair) for name, pairs in columns.items() for pair in pairs]
+    return frame(spark, rows, SCHEMAS["column_values"])
+
+
+def snapshot(folder: Path) -> dict[str, tuple[int, int]]:
+    """What identifies the present version of each file, to tell whether it gets rewritten."""
+    return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.iterdir()}
 
 
 def data_folder(name: str) -> str:
@@ -63,7 +94,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(field) for field in row if not isinstance(field, float)]
+    plain = [int(field) if isinstance(field, Decimal) else field for field in row]
+    exact = [repr(field) for field in plain if not isinstance(field, float)]
     return exact, [f"{field:.6e}" for field in row if isinstance(field, float)]
 
 
