@@ -14,10 +14,13 @@ from colsight.operators.diagnostics import content_labels
 from colsight.operators.joins import lookup_join
 from colsight.operators.quality import is_placeholder
 from colsight.operators.ranking import top_k
+from colsight.operators.semantic import LABEL_PERCENT, exceeds_percent
 from colsight.workspace import Measured, checkpoint, measure
 
 MIN_DATASETS = 2
 MIN_COVERAGE = 0.6
+# A column has a vocabulary, unlike free text, when its values recur this often on average.
+MIN_REPEATS = 5
 TYPICAL_VALUES = 5
 # The most values that a draft rule for a vocabulary spells out.
 RULE_VALUES = 50
@@ -41,7 +44,7 @@ def propose_types(
     of the columns' cells, placeholders aside, that it accepts.
     """
     unexplained = checkpoint(_unexplained_values(values, lexicon))
-    columns = measure(_signatures(unexplained, min_coverage))
+    columns = measure(_signatures(unexplained))
     members = lookup_join(unexplained, columns, BY_NAME)
     usage = checkpoint(members.groupBy(*_PROPOSAL, "cell_value", "format").agg(
         F.expr("count(*) AS columns"), F.expr("sum(freq) AS cells")
@@ -74,25 +77,30 @@ def propose_types(
 
 
 def _unexplained_values(values: DataFrame, lexicon: Measured) -> DataFrame:
+    """The values of the columns that get a label neither by their name nor by their content."""
     usable = values.where(~is_placeholder(F.col("cell_value")))
-    known = content_labels(usable, BY_NAME, lexicon, ignored_rules=_CATCH_ALL_RULES)
+    matched = content_labels(usable, BY_NAME, lexicon, percent=0, ignored_rules=_CATCH_ALL_RULES)
+    by_content = exceeds_percent("matched_cells", "non_empty_cells", LABEL_PERCENT)
+    known = matched.where(f"is_candidate OR {by_content}")
     remaining = lookup_join(usable, known.select(*BY_NAME), BY_NAME, "anti")
     folded = pool_values(remaining.withColumn("cell_value", fold("cell_value")), BY_NAME)
     return folded.withColumn("format", F.regexp_replace(shape("cell_value"), "9+", "9"))
 
 
-def _signatures(values: DataFrame, min_share: float) -> DataFrame:
+def _signatures(values: DataFrame) -> DataFrame:
     """Each column's dominant format if that has digits, or else its most widespread value."""
     holders = values.groupBy("cell_value").agg(F.expr("count(*) AS holders")).where("holders > 1")
     formats = lookup_join(values, holders, ["cell_value"], "left").groupBy(*BY_NAME, "format").agg(
         F.expr("sum(freq) AS cells"),
+        F.expr("count(*) AS variety"),
         F.expr("min(nvl2(holders, struct(-holders, cell_value), NULL)) AS anchor"),
     )
     columns = formats.groupBy(*BY_NAME).agg(
-        F.expr("max(struct(cells, format, anchor)) AS main"), F.expr("sum(cells) AS cells")
+        F.expr("max(struct(cells, format, anchor, variety)) AS main")
     )
-    has_format = f"contains(main.format, '9') AND main.cells >= {min_share} * cells"
-    signed = columns.selectExpr(
+    has_format = "contains(main.format, '9')"
+    repeats = f"main.cells >= {MIN_REPEATS} * main.variety"
+    signed = columns.where(f"{has_format} OR {repeats}").selectExpr(
         *BY_NAME,
         f"IF({has_format}, 'FORMAT', 'VOCABULARY') AS kind",
         f"IF({has_format}, main.format, main.anchor.cell_value) AS signature",

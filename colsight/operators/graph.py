@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsight.operators.joins import lookup_join
-from colsight.workspace import Measured, measure
+from colsight.workspace import Measured, checkpoint, measure
 
 # About how many links a task holds in memory at a time.
 LINKS_PER_CHUNK = 2_000_000
@@ -42,14 +42,13 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
 
 
 def nearest_labels(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each node that (node, label) `sources` can reach, with its `hops` and the nearest `label`.
+    """Each node that (node, label) `sources` can reach, with the nearest `label` and its `hops`.
 
-    Among equally near sources the least label wins. The search is breadth-first; links into
-    nodes that have been reached are dropped as it goes.
+    Among equally near sources the least label wins. The search is breadth-first.
     """
-    frontier = measure(sources.groupBy("node").agg(F.expr("min(label) AS label")))
+    frontier = measure(_least_labels(sources))
     reached = frontier.frame.withColumn("hops", F.lit(0))
-    open_links = measure(_away_from(_both_ways(links), frontier), as_table=True).frame
+    open_links = checkpoint(_away_from(_both_ways(links), frontier))
     previous = frontier
     hops = 0
     while frontier.rows:
@@ -57,12 +56,22 @@ def nearest_labels(links: DataFrame, sources: DataFrame) -> DataFrame:
         offers = lookup_join(open_links, frontier, ["node"])
         # In an undirected graph a step leads on, sideways or one level back, never further.
         onward = _away_from(_away_from(offers, frontier), previous)
-        arrivals = onward.groupBy(F.expr("neighbor AS node")).agg(F.expr("min(label) AS label"))
+        arrivals = _least_labels(onward.selectExpr("neighbor AS node", "label"))
         previous, frontier = frontier, measure(arrivals)
         reached = reached.unionByName(frontier.frame.withColumn("hops", F.lit(hops)))
     return reached
 
 
+def offer_to_neighbors(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The (node, label) `sources` together with their labels at each of their neighbors."""
+    offers = lookup_join(_both_ways(links), sources, ["node"])
+    return sources.unionByName(offers.selectExpr("neighbor AS node", "label"))
+
+
+def _least_labels(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.expr("min(label) AS label"))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, neighbor, neighbor, node) AS (node, neighbor)")
 

@@ -24,7 +24,7 @@ def top_k(
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
-    if k >= int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if k > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         parts = frame.withColumn("_part", F.spark_partition_id())
         frame = first_rows(parts, [*keys, "_part"]).drop("_part", "rank")
     return first_rows(frame, keys)

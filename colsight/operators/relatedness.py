@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from colsight.functions.text import ALPHANUMERIC
 from colsight.operators import set_joins
 from colsight.operators.cells import BY_NAME
-from colsight.operators.graph import connected_components, nearest_labels
+from colsight.operators.graph import connected_components, nearest_labels, offer_to_neighbors
 from colsight.operators.joins import lookup_join
 from colsight.workspace import checkpoint
 
@@ -74,7 +74,8 @@ def find_domains(
 ) -> DataFrame:
     """Each column with the first member and the size of its group under chains of overlaps."""
     family = _value_sets(values, min_values)
-    components = connected_components(_links(family, similarity)).toDF("set_id", "component")
+    links = _links(family, similarity, hubs=family.sets.selectExpr("set_id", "0 AS preference"))
+    components = connected_components(links).toDF("set_id", "component")
     placed = lookup_join(family.owners, components, ["set_id"], "left")
     members = placed.selectExpr(*BY_NAME, "coalesce(component, set_id) AS domain")
     domains = members.groupBy("domain").agg(
@@ -105,13 +106,14 @@ def spread_labels(
         "*", "upper(dataset) AS upper_dataset", "upper(column_name) AS upper_name"
     )
     labelled = checkpoint(named.join(given, ["upper_dataset", "upper_name"], "left"))
-    sources = labelled.selectExpr("set_id AS node", "own_label AS label").dropna()
-    reached = nearest_labels(_links(family, similarity), sources).toDF("set_id", "label", "hops")
-    # Columns with equal sets share a node, but are one link apart.
+    sources = labelled.dropna().groupBy("set_id").agg(F.min("own_label")).toDF("node", "label")
+    # With its least label at the hub, no link that a crowded bucket skips could offer a better one.
+    links = checkpoint(_links(family, similarity, hubs=sources.toDF("set_id", "preference")))
+    # The columns that share a source's set are one link from it, just as its neighbors are.
+    one_link_away = offer_to_neighbors(links, sources)
+    reached = nearest_labels(links, one_link_away).toDF("set_id", "label", "hops")
     return lookup_join(labelled, reached, ["set_id"], "left").selectExpr(
-        *BY_NAME,
-        "coalesce(own_label, label) AS label",
-        "CASE WHEN own_label IS NOT NULL THEN 0 WHEN hops = 0 THEN 1 ELSE hops END AS hops",
+        *BY_NAME, "coalesce(own_label, label) AS label", "nvl2(own_label, 0, hops + 1) AS hops"
     )
 
 
@@ -120,6 +122,6 @@ def _value_sets(values: DataFrame, min_values: int) -> set_joins.SetFamily:
     return set_joins.build_family(members, BY_NAME, min_values)
 
 
-def _links(family: set_joins.SetFamily, similarity: Fraction) -> DataFrame:
-    pairs = set_joins.similar_sets(family, similarity)
+def _links(family: set_joins.SetFamily, similarity: Fraction, hubs: DataFrame) -> DataFrame:
+    pairs = set_joins.similarity_links(family, similarity, hubs)
     return pairs.selectExpr("set_id AS node", "other_set_id AS neighbor")

@@ -20,6 +20,9 @@ from colsight.workspace import Measured, checkpoint, measure
 MINHASH_BANDS = 22
 MINHASH_ROWS = 4
 
+# A member held by more sets than this is not used to pair them all when links are enough.
+CROWDED_BUCKET = 1000
+
 _BITMAP = [f"bits{word}" for word in range(4)]
 _SUMMARY = ["set_id", "size", "shareable", *_BITMAP]
 _PAIR = ["set_id", "size", "other_set_id", "other_size"]
@@ -78,19 +81,53 @@ def build_family(members: DataFrame, keys: Sequence[str], min_size: int) -> SetF
 def similar_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
     """Each pair of distinct sets whose intersection is at least `threshold` of their union."""
     overlap = _jaccard(threshold)
-    return _verify(family, _prefix_candidates(family, overlap), overlap)
+    return _overlapping(family, _prefix_postings(family, overlap), overlap)
+
+
+def similarity_links(
+    family: SetFamily, threshold: Fraction, hubs: DataFrame, crowded: int = CROWDED_BUCKET
+) -> DataFrame:
+    """`similar_sets` without most of the pairs inside large groups of near copies.
+
+    Each crowded bucket gets a hub: of its sets that are among the (set_id, preference) `hubs`, one
+    with the least preference. Sets that are similar to the hub are linked to it and not paired
+    with each other, so n near copies cost n links instead of n squared. All other pairs are found.
+    """
+    overlap = _jaccard(threshold)
+    postings = _prefix_postings(family, overlap)
+    if postings.figures["most_holders"] <= crowded:
+        return _overlapping(family, postings, overlap)
+
+    crowds = postings.frame.where(f"holders > {crowded}")
+    hub = "min_by(struct(set_id, size), struct(preference, xxhash64(set_id))) AS hub"
+    chosen = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
+    facing = lookup_join(postings.frame, chosen, ["bucket"], "left").selectExpr(
+        "*", "hub.set_id AS other_set_id", "hub.size AS other_size"
+    )
+    candidates = facing.where("set_id != other_set_id").select(*_PAIR).distinct()
+    spokes = measure(_verify(family, candidates, overlap))
+    placed = lookup_join(facing, spokes, _PAIR, "left")
+    # A set on a spoke looks for partners in a second bucket, in which only the others are offered.
+    copies = placed.selectExpr("*", "explode(array(false, true)) AS for_spokes").selectExpr(
+        *_SUMMARY,
+        "xxhash64(bucket, for_spokes) AS bucket",
+        "seeks AND for_spokes = (shared IS NOT NULL) AS seeks",
+        "NOT for_spokes OR shared IS NULL AS offers",
+    )
+    rest = _overlapping(family, measure(copies.where("seeks OR offers")), overlap)
+    return rest.unionByName(spokes.frame)
 
 
 def contained_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
     """Each ordered pair of distinct sets in which the other holds `threshold` of the first."""
     overlap = _Overlap(_share("size", threshold), threshold, Fraction(0), "set_id != other_set_id")
-    return _verify(family, _prefix_candidates(family, overlap), overlap)
+    return _overlapping(family, _prefix_postings(family, overlap), overlap)
 
 
 def probably_similar_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
     """Nearly all of `similar_sets`, from a join whose input has a fixed size per set."""
     overlap = _jaccard(threshold)
-    return _verify(family, _minhash_candidates(family, overlap), overlap)
+    return _overlapping(family, _minhash_postings(family, overlap), overlap)
 
 
 def owner_pairs(family: SetFamily, set_pairs: DataFrame) -> DataFrame:
@@ -147,14 +184,14 @@ def _bitmap() -> list[Column]:
     ]
 
 
-def _prefix_candidates(family: SetFamily, overlap: _Overlap) -> DataFrame:
-    """Pair sets on their rarest members: a set that must share k leaves out its k - 1 commonest.
+def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
+    """Post sets under their rarest members: one that must share k leaves out its k - 1 commonest.
 
     Members are ordered by a bounded `rarity` level, so a set's cut-off comes from a histogram of
     its levels instead of a sort of its members.
     """
     level = "int(log2(holders) * 4) * 64 + pmod(hash(member), 64)"
-    members = family.shared.frame.selectExpr("set_id", "size", "member", f"{level} AS rarity")
+    members = family.shared.frame.selectExpr("*", f"{level} AS rarity")
     histogram = members.groupBy("set_id", "size", "rarity").agg(F.expr("count(*) AS n"), *_bitmap())
     from_commonest = Window.partitionBy("set_id", "size").orderBy(F.desc("rarity"))
     remaining = histogram.withColumn("remaining", F.sum("n").over(from_commonest))
@@ -168,14 +205,19 @@ def _prefix_candidates(family: SetFamily, overlap: _Overlap) -> DataFrame:
         cut_off(overlap.of_first).alias("first_cut"),
         cut_off(overlap.of_second).alias("second_cut"),
     )
-    postings = lookup_join(members, summaries, ["set_id", "size"])
-    keyed = postings.withColumn("bucket", F.xxhash64("member"))
-    firsts, seconds = keyed.where("rarity <= first_cut"), keyed.where("rarity <= second_cut")
-    return _pair_up(firsts, seconds, overlap)
+    prefixes = lookup_join(members, summaries, ["set_id", "size"]).where("rarity <= second_cut")
+    postings = prefixes.selectExpr(
+        *_SUMMARY,
+        "holders",
+        "xxhash64(member) AS bucket",
+        "rarity <= first_cut AS seeks",
+        "true AS offers",
+    )
+    return measure(postings, most_holders=F.expr("coalesce(max(IF(seeks, holders, 0)), 0)"))
 
 
-def _minhash_candidates(family: SetFamily, overlap: _Overlap) -> DataFrame:
-    """Pair sets that agree in a band of minimum hashes.
+def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
+    """Post each set under every band of its minimum hashes.
 
     Members that nobody else holds are left out, which can only make two sets look more alike.
     """
@@ -189,20 +231,21 @@ def _minhash_candidates(family: SetFamily, overlap: _Overlap) -> DataFrame:
     signatures = members.groupBy("set_id", "size").agg(
         F.expr("count(*) AS shareable"), *_bitmap(), F.expr(f"array({bands}) AS bands")
     )
-    viable = checkpoint(signatures.where(f"shareable >= {_share('size', overlap.of_second)}"))
-    keyed = viable.withColumn("bucket", F.explode("bands"))
-    return _pair_up(keyed, keyed, overlap)
+    viable = signatures.where(f"shareable >= {_share('size', overlap.of_second)}")
+    roles = ["true AS seeks", "true AS offers"]
+    return measure(viable.selectExpr(*_SUMMARY, "explode(bands) AS bucket", *roles))
 
 
-def _pair_up(firsts: DataFrame, seconds: DataFrame, overlap: _Overlap) -> DataFrame:
-    """The sets that meet in a bucket, unless their bitmaps show that too much differs."""
-    others = seconds.selectExpr("bucket", *(f"{name} AS other_{name}" for name in _SUMMARY))
+def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> DataFrame:
+    """Pair each set that `seeks` in a bucket with those it `offers`, and keep the true overlaps."""
+    others = _as_other(postings._replace(frame=postings.frame.where("offers")))
+    seekers = postings.frame.where("seeks").selectExpr("bucket AS other_bucket", *_SUMMARY)
     only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
     only_second = " - ".join(f"bit_count(other_{name} & ~{name})" for name in _BITMAP)
     at_most = f"least(shareable - {only_first}, other_shareable - {only_second})"
-    met = lookup_join(firsts.select("bucket", *_SUMMARY), others, ["bucket"])
+    met = lookup_join(seekers, others, ["other_bucket"])
     possible = met.where(f"({overlap.pairing}) AND {at_most} >= {overlap.required}")
-    return possible.select(*_PAIR).distinct()
+    return _verify(family, possible.select(*_PAIR).distinct(), overlap)
 
 
 def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from colsight.functions.routing import header_labels
 from colsight.operators.cells import BY_NAME, BY_POSITION_NAMED, collection_cells, count_values
+from colsight.operators.dictionaries import term_entries
 from colsight.operators.joins import lookup_join
 from colsight.operators.lexicon import build_lexicon
 from colsight.operators.semantic import semantic_profile
@@ -16,7 +17,7 @@ from colsight.sinks.documents import semantic_documents
 from colsight.sinks.reports import write_csv
 from colsight.sources import manifests as manifest_files
 from colsight.sources.column_files import scan_column_files, screen_lines
-from colsight.sources.sheets import read_codes, read_terms
+from colsight.sources.sheets import read_codes, read_term_lists, read_terms
 from colsight.sources.tsv import read_datasets
 from colsight.storage import exists, list_files, locate, write_files
 from colsight.workspace import Measured, checkpoint, measure, save
@@ -59,7 +60,7 @@ def save_dictionaries(spark: SparkSession, folder: str, output: str | None = Non
 
 def read_lexicon(spark: SparkSession, folder: str) -> Measured:
     """The lexicon of a folder of term lists and its code list."""
-    return build_lexicon(read_terms(spark, folder), read_codes(spark, folder))
+    return build_lexicon(term_entries(read_term_lists(spark, folder)), read_codes(spark, folder))
 
 
 def profile_listed_columns(
@@ -79,11 +80,11 @@ def profile_listed_columns(
     reports = f"{output}/_runs/{uuid.uuid4().hex}"
     chosen = measure(manifest_files.choose_files(_reconcile(spark, manifests, columns, reports)))
     lines = _scan_chosen(spark, columns, chosen)
-    screen_lines(lines, None if strict else f"{reports}/quarantine")
+    set_aside = screen_lines(lines, None if strict else f"{reports}/quarantine")
 
     found = semantic_profile(lines.where("problem IS NULL"), read_lexicon(spark, dictionaries))
-    damage = lines.groupBy(*BY_NAME).agg(F.expr("count(problem) AS bad_lines"))
-    combined = chosen.frame.join(damage, list(BY_NAME), "left").join(found, list(BY_NAME), "left")
+    damage = set_aside.groupBy("file_name").agg(F.expr("count(*) AS bad_lines"))
+    combined = chosen.frame.join(damage, "file_name", "left").join(found, list(BY_NAME), "left")
     lists = ("semantic_types", "type_cells", "predicted_labels")
     filled = combined.selectExpr(
         *BY_NAME,

@@ -49,7 +49,8 @@ def values_by_semantic_type(
 ) -> DataFrame:
     """List every value met for each type, and save the lists partitioned by type."""
     lists = values_by_type(inputs.classified_extracts(spark, data_dir))
-    return save(lists, output, partition_by=["semantic_type"])
+    # Rebalancing gathers a small type's values in one file and splits a large type's over many.
+    return save(lists.hint("rebalance", "semantic_type"), output, partition_by=["semantic_type"])
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.sources.files import scanned_file_name
+from colsight.sources.files import FILE_NAME
 from colsight.storage import name_part
 
 # The entries of `data_types` in document order: each field and the profile column that fills it.
@@ -69,8 +69,8 @@ def read_profile_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The complete documents in a folder. Half-written and misnamed ones are passed over."""
     reader = spark.read.schema(f"{PROFILE_DOCUMENT_SCHEMA}, damaged string")
     parsed = reader.json(folder, columnNameOfCorruptRecord="damaged", pathGlobFilter="*.json")
-    whole = parsed.where("damaged IS NULL AND columns IS NOT NULL").select(
-        F.col("dataset_name").alias("dataset"), "columns", scanned_file_name().alias("found_in")
+    whole = parsed.where("damaged IS NULL AND columns IS NOT NULL").selectExpr(
+        "dataset_name AS dataset", "columns", f"{FILE_NAME} AS found_in"
     )
     return whole.where(F.col("found_in") == profile_file_name()).drop("found_in")
 
@@ -96,7 +96,7 @@ def read_predicted_labels(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.json(
         folder, "column_name string, predictLabel array<string>", pathGlobFilter="*.json"
     )
-    dataset = F.replace(F.substring_index(scanned_file_name(), ".", 1), F.lit(","), F.lit("."))
+    dataset = F.replace(F.substring_index(F.expr(FILE_NAME), ".", 1), F.lit(","), F.lit("."))
     return documents.select(
         F.upper(F.url_decode(F.ltrim(dataset, F.lit("~")))).alias("dataset"),
         "column_name",

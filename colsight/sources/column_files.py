@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.functions.literals import sql_array
-from colsight.sources.files import scanned_file_name, with_column_key
+from colsight.functions.literals import sql_string
+from colsight.sources.files import FILE_NAME, with_column_key
+from colsight.workspace import save
 
 
 class BadLineError(ValueError):
@@ -23,8 +24,8 @@ def scan_column_files(
     """
     scan = spark.read.text(folder)
     if only is not None:
-        scan = scan.where(F.array_contains(F.expr(sql_array(only)), scanned_file_name()))
-    lines = with_column_key(scan.select(scanned_file_name().alias("file_name"), "value"))
+        scan = scan.where(f"{FILE_NAME} IN ({', '.join(map(sql_string, only)) or 'NULL'})")
+    lines = with_column_key(scan.selectExpr(f"{FILE_NAME} AS file_name", "value"))
     count = F.regexp_extract("value", r"\A[^\t]*+\t *+([+-]?\d++) *+(?:\t|\z)", 1)
     problem = """
         CASE
@@ -43,13 +44,14 @@ def scan_column_files(
     )
 
 
-def screen_lines(lines: DataFrame, quarantine: str | None = None) -> None:
-    """Write the lines with a problem to `quarantine`; without one, fail on any such line."""
-    bad_lines = lines.where("problem IS NOT NULL")
+def screen_lines(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Save the lines with a problem to `quarantine` and return them; without one, fail on any."""
+    bad_lines = lines.selectExpr("file_name", "cell_value AS line", "problem").dropna()
     if quarantine is not None:
-        bad_lines.selectExpr("file_name", "cell_value AS line", "problem").write.parquet(quarantine)
-    elif bad := bad_lines.first():
-        raise BadLineError(f"{bad.problem} in {bad.file_name}: {bad.cell_value!r}")
+        return save(bad_lines.hint("rebalance"), quarantine)
+    if bad := bad_lines.first():
+        raise BadLineError(f"{bad.problem} in {bad.file_name}: {bad.line!r}")
+    return bad_lines.where("false")
 
 
 def read_column_files(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

@@ -1,12 +1,9 @@
 """What a file's name says about its content."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-
-def scanned_file_name() -> Column:
-    """The name of the file that a row is read from, without Spark's percent-encoding."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+# SQL for the name of the file that a row is read from, without Spark's percent-encoding.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def with_column_key(frame: DataFrame) -> DataFrame:
@@ -14,5 +11,8 @@ def with_column_key(frame: DataFrame) -> DataFrame:
 
     `column_name` is null for a name without a dot.
     """
-    pieces = "split(upper(file_name), '[.]')"
-    return frame.selectExpr("*", f"get({pieces}, 0) AS dataset", f"get({pieces}, 1) AS column_name")
+    return frame.selectExpr(
+        "*",
+        "upper(split_part(file_name, '.', 1)) AS dataset",
+        "IF(contains(file_name, '.'), upper(split_part(file_name, '.', 2)), NULL) AS column_name",
+    )

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.sources.files import scanned_file_name, with_column_key
+from colsight.sources.files import FILE_NAME, with_column_key
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """The entries of one manifest or of a folder of them."""
     texts = spark.read.text(path, wholetext=True)
-    return manifest_entries(
-        texts.select(scanned_file_name().alias("manifest_name"), F.col("value").alias("file_text"))
-    )
+    return manifest_entries(texts.selectExpr(f"{FILE_NAME} AS manifest_name", "value AS file_text"))
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A sheet is one CSV file, or a folder of files that follow each other in name ord
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.operators.dictionaries import clean_codes, clean_terms
@@ -23,7 +23,8 @@ def read_term_lists(spark: SparkSession, folder: str) -> DataFrame:
 
     The first line of each file is a header. The code list is left to `read_codes`.
     """
-    rows = _read_csv(spark, f"{folder}/*.csv", TERM_FIELDS, header=True)
+    sheets = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    rows = _read_csv(sheets, folder, TERM_FIELDS, header=True)
     sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)\.csv(?:/[^/]+)?\z", 1)
     lists = rows.select(F.url_decode(sheet).alias("dict_name"), *TERM_FIELDS)
     return lists.where(F.col("dict_name") != CODE_LIST)
@@ -47,11 +48,11 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def read_sheet(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """A headerless sheet with each record's `line_no`, for rules in which the last line wins."""
-    rows = _read_csv(spark, path, fields, header=False)
+    rows = _read_csv(spark.read, path, fields, header=False)
     return number_rows(rows, "line_no", run=F.col("_metadata.file_path"))
 
 
-def _read_csv(spark: SparkSession, path: str, fields: Sequence[str], header: bool) -> DataFrame:
+def _read_csv(reader: DataFrameReader, path: str, fields: Sequence[str], header: bool) -> DataFrame:
     # With a null marker other than '', a quoted empty field stays '' and only a bare one is null.
     schema = ", ".join(f"{name} string" for name in fields)
-    return spark.read.csv(path, schema, header=header, escape='"', multiLine=True, nullValue="\\N")
+    return reader.csv(path, schema, header=header, escape='"', multiLine=True, nullValue="\\N")

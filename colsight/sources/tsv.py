@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.window import WindowSpec
 
 from colsight.operators.joins import lookup_join
-from colsight.sources.files import scanned_file_name
+from colsight.sources.files import FILE_NAME
 from colsight.workspace import checkpoint
 
 _OPENED = r'"(?:[^"\\]++|\\.?+)*+'
@@ -28,10 +28,8 @@ _BLOCK = ["dataset", "block"]
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file or folder, with the file's name as `dataset` and the split as `block`."""
-    return reader.text(path, lineSep="\n").select(
-        scanned_file_name().alias("dataset"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+    return reader.text(path, lineSep="\n").selectExpr(
+        f"{FILE_NAME} AS dataset", "_metadata.file_block_start AS block", "value AS line"
     )
 
 

@@ -8,10 +8,18 @@ from colsight.operators.cells import BY_NAME, pool_values
 from colsight.operators.classify import classify_values
 from colsight.operators.evaluation import clean_labels, compare_labels, with_verdict
 from colsight.operators.semantic import predict_labels, semantic_counts
-from colsight.streaming.runner import result_table, start
+from colsight.streaming.runner import Result, start
 from colsight.workspace import Measured, checkpoint
 
 _COLUMN_TYPE = [*BY_NAME, "semantic_type"]
+_PREDICTED = Result(
+    "dataset string, column_name string, semantic_type string, cells bigint, is_label boolean",
+    _COLUMN_TYPE,
+)
+_GIVEN = Result(
+    "dataset string, column_name string, line_no bigint, labels array<string>, verdict string",
+    BY_NAME,
+)
 
 
 def track_semantic_labels(
@@ -21,7 +29,7 @@ def track_semantic_labels(
 
     The result table is the only state: values are forgotten once they have been counted.
     """
-    table = result_table(values.sparkSession, output, _COLUMN_TYPE)
+    table = _PREDICTED.table(values.sparkSession, output)
 
     def relabel(batch: DataFrame, tag: str) -> None:
         classified = classify_values(pool_values(batch, BY_NAME), lexicon)
@@ -38,14 +46,14 @@ def track_semantic_labels(
 
 def current_semantic_labels(spark: SparkSession, output: str) -> DataFrame:
     """The `cells` of each type found in each column, and whether it `is_label` at present."""
-    return result_table(spark, output, _COLUMN_TYPE).read().where("cells != 0")
+    return _PREDICTED.read(spark, output).where("cells != 0")
 
 
 def track_hand_labels(
     sheet: DataFrame, predictions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Follow a stream of label sheet lines, in any order, and check the static `predictions`."""
-    table = result_table(sheet.sparkSession, output, BY_NAME)
+    table = _GIVEN.table(sheet.sparkSession, output)
     predicted = checkpoint(predictions.select(*BY_NAME, "predicted_labels"))
 
     def add_verdicts(changed: DataFrame, tag: str) -> None:
@@ -57,4 +65,4 @@ def track_hand_labels(
 
 def current_hand_labels(spark: SparkSession, output: str) -> DataFrame:
     """Each column's latest hand labels, with the `verdict` on its prediction."""
-    return result_table(spark, output, BY_NAME).read()
+    return _GIVEN.read(spark, output)

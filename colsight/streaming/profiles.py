@@ -14,12 +14,24 @@ from colsight.operators.inference import CELL_CLASSES, class_counts, convert_val
 from colsight.operators.profile import FIGURES, TOP_VALUES, frequent_values
 from colsight.sources.tsv import parse_lines, read_lines
 from colsight.storage import list_files
-from colsight.streaming.runner import keep_current, result_table, start
+from colsight.streaming.runner import Result, keep_current, start
 from colsight.workspace import checkpoint
 
-_FILE = ["file_name"]
-_DAY = ["dataset", "published_on"]
-_RANK = ["column_name", "rank"]
+_CLASSES = ", ".join(f"{name} bigint" for name in CELL_CLASSES)
+_FILES = Result(f"file_name string, column_count int, row_count bigint, {_CLASSES}", ["file_name"])
+_COLUMNS = Result(
+    f"""dataset string, ordinal int, {_CLASSES}, integer_min decimal(38), integer_max decimal(38),
+        real_min double, real_max double, date_min string, date_max string""",
+    BY_POSITION,
+)
+_DAYS = Result(
+    "dataset string, published_on date, row_count bigint, ragged_rows bigint, empty_cells bigint",
+    ["dataset", "published_on"],
+)
+_LEADERS = Result(
+    "column_name string, rank int, cell_value string, freq bigint, distinct_values bigint",
+    ["column_name", "rank"],
+)
 _RANGES = [f"{kind}_{end}" for kind in ("integer", "real", "date") for end in ("min", "max")]
 
 
@@ -34,7 +46,7 @@ def track_files(
 
     Files must appear whole, as they do when they are moved in after downloading.
     """
-    table = result_table(spark, output, _FILE)
+    table = _FILES.table(spark, output)
 
     def add_summaries(lines: DataFrame, tag: str) -> None:
         # An empty file has no lines, so it can only be noticed in the folder's listing.
@@ -53,7 +65,7 @@ def track_files(
 
 def current_files(spark: SparkSession, output: str) -> DataFrame:
     """Each file's columns and rows, and its cells by class."""
-    return result_table(spark, output, _FILE).read()
+    return _FILES.read(spark, output)
 
 
 def track_column_profile(
@@ -63,12 +75,12 @@ def track_column_profile(
     typed = convert_values(collection_cells(headers, records))
     ranges = [F.expr(f"{FIGURES[name]} AS {name}") for name in _RANGES]
     profile = typed.groupBy(*BY_POSITION).agg(*class_counts(), *ranges)
-    return keep_current(profile, output, BY_POSITION, every)
+    return keep_current(profile, _COLUMNS, output, every)
 
 
 def current_column_profile(spark: SparkSession, output: str) -> DataFrame:
     """Each column's cells by class, and the ranges of its integers, reals and dates."""
-    return result_table(spark, output, BY_POSITION).read()
+    return _COLUMNS.read(spark, output)
 
 
 def track_daily_quality(
@@ -78,17 +90,17 @@ def track_daily_quality(
     width = "size(column_names)"
     filled = f"size(filter(slice(cells, 1, {width}), cell -> cell != ''))"
     dated = with_headers(records, headers).withColumn("published_on", F.expr("date(published_at)"))
-    days = dated.groupBy(*_DAY).agg(
+    days = dated.groupBy(*_DAYS.keys).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"count_if(size(cells) != {width}) AS ragged_rows"),
         F.expr(f"sum({width} - {filled}) AS empty_cells"),
     )
-    return keep_current(days, output, _DAY, every)
+    return keep_current(days, _DAYS, output, every)
 
 
 def current_daily_quality(spark: SparkSession, output: str) -> DataFrame:
     """The rows, ragged rows and empty cells of each dataset and day, null for undated rows."""
-    return result_table(spark, output, _DAY).read()
+    return _DAYS.read(spark, output)
 
 
 def track_frequent_values(
@@ -99,7 +111,7 @@ def track_frequent_values(
     Counts only grow, so the new leaders are among the old leaders and the values in the batch,
     and a batch never has to look at the rest of the state.
     """
-    table = result_table(rows.sparkSession, output, _RANK)
+    table = _LEADERS.table(rows.sparkSession, output)
 
     def update_leaders(changed: DataFrame, tag: str) -> None:
         contenders = checkpoint(changed)
@@ -119,7 +131,7 @@ def track_frequent_values(
 
 def current_frequent_values(spark: SparkSession, output: str) -> DataFrame:
     """Each column's commonest values by `rank`, with its number of distinct values."""
-    return result_table(spark, output, _RANK).read()
+    return _LEADERS.read(spark, output)
 
 
 def _file_summaries(headers: DataFrame, records: DataFrame) -> DataFrame:
@@ -137,4 +149,4 @@ def _leading_values(contenders: DataFrame, k: int) -> DataFrame:
     shortlist = frequent_values(contenders, ["column_name"], 2 * k)
     latest = shortlist.groupBy("column_name", "cell_value").agg(F.expr("max(freq) AS freq"))
     leaders = frequent_values(latest, ["column_name"], k).join(variety, "column_name")
-    return leaders.select(*_RANK, "cell_value", "freq", "distinct_values")
+    return leaders.select(*_LEADERS.keys, "cell_value", "freq", "distinct_values")

@@ -1,6 +1,7 @@
 """What the streaming jobs share: where they keep their progress, and how they start."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from colsight.sinks.keyed_table import KeyedTable
 
 
-def result_table(spark: SparkSession, output: str, keys: Sequence[str]) -> KeyedTable:
-    """The table that the job writing to `output` keeps current."""
-    return KeyedTable(spark, f"{output}/table", keys)
+class Result(NamedTuple):
+    """The layout of the table that a streaming job keeps current."""
+
+    schema: str
+    keys: Sequence[str]
+
+    def table(self, spark: SparkSession, output: str) -> KeyedTable:
+        """The table of the job that writes to `output`."""
+        return KeyedTable(spark, f"{output}/table", self.keys)
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The rows as of the last complete batch; none before the first."""
+        table = self.table(spark, output)
+        return table.read() if table.exists() else spark.createDataFrame([], self.schema)
 
 
 def start(
@@ -41,8 +53,8 @@ def start(
 
 
 def keep_current(
-    aggregate: DataFrame, output: str, keys: Sequence[str], every: str | None
+    aggregate: DataFrame, result: Result, output: str, every: str | None
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch changes."""
-    table = result_table(aggregate.sparkSession, output, keys)
+    table = result.table(aggregate.sparkSession, output)
     return start(aggregate, table.upsert, table, output, every)

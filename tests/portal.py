@@ -42,6 +42,7 @@ def build_portal(folder: Path, more: dict[str, list] | None = None) -> str:
             (9008, "edition-0", "chain", "COLOR", None),
             (9009, "edition-6", "chain", "CITY", None),
             (9010, "copy-1", "same", "OTHER", None),
+            (9011, "superset", "same", "CITY", None),
         ],
         "tsv_files": [
             ("empty.tsv", ""),
@@ -109,4 +110,5 @@ def _extracts(rng: random.Random) -> list[tuple]:
     copies = [("copy-0", "same"), ("copy-0", "twin"), ("copy-1", "same"), ("copy-2", "same")]
     rows += [(*column, f"w{n}", 1) for column in copies for n in range(20)]
     rows += [("subset", "same", f"w{n}", 1) for n in range(18)]
+    rows += [("superset", "same", f"w{n}", 1) for n in range(25)]
     return rows

@@ -3,10 +3,12 @@
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
 from colsight.operators.cells import BY_NAME
 from colsight.operators.graph import connected_components, nearest_labels
 from colsight.operators.growth import grow_terms
+from colsight.operators.set_joins import build_family, similarity_links
 from colsight.operators.spelling import variant_groups
 from colsight.sources.portal import SCHEMAS
 from tests.support import assert_rows, extracts_frame, frame, rows_of
@@ -93,3 +95,26 @@ def test_dictionaries_grow_pass_by_pass(spark):
     terms = [("D", f"T{n}") for n in range(5)] + [("UNUSED", "T0")]
     grown = grow_terms(values, frame(spark, terms, "dict_name string, term string"))
     assert_rows(grown, [("D", f"T{n}", 1 if n < 10 else 2, 3) for n in range(5, 14)])
+
+
+def test_near_copies_are_linked_through_a_hub_instead_of_in_all_pairs(spark):
+    core = [f"core{n}" for n in range(20)]
+    sets = {f"near{n}": [*core, f"own{n}"] for n in range(60)}
+    # These two are in the crowd's buckets and similar to each other, but not to the crowd.
+    sets |= {name: [*core[:14], *(f"{name}{n}" for n in range(7)), "both"] for name in "ab"}
+    sets["tail"] = [*core[:13], "own0", *(f"tail{n}" for n in range(7))]
+    rows = [(name, member) for name, members in sets.items() for member in members]
+    family = build_family(frame(spark, rows, "name string, member string"), ["name"], 1)
+    names = {set_id: name for name, set_id in rows_of(family.owners)}
+    hubs = family.owners.selectExpr("set_id", "name NOT LIKE 'near__' AS preference")
+
+    found = similarity_links(family, Fraction(1, 2), hubs, crowded=10)
+
+    links = [(names[a], names[b]) for a, b in rows_of(found.select("set_id", "other_set_id"))]
+    similar = [
+        (a, b)
+        for a, b in itertools.permutations(sets, 2)
+        if 3 * len(set(sets[a]) & set(sets[b])) >= len(sets[a] + sets[b])
+    ]
+    assert set(links) <= set(similar) and len(links) < 2 * len(sets) < len(similar) / 20
+    assert groups_of(links) == groups_of(similar) and len(groups_of(similar)) == 2

@@ -105,7 +105,7 @@ def test_proposals_cover_unknown_formats_and_vocabularies_only(spark, lexicon):
         "misleading name": lambda n: ["10001", "10002"],
         "remarks": lambda n: ["unlike any other " + "xyz"[n]],
     }
-    rows = [(f"d{n}", name, v, 2) for n in range(3) for name in columns for v in columns[name](n)]
+    rows = [(f"d{n}", name, v, 9) for n in range(3) for name in columns for v in columns[name](n)]
     proposed = propose_types(frame(spark, rows, SCHEMAS["column_values"]), lexicon)
     code, status = proposed.orderBy("proposed_name").collect()
     assert (code.proposed_name, code.kind, code.column_count) == ("CODE", "FORMAT", 3)
