@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from colsight.functions.literals import sql_string
 from colsight.functions.text import fold, shape
 from colsight.operators.cells import BY_NAME, pool_values
+from colsight.operators.detectors import CATCH_ALL_RULES
 from colsight.operators.diagnostics import content_labels
 from colsight.operators.joins import lookup_join
 from colsight.operators.quality import is_placeholder
@@ -26,8 +27,6 @@ TYPICAL_VALUES = 5
 RULE_VALUES = 50
 
 _PROPOSAL = ["kind", "signature"]
-# This rule accepts any single word, so it says nothing about whether a column has a known type.
-_CATCH_ALL_RULES = ["LONE_TOKEN"]
 _FORMAT_PATTERNS = {"A": r"\p{L}+", "9": "[0-9]+", " ": r"[\s\p{Z}]+"}
 _LAST_WORD = r"(\p{Lu}?\p{Ll}+|\p{Lu}+)\P{L}*\z"
 
@@ -79,7 +78,7 @@ def propose_types(
 def _unexplained_values(values: DataFrame, lexicon: Measured) -> DataFrame:
     """The values of the columns that get a label neither by their name nor by their content."""
     usable = values.where(~is_placeholder(F.col("cell_value")))
-    matched = content_labels(usable, BY_NAME, lexicon, percent=0, ignored_rules=_CATCH_ALL_RULES)
+    matched = content_labels(usable, BY_NAME, lexicon, percent=0, ignored_rules=CATCH_ALL_RULES)
     by_content = exceeds_percent("matched_cells", "non_empty_cells", LABEL_PERCENT)
     known = matched.where(f"is_candidate OR {by_content}")
     remaining = lookup_join(usable, known.select(*BY_NAME), BY_NAME, "anti")

@@ -1,5 +1,7 @@
 """A searchable catalog of a collection: what each column holds, and where each word occurs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from colsight.functions.literals import sql_array
 from colsight.functions.text import tokens
 from colsight.functions.value_types import VALUE_TYPES
 from colsight.operators.cells import BY_POSITION, BY_POSITION_NAMED
-from colsight.operators.classify import classify_values
+from colsight.operators.classify import classify_values, detect
 from colsight.operators.inference import CELL_CLASSES, class_counts, infer_types
 from colsight.operators.semantic import predict_labels
 from colsight.workspace import Measured
@@ -44,6 +46,21 @@ def column_catalog(columns: DataFrame, values: DataFrame, lexicon: Measured) ->
     )
 
 
+def spatial_extents(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The box around each column's coordinates, with their cells and distinct spellings."""
+    points = detect(values, ["LAT_LON_CORD"]).selectExpr(
+        "*", "CAST(regexp_extract_all(cell_value, '([-+.0-9]+)') AS array<double>) AS point"
+    )
+    return points.groupBy(*keys).agg(
+        F.expr("sum(freq) AS cells"),
+        F.expr("count(*) AS distinct_values"),
+        F.expr("min(point[0]) AS south"),
+        F.expr("max(point[0]) AS north"),
+        F.expr("min(point[1]) AS west"),
+        F.expr("max(point[1]) AS east"),
+    )
+
+
 def token_index(cells: DataFrame) -> DataFrame:
     """For each upper-cased token and column, the number of `cells` that hold the token."""
     token = F.explode(F.array_distinct(tokens(F.upper("cell_value")))).alias("token")

@@ -31,6 +31,9 @@ from colsight.workspace import Measured
 # In a plan, types and rules go by their position here. A rule's position is also its bit.
 _TYPES = list(DETECTORS)
 _RULES = [(name, rule) for name, detector in DETECTORS.items() for rule in detector.rules]
+# No rule depends on repeats between the first and the last token, so a long text sheds them.
+_WORDS = """IF(size(tokens) < 20, tokens, concat(slice(tokens, 1, 1),
+    array_distinct(slice(tokens, 2, size(tokens) - 2)), slice(tokens, -1, 1)))"""
 
 
 def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
@@ -121,7 +124,7 @@ def _found_keys(
         values.selectExpr("*", f"explode({candidates}) AS type")
         .select("*", text)
         .select("*", words)
-        .selectExpr("*", *probe_inputs(lexicon))
+        .selectExpr("*", f"{_WORDS} AS words", *probe_inputs(lexicon))
         .selectExpr("*", f"explode({rules_of_type}) AS rule")
         .selectExpr("*", f"{_by_rule(rules, _key_count)} AS key_count")
         .selectExpr("*", "explode(IF(key_count > 0, sequence(0, key_count - 1), NULL)) AS i")
@@ -137,7 +140,7 @@ def _found_keys(
 
 @cache
 def _cleaned_forms(types: tuple[str, ...]) -> tuple[Column, Column]:
-    """`text` and `words` as the row's candidate `type` wants them."""
+    """`text` and its `tokens` as the row's candidate `type` wants them."""
 
     def is_among(names: Iterable[str]) -> Column:
         return F.expr(_is_among("type", map(_TYPES.index, names)))
@@ -147,7 +150,7 @@ def _cleaned_forms(types: tuple[str, ...]) -> tuple[Column, Column]:
         for clean in dict.fromkeys(DETECTORS[name].clean for name in types)
     ]
     words = F.when(is_among(name for name in types if DETECTORS[name].uses_words), tokens("text"))
-    return F.coalesce(*forms, F.lit("")).alias("text"), words.alias("words")
+    return F.coalesce(*forms, F.lit("")).alias("text"), words.alias("tokens")
 
 
 def _holding(types: Sequence[str]) -> Column:

@@ -69,6 +69,32 @@ def find_dependencies(
     return _measure_directions(_value_pairs(records, candidates)).where(holds).drop("commonest_to")
 
 
+def find_violations(records: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """The records that break a near dependency, with the `expected_value` that would mend them.
+
+    That is the commonest value beside the same `from_value`; ties go by code-point order.
+    """
+    rule = ["dataset", "from_ordinal", "to_ordinal"]
+    broken = dependencies.where("violating_rows > 0").select(*rule)
+    cells = lookup_join(records, broken, ["dataset"]).selectExpr(
+        *rule,
+        "row_id",
+        "get(cells, from_ordinal - 1) AS from_value",
+        "get(cells, to_ordinal - 1) AS to_value",
+    )
+    compared = cells.where("from_value != '' AND to_value != ''")
+    case = [*rule, "from_value"]
+    outcomes = compared.groupBy(*case, "to_value").count().groupBy(*case).agg(
+        F.expr("min(struct(-count, to_value)).to_value AS expected_value"),
+        F.expr("max(count) AS agreeing_rows"),
+        F.expr("count(*) > 1 AS is_disputed"),
+    )
+    disputed = lookup_join(compared, outcomes.where("is_disputed"), case)
+    return disputed.where("to_value != expected_value").select(
+        *cells.columns, "expected_value", "agreeing_rows"
+    )
+
+
 def _screen(records: DataFrame, candidates: DataFrame) -> DataFrame:
     """Drop the candidates that a part of the rows refutes already: violations only add up."""
     part = records.where(uniform_draw("row_id") < SCREENED_FRACTION)

@@ -26,6 +26,9 @@ from colsight.operators.lexicon import (
 )
 from colsight.operators.matching import MIN_FRAGMENT_LENGTH
 
+# These accept any single word, so they are evidence only where a column's name suggests the type.
+CATCH_ALL_RULES = ("LONE_TOKEN",)
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsight.functions.routing import OTHER
-from colsight.operators.cells import pool_values
+from colsight.operators.cells import BY_NAME, pool_values
 from colsight.operators.classify import match_all_types, name_matches, route_columns, try_all_rules
+from colsight.operators.detectors import CATCH_ALL_RULES
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
 from colsight.operators.semantic import (
@@ -41,6 +42,25 @@ def unmatched_values(
     return ranked.select("semantic_type", "rank", "cell_value", "column_count", "cells")
 
 
+def values_of_sibling_types(classified: DataFrame, lexicon: Measured) -> DataFrame:
+    """The unmatched values of labelled columns that have the type of another column beside them.
+
+    `likely_column` is the first column of the dataset with that type as a label.
+    """
+    classified = checkpoint(classified)
+    counts = predict_labels(semantic_counts(classified, BY_NAME), BY_NAME)
+    labels = measure(counts.where("is_label").select(*BY_NAME, "semantic_type"))
+    missed = classified.where(f"semantic_type = '{OTHER}'").drop("priority", "semantic_type")
+    matches = match_all_types(lookup_join(missed, labels, BY_NAME, "semi"), lexicon)
+    telling = matches.where(~F.col("matched_by").isin(*CATCH_ALL_RULES))
+    homes = labels.frame.groupBy("dataset", "semantic_type").agg(
+        F.expr("min(column_name) AS likely_column")
+    )
+    return lookup_join(telling, homes, ["dataset", "semantic_type"]).selectExpr(
+        *BY_NAME, "cell_value", "semantic_type", "likely_column", "freq AS cells"
+    )
+
+
 def type_overlap(values: DataFrame, lexicon: Measured) -> DataFrame:
     """How many distinct values, and cells, each pair of types both claim.
 

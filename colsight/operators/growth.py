@@ -26,16 +26,14 @@ def grow_terms(
     term when supporting columns of `min_datasets` datasets hold it. New terms win new supporters,
     so this repeats until a pass adds nothing.
     """
-    folded = values.select(*BY_NAME, fold("cell_value").alias("term"))
-    members = checkpoint(folded.where("term != ''").distinct())
-    sizes = members.groupBy(*BY_NAME).agg(F.expr("count(*) AS size"))
-    sizes = checkpoint(sizes.where(f"size >= {min_values}"))
     known = measure(terms.selectExpr("dict_name", "term", "0 AS added_in", "0L AS dataset_count"))
+    members = _relevant_members(values, known.frame, min_values, min_datasets)
     for number in count(1):
-        covered = lookup_join(members, known, ["term"]).groupBy(*BY_NAME, "dict_name").count()
-        supporters = covered.join(sizes, list(BY_NAME)).where("2 * count >= size")
-        offers = lookup_join(members, supporters.select(*BY_NAME, "dict_name"), BY_NAME)
-        backed = offers.groupBy("dict_name", "term").agg(
+        covered = lookup_join(members, known, ["term"]).groupBy(*BY_NAME, "size", "dict_name")
+        supporters = covered.count().where("2 * count >= size").select(*BY_NAME, "dict_name")
+        offers = lookup_join(members, supporters, BY_NAME)
+        news = lookup_join(offers, known, ["dict_name", "term"], "anti")
+        backed = news.groupBy("dict_name", "term").agg(
             F.expr(f"{number} AS added_in"), F.expr("count(DISTINCT dataset) AS dataset_count")
         )
         everything = known.frame.unionByName(backed.where(f"dataset_count >= {min_datasets}"))
@@ -46,3 +44,19 @@ def grow_terms(
         before, known = known.rows, measure(earliest)
         if known.rows == before:
             return known.frame.where("added_in > 0")
+
+
+def _relevant_members(
+    values: DataFrame, terms: DataFrame, min_values: int, min_datasets: int
+) -> DataFrame:
+    """Each column's distinct values that are or could become terms, with the column's full `size`.
+
+    Every pass reads these, so the many rare values are dropped once, up front.
+    """
+    folded = values.select(*BY_NAME, fold("cell_value").alias("term"))
+    members = checkpoint(folded.where("term != ''").distinct())
+    sizes = members.groupBy(*BY_NAME).agg(F.expr("count(*) AS size"))
+    votes = members.selectExpr("term", "1 AS n").union(terms.selectExpr("term", f"{min_datasets}"))
+    eligible = votes.groupBy("term").agg(F.expr("sum(n) AS n")).where(f"n >= {min_datasets}")
+    relevant = lookup_join(members, eligible, ["term"], "semi")
+    return checkpoint(lookup_join(relevant, sizes.where(f"size >= {min_values}"), BY_NAME))

@@ -29,10 +29,7 @@ CELL_CLASSES = {
 
 def infer_types(values: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Add `value_type`, which is null for the empty value."""
-    # As a generator's output the type is computed once. As a plain column, a later filter on it
-    # would be pushed below the counting of values and repeat the patterns for every cell.
-    inferred = value_type(F.col("cell_value"), date_formats)
-    return values.withColumn("value_type", F.explode(F.array(inferred)))
+    return values.withColumn("value_type", _once(value_type(F.col("cell_value"), date_formats)))
 
 
 def convert_values(values: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -50,8 +47,24 @@ def finite_numbers(typed: DataFrame) -> DataFrame:
     return typed.where("integer_value IS NOT NULL OR abs(real_value) < double('Infinity')")
 
 
+def as_doubles(values: DataFrame) -> DataFrame:
+    """Keep the integers and the finite reals, with their `value_type` and as a double, `number`."""
+    numeric = infer_types(values).where(F.col("value_type").isin(INTEGER, REAL))
+    numbers = numeric.withColumn("number", _once(to_real(F.col("cell_value"))))
+    return numbers.where("abs(number) < double('Infinity')")
+
+
 def class_counts(weight: str = "1") -> list[Column]:
     """Aggregates that count the cells of each class; value counts have the weight `freq`."""
     return [
         F.expr(f"sum(IF({test}, {weight}, 0)) AS {name}") for name, test in CELL_CLASSES.items()
     ]
+
+
+def _once(costly: Column) -> Column:
+    """Compute an expression exactly where it stands, by making it a generator's output.
+
+    As a plain column, a later filter on it would be pushed below the counting of values and
+    repeat the work for every cell.
+    """
+    return F.explode(F.array(costly))

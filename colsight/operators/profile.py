@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from colsight.functions.value_types import DATE, DATE_FORMATS, INTEGER, REAL, TEXT
 from colsight.operators import moments
 from colsight.operators.cells import BY_POSITION, collection_cells, count_values, header_columns
-from colsight.operators.inference import convert_values
+from colsight.operators.inference import as_doubles, convert_values
+from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
 from colsight.workspace import checkpoint
 
 TOP_VALUES = 5
+HISTOGRAM_BINS = 10
 
 
 def _number_figures(prefix: str, kind: str) -> dict[str, str]:
@@ -121,6 +123,22 @@ def longest_values(typed: DataFrame, keys: Sequence[str], k: int = TOP_VALUES) -
     return top_k(_texts(typed), keys, [F.length("cell_value").desc(), "cell_value"], k)
 
 
+def histograms(values: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The `cells` in each of `bins` equal stretches between a column's least and greatest number.
+
+    Integers and finite reals are taken together. Bins count from 1, and empty ones are left out.
+    """
+    numbers = checkpoint(as_doubles(values).select(*keys, "number", "freq"))
+    ranges = summarize(numbers, keys, {"low": "min(number)", "high": "max(number)"})
+    # Halving first keeps the differences finite.
+    place = "coalesce(try_divide(number / 2 - low / 2, high / 2 - low / 2), 0)"
+    binned = lookup_join(numbers, ranges, keys).withColumn(
+        "bin", F.expr(f"least(int({place} * {bins}) + 1, {bins})")
+    )
+    figures = {"cells": "sum(freq)", "min_value": "min(number)", "max_value": "max(number)"}
+    return summarize(binned, [*keys, "bin"], figures)
+
+
 def profile_values(
     values: DataFrame,
     keys: Sequence[str],

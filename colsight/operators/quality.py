@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colsight.functions.hashing import fingerprint
 from colsight.functions.text import ALPHANUMERIC, fold, shape
-from colsight.functions.value_types import INTEGER, REAL
+from colsight.functions.value_types import DATE_FORMATS, INTEGER, REAL, to_date
 from colsight.operators import moments
 from colsight.operators.inference import (
     CELL_CLASSES,
@@ -123,6 +123,22 @@ def shape_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def date_format_counts(
+    cells: DataFrame, keys: Sequence[str], date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """The formats of each column's dates, with their cells, `share` of the dates and range."""
+    value = F.col("cell_value")
+    layouts = [F.when(F.isnotnull(to_date(value, [name])), name) for name in date_formats]
+    dates = cells.withColumn("day", to_date(value, date_formats)).where("day IS NOT NULL")
+    counts = dates.groupBy(*keys, F.coalesce(*layouts).alias("date_format")).agg(
+        F.expr("count(*) AS cells"),
+        F.expr("string(min(day)) AS first_date"),
+        F.expr("string(max(day)) AS last_date"),
+    )
+    all_dates = F.sum("cells").over(Window.partitionBy(*keys))
+    return counts.withColumn("share", F.col("cells") / all_dates)
+
+
 def with_month(records: DataFrame) -> DataFrame:
     """Replace `published_at` with its `month_start`, leaving out undated records."""
     dated = records.where("published_at IS NOT NULL")

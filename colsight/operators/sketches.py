@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from colsight.functions.hashing import uniform_draw
 from colsight.functions.routing import OTHER
-from colsight.functions.value_types import INTEGER, REAL, to_real
 from colsight.operators.cells import count_values
 from colsight.operators.classify import classify_values, route_columns
-from colsight.operators.inference import infer_types
+from colsight.operators.inference import as_doubles
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
 from colsight.operators.semantic import semantic_counts
@@ -74,10 +73,8 @@ def estimate_percentiles(
     cells: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """An `estimate` of each percentile `pct` of each column's integers and of its finite reals."""
-    numeric = infer_types(cells).where(F.col("value_type").isin(INTEGER, REAL))
-    numbers = numeric.withColumn("number", F.explode(F.array(to_real(F.col("cell_value")))))
     points = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    groups = numbers.where("abs(number) < double('Infinity')").groupBy(*keys, "value_type").agg(
+    groups = as_doubles(cells).groupBy(*keys, "value_type").agg(
         F.expr("count(*) AS cells"),
         F.expr(f"percentile_approx(number, array({points}), {QUANTILE_ACCURACY}) AS estimates"),
     )

@@ -26,7 +26,7 @@ def variant_groups(
     wordy = folded.where(f"length(spelling) >= {min_length} AND NOT spelling RLIKE '[0-9]'")
     counted = wordy.groupBy(*keys, "spelling").agg(F.expr("sum(freq) AS cells"))
     spellings = checkpoint(counted.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_edit_links(_with_partners(spellings, keys), keys))
+    components = connected_components(_edit_links(_differing_stretches(spellings, keys)))
     members = checkpoint(spellings.join(components, "node"))
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-cells, spelling)).spelling AS suggested"),
@@ -36,26 +36,40 @@ def variant_groups(
     return grouped.select(*keys, "spelling", "cells", "suggested", "group_size")
 
 
-def _with_partners(spellings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the spellings that share a half with another, as any two that are one edit apart do."""
+def _differing_stretches(spellings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each short `stretch` of a spelling whose `context`, all the rest, another spelling shares.
+
+    Two spellings are one edit apart exactly when they share a context and their stretches are one
+    edit apart. Most spellings have no such stretch, and even a long note has only short ones.
+    """
     lengths = "explode(array(length(spelling), length(spelling) - 1)) AS shorter"
-    halves = "array(left(spelling, shorter DIV 2), right(spelling, shorter - shorter DIV 2))"
-    halved = spellings.selectExpr("*", lengths).selectExpr("*", f"posexplode({halves})")
-    buckets = halved.select("node", F.xxhash64(*keys, "shorter", "pos", "col").alias("bucket"))
-    crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    return spellings.join(lookup_join(buckets, crowded, ["bucket"], "semi"), "node", "semi")
+    cuts = (
+        spellings.selectExpr("*", lengths)
+        .selectExpr("*", "int(sqrt(shorter)) + 1 AS width")
+        .selectExpr("*", "explode(sequence(0, greatest(shorter - 1, 0), width)) AS head")
+        .selectExpr("*", "greatest(shorter - head - width, 0) AS tail")
+    )
+    around = [F.expr("left(spelling, head)"), F.expr("right(spelling, tail)")]
+    stretches = cuts.select(
+        "node",
+        fingerprint(*keys, "shorter", *around).alias("context"),
+        F.expr("substring(spelling, head + 1, length(spelling) - head - tail) AS stretch"),
+    )
+    keyed = stretches.selectExpr("*", "context.high")
+    shared = keyed.groupBy("high").count().where("count > 1").select("high")
+    return lookup_join(keyed, shared, ["high"], "semi")
 
 
-def _edit_links(spellings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _edit_links(stretches: DataFrame) -> DataFrame:
     """Link spellings that fit a common pattern with one gap, which holds one character or none.
 
     All spellings of a pattern are one edit apart, so linking each to the first connects them
     without forming pairs. There are no more of them than there are characters.
     """
-    gaps = spellings.selectExpr("*", "explode(sequence(0, 2 * length(spelling))) AS place")
-    before = F.expr("left(spelling, place DIV 2)")
-    after = F.expr("substring(spelling, (place + 1) DIV 2 + 1)")
-    patterns = gaps.select("node", fingerprint(*keys, before, after).alias("pattern"))
+    gaps = stretches.selectExpr("*", "explode(sequence(0, 2 * length(stretch))) AS place")
+    before = F.expr("left(stretch, place DIV 2)")
+    after = F.expr("substring(stretch, (place + 1) DIV 2 + 1)")
+    patterns = gaps.select("node", fingerprint("context", before, after).alias("pattern"))
     same_pattern = Window.partitionBy("pattern.high", "pattern.low")
     linked = patterns.select("node", F.min("node").over(same_pattern).alias("neighbor"))
     return linked.where("node != neighbor").distinct()

@@ -39,6 +39,17 @@ def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.find_dependencies(*inputs.collection(spark, data_dir))
 
 
+def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that break a near dependency, each with the value that would mend it."""
+    headers, records = inputs.collection(spark, data_dir)
+    return dependencies.find_violations(records, dependencies.find_dependencies(headers, records))
+
+
+def coordinate_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each extracted column with coordinates its bounding box, for searching by area."""
+    return catalog.spatial_extents(inputs.extracts(spark, data_dir), BY_NAME)
+
+
 def joinable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find join partners: columns whose values nearly all occur in another dataset's column."""
     return relatedness.join_partners(inputs.extracts(spark, data_dir))

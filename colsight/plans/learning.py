@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from colsight.learning import supervised
 from colsight.learning.clustering import cluster_profiles
 from colsight.learning.proposals import propose_types
-from colsight.operators.cells import BY_NAME, BY_POSITION_NAMED
+from colsight.operators.cells import BY_POSITION_NAMED
 from colsight.operators.evaluation import upper_keys
 from colsight.plans import inputs
 from colsight.sinks.reports import write_csv
@@ -60,7 +60,7 @@ def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    values = upper_keys(spread(inputs.extracts(spark, data_dir), *BY_NAME))
+    values = upper_keys(spread(inputs.extracts(spark, data_dir)))
     return values, inputs.hand_labels(spark, data_dir)
 
 

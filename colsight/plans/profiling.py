@@ -126,3 +126,23 @@ def column_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return commonest.join(sizes, "dataset").selectExpr(
         *BY_POSITION_NAMED, "rank", "cell_value", "freq", "freq / count AS share"
     )
+
+
+def column_text_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each raw column's shortest and longest texts, where cut-off and run-on cells show up."""
+    typed = infer_types(inputs.collection_values(spark, data_dir))
+    shortest = profile.shortest_values(typed, BY_POSITION).withColumn("extreme", F.lit("SHORTEST"))
+    longest = profile.longest_values(typed, BY_POSITION).withColumn("extreme", F.lit("LONGEST"))
+    return shortest.unionByName(longest).selectExpr(
+        *BY_POSITION_NAMED,
+        "extreme",
+        "rank",
+        "cell_value",
+        "length(cell_value) AS length",
+        "freq AS cells",
+    )
+
+
+def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each raw column's numbers are distributed, in ten bins of equal width."""
+    return profile.histograms(inputs.collection_values(spark, data_dir, BY_POSITION), BY_POSITION)

@@ -46,6 +46,11 @@ def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shape_counts(inputs.extract_values(spark, data_dir), BY_NAME)
 
 
+def column_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which date formats each raw column mixes, and where codes merely pass for dates."""
+    return quality.date_format_counts(inputs.cells(spark, data_dir), BY_POSITION_NAMED)
+
+
 def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each column's mix of empty cells and value types by month, to catch format changes."""
     return quality.monthly_drift(inputs.monthly_cells(spark, data_dir), BY_POSITION)

@@ -58,6 +58,13 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unmatched_values(inputs.classified_extracts(spark, data_dir), BY_NAME)
 
 
+def misplaced_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find values that were probably entered in the wrong column of their dataset."""
+    lexicon = inputs.lexicon(spark, data_dir)
+    classified = classify.classify_values(inputs.extract_values(spark, data_dir), lexicon)
+    return diagnostics.values_of_sibling_types(classified, lexicon)
+
+
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how ambiguous the detectors are: the values that each pair of types both claim."""
     values = spread(inputs.extracts(spark, data_dir), "cell_value")

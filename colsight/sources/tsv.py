@@ -24,6 +24,8 @@ _TAB_AND_FIELD = rf"(?s)\t((?:{_OPENED})?+[^\t]*+)"
 _QUOTING = r'\A"|"\z|\\(["\\])'
 
 _BLOCK = ["dataset", "block"]
+# A quote still open this far on is taken for a stray one, and no more lines are joined to it.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -95,15 +97,19 @@ def _number_records(lines: DataFrame) -> DataFrame:
     begun = "IF(starts_inside, records_from_inside, records_from_outside)"
     placed = lookup_join(numbered, _block_starts(numbered), _BLOCK).selectExpr(
         "dataset",
-        f"records_before + {begun} AS record_no",
+        f"{begun} = 0 AND starts_inside AND open_bytes > {MAX_RECORD_BYTES} AS is_runaway",
+        f"records_before + {begun} + int(is_runaway) AS record_no",
         "struct(block, position, line) AS piece",
-        f"{within} OR open_from_outside AS is_partial",
+        f"({within} OR open_from_outside) AND NOT is_runaway AS is_partial",
     )
     return placed.where("is_partial OR piece.line NOT IN ('', '\\r')")
 
 
 def _block_starts(numbered: DataFrame) -> DataFrame:
-    """For each split, whether it starts inside quotes and how many records began before it."""
+    """For each split, whether it starts inside quotes and how many records began before it.
+
+    `open_bytes` is the size of the splits just before it in which no record began.
+    """
     figures = []
     for start in ("outside", "inside"):
         ends_open = f"IF(within_from_{start}, open_from_inside, open_from_outside)"
@@ -112,10 +118,12 @@ def _block_starts(numbered: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("dataset").orderBy("block")
     blocks = _chain_quotes(numbered.groupBy(*_BLOCK).agg(*figures), in_file)
     records = F.expr("IF(within_from_outside, records_from_inside, records_from_outside)")
+    after_a_start = F.when(F.lag(records).over(in_file) > 0, F.col("block"))
     return blocks.select(
         *_BLOCK,
         F.col("within_from_outside").alias("starts_inside"),
         (F.sum(records).over(in_file) - records).alias("records_before"),
+        (F.col("block") - F.max(after_a_start).over(in_file)).alias("open_bytes"),
     )
 
 

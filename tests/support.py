@@ -2,13 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,13 +72,26 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"{found[len(wanted):][:3]} != {wanted[len(found):][:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """The same columns and rows as a DuckDB statement gives."""
     columns, rows = run_sql(statement, data_dir)
-    assert actual.columns == columns
+    assert actual.column_names == columns
     assert_rows(actual, rows)
 
 
+def run_selected(
+    request: pytest.FixtureRequest, parameter: str, job: Callable[[str], DataFrame]
+) -> dict[str, Future]:
+    """Run `job` for each value of a parameter among the selected tests, a few at a time.
+
+    On small inputs a job mostly waits for its plans, so running several at once is much faster.
+    """
+    calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [call[parameter] for call in calls if parameter in call]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda each: job(each).toArrow(), name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a block."""

@@ -32,9 +32,11 @@ def test_very_long_values_get_a_verdict(spark, lexicon):
     expected = [
         ("a-b." * 20_000 + "example", "WEBSITE"),
         ("(1," + " " * 80_000 + "2)", "LAT_LON_CORD"),
-        ("BK/WH " * 2_000, "COLOR"),
+        ("BK/WH " * 200_000, "COLOR"),
+        ("Maria " * 200_000 + "Smith", "PERSON_NAME"),
     ]
-    values = values_frame(spark, ["a-b." * 20_000 + "!", *(value for value, _ in expected)])
+    misses = ["a-b." * 20_000 + "!", "Maria Smith " * 50, "R2 UP " * 50]
+    values = values_frame(spark, [*misses, *(value for value, _ in expected)])
     assert_rows(match_all_types(values, lexicon).drop("matched_by"), expected)
 
 

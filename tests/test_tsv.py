@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from colsight.sources import tsv
 from colsight.sources.tsv import read_datasets, read_lines, read_table
 from tests.support import assert_rows, rows_of, settings
 
@@ -61,3 +62,13 @@ def test_malformed_quoting_stays_within_its_file(spark, tmp_path):
     found = rows_of(records)
     assert ("broken.tsv", ['x"y', "z"]) in found
     assert [cells for name, cells in found if name == "fine.tsv"] == [["3"]]
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "stray.tsv").write_text('a\n"never closed\n' + "row\n" * 200)
+    monkeypatch.setattr(tsv, "MAX_RECORD_BYTES", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        _, records = read_datasets(spark, str(tmp_path))
+    cells = [cell for _, (cell,) in rows_of(records)]
+    assert max(map(len, cells)) < 400
+    assert sum(cell.count("row") for cell in cells) == 200
