@@ -30,26 +30,9 @@ class Similarity:
         """How many pieces a value of length `m` is cut into."""
         return f"int({201 - 2 * self.threshold}L * (2 * {m} + {self.band}) DIV 200 + 1)"
 
-    def term_entries(self, term: str) -> str:
-        """A term's (key, slack) entries: each piece that a qualifying value could have kept.
-
-        `slack` is how many characters of such a value may be left out of the common subsequence.
-        """
-        n, pieces = f"length({term})", self.piece_count("m")
-        needed = f"int(({2 * self.threshold - 1}L * (m + {n}) + 399) DIV 400)"
-        cuts = f"""filter(
-            transform(sequence({n} - {self.band}, {n} + {self.band}), m ->
-                struct(m AS m, {pieces} AS pieces, m - {needed} AS slack, {n} - m AS excess)),
-            cut -> cut.m >= {self.min_length} AND cut.slack >= greatest(0, -cut.excess))"""
-        # Some intact piece has no more edits on either side than there are pieces on that side.
-        shifts = """filter(sequence(-cut.slack, cut.slack + cut.excess),
-                           s -> abs(s) <= piece AND abs(cut.excess - s) < cut.pieces - piece)"""
-        shifted = f"IF(shift < 0, space(-shift) || {term}, substring({term}, shift + 1))"
-        key = piece_key(shifted, "cut.m", "cut.pieces", "piece")
-        return f"""
-            flatten(transform({cuts}, cut ->
-                flatten(transform(sequence(0, cut.pieces - 1), piece ->
-                    transform({shifts}, shift -> struct({key} AS key, cut.slack AS slack))))))"""
+    def slack(self, m: str, n: str) -> str:
+        """How many of a value's characters the common subsequence may leave out."""
+        return f"({m} - int(({2 * self.threshold - 1}L * ({m} + {n}) + 399) DIV 400))"
 
 
 MISSPELLING = Similarity()

@@ -48,6 +48,11 @@ def tokens(value: Column | str) -> Column:
     return F.regexp_extract_all(value, F.lit(WORD + "+"), 0)
 
 
+def grams(value: Column | str, length: int) -> Column:
+    """The distinct substrings of `length` characters."""
+    return F.array_distinct(F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
+
+
 def shape(value: Column | str) -> Column:
     """A value's format: 'Elm St. 42' has the shape 'A A. 99'."""
     without_letters = F.regexp_replace(value, r"\p{L}+", "A")

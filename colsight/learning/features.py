@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.text import ALPHANUMERIC, fold, shape, tokens
-from colsight.operators.matching import grams
+from colsight.functions.text import ALPHANUMERIC, fold, grams, shape, tokens
 
 # Traits are hashed into this many slots, which bounds the size of a model and of a column's traits.
 SLOTS = 2**14
@@ -27,9 +26,9 @@ def with_value_traits(values: DataFrame, with_grams: bool = True) -> DataFrame:
         'first ' || coalesce(get(words, 0), ''),
         'last ' || coalesce(get(words, size(words) - 1), ''),
         'ending ' || right(text, 3))"""
-    spelling = [grams("'^' || text || '$'", 3)] if with_grams else []
-    traits = f"concat({', '.join([outline, 'array_distinct(words)', *spelling])}) AS traits"
-    return prepared.selectExpr(*values.columns, traits)
+    spelling = [grams(F.expr("'^' || text || '$'"), 3)] if with_grams else []
+    traits = F.concat(F.expr(outline), F.array_distinct("words"), *spelling)
+    return prepared.select(*values.columns, traits.alias("traits"))
 
 
 def with_name_traits(columns: DataFrame) -> DataFrame:
@@ -38,9 +37,9 @@ def with_name_traits(columns: DataFrame) -> DataFrame:
     Its ending counts extra, since a name's last word usually says what the column holds.
     """
     letters = F.regexp_replace(F.upper("column_name"), f"[^{ALPHANUMERIC}]+", "")
-    endings = "transform(sequence(2, 12), n -> right(letters, n) || '$')"
-    traits = f"concat({grams('letters', 3)}, {grams('letters', 5)}, {endings}) AS traits"
-    return columns.select("*", letters.alias("letters")).selectExpr(*columns.columns, traits)
+    endings = F.expr("transform(sequence(2, 12), n -> right(letters, n) || '$')")
+    traits = F.concat(grams("letters", 3), grams("letters", 5), endings)
+    return columns.withColumn("letters", letters).select(*columns.columns, traits.alias("traits"))
 
 
 def column_traits(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from colsight.functions.literals import sql_array, sql_name
 from colsight.operators.joins import lookup_join
+from colsight.workspace import Measured
 
 # A column of a raw dataset is known by its position, since names may be blank or repeated.
 BY_POSITION = ("dataset", "ordinal")
@@ -57,12 +58,12 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return entries.selectExpr("dataset", "position + 1 AS ordinal", "column_name")
 
 
-def with_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
+def with_headers(records: DataFrame, headers: DataFrame | Measured) -> DataFrame:
     """Add `column_names` to each record; records of a dataset without a header are left out."""
     return lookup_join(records, headers, ["dataset"])
 
 
-def collection_cells(headers: DataFrame, records: DataFrame) -> DataFrame:
+def collection_cells(headers: DataFrame | Measured, records: DataFrame) -> DataFrame:
     """One cell per record and header position, beside the record's other columns.
 
     A short record's missing entries are empty cells, and a long record's surplus is ignored.

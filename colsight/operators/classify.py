@@ -1,17 +1,14 @@
-"""Apply the detectors to value counts.
+"""Give values their semantic types: one by the column's name, a chosen few, or all that match.
 
-However many types are tried, the plan is one pass: each value is paired with its candidate types,
-the rules whose condition holds emit their keys, one join finds the keys in the lexicon, and one
-aggregate gathers the rules that hold into the bits of `holding`. Value counts that come straight
-from an aggregation are already partitioned by value, so with a broadcast lexicon all this adds no
-shuffle.
+Value counts that come straight from an aggregation are already partitioned by value, so with a
+broadcast lexicon classifying them adds no shuffle.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsight.functions.literals import sql_array, sql_list
@@ -23,18 +20,11 @@ from colsight.functions.routing import (
     candidate_lists,
     route_number,
 )
-from colsight.functions.text import tokens
-from colsight.operators.detectors import DETECTORS, Rule
-from colsight.operators.lexicon import NOTHING, keep_found, probe_inputs
+from colsight.operators import rules
+from colsight.operators.cells import pool_values
+from colsight.operators.detectors import DETECTORS
 from colsight.workspace import Measured
 
-# In a plan, types and rules go by their position here. A rule's position is also its bit.
-_TYPES = list(DETECTORS)
-_RULES = [(name, rule) for name, detector in DETECTORS.items() for rule in detector.rules]
-# No rule depends on repeats between the first and the last token, so a long text sheds them.
-_WORDS = """IF(size(tokens) < 20, tokens, concat(slice(tokens, 1, 1),
-    array_distinct(slice(tokens, 2, size(tokens) - 2)), slice(tokens, -1, 1)))"""
-
 
 def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Add the ordered `candidates` that each row's `column_name` suggests."""
@@ -42,50 +32,6 @@ def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFra
     return _with_route(frame, routes).selectExpr(*frame.columns, f"{lists}[route] AS candidates")
 
 
-def detect(
-    values: DataFrame, semantic_types: Sequence[str], lexicon: Measured | None = None
-) -> DataFrame:
-    """Search value counts for a few types, shuffling only the rows that may match.
-
-    Returns each matching row once per `semantic_type`, with the rule in `matched_by`. The input
-    may repeat a value; the repeats' `freq` is added up.
-    """
-    identity = [name for name in values.columns if name != "freq"]
-    rules = _rules_of(semantic_types)
-    filled = values.where("cell_value != ''")
-    found = _found_keys(filled, semantic_types, _type_numbers(semantic_types), lexicon)
-    pooled = found.groupBy(*identity, "rule", "key_count", "i").agg(F.expr("sum(freq) AS freq"))
-    if len(rules) == len(semantic_types) and all(r.probe.count == "1" for r in rules.values()):
-        # One key decides each type, so there is nothing to gather.
-        judged = pooled.selectExpr("*", "shiftleft(1L, rule) AS holding")
-    else:
-        judged = pooled.groupBy(*values.columns).agg(_holding(semantic_types))
-    named = name_matches(judged, semantic_types)
-    return named.select(*values.columns, "semantic_type", "matched_by")
-
-
-def try_all_rules(values: DataFrame, lexicon: Measured) -> DataFrame:
-    """The distinct rows of `values` that match any type, with all the rules that are `holding`."""
-    found = _found_keys(values, SEMANTIC_TYPES, _type_numbers(SEMANTIC_TYPES), lexicon)
-    return found.groupBy(*values.columns).agg(_holding(SEMANTIC_TYPES))
-
-
-def name_matches(judged: DataFrame, semantic_types: Sequence[str] = SEMANTIC_TYPES) -> DataFrame:
-    """Each row once per `semantic_type` with a rule in `holding`, the first as `matched_by`."""
-    types = sql_list(f"struct('{name}', {_mask(name)})" for name in semantic_types)
-    matches = judged.selectExpr("*", f"inline({types}) AS (semantic_type, mask)")
-    first_rule = "bit_count((holding & mask) ^ ((holding & mask) - 1)) - 1"
-    rule_names = sql_array([rule.matched_by for _, rule in _RULES])
-    return matches.where("holding & mask != 0").selectExpr(
-        *judged.columns, "semantic_type", f"{rule_names}[{first_rule}] AS matched_by"
-    )
-
-
-def match_all_types(values: DataFrame, lexicon: Measured) -> DataFrame:
-    """Each distinct row of `values` once per `semantic_type` that it matches, with `matched_by`."""
-    return name_matches(try_all_rules(values, lexicon)).drop("holding")
-
-
 def classify_values(
     values: DataFrame, lexicon: Measured, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
@@ -94,105 +40,92 @@ def classify_values(
     Adds `semantic_type`, OTHER if none matches, and `priority`, the type's position among the
     candidates, in which OTHER comes last.
     """
-    lists = [[*candidates, OTHER] for candidates in candidate_lists(routes)]
-    candidates = f"{sql_list(map(_type_numbers, lists))}[route]"
-    found = _found_keys(_with_route(values, routes), _TYPES, candidates, lexicon)
-    judged = found.groupBy(*values.columns, "route").agg(_holding(_TYPES))
-    masks = f"{sql_list(sql_list(map(_mask, names)) for names in lists)}[route] AS masks"
-    places = range(max(map(len, lists)))
-    matches = " ".join(f"WHEN holding & get(masks, {n}) != 0 THEN {n}" for n in places)
-    return judged.selectExpr("*", masks).selectExpr(
-        *values.columns,
-        f"CASE {matches} END AS priority",
-        f"{sql_list(map(sql_array, lists))}[route][priority] AS semantic_type",
-    )
+    return _classify_routed(_with_route(values, routes), lexicon, routes)
 
 
-def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    named = frame.selectExpr("*", "coalesce(upper(column_name), '') AS upper_name")
-    return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
+def semantic_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `cells` of each `semantic_type` in each column, with the type's `priority`."""
+    return classified.groupBy(*keys, "priority", "semantic_type").agg(F.expr("sum(freq) AS cells"))
 
 
-def _found_keys(
-    values: DataFrame, types: Sequence[str], candidates: str, lexicon: Measured | None
+def count_types(
+    values: DataFrame, keys: Sequence[str], lexicon: Measured, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
-    """One row per value, `rule` and number `i` of those of its `key_count` keys that are found."""
-    rules = _rules_of(types)
-    rules_of_type = f"{sql_list(sql_list(_rules_of([name])) for name in _TYPES)}[type]"
-    text, words = _cleaned_forms(tuple(types))
-    attempts = (
-        values.selectExpr("*", f"explode({candidates}) AS type")
-        .select("*", text)
-        .select("*", words)
-        .selectExpr("*", f"{_WORDS} AS words", *probe_inputs(lexicon))
-        .selectExpr("*", f"explode({rules_of_type}) AS rule")
-        .selectExpr("*", f"{_by_rule(rules, _key_count)} AS key_count")
-        .selectExpr("*", "explode(IF(key_count > 0, sequence(0, key_count - 1), NULL)) AS i")
-    )
-    if all(rule.probe == NOTHING for rule in rules.values()):
-        return attempts
-    if lexicon is None:
-        raise ValueError("These semantic types need a lexicon; see build_lexicon.")
-    section = _by_rule(rules, lambda rule: rule.probe.section)
-    key = _by_rule(rules, lambda rule: rule.probe.key)
-    return keep_found(attempts.selectExpr("*", f"{section} AS section", f"{key} AS key"), lexicon)
-
+    """The `semantic_counts` of value counts, in which a value may come more than once.
 
-@cache
-def _cleaned_forms(types: tuple[str, ...]) -> tuple[Column, Column]:
-    """`text` and its `tokens` as the row's candidate `type` wants them."""
-
-    def is_among(names: Iterable[str]) -> Column:
-        return F.expr(_is_among("type", map(_TYPES.index, names)))
+    A column without candidates is all OTHER, so its values are added up before the shuffle. That
+    spares free text and identifiers, the bulk of most collections.
+    """
+    if_needed = F.expr(f"IF(route < {len(routes)}, cell_value, NULL)")
+    routed = _with_route(values, routes).withColumn("cell_value", if_needed)
+    pooled = pool_values(routed, [*keys, "route"])
+    return semantic_counts(_classify_routed(pooled, lexicon, routes), keys)
 
-    forms = [
-        F.when(is_among(n for n in types if DETECTORS[n].clean is clean), clean("cell_value"))
-        for clean in dict.fromkeys(DETECTORS[name].clean for name in types)
-    ]
-    words = F.when(is_among(name for name in types if DETECTORS[name].uses_words), tokens("text"))
-    return F.coalesce(*forms, F.lit("")).alias("text"), words.alias("tokens")
 
+def detect(
+    values: DataFrame, semantic_types: Sequence[str], lexicon: Measured | None = None
+) -> DataFrame:
+    """Search value counts for a few types, shuffling only the rows that may match.
 
-def _holding(types: Sequence[str]) -> Column:
-    """Aggregate found keys into the bits of the rules that have found enough of them."""
-    demanding = [number for number, rule in _rules_of(types).items() if rule.probe.needs_all]
-    unmet = [
-        f"IF(count_if(rule = {n}) < max(IF(rule = {n}, key_count, 0)), {1 << n}L, 0L)"
-        for n in demanding
-    ]
-    return F.expr(f"bit_or(shiftleft(1L, rule)) & ~({' | '.join(['0L', *unmet])}) AS holding")
+    Returns each matching row once per `semantic_type`, with the rule in `matched_by`. The input
+    may repeat a value; the repeats' `freq` is added up.
+    """
+    if unknown := set(semantic_types) - set(SEMANTIC_TYPES):
+        raise ValueError(f"Unknown semantic types: {sorted(unknown)}")
+    keys = [name for name in values.columns if name not in ("cell_value", "freq")]
+    if all(DETECTORS[name].pattern for name in semantic_types):
+        return _detect_patterns(values, keys, semantic_types)
+    if lexicon is None:
+        raise ValueError("These semantic types need a lexicon; see build_lexicon.")
+    found = rules.found_keys(values.where("cell_value != ''"), semantic_types, lexicon)
+    pooled = pool_values(found, [*keys, "rule", "key_count", "i"])
+    return name_matches(rules.holding_rules(pooled, semantic_types), semantic_types).drop("holding")
 
 
-def _rules_of(types: Sequence[str]) -> dict[int, Rule]:
-    if unknown := set(types) - set(DETECTORS):
-        raise ValueError(f"Unknown semantic types: {sorted(unknown)}")
-    return {number: rule for number, (name, rule) in enumerate(_RULES) if name in types}
+def match_all_types(values: DataFrame, lexicon: Measured) -> DataFrame:
+    """Each distinct row of `values` once per `semantic_type` that it matches, with `matched_by`."""
+    return name_matches(try_all_rules(values, lexicon)).drop("holding")
 
 
-def _mask(semantic_type: str) -> str:
-    return f"{sum(1 << number for number in _rules_of([semantic_type]))}L"
+def try_all_rules(values: DataFrame, lexicon: Measured) -> DataFrame:
+    """The distinct rows of `values` that may match a type, with the rules that are `holding`."""
+    return rules.holding_rules(rules.found_keys(values, SEMANTIC_TYPES, lexicon), SEMANTIC_TYPES)
 
 
-def _type_numbers(types: Sequence[str]) -> str:
-    return sql_list(map(_TYPES.index, types))
+def name_matches(tried: DataFrame, semantic_types: Sequence[str] = SEMANTIC_TYPES) -> DataFrame:
+    """Each row once per `semantic_type` with a rule in `holding`, the first as `matched_by`."""
+    types = sql_list(f"struct('{name}', {rules.type_mask(name)})" for name in semantic_types)
+    matches = tried.selectExpr("*", f"inline({types}) AS (semantic_type, mask)")
+    return matches.where("holding & mask != 0").selectExpr(
+        *tried.columns, "semantic_type", f"{rules.first_rule_name('holding & mask')} AS matched_by"
+    )
 
 
-def _key_count(rule: Rule) -> str:
-    return f"IF({rule.when}, {rule.probe.count}, 0)"
+def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    named = frame.selectExpr("*", "coalesce(upper(column_name), '') AS upper_name")
+    return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
 
 
-def _by_rule(rules: dict[int, Rule], expression: Callable[[Rule], str]) -> str:
-    """SQL that chooses by the row's `rule`.
+def _classify_routed(routed: DataFrame, lexicon: Measured, routes: Sequence[Route]) -> DataFrame:
+    lists = [[*candidates, OTHER] for candidates in candidate_lists(routes)]
+    types = sorted({name for names in lists for name in names})
+    candidates = f"{sql_list(map(rules.type_numbers, lists))}[route]"
+    tried = rules.holding_rules(rules.found_keys(routed, types, lexicon, candidates), types)
 
-    Rules with equal expressions share a branch, as the JVM does not compile very long methods.
-    """
-    numbers = defaultdict(list)
-    for number, rule in rules.items():
-        numbers[expression(rule)].append(number)
-    *rarer, commonest = sorted(numbers, key=lambda sql: len(numbers[sql]))
-    branches = " ".join(f"WHEN {_is_among('rule', numbers[sql])} THEN {sql}" for sql in rarer)
-    return f"CASE {branches} ELSE {commonest} END" if rarer else commonest
+    masks = sql_list(sql_list(map(rules.type_mask, names)) for names in lists)
+    places = range(max(map(len, lists)))
+    matches = " ".join(f"WHEN holding & get(masks, {n}) != 0 THEN {n}" for n in places)
+    return tried.selectExpr("*", f"{masks}[route] AS masks").selectExpr(
+        "* EXCEPT (route, holding, masks)",
+        f"CASE {matches} END AS priority",
+        f"{sql_list(map(sql_array, lists))}[route][priority] AS semantic_type",
+    )
 
 
-def _is_among(column: str, numbers: Iterable[int]) -> str:
-    return f"getbit({sum(1 << number for number in numbers)}L, {column}) = 1"
+def _detect_patterns(values: DataFrame, keys: Sequence[str], types: Sequence[str]) -> DataFrame:
+    detectors = {name: DETECTORS[name] for name in types}
+    tests = {name: each.clean("cell_value").rlike(each.pattern) for name, each in detectors.items()}
+    matching = pool_values(values.where(reduce(operator.or_, tests.values())), keys)
+    matched = F.array(*(F.when(test, name) for name, test in tests.items()))
+    named = matching.withColumn("semantic_type", F.explode(matched))
+    return named.where("semantic_type IS NOT NULL").withColumn("matched_by", F.lit("PATTERN"))

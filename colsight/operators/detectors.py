@@ -1,4 +1,4 @@
-"""What makes a value one of the 23 semantic types, stated as rules for `classify` to apply.
+"""What makes a value one of the 23 semantic types, stated as data.
 
 A detector cleans `cell_value` into `text`, cuts that into `words` if it needs tokens, and lists
 its rules in order. Values are not trimmed or case-folded unless a detector says so: the
@@ -48,6 +48,8 @@ class Detector:
     uses_words: bool = False
     dictionaries: Sequence[str] = ()
     uses_codes: bool = False
+    # Set when one pattern is all there is to the type, so that a plain filter can find it.
+    pattern: str | None = None
 
 
 def _like(pattern: str, text: str = "text") -> str:
@@ -55,7 +57,7 @@ def _like(pattern: str, text: str = "text") -> str:
 
 
 def _by_pattern(pattern: str, clean: Callable[[str], Column] = F.col) -> Detector:
-    return Detector([Rule("PATTERN", _like(pattern))], clean)
+    return Detector([Rule("PATTERN", _like(pattern))], clean, pattern=pattern)
 
 
 def _by_term(dictionary: str, clean: Callable[[str], Column], *further: Rule) -> Detector:

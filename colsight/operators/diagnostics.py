@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from colsight.functions.routing import OTHER
 from colsight.operators.cells import BY_NAME, pool_values
-from colsight.operators.classify import match_all_types, name_matches, route_columns, try_all_rules
+from colsight.operators.classify import (
+    match_all_types,
+    name_matches,
+    route_columns,
+    semantic_counts,
+    try_all_rules,
+)
 from colsight.operators.detectors import CATCH_ALL_RULES
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
-from colsight.operators.semantic import (
-    LABEL_PERCENT,
-    exceeds_percent,
-    predict_labels,
-    semantic_counts,
-)
+from colsight.operators.semantic import LABEL_PERCENT, exceeds_percent, predict_labels
 from colsight.workspace import Measured, checkpoint, measure
 
 GAPS_PER_TYPE = 50

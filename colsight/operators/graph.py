@@ -77,8 +77,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _away_from(links: DataFrame, nodes: Measured) -> DataFrame:
-    targets = nodes._replace(frame=nodes.frame.selectExpr("node AS neighbor"))
-    return lookup_join(links, targets, ["neighbor"], "anti")
+    return lookup_join(links, nodes.view("node AS neighbor"), ["neighbor"], "anti")
 
 
 def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:

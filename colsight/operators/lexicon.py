@@ -5,17 +5,17 @@ entry with that key whose check, if it has one, passes for the detector's `text`
 that make probes and the one that makes entries are kept together because they must agree.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsight.functions.literals import sql_array, sql_list
 from colsight.functions.similarity import MISSPELLING, piece_key, qualifies
 from colsight.operators.joins import lookup_join
-from colsight.operators.matching import first_gram, grams
-from colsight.workspace import Measured, measure
+from colsight.operators.matching import first_gram, gram_index, measure_index, piece_index
+from colsight.workspace import Measured
 
 # The dictionaries in which misspelled terms are looked for, and cut-off ones as well.
 FUZZY_DICTIONARIES = ("BOROUGH", "CAR_MAKE", "NEIGHBORHOOD")
@@ -72,30 +72,33 @@ def describes_code(code: str, word: str, count: str = "1") -> Probe:
     return Probe(f"'{_CODE_WORDS}'", f"concat_ws(' ', {code}, {word})", count, needs_all=True)
 
 
-def probe_inputs(lexicon: Measured | None) -> list[str]:
+def probe_inputs(lexicon: Measured) -> list[str]:
     """The columns that probes read beside `text`. A text that can match no term has no pieces."""
-    longest = (lexicon.figures["longest"] if lexicon else 0) + MISSPELLING.band
+    longest = lexicon.figures["longest"] + MISSPELLING.band
     fits = f"text_length BETWEEN {MISSPELLING.min_length} AND {longest}"
     pieces = f"IF({fits}, {MISSPELLING.piece_count('text_length')}, 0)"
     return ["length(text) AS text_length", f"{pieces} AS pieces"]
 
 
-def build_lexicon(terms: DataFrame | None = None, codes: DataFrame | None = None) -> Measured:
-    """Index (dict_name, term) rows and (code, words) rows. Repeated terms do no harm."""
+def build_lexicon(
+    terms: DataFrame | None = None,
+    codes: DataFrame | None = None,
+    only: Collection[str] | None = None,
+) -> Measured:
+    """Index (dict_name, term) rows, of `only` some dictionaries if given, and (code, words) rows.
 
-    def unchecked(rows: DataFrame, probe: Probe) -> DataFrame:
-        entry = [f"{probe.section} AS section", f"{probe.key} AS key"]
-        return rows.selectExpr(*entry, "string(NULL) AS term", "0 AS slack")
-
-    parts = [] if terms is None else [_term_entries(terms)]
+    Repeated terms do no harm.
+    """
+    parts = [] if terms is None else _term_entries(terms, only)
     if codes is not None:
+        probe = describes_code("code", "word")
         words = codes.selectExpr("code", "explode(words) AS word")
-        parts.append(unchecked(words, describes_code("code", "word")))
+        parts.append(_entries(words, probe.section, probe.key))
     if not parts:
         raise ValueError("A lexicon needs terms, codes or both.")
-    parts.append(unchecked(parts[0].sparkSession.range(1, numPartitions=1), NOTHING))
-    entries = reduce(DataFrame.unionByName, parts)
-    return measure(entries, longest=F.expr("coalesce(max(length(term)), 0)"))
+    one_row = parts[0].sparkSession.range(1, numPartitions=1)
+    parts.append(_entries(one_row, NOTHING.section, NOTHING.key))
+    return measure_index(reduce(DataFrame.unionByName, parts))
 
 
 def keep_found(probes: DataFrame, lexicon: Measured) -> DataFrame:
@@ -110,24 +113,29 @@ def keep_found(probes: DataFrame, lexicon: Measured) -> DataFrame:
     return lookup_join(probes, lexicon, ["section", "key"], "semi", check)
 
 
-def _term_entries(terms: DataFrame) -> DataFrame:
-    def plain(keys: str) -> str:
-        return f"transform({keys}, key -> struct(string(key) AS key, 0 AS slack))"
-
-    def only(dictionaries: tuple[str, ...], entries: str) -> str:
-        return f"IF(array_contains({sql_array(dictionaries)}, dict_name), {entries}, NULL)"
-
-    near_lengths = f"sequence(length(term) - {MISSPELLING.band}, length(term) + {MISSPELLING.band})"
-    entries = {
-        _TERM: plain("array(term)"),
-        _FUZZY: only(FUZZY_DICTIONARIES, MISSPELLING.term_entries("term")),
-        _FRAGMENT: only(FRAGMENT_DICTIONARIES, plain(grams("term"))),
-        _LENGTH: only(FRAGMENT_DICTIONARIES, plain(near_lengths)),
-    }
-    kinds = sql_list(f"struct('{kind}' AS kind, {sql} AS entries)" for kind, sql in entries.items())
-    sections = terms.selectExpr("dict_name", "term", f"inline({kinds})")
-    return sections.selectExpr(
-        "kind || dict_name AS section",
-        "inline(entries)",
-        f"IF(kind IN ('{_FUZZY}', '{_FRAGMENT}'), term, NULL) AS term",
+def _term_entries(terms: DataFrame, only: Collection[str] | None) -> list[DataFrame]:
+    def of(dictionaries: Collection[str]) -> DataFrame | None:
+        wanted = [name for name in dictionaries if only is None or name in only]
+        return terms.where(F.col("dict_name").isin(wanted)) if wanted else None
+
+    parts = []
+    if (listed := terms if only is None else of(only)) is not None:
+        parts.append(_entries(listed, f"'{_TERM}' || dict_name", "term"))
+    if (fuzzy := of(FUZZY_DICTIONARIES)) is not None:
+        pieces = piece_index(fuzzy)
+        parts.append(_entries(pieces, f"'{_FUZZY}' || dict_name", "key", "term", "slack"))
+    if (cut_off := of(FRAGMENT_DICTIONARIES)) is not None:
+        near = f"sequence(length(term) - {MISSPELLING.band}, length(term) + {MISSPELLING.band})"
+        lengths = cut_off.selectExpr("dict_name", f"explode({near}) AS length")
+        parts.append(_entries(gram_index(cut_off), f"'{_FRAGMENT}' || dict_name", "key", "term"))
+        parts.append(_entries(lengths, f"'{_LENGTH}' || dict_name", "string(length)"))
+    return parts
+
+
+def _entries(
+    rows: DataFrame, section: str, key: str, term: str = "string(NULL)", slack: str = "0"
+) -> DataFrame:
+    """Entries with a `term` are checked against the text; the others need only an equal key."""
+    return rows.selectExpr(
+        f"{section} AS section", f"{key} AS key", f"{term} AS term", f"{slack} AS slack"
     )

@@ -18,7 +18,7 @@ from colsight.functions.similarity import (
     piece_key,
     qualifies,
 )
-from colsight.functions.text import fold, squash, tokens
+from colsight.functions.text import fold, grams, squash, tokens
 from colsight.operators.dictionaries import SQUASHED_DICTIONARY
 from colsight.operators.joins import lookup_join
 from colsight.workspace import Measured, measure
@@ -57,8 +57,7 @@ def match_fuzzy(
 
     Ties between terms go to the first in code-point order.
     """
-    entries = f"inline({similarity.term_entries('term')})"
-    index = _measure_index(terms.selectExpr("dict_name", "term", entries))
+    index = measure_index(piece_index(terms, similarity))
     probes = (
         _within_reach(values, index, similarity.min_length, similarity.band)
         .selectExpr("*", "length(cell_value) AS m", f"{similarity.piece_count('m')} AS pieces")
@@ -77,8 +76,7 @@ def match_fragments(
     values: DataFrame, terms: DataFrame, min_length: int = MIN_FRAGMENT_LENGTH
 ) -> DataFrame:
     """The rows whose value is contained in a term, with `term_count` and the `shortest_term`."""
-    keys = f"explode({grams('term', min_length)}) AS key"
-    index = _measure_index(terms.selectExpr("dict_name", "term", keys))
+    index = measure_index(gram_index(terms, min_length))
     key = f"{first_gram('cell_value', min_length)} AS key"
     probes = _within_reach(values, index, min_length).selectExpr("*", key)
     pairs = lookup_join(probes, index, _join_columns(values))
@@ -95,17 +93,39 @@ def flag_matches(values: DataFrame, matches: DataFrame) -> DataFrame:
     return rows.join(found.distinct(), "row", "left").drop("row").fillna({"matched": False})
 
 
-def grams(term: str, length: int = MIN_FRAGMENT_LENGTH) -> str:
-    """SQL for a term's distinct substrings of `length` characters."""
-    return f"array_distinct(regexp_extract_all({term}, '(?s)(?=(.{{{length}}})).'))"
+def piece_index(terms: DataFrame, similarity: Similarity = MISSPELLING) -> DataFrame:
+    """Each term under the `key` of every piece that a misspelling of it could have kept intact.
+
+    The misspelling has some length `m` near the term's `n`, and its edits `shift` the piece.
+    """
+    shifted = "IF(shift < 0, space(-shift) || term, substring(term, shift + 1))"
+    key = piece_key(shifted, "m", "pieces", "piece")
+    return (
+        terms.selectExpr("dict_name", "term", "length(term) AS n")
+        .selectExpr("*", f"explode(sequence(n - {similarity.band}, n + {similarity.band})) AS m")
+        .withColumn("pieces", F.expr(similarity.piece_count("m")))
+        .withColumn("slack", F.expr(similarity.slack("m", "n")))
+        .where(f"m >= {similarity.min_length} AND slack >= greatest(0, m - n)")
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .selectExpr("*", "explode(sequence(-slack, slack + n - m)) AS shift")
+        # Some intact piece has no more edits on either side than there are pieces on that side.
+        .where("abs(shift) <= piece AND abs(n - m - shift) < pieces - piece")
+        .selectExpr("dict_name", "term", f"{key} AS key", "slack")
+    )
+
+
+def gram_index(terms: DataFrame, length: int = MIN_FRAGMENT_LENGTH) -> DataFrame:
+    """Each term under the `key` of each of its substrings of `length` characters."""
+    return terms.select("dict_name", "term", F.explode(grams("term", length)).alias("key"))
 
 
 def first_gram(value: str, length: int = MIN_FRAGMENT_LENGTH) -> str:
-    """SQL for a join key that is among the `grams` of every term that contains the whole value."""
+    """SQL for a key under which `gram_index` has every term that contains the whole value."""
     return f"substring({value}, 1, {length})"
 
 
-def _measure_index(index: DataFrame) -> Measured:
+def measure_index(index: DataFrame) -> Measured:
+    """Store an index, noting its `longest` term, which bounds the values that can match."""
     return measure(index, longest=F.expr("coalesce(max(length(term)), 0)"))
 
 

@@ -16,7 +16,7 @@ from colsight.operators.cells import BY_POSITION, collection_cells, count_values
 from colsight.operators.inference import as_doubles, convert_values
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
-from colsight.workspace import checkpoint
+from colsight.workspace import checkpoint, measure
 
 TOP_VALUES = 5
 HISTOGRAM_BINS = 10
@@ -161,9 +161,10 @@ def profile_records(
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """The profile of every column of a collection, those of datasets without rows included."""
-    values = count_values(collection_cells(headers, records), BY_POSITION)
+    stored = measure(headers)
+    values = count_values(collection_cells(stored, records), BY_POSITION)
     profile = profile_values(values, BY_POSITION, k, date_formats)
-    complete = header_columns(headers).join(profile, list(BY_POSITION), "left")
+    complete = header_columns(stored.frame).join(profile, list(BY_POSITION), "left")
     return complete.fillna(0, _COUNTS).withColumn(
         "frequent_values", F.expr("coalesce(frequent_values, array())")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.functions.routing import OTHER, ROUTES, Route, header_labels
-from colsight.operators.cells import BY_NAME, pool_values
-from colsight.operators.classify import classify_values
+from colsight.operators.cells import BY_NAME
+from colsight.operators.classify import count_types
 from colsight.workspace import Measured
 
 # A type labels a column when it holds more than this percentage of the matched cells.
@@ -19,11 +19,6 @@ def exceeds_percent(part: str, whole: str, percent: int | str) -> str:
     return f"({whole} != 0 AND {part} * 100BD > {whole} * decimal({percent}))"
 
 
-def semantic_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `cells` of each `semantic_type` in each column, with the type's `priority`."""
-    return classified.groupBy(*keys, "priority", "semantic_type").agg(F.expr("sum(freq) AS cells"))
-
-
 def predict_labels(
     counts: DataFrame, keys: Sequence[str], percent: int = LABEL_PERCENT
 ) -> DataFrame:
@@ -66,8 +61,7 @@ def semantic_profile(
     """
     if ignore_case:
         values = values.withColumn("cell_value", F.upper("cell_value"))
-    counts = semantic_counts(classify_values(pool_values(values, keys), lexicon, routes), keys)
-    profiles = assemble_profiles(counts, keys, percent)
+    profiles = assemble_profiles(count_types(values, keys, lexicon, routes), keys, percent)
     return profiles.withColumn("header_labels", header_labels("column_name"))
 
 

@@ -171,8 +171,7 @@ def _share(amount: str, share: Fraction) -> str:
 
 
 def _as_other(measured: Measured) -> Measured:
-    frame = measured.frame
-    return measured._replace(frame=frame.toDF(*(f"other_{name}" for name in frame.columns)))
+    return measured.view(*(f"{name} AS other_{name}" for name in measured.frame.columns))
 
 
 def _bitmap() -> list[Column]:
@@ -238,7 +237,7 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
 
 def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> DataFrame:
     """Pair each set that `seeks` in a bucket with those it `offers`, and keep the true overlaps."""
-    others = _as_other(postings._replace(frame=postings.frame.where("offers")))
+    others = _as_other(postings.view("*", where="offers"))
     seekers = postings.frame.where("seeks").selectExpr("bucket AS other_bucket", *_SUMMARY)
     only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
     only_second = " - ".join(f"bit_count(other_{name} & ~{name})" for name in _BITMAP)

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from colsight.functions.hashing import uniform_draw
 from colsight.functions.routing import OTHER
-from colsight.operators.cells import count_values
-from colsight.operators.classify import classify_values, route_columns
+from colsight.operators.classify import count_types, route_columns
 from colsight.operators.inference import as_doubles
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
-from colsight.operators.semantic import semantic_counts
 from colsight.workspace import Measured
 
 # 2^14 registers: a standard error of 0.8% from at most 16 KB per sketch.
@@ -103,8 +101,8 @@ def sample_records(records: DataFrame, size: int = SAMPLE_ROWS, seed: int = 0) -
 
 def semantic_shares(cells: DataFrame, keys: Sequence[str], lexicon: Measured) -> DataFrame:
     """The share of each column's upper-cased cells that goes to each candidate type and OTHER."""
-    values = count_values(cells.withColumn("cell_value", F.upper("cell_value")), keys)
-    columns = semantic_counts(classify_values(values, lexicon), keys).groupBy(*keys).agg(
+    values = cells.selectExpr(*keys, "upper(cell_value) AS cell_value", "1 AS freq")
+    columns = count_types(values, keys, lexicon).groupBy(*keys).agg(
         F.expr("sum(cells) AS sampled_rows"),
         F.expr("map_from_entries(collect_list(struct(semantic_type, cells))) AS found"),
     )

@@ -15,14 +15,14 @@ from colsight.operators.cells import (
     header_columns,
     pool_values,
 )
-from colsight.operators.classify import classify_values
+from colsight.operators.classify import classify_values, count_types
 from colsight.operators.detectors import DETECTORS
 from colsight.operators.dictionaries import clean_codes, term_entries
 from colsight.operators.evaluation import clean_labels, upper_keys
 from colsight.operators.joins import lookup_join
 from colsight.operators.lexicon import build_lexicon
 from colsight.operators.quality import with_month
-from colsight.operators.semantic import assemble_profiles, semantic_counts
+from colsight.operators.semantic import assemble_profiles
 from colsight.sources.portal import load_table
 from colsight.workspace import Measured, spread
 
@@ -86,11 +86,13 @@ def lexicon(
 ) -> Measured | None:
     """A lexicon of just what the types need, or None if patterns are enough for them."""
     detectors = [DETECTORS[name] for name in semantic_types]
+    if all(each.pattern for each in detectors):
+        return None
     names = [name for each in detectors for name in each.dictionaries]
-    terms = term_entries(term_lists(spark, data_dir, names)) if names else None
+    codes = None
     if any(each.uses_codes for each in detectors):
-        return build_lexicon(terms, clean_codes(load_table(spark, data_dir, "building_codes")))
-    return build_lexicon(terms) if names else None
+        codes = clean_codes(load_table(spark, data_dir, "building_codes"))
+    return build_lexicon(term_entries(term_lists(spark, data_dir)), codes, only=names)
 
 
 def hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,7 @@ def hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic counts under upper-cased keys, which is how hand labels refer to columns."""
-    values = pool_values(upper_keys(extracts(spark, data_dir)), BY_NAME)
-    return semantic_counts(classify_values(values, lexicon(spark, data_dir)), BY_NAME)
+    return count_types(upper_keys(extracts(spark, data_dir)), BY_NAME, lexicon(spark, data_dir))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,13 @@ are read as plain lines, so a large one is split like any other, and window func
 which lines continue a record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.window import WindowSpec
 
 from colsight.operators.joins import lookup_join
 from colsight.sources.files import FILE_NAME
-from colsight.workspace import checkpoint
+from colsight.workspace import measure
 
 _OPENED = r'"(?:[^"\\]++|\\.?+)*+'
 _FIELD = rf'(?:{_OPENED}"|(?!"))[^\t]*+'
@@ -41,19 +39,19 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Empty lines are skipped. An empty name becomes `_c` plus its position from 0, and names that
     repeat, ignoring case, get that position appended.
     """
-    records = _assemble_records(_number_records(lines))
-    fields = records.select("dataset", "record_no", _split_fields().alias("cells"))
-    headers = fields.where("record_no = 1").selectExpr(
-        "dataset", "cells", "transform(cells, name -> lower(name)) AS lowered"
+    numbered = _number_records(lines)
+    headers = _split_fields(_join_lines(numbered.where("record_no = 1"))).selectExpr(
+        "*", "transform(cells, name -> lower(name)) AS lowered"
     )
     names = """transform(cells, (name, position) -> CASE
         WHEN name = '' THEN '_c' || position
         WHEN size(array_remove(lowered, lower(name))) < size(lowered) - 1 THEN name || position
         ELSE name END)"""
-    return (
-        headers.selectExpr("dataset", f"{names} AS column_names"),
-        fields.where("record_no > 1").drop("record_no"),
-    )
+    # Only the lines of records that span several are brought together.
+    body = numbered.where("record_no > 1")
+    whole = body.where("NOT is_partial").selectExpr("dataset", "piece.line AS record")
+    records = _split_fields(whole.unionByName(_join_lines(body.where("is_partial"))))
+    return headers.selectExpr("dataset", f"{names} AS column_names"), records
 
 
 def read_datasets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +76,27 @@ def _number_records(lines: DataFrame) -> DataFrame:
     A split may begin inside a quoted field. So each split is numbered both ways, the splits of a
     file are chained from their last lines alone, and every line then takes the way that applies.
     """
+    stored = measure(_number_within_splits(lines), any_split=F.expr("any(block > 0)"))
+    if stored.figures["any_split"]:
+        started = lookup_join(stored.frame, _block_starts(stored.frame), _BLOCK)
+    else:
+        started = stored.frame.selectExpr(
+            "*", "false AS starts_inside", "0 AS records_before", "0 AS open_bytes"
+        )
+    within = "IF(starts_inside, within_from_inside, within_from_outside)"
+    begun = "IF(starts_inside, records_from_inside, records_from_outside)"
+    placed = started.selectExpr(
+        "dataset",
+        f"{begun} = 0 AND starts_inside AND open_bytes > {MAX_RECORD_BYTES} AS is_runaway",
+        f"records_before + {begun} + int(is_runaway) AS record_no",
+        "struct(block, position, line) AS piece",
+        f"({within} OR open_from_outside) AND NOT is_runaway AS is_partial",
+    )
+    return placed.where("is_partial OR piece.line NOT IN ('', '\\r')")
+
+
+def _number_within_splits(lines: DataFrame) -> DataFrame:
+    """Count the records begun up to each line, if its split starts outside or inside quotes."""
     quoted = F.expr("contains(line, '\"')")
     continued = F.concat(F.lit('"'), "line")
     effects = lines.withColumns({
@@ -86,23 +105,12 @@ def _number_records(lines: DataFrame) -> DataFrame:
         "open_from_inside": ~quoted | continued.rlike(_ENDS_INSIDE_QUOTES),
     })
     in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    numbered = _chain_quotes(effects, in_block).withColumns({
+    return _chain_quotes(effects, in_block).withColumns({
         f"records_from_{start}": F.expr(
             f"count_if(NOT within_from_{start} AND line NOT IN ('', '\\r'))"
         ).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
         for start in ("outside", "inside")
     })
-    numbered = checkpoint(numbered)
-    within = "IF(starts_inside, within_from_inside, within_from_outside)"
-    begun = "IF(starts_inside, records_from_inside, records_from_outside)"
-    placed = lookup_join(numbered, _block_starts(numbered), _BLOCK).selectExpr(
-        "dataset",
-        f"{begun} = 0 AND starts_inside AND open_bytes > {MAX_RECORD_BYTES} AS is_runaway",
-        f"records_before + {begun} + int(is_runaway) AS record_no",
-        "struct(block, position, line) AS piece",
-        f"({within} OR open_from_outside) AND NOT is_runaway AS is_partial",
-    )
-    return placed.where("is_partial OR piece.line NOT IN ('', '\\r')")
 
 
 def _block_starts(numbered: DataFrame) -> DataFrame:
@@ -147,21 +155,18 @@ def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Only the lines of records that span several are brought together."""
-    whole = lines.where("NOT is_partial").selectExpr("dataset", "record_no", "piece.line AS record")
-    joined = lines.where("is_partial").groupBy("dataset", "record_no").agg(
-        F.expr("array_join(sort_array(collect_list(piece)).line, '\\n') AS record")
-    )
-    bare = "IF(endswith(record, '\\r'), left(record, length(record) - 1), record)"
-    return whole.unionByName(joined).withColumn("record", F.expr(bare))
+def _join_lines(lines: DataFrame) -> DataFrame:
+    record = F.expr("array_join(sort_array(collect_list(piece)).line, '\\n') AS record")
+    return lines.groupBy("dataset", "record_no").agg(record).drop("record_no")
 
 
-def _split_fields() -> Column:
+def _split_fields(records: DataFrame) -> DataFrame:
     def unquote(field: Column) -> Column:
         unescaped = F.regexp_replace(field, _QUOTING, "$1")
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit("\t"), "record"), F.lit(_TAB_AND_FIELD), 1)
-    has_quotes = F.col("record").contains('"')
-    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split("record", "\t"))
+    without_return = "IF(endswith(record, '\\r'), left(record, length(record) - 1), record) AS text"
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), "text"), F.lit(_TAB_AND_FIELD), 1)
+    has_quotes = F.col("text").contains('"')
+    cells = F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split("text", "\t"))
+    return records.selectExpr("dataset", without_return).select("dataset", cells.alias("cells"))

@@ -86,7 +86,9 @@ def write_files(contents: DataFrame, folder: str, replace: bool = False) -> int:
             saved = [put(name.as_py(), text.as_py()) for name, text in zip(*batch.columns)]
             yield pa.record_batch({"file_name": batch[0], "saved": pa.array(saved, pa.bool_())})
 
-    encoded = contents.selectExpr("file_name", "binary(file_text)")
+    # The cost is per file rather than per byte, so even little data is worth every core.
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    encoded = contents.selectExpr("file_name", "binary(file_text)").repartition(cores, "file_name")
     outcomes = encoded.mapInArrow(put_all, "file_name string, saved boolean")
     written, clash = outcomes.selectExpr("count(*)", "min(IF(saved, NULL, file_name))").first()
     if clash is not None:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from colsight.operators.cells import BY_NAME, pool_values
-from colsight.operators.classify import classify_values
+from colsight.operators.cells import BY_NAME
+from colsight.operators.classify import count_types
 from colsight.operators.evaluation import clean_labels, compare_labels, with_verdict
-from colsight.operators.semantic import predict_labels, semantic_counts
+from colsight.operators.semantic import predict_labels
 from colsight.streaming.runner import Result, start
 from colsight.workspace import Measured, checkpoint
 
@@ -32,8 +32,7 @@ def track_semantic_labels(
     table = _PREDICTED.table(values.sparkSession, output)
 
     def relabel(batch: DataFrame, tag: str) -> None:
-        classified = classify_values(pool_values(batch, BY_NAME), lexicon)
-        counts = semantic_counts(classified, BY_NAME).select(*_COLUMN_TYPE, "cells")
+        counts = count_types(batch, BY_NAME, lexicon).select(*_COLUMN_TYPE, "cells")
         if table.exists():
             counts = checkpoint(counts)
             earlier = table.read().join(counts, list(BY_NAME), "semi").select(*counts.columns)

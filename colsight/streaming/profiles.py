@@ -15,7 +15,7 @@ from colsight.operators.profile import FIGURES, TOP_VALUES, frequent_values
 from colsight.sources.tsv import parse_lines, read_lines
 from colsight.storage import list_files
 from colsight.streaming.runner import Result, keep_current, start
-from colsight.workspace import checkpoint
+from colsight.workspace import checkpoint, measure
 
 _CLASSES = ", ".join(f"{name} bigint" for name in CELL_CLASSES)
 _FILES = Result(f"file_name string, column_count int, row_count bigint, {_CLASSES}", ["file_name"])
@@ -135,10 +135,11 @@ def current_frequent_values(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _file_summaries(headers: DataFrame, records: DataFrame) -> DataFrame:
-    counts = infer_types(collection_cells(headers, records)).groupBy("dataset").agg(
+    stored = measure(headers)
+    counts = infer_types(collection_cells(stored, records)).groupBy("dataset").agg(
         F.expr("count_if(ordinal = 1) AS row_count"), *class_counts()
     )
-    return headers.join(counts, "dataset", "left").selectExpr(
+    return stored.frame.join(counts, "dataset", "left").selectExpr(
         "dataset AS file_name", "size(column_names) AS column_count", "row_count", *CELL_CLASSES
     )
 

@@ -22,6 +22,10 @@ class Measured(NamedTuple):
     size: int
     figures: dict[str, Any]
 
+    def view(self, *expressions: str, where: str = "true") -> "Measured":
+        """Some of the rows and columns, for which the measurements are upper bounds."""
+        return self._replace(frame=self.frame.where(where).selectExpr(*expressions))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.

@@ -1,5 +1,6 @@
 """What keeps the jobs balanced at scale: salting, bounded rankings and the shape of the plans."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -78,6 +79,18 @@ def test_classification_is_one_scan_one_shuffle_and_one_join(spark, portal, caps
     assert [plan.count(step) for step in steps] == [1, 1, 1, 0, 0, 0]
 
 
+def test_classification_code_is_short_enough_for_the_jvm_to_compile(spark, portal, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        JOBS["classify_values"](spark, portal).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_a_pattern_is_applied_during_the_scan(spark, portal, capsys):
+    plan = plan_of(JOBS["detect_zip_codes"](spark, portal), capsys)
+    assert re.search(r"DataFilters: \[[^\]]*RLIKE", plan) and plan.count("Exchange") == 1
+
+
 def test_frequent_values_are_cut_before_columns_are_gathered(spark, portal, capsys):
     plan = plan_of(JOBS["column_frequent_values"](spark, portal), capsys)
     assert "row_number(), 5, Partial" in plan and "partial_count" in plan
