@@ -84,9 +84,7 @@ def similar_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
     return _overlapping(family, _prefix_postings(family, overlap), overlap)
 
 
-def similarity_links(
-    family: SetFamily, threshold: Fraction, hubs: DataFrame, crowded: int = CROWDED_BUCKET
-) -> DataFrame:
+def similarity_links(family: SetFamily, threshold: Fraction, hubs: DataFrame) -> DataFrame:
     """`similar_sets` without most of the pairs inside large groups of near copies.
 
     Each crowded bucket gets a hub: of its sets that are among the (set_id, preference) `hubs`, one
@@ -95,10 +93,10 @@ def similarity_links(
     """
     overlap = _jaccard(threshold)
     postings = _prefix_postings(family, overlap)
-    if postings.figures["most_holders"] <= crowded:
+    if postings.figures["most_holders"] <= CROWDED_BUCKET:
         return _overlapping(family, postings, overlap)
 
-    crowds = postings.frame.where(f"holders > {crowded}")
+    crowds = postings.frame.where(f"holders > {CROWDED_BUCKET}")
     hub = "min_by(struct(set_id, size), struct(preference, xxhash64(set_id))) AS hub"
     chosen = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
     facing = lookup_join(postings.frame, chosen, ["bucket"], "left").selectExpr(

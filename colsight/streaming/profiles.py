@@ -57,7 +57,8 @@ def track_files(
         summaries = _file_summaries(*parse_lines(lines))
         table.upsert(names.join(summaries, "file_name", "left").fillna(0), tag)
 
-    reader = spark.readStream
+    # Without this option Spark reads a batch once more for every name in it that looks like a glob.
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return start(read_lines(reader, folder), add_summaries, table, output, every)

@@ -97,7 +97,8 @@ def test_dictionaries_grow_pass_by_pass(spark):
     assert_rows(grown, [("D", f"T{n}", 1 if n < 10 else 2, 3) for n in range(5, 14)])
 
 
-def test_near_copies_are_linked_through_a_hub_instead_of_in_all_pairs(spark):
+def test_near_copies_are_linked_through_a_hub_instead_of_in_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("colsight.operators.set_joins.CROWDED_BUCKET", 10)
     core = [f"core{n}" for n in range(20)]
     sets = {f"near{n}": [*core, f"own{n}"] for n in range(60)}
     # These two are in the crowd's buckets and similar to each other, but not to the crowd.
@@ -108,7 +109,7 @@ def test_near_copies_are_linked_through_a_hub_instead_of_in_all_pairs(spark):
     names = {set_id: name for name, set_id in rows_of(family.owners)}
     hubs = family.owners.selectExpr("set_id", "name NOT LIKE 'near__' AS preference")
 
-    found = similarity_links(family, Fraction(1, 2), hubs, crowded=10)
+    found = similarity_links(family, Fraction(1, 2), hubs)
 
     links = [(names[a], names[b]) for a, b in rows_of(found.select("set_id", "other_set_id"))]
     similar = [

@@ -47,16 +47,22 @@ def headers(spark):
 def test_new_files_are_summarised_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
-    arrivals = {"a.tsv": 'x\ty\n1\t"two\nlines"\n2.5\n', "empty.tsv": "", "b.tsv": "x\ty\tz"}
-    for name, text in arrivals.items():
-        (inbox / name).write_text(text)
+    arrivals = [
+        {"a.tsv": 'x\ty\n1\t"two\nlines"\n2.5\n', "a[1].tsv": "x\ty\tz"},
+        {"empty.tsv": ""},
+        {"b.tsv": "x\n5/2019"},
+    ]
+    for files in arrivals:
+        for name, text in files.items():
+            (inbox / name).write_text(text)
         profiles.track_files(spark, str(inbox), str(output)).awaitTermination()
-        if name == "a.tsv":
+        if "a.tsv" in files:
             forget_first_commit(output)
     assert_rows(profiles.current_files(spark, str(output)), [
         ("a.tsv", 2, 2, 1, 1, 1, 0, 1),
+        ("a[1].tsv", 3, 0, 0, 0, 0, 0, 0),
         ("empty.tsv", 0, 0, 0, 0, 0, 0, 0),
-        ("b.tsv", 3, 0, 0, 0, 0, 0, 0),
+        ("b.tsv", 1, 1, 0, 0, 0, 1, 0),
     ])
 
 
