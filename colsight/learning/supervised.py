@@ -65,9 +65,10 @@ def doubtful_labels(values: DataFrame, truth: DataFrame, folds: int = FOLDS) ->
 
     `suspicion` is by how much the `suggested_label` is likelier than the best of the given ones.
     """
-    described = column_traits(values, BY_NAME).withColumnRenamed("traits", "content")
-    labelled = with_name_traits(described.join(truth.where("size(labels) > 0"), list(BY_NAME)))
-    examples = labelled.selectExpr(
+    sheet = measure(truth.where("size(labels) > 0"))
+    described = column_traits(lookup_join(values, sheet, BY_NAME, "semi"), BY_NAME)
+    labelled = described.withColumnRenamed("traits", "content").join(sheet.frame, list(BY_NAME))
+    examples = with_name_traits(labelled).selectExpr(
         *BY_NAME,
         "line_no",
         "labels",

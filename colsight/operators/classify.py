@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.literals import sql_array, sql_list
 from colsight.functions.routing import (
     OTHER,
@@ -43,6 +44,19 @@ def classify_values(
     return _classify_routed(_with_route(values, routes), lexicon, routes)
 
 
+def classify_candidates(
+    values: DataFrame, keys: Sequence[str], lexicon: Measured, routes: Sequence[Route] = ROUTES
+) -> DataFrame:
+    """Pool and classify value counts, leaving each column without candidates as one null value.
+
+    Such a column is all OTHER, so its values can be added up before the shuffle. That spares free
+    text and identifiers, the bulk of most collections.
+    """
+    if_needed = F.expr(f"IF(route < {len(routes)}, cell_value, NULL)")
+    routed = _with_route(values, routes).withColumn("cell_value", if_needed)
+    return _classify_routed(pool_values(routed, [*keys, "route"]), lexicon, routes)
+
+
 def semantic_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `cells` of each `semantic_type` in each column, with the type's `priority`."""
     return classified.groupBy(*keys, "priority", "semantic_type").agg(F.expr("sum(freq) AS cells"))
@@ -51,15 +65,8 @@ def semantic_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_types(
     values: DataFrame, keys: Sequence[str], lexicon: Measured, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
-    """The `semantic_counts` of value counts, in which a value may come more than once.
-
-    A column without candidates is all OTHER, so its values are added up before the shuffle. That
-    spares free text and identifiers, the bulk of most collections.
-    """
-    if_needed = F.expr(f"IF(route < {len(routes)}, cell_value, NULL)")
-    routed = _with_route(values, routes).withColumn("cell_value", if_needed)
-    pooled = pool_values(routed, [*keys, "route"])
-    return semantic_counts(_classify_routed(pooled, lexicon, routes), keys)
+    """The `semantic_counts` of value counts, in which a value may come more than once."""
+    return semantic_counts(classify_candidates(values, keys, lexicon, routes), keys)
 
 
 def detect(
@@ -102,7 +109,7 @@ def name_matches(tried: DataFrame, semantic_types: Sequence[str] = SEMANTIC_TYPE
 
 
 def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    named = frame.selectExpr("*", "coalesce(upper(column_name), '') AS upper_name")
+    named = frame.withColumn("upper_name", computed_once(F.expr("nvl(upper(column_name), '')")))
     return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
 
 

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.text import fold
 from colsight.operators.cells import BY_NAME
 from colsight.operators.joins import lookup_join
@@ -53,7 +54,7 @@ def _relevant_members(
 
     Every pass reads these, so the many rare values are dropped once, up front.
     """
-    folded = values.select(*BY_NAME, fold("cell_value").alias("term"))
+    folded = values.select(*BY_NAME, computed_once(fold("cell_value")).alias("term"))
     members = checkpoint(folded.where("term != ''").distinct())
     sizes = members.groupBy(*BY_NAME).agg(F.expr("count(*) AS size"))
     votes = members.selectExpr("term", "1 AS n").union(terms.selectExpr("term", f"{min_datasets}"))

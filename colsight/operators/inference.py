@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.value_types import (
     DATE,
     DATE_FORMATS,
@@ -29,7 +30,8 @@ CELL_CLASSES = {
 
 def infer_types(values: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Add `value_type`, which is null for the empty value."""
-    return values.withColumn("value_type", _once(value_type(F.col("cell_value"), date_formats)))
+    inferred = value_type(F.col("cell_value"), date_formats)
+    return values.withColumn("value_type", computed_once(inferred))
 
 
 def convert_values(values: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -50,7 +52,7 @@ def finite_numbers(typed: DataFrame) -> DataFrame:
 def as_doubles(values: DataFrame) -> DataFrame:
     """Keep the integers and the finite reals, with their `value_type` and as a double, `number`."""
     numeric = infer_types(values).where(F.col("value_type").isin(INTEGER, REAL))
-    numbers = numeric.withColumn("number", _once(to_real(F.col("cell_value"))))
+    numbers = numeric.withColumn("number", computed_once(to_real(F.col("cell_value"))))
     return numbers.where("abs(number) < double('Infinity')")
 
 
@@ -59,12 +61,3 @@ def class_counts(weight: str = "1") -> list[Column]:
     return [
         F.expr(f"sum(IF({test}, {weight}, 0)) AS {name}") for name, test in CELL_CLASSES.items()
     ]
-
-
-def _once(costly: Column) -> Column:
-    """Compute an expression exactly where it stands, by making it a generator's output.
-
-    As a plain column, a later filter on it would be pushed below the counting of values and
-    repeat the work for every cell.
-    """
-    return F.explode(F.array(costly))

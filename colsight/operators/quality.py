@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.hashing import fingerprint
 from colsight.functions.text import ALPHANUMERIC, fold, shape
 from colsight.functions.value_types import DATE_FORMATS, INTEGER, REAL, to_date
@@ -129,7 +130,8 @@ def date_format_counts(
     """The formats of each column's dates, with their cells, `share` of the dates and range."""
     value = F.col("cell_value")
     layouts = [F.when(F.isnotnull(to_date(value, [name])), name) for name in date_formats]
-    dates = cells.withColumn("day", to_date(value, date_formats)).where("day IS NOT NULL")
+    days = cells.withColumn("day", computed_once(to_date(value, date_formats)))
+    dates = days.where("day IS NOT NULL")
     counts = dates.groupBy(*keys, F.coalesce(*layouts).alias("date_format")).agg(
         F.expr("count(*) AS cells"),
         F.expr("string(min(day)) AS first_date"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.hashing import fingerprint
 from colsight.functions.text import fold
 from colsight.operators.graph import connected_components
@@ -22,7 +23,7 @@ def variant_groups(
     Spellings are trimmed and upper-cased. Short ones and those with digits are left out, as one
     edit there usually means another thing rather than a slip.
     """
-    folded = values.select(*keys, fold("cell_value").alias("spelling"), "freq")
+    folded = values.select(*keys, computed_once(fold("cell_value")).alias("spelling"), "freq")
     wordy = folded.where(f"length(spelling) >= {min_length} AND NOT spelling RLIKE '[0-9]'")
     counted = wordy.groupBy(*keys, "spelling").agg(F.expr("sum(freq) AS cells"))
     spellings = checkpoint(counted.withColumn("node", F.monotonically_increasing_id()))

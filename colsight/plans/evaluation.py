@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators import evaluation
+from colsight.operators.cells import BY_NAME
+from colsight.operators.classify import count_types
+from colsight.operators.joins import lookup_join
+from colsight.operators.semantic import assemble_profiles
 from colsight.plans import inputs
 from colsight.sinks.reports import write_evaluation
-from colsight.workspace import checkpoint, new_folder
+from colsight.workspace import checkpoint, measure, new_folder
 
 
 def save_evaluation(comparison: DataFrame, output: str) -> DataFrame:
     """Score a comparison, write both as CSV under `output` and return the scores."""
     comparison = checkpoint(comparison)
+    # The scores are one row per semantic type, so they go in one sorted file.
     by_type = evaluation.score_labels(comparison).coalesce(1).sortWithinPartitions("semantic_type")
     write_evaluation(evaluation.label_slots(comparison), by_type, output)
     return by_type
@@ -33,10 +38,17 @@ def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the labelling rule: overall precision and recall at each share threshold."""
-    truth = inputs.hand_labels(spark, data_dir)
-    return evaluation.sweep_thresholds(truth, inputs.upper_key_counts(spark, data_dir))
+    return evaluation.sweep_thresholds(*_truth_and_counts(spark, data_dir))
+
+
+def _truth_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The hand labels, and the semantic counts of just the columns that have one."""
+    truth = measure(inputs.hand_labels(spark, data_dir))
+    values = evaluation.upper_keys(inputs.extracts(spark, data_dir))
+    labelled = lookup_join(values, truth, BY_NAME, "semi")
+    return truth.frame, count_types(labelled, BY_NAME, inputs.lexicon(spark, data_dir))
 
 
 def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    truth = inputs.hand_labels(spark, data_dir)
-    return evaluation.compare_labels(truth, inputs.predictions(spark, data_dir))
+    truth, counts = _truth_and_counts(spark, data_dir)
+    return evaluation.compare_labels(truth, assemble_profiles(counts, BY_NAME))

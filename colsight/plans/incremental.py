@@ -13,7 +13,7 @@ from colsight.operators.detectors import DETECTORS
 from colsight.operators.semantic import semantic_profile
 from colsight.sinks.keyed_table import KeyedTable
 from colsight.sources.sheets import CODE_LIST
-from colsight.workspace import Measured
+from colsight.workspace import Measured, checkpoint
 
 VALUE_KEYS = (*BY_POSITION, "cell_value")
 
@@ -28,15 +28,15 @@ def merge_delivery(
     """
     if table.has(delivery):
         return False
-    counts = count_values(collection_cells(headers, records), BY_POSITION)
+    delivered = count_values(collection_cells(headers, records), BY_POSITION)
+    counts = delivered.withColumn("added", F.col("freq"))
     if table.exists():
-        key = F.struct(*VALUE_KEYS).alias("key")
-        stored = table.read().select(key, F.expr("freq AS stored"))
-        counts = counts.select("*", key).join(stored, "key", "left").fillna({"stored": 0})
-    else:
-        counts = counts.withColumn("stored", F.lit(0))
-    merged = counts.selectExpr(*VALUE_KEYS, "stored + freq AS freq", "freq AS added")
-    table.upsert(merged.withColumn("delivery", F.lit(delivery)), delivery)
+        counts = checkpoint(counts)
+        earlier = table.matching(counts, VALUE_KEYS).selectExpr(*VALUE_KEYS, "freq", "0L AS added")
+        counts = counts.unionByName(earlier).groupBy(*VALUE_KEYS).agg(
+            F.expr("sum(freq) AS freq"), F.expr("sum(added) AS added")
+        )
+    table.upsert(counts.withColumn("delivery", F.lit(delivery)), delivery)
     return True
 
 

@@ -19,7 +19,7 @@ from colsight.operators.inference import convert_values, infer_types
 from colsight.plans import inputs
 from colsight.sinks.documents import profile_documents, profile_file_name, read_profile_documents
 from colsight.sources.portal import load_table
-from colsight.storage import exists, list_files, write_files
+from colsight.storage import exists, read_files, write_files
 from colsight.workspace import checkpoint, measure, new_folder, save, spread
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "customer", "part", "documents")
@@ -33,11 +33,9 @@ def save_profiles(
     `datasets` may name further datasets, which have no header. Raises `FileExistsError`, before
     any work is done, if one of the documents exists already.
     """
-    spark = headers.sparkSession
     datasets = headers if datasets is None else datasets
-    if exists(spark, output):
-        taken = list_files(spark, output).join(datasets.select(profile_file_name()), "file_name")
-        if clash := taken.first():
+    if exists(headers.sparkSession, output):
+        if clash := read_files(datasets.select(profile_file_name()), output).dropna().first():
             raise FileExistsError(f"{output}/{clash.file_name} exists already")
     profiles = checkpoint(profile.profile_records(headers, records))
     write_files(profile_documents(profiles, datasets), output)
@@ -50,10 +48,8 @@ def resume_profiles(headers: DataFrame, records: DataFrame, output: str) -> Data
     Datasets with a complete document in `output` are neither profiled nor written again. A
     half-written document counts as missing and is replaced.
     """
-    spark = headers.sparkSession
-    if exists(spark, output):
-        headers = headers.join(read_profile_documents(spark, output), "dataset", "anti")
-    pending = measure(headers)
+    saved = read_profile_documents(headers, output)
+    pending = measure(saved.where("columns IS NULL").drop("columns"))
     if pending.rows:
         profiles = profile.profile_records(pending.frame, records)
         write_files(profile_documents(profiles, pending.frame), output, replace=True)

@@ -26,7 +26,8 @@ def route_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every value of every column one type: the first of the candidates that it matches."""
-    classified = inputs.classified_extracts(spark, data_dir)
+    values = inputs.extract_values(spark, data_dir)
+    classified = classify.classify_values(values, inputs.lexicon(spark, data_dir))
     return classified.selectExpr(*BY_NAME, "cell_value", "semantic_type", "freq AS cells")
 
 
@@ -48,20 +49,20 @@ def values_by_semantic_type(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """List every value met for each type, and save the lists partitioned by type."""
-    lists = values_by_type(inputs.classified_extracts(spark, data_dir))
+    lists = values_by_type(_classified(spark, data_dir))
     # Rebalancing gathers a small type's values in one file and splits a large type's over many.
     return save(lists.hint("rebalance", "semantic_type"), output, partition_by=["semantic_type"])
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the most widespread values that each label's columns leave unmatched."""
-    return diagnostics.unmatched_values(inputs.classified_extracts(spark, data_dir), BY_NAME)
+    return diagnostics.unmatched_values(_classified(spark, data_dir), BY_NAME)
 
 
 def misplaced_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values that were probably entered in the wrong column of their dataset."""
     lexicon = inputs.lexicon(spark, data_dir)
-    classified = classify.classify_values(inputs.extract_values(spark, data_dir), lexicon)
+    classified = classify.classify_candidates(inputs.extracts(spark, data_dir), BY_NAME, lexicon)
     return diagnostics.values_of_sibling_types(classified, lexicon)
 
 
@@ -81,3 +82,8 @@ def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the semantic types that commonly appear together in one dataset."""
     profiles = semantic_profile(inputs.extracts(spark, data_dir), inputs.lexicon(spark, data_dir))
     return diagnostics.frequent_label_sets(profiles)
+
+
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = inputs.extracts(spark, data_dir)
+    return classify.classify_candidates(values, BY_NAME, inputs.lexicon(spark, data_dir))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.sources.files import FILE_NAME
-from colsight.storage import name_part
+from colsight.storage import name_part, read_files
 
 # The entries of `data_types` in document order: each field and the profile column that fills it.
 _TYPE_ENTRIES = {
@@ -65,14 +66,15 @@ def profile_documents(profile: DataFrame, datasets: DataFrame) -> DataFrame:
     return documents.select(profile_file_name(), "file_text")
 
 
-def read_profile_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The complete documents in a folder. Half-written and misnamed ones are passed over."""
-    reader = spark.read.schema(f"{PROFILE_DOCUMENT_SCHEMA}, damaged string")
-    parsed = reader.json(folder, columnNameOfCorruptRecord="damaged", pathGlobFilter="*.json")
-    whole = parsed.where("damaged IS NULL AND columns IS NOT NULL").selectExpr(
-        "dataset_name AS dataset", "columns", f"{FILE_NAME} AS found_in"
+def read_profile_documents(datasets: DataFrame, folder: str) -> DataFrame:
+    """Add the `columns` of each dataset's document, or null if it is missing or half-written."""
+    texts = read_files(datasets.select("*", profile_file_name()), folder)
+    schema = f"{PROFILE_DOCUMENT_SCHEMA}, damaged string"
+    parsed = F.from_json("file_text", schema, {"columnNameOfCorruptRecord": "damaged"})
+    is_whole = "document.damaged IS NULL AND document.dataset_name = dataset"
+    return texts.withColumn("document", computed_once(parsed)).selectExpr(
+        *datasets.columns, f"IF({is_whole}, document.columns, NULL) AS columns"
     )
-    return whole.where(F.col("found_in") == profile_file_name()).drop("found_in")
 
 
 def semantic_documents(profiles: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ class KeyedTable:
             changed = top_k(changed, self.keys, [F.desc("_version")], 1)
         return kept.select(*full.columns).unionByName(changed.select(*full.columns))
 
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that equal one of `rows` in the columns `on`, nulls included.
+
+        When `rows` are few, Spark filters the table during the scan instead of shuffling it.
+        """
+        key = F.struct(*on).alias("_key")
+        return self.read().select("*", key).join(rows.select(key), "_key", "semi").drop("_key")
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the whole table."""
         self._commit(rows, _FULL, tag)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colsight.functions.barrier import computed_once
 from colsight.functions.literals import sql_string
 from colsight.sources.files import FILE_NAME, with_column_key
 from colsight.workspace import save
@@ -33,7 +34,7 @@ def scan_column_files(
             WHEN NOT contains(value, '\\t') THEN 'NO_TAB'
             WHEN count IS NULL THEN 'BAD_COUNT'
         END"""
-    counted = lines.withColumn("count", count.try_cast("bigint"))
+    counted = lines.withColumn("count", computed_once(count.try_cast("bigint")))
     return counted.withColumn("problem", F.expr(problem)).selectExpr(
         "file_name",
         "dataset",

@@ -18,11 +18,14 @@ LABEL_FIELDS = ("dataset", "column_name", "label1", "label2")
 CODE_LIST = "BUILDING_CLASSIFICATION"
 
 
-def read_term_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw (dict_name, term, short_form) rows of the folder's `<dict_name>.csv` sheets.
+def read_term_list(spark: SparkSession, path: str, dict_name: str) -> DataFrame:
+    """The raw (dict_name, term, short_form) rows of one sheet with a header, whatever its name."""
+    rows = _read_csv(spark.read, path, TERM_FIELDS, header=True)
+    return rows.select(F.lit(dict_name).alias("dict_name"), *TERM_FIELDS)
+
 
-    The first line of each file is a header. The code list is left to `read_codes`.
-    """
+def read_term_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for all of a folder's `<dict_name>.csv` sheets but the code list, in one scan."""
     sheets = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     rows = _read_csv(sheets, folder, TERM_FIELDS, header=True)
     sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)\.csv(?:/[^/]+)?\z", 1)

@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Hadoop's names for file systems that Arrow knows by another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_NAME_PART = 120
+_FILES_PER_BATCH = 100
 
 
 def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
@@ -60,6 +62,32 @@ def name_part(text: Column | str) -> Column:
     return F.when(F.length(visible) > _LONGEST_NAME_PART, shortened).otherwise(visible)
 
 
+def read_files(wanted: DataFrame, folder: str) -> DataFrame:
+    """Add the `file_text` of each row's `file_name`, or null if there is no such file.
+
+    Tasks open the files by name, so the folder is never listed.
+    """
+    files, root = locate(wanted.sparkSession, folder)
+
+    def get(name: str) -> bytes | None:
+        try:
+            with files.open_input_file(f"{root}/{name}") as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                rows = batch.slice(start, _FILES_PER_BATCH)
+                contents = [get(name) for name in rows["file_name"].to_pylist()]
+                yield rows.append_column("file_text", pa.array(contents, pa.binary()))
+
+    schema = StructType([*wanted.schema]).add("file_text", "binary")
+    fetched = _by_file(wanted).mapInArrow(get_all, schema)
+    return fetched.withColumn("file_text", F.col("file_text").cast("string"))
+
+
 def write_files(contents: DataFrame, folder: str, replace: bool = False) -> int:
     """Write each (file_name, file_text) row as a UTF-8 file and return how many there were.
 
@@ -86,11 +114,14 @@ def write_files(contents: DataFrame, folder: str, replace: bool = False) -> int:
             saved = [put(name.as_py(), text.as_py()) for name, text in zip(*batch.columns)]
             yield pa.record_batch({"file_name": batch[0], "saved": pa.array(saved, pa.bool_())})
 
-    # The cost is per file rather than per byte, so even little data is worth every core.
-    cores = contents.sparkSession.sparkContext.defaultParallelism
-    encoded = contents.selectExpr("file_name", "binary(file_text)").repartition(cores, "file_name")
+    encoded = _by_file(contents.selectExpr("file_name", "binary(file_text)"))
     outcomes = encoded.mapInArrow(put_all, "file_name string, saved boolean")
     written, clash = outcomes.selectExpr("count(*)", "min(IF(saved, NULL, file_name))").first()
     if clash is not None:
         raise FileExistsError(f"{folder}/{clash} exists already")
     return written
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    """The cost of files is in their number, so even little data is worth every core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_name")

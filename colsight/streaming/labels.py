@@ -35,7 +35,7 @@ def track_semantic_labels(
         counts = count_types(batch, BY_NAME, lexicon).select(*_COLUMN_TYPE, "cells")
         if table.exists():
             counts = checkpoint(counts)
-            earlier = table.read().join(counts, list(BY_NAME), "semi").select(*counts.columns)
+            earlier = table.matching(counts, BY_NAME).select(*counts.columns)
             both = counts.unionByName(earlier)
             counts = both.groupBy(*_COLUMN_TYPE).agg(F.expr("sum(cells) AS cells"))
         table.upsert(predict_labels(counts, BY_NAME).drop("matched_cells"), tag)

@@ -39,6 +39,13 @@ def extracts_frame(spark: SparkSession, columns: Mapping[str, Iterable[tuple]])
     return frame(spark, rows, SCHEMAS["column_values"])
 
 
+def write_tree(root: Path, files: Mapping[str, str]) -> None:
+    """Write texts to paths under `root`, with their line endings as they are."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).write_bytes(text.encode())
+
+
 def snapshot(folder: Path) -> dict[str, tuple[int, int]]:
     """What identifies the present version of each file, to tell whether it gets rewritten."""
     return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.iterdir()}

@@ -6,17 +6,12 @@ from pathlib import Path
 import pytest
 
 from colsight.cli import main
-from tests.support import assert_rows, snapshot
+from colsight.streaming.profiles import current_files
+from tests.support import assert_rows, data_folder, snapshot, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def write_tree(root: Path, files: dict[str, str]) -> None:
-    for name, text in files.items():
-        (root / name).parent.mkdir(exist_ok=True)
-        (root / name).write_text(text)
-
-
 def csv_lines(folder: Path) -> list[str]:
     return [line for part in folder.glob("*.csv") for line in part.read_text().splitlines()]
 
@@ -116,3 +111,18 @@ def test_run_builds_an_index_that_search_reads(spark, portal, tmp_path, capsys):
     for words, found in [("Albany, queens", True), ("albany nowhere_at_all", False)]:
         assert main(["search", index, words]) == 0
         assert ("_mixed/up" in capsys.readouterr().out) == found
+
+
+def test_watch_stops_once_it_has_caught_up(spark, tmp_path):
+    write_tree(tmp_path, {"in/a.tsv": "x\n1\n"})
+    output = str(tmp_path / "out")
+    assert current_files(spark, output).isEmpty()
+    assert main(["watch", str(tmp_path / "in"), output]) == 0
+    assert_rows(current_files(spark, output), [("a.tsv", 1, 1, 0, 1, 0, 0, 0)])
+
+
+def test_resume_starts_from_nothing_and_then_has_nothing_to_do(tmp_path, capsys):
+    arguments = ["resume", data_folder("sf0.001"), str(tmp_path / "out")]
+    assert main(arguments) == main(arguments) == 0
+    saved = len(list((tmp_path / "out").iterdir()))
+    assert saved and capsys.readouterr().out.split()[1::4] == [str(saved), "0"]

@@ -4,9 +4,12 @@ import json
 
 import pytest
 
+from colsight.operators.semantic import semantic_profile
 from colsight.plans.profiling import resume_profiles, save_profiles
+from colsight.sinks.documents import read_predicted_labels, semantic_documents
+from colsight.sources.portal import SCHEMAS
 from colsight.storage import name_part, write_files
-from tests.support import frame, rows_of, snapshot, values_frame
+from tests.support import assert_rows, frame, rows_of, snapshot, values_frame
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +106,11 @@ def test_any_text_gives_a_distinct_visible_file_name(spark):
     assert len(names) == len(texts)
     for (name,) in names:
         assert name[0] not in "._" and len(name) <= 120 and not set(name) & set("/*")
+
+
+def test_semantic_documents_can_be_found_by_any_dataset_and_column(spark, lexicon, tmp_path):
+    keys = [("a.b", "color"), ("a", "b.color"), ("_é/ ", "color"), ("", "color")]
+    values = frame(spark, [(*key, "RED", 1) for key in keys], SCHEMAS["column_values"])
+    write_files(semantic_documents(semantic_profile(values, lexicon)), str(tmp_path))
+    expected = [(dataset.upper(), column.upper(), ["COLOR"]) for dataset, column in keys]
+    assert_rows(read_predicted_labels(spark, str(tmp_path)), expected)
