@@ -9,6 +9,7 @@ from colsight.workspace import Measured, measure
 
 BROADCAST_SETTING = "spark.colsight.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_KEY_SAMPLE = 0.02
 # A stream's hot keys are not known in advance, so all of its keys are split this many ways.
 STREAM_SALTS = 32
 
@@ -70,9 +71,13 @@ def _salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFr
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:
-    """The key hashes with more than one task's share of the rows: fewer than there are tasks."""
+    """The key hashes with more than one task's share of the rows: fewer than there are tasks.
+
+    The shares are estimated from a sample. That only sets the number of salts; every row is joined.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = measure(rows.groupBy("_key").count(), total=F.sum("count"))
+    sampled = rows.select("_key").sample(HOT_KEY_SAMPLE, seed=0)
+    sizes = measure(sampled.groupBy("_key").count(), total=F.sum("count"))
     share = (sizes.figures["total"] or 0) // tasks + 1
     hot = sizes.frame.where(F.col("count") > share)
     return hot.select("_key", F.ceil(F.col("count") / share).alias("_salts"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.operators.joins import lookup_join
-from colsight.workspace import Measured, checkpoint, measure
+from colsight.workspace import Measured, checkpoint, measure, spread
 
 # With these, a pair of similarity 0.7 shares a band with probability 0.9976.
 MINHASH_BANDS = 22
@@ -62,7 +62,7 @@ def build_family(members: DataFrame, keys: Sequence[str], min_size: int) -> SetF
     distinct = checkpoint(members.select(*keys, "member").distinct())
     content = "struct(bit_xor(xxhash64(member)), bit_xor(xxhash64(1, member))) AS content"
     owners = distinct.groupBy(*keys).agg(F.expr("count(*) AS size"), F.expr(content))
-    owners = owners.where(f"size >= {min_size}")
+    owners = checkpoint(owners.where(f"size >= {min_size}"))
     first_owners = owners.groupBy("size", "content").agg(
         F.min(F.struct(*keys)).alias("owner"), F.expr("count(*) AS copies")
     )
@@ -137,7 +137,7 @@ def owner_pairs(family: SetFamily, set_pairs: DataFrame) -> DataFrame:
         "set_id", "size", "set_id AS other_set_id", "size AS other_size", "size AS shared"
     )
     owners = measure(family.owners)
-    firsts = lookup_join(owners.frame, set_pairs.unionByName(equal), ["set_id"])
+    firsts = lookup_join(spread(owners.frame), set_pairs.unionByName(equal), ["set_id"])
     pairs = lookup_join(firsts, _as_other(owners), ["other_set_id"])
     different = " OR ".join(f"{key} != other_{key}" for key in family.keys)
     jaccard = F.expr("shared / (size + other_size - shared)")

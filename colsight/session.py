@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and stream batches repeat their plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop a checkpoint's files once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

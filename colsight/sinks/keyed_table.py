@@ -60,19 +60,17 @@ class KeyedTable:
             return full
         versions = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes)]
         changed = reduce(DataFrame.unionByName, versions)
-        key = F.struct(*self.keys).alias("_key")
-        kept = full.select("*", key).join(changed.select(key), "_key", "anti")
+        kept = _filter_by_key(full, changed, self.keys, "anti")
         if len(changes) > 1:
             changed = top_k(changed, self.keys, [F.desc("_version")], 1)
-        return kept.select(*full.columns).unionByName(changed.select(*full.columns))
+        return kept.unionByName(changed.select(*full.columns))
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that equal one of `rows` in the columns `on`, nulls included.
 
         When `rows` are few, Spark filters the table during the scan instead of shuffling it.
         """
-        key = F.struct(*on).alias("_key")
-        return self.read().select("*", key).join(rows.select(key), "_key", "semi").drop("_key")
+        return _filter_by_key(self.read(), rows, on, "semi")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the whole table."""
@@ -115,3 +113,10 @@ class KeyedTable:
         with self._files.open_output_stream(draft) as marker:
             marker.write(rows.schema.json().encode())
         self._files.move(draft, f"{self._markers}/{'.'.join(commit)}")
+
+
+def _filter_by_key(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which nulls are equal. The leading hash makes its sorting cheap."""
+    keys = {"_hash": F.xxhash64(*on), "_key": F.struct(*on)}
+    joined = rows.withColumns(keys).join(others.withColumns(keys), list(keys), how)
+    return joined.select(*rows.columns)

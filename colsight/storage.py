@@ -1,7 +1,7 @@
 """Individually named files in a shared folder, which Spark's own writers cannot produce.
 
-Paths are resolved as Spark resolves them and opened through `pyarrow.fs`, so local folders, HDFS
-and object stores all work. File contents only ever pass through tasks.
+Paths are resolved as Spark resolves them and opened through `pyarrow.fs`, so a folder may be on
+any file system that both support. File contents only ever pass through tasks.
 """
 
 import uuid

@@ -21,7 +21,6 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
