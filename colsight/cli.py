@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from colsight.operators.catalog import search_index
@@ -21,6 +22,7 @@ from colsight.sources.sheets import read_labels
 from colsight.streaming.profiles import track_files
 
 SHOWN_ROWS = 25
+_PATH_PROBLEMS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def profile_file(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +126,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("colsight").setLevel(logging.INFO)
     try:
         args.handler(build_session(), args)
-    except (FileExistsError, FileNotFoundError, BadLineError) as problem:
+    except (FileExistsError, FileNotFoundError, BadLineError, AnalysisException) as problem:
+        if isinstance(problem, AnalysisException) and problem.getCondition() not in _PATH_PROBLEMS:
+            raise
         print(f"colsight: {problem}", file=sys.stderr)
         return 1
     return 0

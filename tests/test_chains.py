@@ -10,7 +10,9 @@ from colsight.operators.graph import connected_components, nearest_labels
 from colsight.operators.growth import grow_terms
 from colsight.operators.set_joins import build_family, similarity_links
 from colsight.operators.spelling import variant_groups
+from colsight.plans.matching import grow_dictionaries
 from colsight.sources.portal import SCHEMAS
+from tests.portal import build_portal
 from tests.support import assert_rows, extracts_frame, frame, rows_of
 
 LINK_SCHEMA = "node bigint, neighbor bigint"
@@ -119,3 +121,34 @@ def test_near_copies_are_linked_through_a_hub_instead_of_in_all_pairs(spark, mon
     ]
     assert set(links) <= set(similar) and len(links) < 2 * len(sets) < len(similar) / 20
     assert groups_of(links) == groups_of(similar) and len(groups_of(similar)) == 2
+
+
+def test_grown_dictionaries_equal_those_from_plain_sets(spark, tmp_path):
+    rng = random.Random(9)
+    words = [f"Word {a}{b}" for a in "abcde" for b in "abcdefgh"]
+    terms = [("MADE_UP", f"{word} ", None) for word in words[:8]]
+    rows = [
+        (f"d{rng.randrange(9)}", f"c{n}", value, 1)
+        for n in range(300)
+        for value in [None, " ", *words[n % 30 :][: rng.randint(9, 14)]]
+    ]
+    columns = {}
+    for dataset, name, value, _ in rows:
+        columns.setdefault((dataset, name), set()).update({(value or "").strip().upper()} - {""})
+    known, expected = {word.upper() for word in words[:8]}, []
+    for number in itertools.count(1):
+        votes = {
+            (value, dataset)
+            for (dataset, _), values in columns.items()
+            if 10 <= len(values) <= 2 * len(values & known)
+            for value in values - known
+        }
+        added = {value: n for value, n in Counter(value for value, _ in votes).items() if n >= 3}
+        if not added:
+            break
+        expected += [("MADE_UP", value, number, n) for value, n in added.items()]
+        known |= added.keys()
+
+    folder = build_portal(tmp_path, {"column_values": rows, "dictionary_terms": terms})
+    assert number > 3
+    assert_rows(grow_dictionaries(spark, folder).where("dict_name = 'MADE_UP'"), expected)

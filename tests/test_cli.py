@@ -32,6 +32,11 @@ def test_wrong_arguments_fail_with_a_usage_message(arguments, capsys):
     assert "usage:" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
+    assert main(["run", "route_columns", str(tmp_path)]) == 1
+    assert "column_values.parquet" in capsys.readouterr().err
+
+
 def test_profile_file_writes_one_document_once(tmp_path, capsys):
     write_tree(tmp_path, {"fees.tsv": "fee\tnote\n5\t\n7\tlate\n"})
     arguments = ["profile-file", str(tmp_path / "fees.tsv"), "--output", str(tmp_path)]

@@ -13,11 +13,39 @@ from colsight.learning.proposals import propose_types
 from colsight.plans import learning
 from colsight.plans.definitions import load_definitions
 from colsight.sources.portal import SCHEMAS
+from tests.portal import build_portal
 from tests.support import assert_rows, data_folder, extracts_frame, frame, rows_of, run_sql
 
 TRUTH_SCHEMA = "dataset string, column_name string, labels array<string>, line_no bigint"
 
 
+@pytest.fixture(scope="module")
+def labelled_portal(tmp_path_factory) -> str:
+    """The test portal with many made-up columns of five kinds, with gaps, repeats and strays."""
+    rng = random.Random(8)
+    kinds = {
+        "PHONE_NUMBER": ("Tel", lambda: f"292-555-01{rng.randrange(100):02d}"),
+        "WEBSITE": ("Link", lambda: f"www.{''.join(rng.choices('abcdef', k=6))}.example"),
+        "ZIP_CODE": ("Postcode", lambda: str(rng.randrange(10000, 99999))),
+        "COLOR": ("Shade", lambda: rng.choice(["RED", "DARK RED", "BLUE", "PALE BLUE", "GREEN"])),
+        "OTHER": ("Fee", lambda: f"{rng.uniform(0, 99):.2f}"),
+    }
+    values, labels = [("empty", "all null", None, 5)], []
+    for n in range(150):
+        label = rng.choice(list(kinds))
+        ending, make = kinds[label]
+        column = (f"made-{n}", rng.choice(["Site ", "yard_", "Keeper", ""]) + ending)
+        values += [(*column, value, 1) for value in [None, "", "N/A", *(make() for _ in range(20))]]
+        labels.append((10_000 + n, *column, f" {label}", None))
+    more = {"column_values": values, "hand_labels": labels}
+    return build_portal(tmp_path_factory.mktemp("labelled"), more)
+
+
+@pytest.fixture(params=["built", "supplied"])
+def folder(request, labelled_portal) -> str:
+    return labelled_portal if request.param == "built" else data_folder("sf0.01")
+
+
 def split_rows(result) -> tuple[list[str], list]:
     """The training labels, commonest first, and the held-out rows."""
     rows = result.collect()
@@ -25,8 +53,8 @@ def split_rows(result) -> tuple[list[str], list]:
     return [label for label, _ in trained.most_common()], [r for r in rows if r.split == "TEST"]
 
 
-def test_column_model_beats_the_commonest_label(spark, tmp_path):
-    result = learning.learn_column_types(spark, data_folder("sf0.01"), str(tmp_path))
+def test_column_model_beats_the_commonest_label(spark, folder, tmp_path):
+    result = learning.learn_column_types(spark, folder, str(tmp_path))
     labels, held_out = split_rows(result)
     accuracy = mean(row.predicted_label == row.true_label for row in held_out)
     assert accuracy >= mean(row.true_label == labels[0] for row in held_out) + 0.45
@@ -35,16 +63,16 @@ def test_column_model_beats_the_commonest_label(spark, tmp_path):
     assert float(report.share_correct) == pytest.approx(accuracy)
 
 
-def test_name_model_beats_the_three_commonest_labels(spark):
-    labels, held_out = split_rows(learning.learn_header_routing(spark, data_folder("sf0.01")))
+def test_name_model_beats_the_three_commonest_labels(spark, folder):
+    labels, held_out = split_rows(learning.learn_header_routing(spark, folder))
     baseline = mean(row.true_label in labels[:3] for row in held_out)
     assert mean(row.true_label in row.candidates for row in held_out) >= baseline + 0.2
     assert all(len(set(row.candidates) & set(labels)) == 3 for row in held_out)
 
 
-def test_value_model_recognises_most_types(spark):
+def test_value_model_recognises_most_types(spark, folder):
     outcomes, predictions = defaultdict(list), {}
-    for row in learning.learn_value_types(spark, data_folder("sf0.01")).collect():
+    for row in learning.learn_value_types(spark, folder).collect():
         outcomes[row.true_label].append(row.predicted_label == row.true_label)
         assert predictions.setdefault(row.cell_value, row.predicted_label) == row.predicted_label
     assert mean(map(mean, outcomes.values())) >= 0.5
@@ -77,8 +105,7 @@ def test_planted_label_errors_are_found(spark):
     assert (first.rank, second.rank) == (1, 2) and first.suspicion >= second.suspicion > 0
 
 
-def test_clusters_are_tight_and_stable(spark):
-    folder = data_folder("sf0.01")
+def test_clusters_are_tight_and_stable(spark, folder):
     points = f"""
         SELECT dataset, ordinal, non_empty_cells + empty_cells AS n, empty_cells, integer_count,
                real_count, date_count, non_empty_cells - integer_count - real_count - date_count,
