@@ -18,7 +18,8 @@ from colsight.operators.ranking import top_k
 from colsight.operators.semantic import LABEL_PERCENT, exceeds_percent
 from colsight.workspace import Measured, checkpoint, measure
 
-MIN_DATASETS = 2
+# Two datasets with the same values are usually just two editions of one.
+MIN_DATASETS = 3
 MIN_COVERAGE = 0.6
 # A column has a vocabulary, unlike free text, when its values recur this often on average.
 MIN_REPEATS = 5

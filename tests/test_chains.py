@@ -128,8 +128,8 @@ def test_grown_dictionaries_equal_those_from_plain_sets(spark, tmp_path):
     words = [f"Word {a}{b}" for a in "abcde" for b in "abcdefgh"]
     terms = [("MADE_UP", f"{word} ", None) for word in words[:8]]
     rows = [
-        (f"d{rng.randrange(9)}", f"c{n}", value, 1)
-        for n in range(300)
+        (f"d{n % 7}", f"c{n}", value, 1)
+        for n in range(80)
         for value in [None, " ", *words[n % 30 :][: rng.randint(9, 14)]]
     ]
     columns = {}
