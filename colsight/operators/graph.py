@@ -1,6 +1,6 @@
 """Connected components and nearest sources over undirected links (node, neighbor) of bigints."""
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsight.operators.joins import lookup_join
-from colsight.workspace import Measured, checkpoint, measure
+from colsight.tasks import Batches, map_batches
+from colsight.workspace import Measured, measure, save
 
 # About how many links a task holds in memory at a time.
-LINKS_PER_CHUNK = 2_000_000
+LINKS_PER_CHUNK = 500_000
+# A search rewrites its links and its results after so many hops.
+HOPS_PER_REWRITE = 4
 
 
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -25,7 +28,9 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     assigned = None
     step = 0
     while assigned is None or remaining.rows:
-        stars = _both_ways(_shorten_chains(remaining.frame, step, chunk_size))
+        # The more links a task sees, the more chains it shortens.
+        chunks = remaining.frame.coalesce(remaining.rows // chunk_size + 1)
+        stars = _both_ways(_shorten_chains(chunks, step, chunk_size))
         lowest = F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS leader")
         leaders = measure(stars.groupBy(F.expr("node AS follower")).agg(lowest))
         if assigned is None:
@@ -44,22 +49,28 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
 def nearest_labels(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each node that (node, label) `sources` can reach, with the nearest `label` and its `hops`.
 
-    Among equally near sources the least label wins. The search is breadth-first.
+    Among equally near sources the least label wins. The search is breadth-first, and every few
+    hops it drops the links that lead to nodes it has settled.
     """
     frontier = measure(_least_labels(sources))
-    reached = frontier.frame.withColumn("hops", F.lit(0))
-    open_links = checkpoint(_away_from(_both_ways(links), frontier))
-    previous = frontier
+    open_links = _both_ways(links)
+    settled, recent = [], [frontier.frame.withColumn("hops", F.lit(0))]
+    closing, previous = frontier, frontier
     hops = 0
     while frontier.rows:
+        if hops % HOPS_PER_REWRITE == 0:
+            if hops:
+                closing = measure(reduce(DataFrame.unionByName, settled + recent), as_table=True)
+                settled, recent = [closing.frame], []
+            open_links = save(_away_from(open_links, closing))
         hops += 1
         offers = lookup_join(open_links, frontier, ["node"])
         # In an undirected graph a step leads on, sideways or one level back, never further.
         onward = _away_from(_away_from(offers, frontier), previous)
         arrivals = _least_labels(onward.selectExpr("neighbor AS node", "label"))
         previous, frontier = frontier, measure(arrivals)
-        reached = reached.unionByName(frontier.frame.withColumn("hops", F.lit(hops)))
-    return reached
+        recent.append(frontier.frame.withColumn("hops", F.lit(hops)))
+    return reduce(DataFrame.unionByName, settled + recent)
 
 
 def offer_to_neighbors(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -68,6 +79,17 @@ def offer_to_neighbors(links: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.unionByName(offers.selectExpr("neighbor AS node", "label"))
 
 
+def lowest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """For nodes 0 to `count - 1`, the lowest node connected to each by a 2 x n array of links."""
+    roots = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _least_labels(offers: DataFrame) -> DataFrame:
     return offers.groupBy("node").agg(F.expr("min(label) AS label"))
 
@@ -96,16 +118,11 @@ def _shorten_chains(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
         _, first_seen, ends = np.unique(np.concatenate(columns[2:]), True, True)
-        nodes, ends = np.concatenate(columns[:2])[first_seen], ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
+        nodes = np.concatenate(columns[:2])[first_seen]
+        roots = lowest_reachable(ends.reshape(2, -1), len(nodes))
         return pa.record_batch({"node": nodes, "neighbor": nodes[roots]})
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Batches) -> Batches:
         chunk = []
         for batch in batches:
             for start in range(0, len(batch), chunk_size):
@@ -117,4 +134,4 @@ def _shorten_chains(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
             yield stars(chunk)
 
     ordered = links.selectExpr("*", f"xxhash64({seed}, node)", f"xxhash64({seed}, neighbor)")
-    return ordered.mapInArrow(shorten, "node bigint, neighbor bigint")
+    return map_batches(ordered, shorten, "node bigint, neighbor bigint")
