@@ -1,11 +1,7 @@
 """Running NumPy code on Arrow batches inside Spark tasks, a bounded amount at a time."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from collections.abc import Callable
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colsight.storage import locate
-from colsight.workspace import new_folder
-
-Batches = Iterator[pa.RecordBatch]
+from colsight.tasks import Batches, map_batches, ship_library
 
 # Text is worked on in slices of about this size, so that the arrays made from it stay in cache.
 SLICE_BYTES = 256 * 1024
-
-
-def map_batches(
-    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """`mapInArrow` for a function that uses this library."""
-    _ship_library(frame.sparkSession.sparkContext.applicationId)
-    return frame.mapInArrow(function, schema)
+# What a row counts for besides its content, which bounds the number of empty rows in a slice.
+_ROW_BYTES = 64
 
 
 def map_groups(
-    frame: DataFrame, key: str, function: Callable[[pa.RecordBatch], Batches], schema: str
+    frame: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], Batches],
+    schema: StructType | str,
 ) -> DataFrame:
     """Call `function` on batches that hold whole groups of the bigint `key`, in key order.
 
@@ -53,9 +43,14 @@ def map_groups(
     return map_batches(frame.repartition(key).sortWithinPartitions(key), regroup, schema)
 
 
+def each_group(rows: pa.RecordBatch, key: str) -> Batches:
+    """The groups within one batch of `map_groups`."""
+    return (rows[start:end] for start, end in pairwise(run_bounds(rows[key].to_numpy()).tolist()))
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type `kind` that `function` computes from slices of UTF-8 texts."""
-    _ship_library(SparkSession.active().sparkContext.applicationId)
+    ship_library(SparkSession.active())
 
     def sliced(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices_by_size(texts)])
@@ -70,19 +65,21 @@ def utf8(text: Column | str) -> Column:
 
 def slices_by_size(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive row ranges that exceed `size` bytes by at most their last value."""
-    starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
+    starts = offsets_of(_sizes(values))[:-1]
     return [slice(*bounds) for bounds in pairwise(run_bounds(starts // size).tolist())]
 
 
-def gather(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
-    """Join consecutive batches until each holds `size` bytes."""
-    waiting, waiting_size = [], 0
+def resize(batches: Batches, column: str, size: int) -> Batches:
+    """Regroup rows by `size` bytes of a binary column, whatever batches they arrive in."""
+    waiting, seen = [], 0
     for batch in batches:
-        waiting.append(batch)
-        waiting_size += batch.nbytes
-        if waiting_size >= size:
-            yield pa.concat_batches(waiting)
-            waiting, waiting_size = [], 0
+        positions = seen + offsets_of(_sizes(batch[column]))
+        for start, end in pairwise(run_bounds(positions[:-1] // size).tolist()):
+            waiting.append(batch[start:end])
+            if positions[end] // size > positions[start] // size:
+                yield pa.concat_batches(waiting)
+                waiting = []
+        seen = positions[-1]
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -137,19 +134,5 @@ def to_binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-@cache
-def _ship_library(application: str) -> None:
-    """Send this library to the executors, once per application; it need not be installed there."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has sent already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{new_folder(spark, application)}.zip"
-    files, location = locate(spark, path)
-    with files.open_output_stream(location) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+def _sizes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).to_numpy() + _ROW_BYTES

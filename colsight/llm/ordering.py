@@ -1,0 +1,34 @@
+"""Running totals in a global order, with no task holding a whole group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from colsight.operators.joins import lookup_join
+from colsight.workspace import save
+
+
+def with_totals_before(
+    frame: DataFrame, order: Sequence[str], within: Sequence[str] = (), **weights: Column
+) -> DataFrame:
+    """Add a column for each of `weights`: its sum over the rows that come earlier in `order`.
+
+    Totals restart for each value of the `within` columns, which must not be null. Rows are
+    range-partitioned; each range is summed on its own and then offset by the ranges before it.
+    """
+    ranged = frame.withColumns(weights).repartitionByRange(*within, *order)
+    # Range bounds are sampled anew by every job, so the assignment has to be stored.
+    stored = save(ranged.withColumn("_range", F.spark_partition_id()))
+    keys = ["_range", *within]
+    sizes = stored.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in weights))
+    bases = [sum_before(name, ["_range"], within).alias(f"_{name}") for name in weights]
+    local = stored.withColumns({name: sum_before(name, order, keys) for name in weights})
+    totals = [(F.col(name) + F.col(f"_{name}")).alias(name) for name in weights]
+    return lookup_join(local, sizes.select(*keys, *bases), keys).select(*frame.columns, *totals)
+
+
+def sum_before(column: str, order: Sequence[str | Column], within: Sequence[str] = ()) -> Column:
+    """The sum of `column` over earlier rows, as a window, for groups that are known to be small."""
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(column).over(so_far) - F.col(column)
