@@ -50,6 +50,9 @@ def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     by_path = defaultdict(list)
     for block in page.blocks:
         by_path[block.element.path].append(block)
+    menus = {path for path, blocks in by_path.items() if _mostly_links(blocks)}
+    for path in menus:
+        by_path[path] = [block for block in by_path[path] if not _mostly_links([block])]
     scores = {path: path_score(blocks) for path, blocks in by_path.items()}
 
     pooled = [0.0] * len(page.parents)
@@ -66,23 +69,28 @@ def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     rated = [
         (max(smoothed[block.element.container], floors[block.element.path]), block.text)
         for block in page.blocks
-        if scores[block.element.path]
+        if not (block.element.path in menus and _mostly_links([block]))
     ]
     best = max((score for score, _ in rated), default=0)
     return [text for score, text in rated if score >= threshold * best]
 
 
 def path_score(blocks: list[Block]) -> float:
-    """Fuse a path's text length, its text and punctuation per block, its links and its role."""
-    element = blocks[0].element
-    text = "".join(block.text for block in blocks)
-    linked = 0 if element.tag == "h1" else sum(block.linked for block in blocks)
-    if linked > _MOST_LINKED * len(text):
+    """Fuse a path's length of unlinked text, its text and punctuation per block, and its role."""
+    if not blocks:
         return 0.0
-    length = len(text) - linked
+    text = "".join(block.text for block in blocks)
+    length = len(text) - sum(block.linked for block in blocks)
     text_ratio = length / len(blocks)
     punctuation_ratio = sum(map(text.count, _PUNCTUATION)) / len(blocks)
-    return _ROLE_WEIGHTS[element.role] * length * math.sqrt(text_ratio * (punctuation_ratio + 1))
+    weight = _ROLE_WEIGHTS[blocks[0].element.role]
+    return weight * length * math.sqrt(text_ratio * (punctuation_ratio + 1))
+
+
+def _mostly_links(blocks: list[Block]) -> bool:
+    """Whether blocks look like a menu. A headline may link to its own article."""
+    linked = sum(block.linked for block in blocks if block.element.tag != "h1")
+    return linked > _MOST_LINKED * sum(len(block.text) for block in blocks)
 
 
 def _smooth(page: Page, pooled: list[float]) -> list[float]:
