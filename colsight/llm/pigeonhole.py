@@ -80,6 +80,7 @@ class PigeonholeIndex:
     count: int
     partitions: list[np.ndarray]
     shares: list[list[np.ndarray]]
+    probe_cost: float
 
     @classmethod
     def fit(cls, nodes: DataFrame, count: int, distance: int) -> "PigeonholeIndex":
@@ -101,11 +102,8 @@ class PigeonholeIndex:
                 np.add.at(histogram, _value(bits, members), 1)
 
         histograms = iter(sum_counts(nodes, count_values, (len(slices), 2**_SLICE_BITS)))
-        shares = [
-            [_by_distance(next(histograms) / max(count, 1)) for _ in _slices(partition)]
-            for partition in partitions
-        ]
-        return cls(distance, count, partitions, shares)
+        shares = [[_by_distance(next(histograms)) for _ in _slices(bits)] for bits in partitions]
+        return cls(distance, count, partitions, shares, PROBE_COST)
 
     def costs(self, nodes: np.ndarray) -> np.ndarray:
         """Estimated candidates plus probing costs, by partition, threshold + 1 and fingerprint."""
@@ -117,7 +115,7 @@ class PigeonholeIndex:
                 share = table[:, _value(bits, members)]
                 total = [sum(total[d] * share[r - d] for d in range(r + 1)) for r in radii]
             probes = np.array([[math.comb(len(partition), radius)] for radius in radii])
-            cost[1:] = np.cumsum(self.count * np.array(total) + PROBE_COST * probes, axis=0)
+            cost[1:] = np.cumsum(self.count * np.array(total) + self.probe_cost * probes, axis=0)
         return costs
 
     def entries(self, batches: Batches) -> Batches:
@@ -227,8 +225,8 @@ def _entries(
     return pa.record_batch(columns, ["bucket", "node", "free", "indexed", "probing"])
 
 
-def _by_distance(shares: np.ndarray) -> np.ndarray:
-    values = np.arange(len(shares))
+def _by_distance(histogram: np.ndarray) -> np.ndarray:
+    values, shares = np.arange(len(histogram)), histogram / max(histogram.sum(), 1)
     flips = [values[np.bitwise_count(values) == radius] for radius in range(WIDEST_THRESHOLD + 1)]
     return np.array([shares[values[:, None] ^ flip].sum(axis=1) for flip in flips])
 
