@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from colsight.llm.batches import each_group, from_binary, map_groups, to_binary
 from colsight.llm.binary_codes import CODE_WORDS, HammingTables, Quantizer, trial_differences
 from colsight.llm.groups import duplicate_groups
-from colsight.llm.ordering import sum_before
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
 from colsight.operators.graph import lowest_reachable
 from colsight.operators.joins import lookup_join
+from colsight.operators.ranking import sum_before
 from colsight.tasks import Batches, map_batches
 from colsight.workspace import Measured, save
 

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colsight.llm.ordering import sum_before, with_totals_before
 from colsight.llm.splitting_tree import split_quotas
 from colsight.operators.joins import lookup_join
+from colsight.operators.ranking import sum_before, with_totals_before
 from colsight.workspace import Measured, measure, save
 
 # The root of the splitting tree holds a count for every source.
@@ -78,7 +78,7 @@ def plan_mix(
     is used over `max_epochs` times; what it cannot supply is shared among the others by weight.
 
     Documents stay whole, and those of one source are drawn equally often, give or take one. A
-    source misses its target by at most half of the smallest document left out of its last block.
+    source misses its target by at most half of the smallest document that its last blocks omit.
     Null and empty texts have size 0 and are never drawn. Rows that agree in `doc_id`, `text` and
     `source` all count and are drawn together. Ties go by hash, so the same rows and `seed` give
     the same mix under any partitioning. Other columns are carried along; no rows give no rows.
@@ -100,7 +100,8 @@ def plan_mix(
         "shard", "source_rank", "explode(sequence(first, first + count - 1)) AS turn"
     )
     dealt = drawn.frame.join(turns, ["source_rank", "turn"])
-    trimmed = dealt.join(_left_out(members, drawn.frame), ["source_rank", "turn"], "left")
+    left_out = _left_out(members, drawn.frame, block_words)
+    trimmed = dealt.join(left_out, ["source_rank", "turn"], "left")
     draw = F.struct("epoch", "shard", F.coalesce("left_out", F.array()).alias("left_out"))
     placements = trimmed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(draw)).alias("draws"))
     return Mix(docs, sizes, sources, measure(placements, as_table=True), shards, seed)
@@ -138,7 +139,11 @@ def _targets(totals: DataFrame, weight: Column, budget: float, max_epochs: int)
 
 
 def _draw_blocks(members: DataFrame, seed: int) -> DataFrame:
-    """Each source's blocks by `turn` until its target is met, with the `room` left before each."""
+    """Each source's blocks by `turn` until its target is met.
+
+    The block that crosses the target has the `gap` that remains to be filled. So have enough blocks
+    after it to fill that gap on their own, in case it consists of one very long document.
+    """
     blocks = members.groupBy(*_BLOCK, "source_size", "target").agg(F.sum("size").alias("words"))
     epochs = F.expr("sequence(0, greatest(ceil(target / source_size), 1) - 1)")
     repeated = blocks.withColumn("epoch", F.explode(epochs))
@@ -146,32 +151,39 @@ def _draw_blocks(members: DataFrame, seed: int) -> DataFrame:
     ordered = with_totals_before(
         permuted, ["epoch", "place", "block"], ["source_rank"], turn=F.lit(1), used=F.col("words")
     )
-    roomy = ordered.selectExpr(*_BLOCK, "epoch", "turn", "words", "target - used AS room")
-    return roomy.where("room > 0")
+    roomy = save(ordered.selectExpr(*_BLOCK, "epoch", "turn", "words", "target - used AS room"))
+    crossing = roomy.where("room > 0 AND room < words").selectExpr(
+        "source_rank", "room AS gap", "words AS reach"
+    )
+    needed = lookup_join(roomy, crossing, ["source_rank"], "left").where("room > -nvl(reach, 0)")
+    return needed.selectExpr(*_BLOCK, "epoch", "turn", "IF(room < words, gap, NULL) AS gap")
 
 
-def _left_out(members: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The keys that each source's last block leaves out so as to end close to the target.
+def _left_out(members: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
+    """The keys that each source's last blocks leave out so as to end close to the target.
 
-    Documents are taken in hash order whenever they fit. Then the smallest of the rest is taken too
-    if that overshoots by less than the shortfall.
+    Documents are taken whenever they fit the gap: long ones first, then the others in drawn order.
+    The smallest of the rest is taken too if that overshoots by less than the shortfall.
     """
-    last = drawn.where("words > room").select(*_BLOCK, "turn", "room")
-    block = ["source_rank", "turn", "room"]
-    units = lookup_join(members, last, _BLOCK).groupBy(*block, "key")
-    listed = units.agg(F.sum("size").alias("size")).groupBy(*block)
-    listed = listed.agg(F.sort_array(F.collect_list(F.struct("key", "size"))).alias("units"))
-
-    def offer(state: Column, unit: Column) -> Column:
-        passed = F.array(F.struct(unit["size"].alias("size"), unit["key"].alias("key")))
-        taken = state.withField("room", state["room"] - unit["size"])
-        refused = state.withField("rest", F.concat(state["rest"], passed))
-        return F.when(unit["size"] <= state["room"], taken).otherwise(refused)
-
-    def round_off(state: Column) -> Column:
-        rest = F.sort_array(state["rest"])
-        return F.filter(rest, lambda unit, at: (at > 0) | (unit["size"] >= 2 * state["room"]))["key"]
-
-    nothing = F.array().cast("array<struct<size: bigint, key: bigint>>").alias("rest")
-    left_out = F.aggregate("units", F.struct("room", nothing), offer, round_off)
-    return listed.select("source_rank", "turn", left_out.alias("left_out"))
+    last = drawn.where("gap IS NOT NULL").select(*_BLOCK, "turn", "gap")
+    source = ["source_rank", "source_size", "gap"]
+    units = lookup_join(members, last, _BLOCK).groupBy(*source, "turn", "key")
+    unit = f"struct(10 * size < least(source_size, {block_words}) AS is_short, turn, key, size)"
+    listed = units.agg(F.sum("size").alias("size")).groupBy(*source)
+    listed = listed.agg(F.expr(f"sort_array(collect_list({unit})) AS units"))
+    # `flips` holds the places at which taking turns to passing over or back, which are few.
+    passed_over = """aggregate(
+        units,
+        struct(gap, 0 AS place, CAST(array() AS array<int>) AS flips),
+        (s, u) -> struct(
+            IF(u.size <= s.gap, s.gap - u.size, s.gap),
+            s.place + 1,
+            IF(int(u.size > s.gap) = size(s.flips) % 2, s.flips, array_append(s.flips, s.place))),
+        s -> struct(
+            s.gap AS shortfall,
+            filter(units, (u, place) -> size(filter(s.flips, f -> f <= place)) % 2 = 1) AS rest))"""
+    by_size = "sort_array(transform(end.rest, u -> struct(u.size, u.key, u.turn)))"
+    omitted = f"filter({by_size}, (u, place) -> place > 0 OR u.size >= 2 * end.shortfall)"
+    filled = listed.selectExpr("source_rank", f"{passed_over} AS end")
+    keys = filled.selectExpr("source_rank", f"inline({omitted})").groupBy("source_rank", "turn")
+    return keys.agg(F.sort_array(F.collect_list("key")).alias("left_out"))

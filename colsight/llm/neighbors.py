@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from colsight.llm.batches import each_group, map_groups
 from colsight.llm.hilbert import fit_curves
-from colsight.llm.ordering import with_totals_before
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
+from colsight.operators.ranking import with_totals_before
 from colsight.tasks import Batches, map_batches
 from colsight.workspace import save
 

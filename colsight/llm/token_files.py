@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.llm.batches import from_binary, offsets_of, resize, sum_counts, to_binary, utf8
-from colsight.llm.ordering import with_totals_before
 from colsight.llm.rans import FrequencyTable
 from colsight.llm.tokens import Encoder
+from colsight.operators.ranking import with_totals_before
 from colsight.storage import exists, locate
 from colsight.tasks import Batches, map_batches
 from colsight.workspace import measure, save
