@@ -22,7 +22,7 @@ from colsight.tasks import Batches, map_batches
 from colsight.workspace import save
 
 # A word's first letters are terms too, so that its inflections share what is learned.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 4, 5, 6)
 _HASH_BITS = 40
 _FILTER_BITS = 20
 # The G statistic that one term in a thousand reaches by chance.
@@ -108,8 +108,8 @@ def fit_toxicity_model(
     telling_terms: int = 4096,
     common_terms: int = 256,
     rank: int = 4,
-    weight_penalty: float = 5.0,
-    factor_penalty: float = 0.3,
+    weight_penalty: float = 1.0,
+    factor_penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a `toxic` label (0 is clean).
 
@@ -126,15 +126,17 @@ def fit_toxicity_model(
     terms = _choose_terms(sample, telling_terms, common_terms)
     vocabulary = Vocabulary(terms["term"].to_numpy())
     rows, toxic = _training_rows(sample, vocabulary)
-    # A term that is as common in both classes has its own weight held near zero (after Wang and
-    # Manning, "Baselines and bigrams", 2012).
-    penalties = weight_penalty / (terms["log_ratio"].to_numpy() ** 2 + 0.01)
+    penalties = weight_penalty / terms["freedom"].to_numpy()
     machine = FactorizationMachine.fit(rows, toxic, penalties, factor_penalty, rank)
     return ToxicityModel(vocabulary, machine)
 
 
 def _choose_terms(sample: DataFrame, telling: int, common: int) -> pa.Table:
-    """Each chosen `term` in order, with the `log_ratio` of its rates in toxic and clean texts."""
+    """Each chosen `term` in order, with the `freedom` that its own weight is given.
+
+    That grows with the ratio of its rates in toxic and clean texts (after Wang and Manning,
+    "Baselines and bigrams", 2012), and with the evidence that they differ.
+    """
     size, toxic_size = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     partial = map_batches(sample, _count_terms, "term bigint, texts bigint, toxic bigint")
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
@@ -151,8 +153,8 @@ def _choose_terms(sample: DataFrame, telling: int, common: int) -> pa.Table:
     chosen = strongest.limit(telling).union(counts.orderBy(texts.desc(), "term").limit(common))
     unseen = 1 / (size + 1)
     ratio = (toxic / max(toxic_size, 1) + unseen) / (clean / max(clean_size, 1) + unseen)
-    described = chosen.select("term", F.log(ratio).alias("log_ratio")).distinct()
-    return described.toArrow().sort_by("term")
+    freedom = F.log(ratio) ** 2 * F.least(evidence / _SIGNIFICANT, F.lit(4)) + 0.01
+    return chosen.select("term", freedom.alias("freedom")).distinct().toArrow().sort_by("term")
 
 
 def _count_terms(batches: Batches) -> Batches:
