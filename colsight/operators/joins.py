@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows or of the pairs."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.02
 # A stream's hot keys are not known in advance, so all of its keys are split this many ways.
 STREAM_SALTS = 32
+# A many-to-many join pairs about so many rows with as many in one place.
+TILE_ROWS = 1000
+TILES_PER_TASK = 16
 
 
 def lookup_join(
@@ -36,13 +39,48 @@ def lookup_join(
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
 
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if lookup.size <= limit:
+    if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup.frame), on, how, condition)
     salted, copies = _salt(rows, lookup.frame, on)
     return _join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
+def fits_broadcast(lookup: Measured) -> bool:
+    """Whether a stored result is within `spark.colsight.maxBroadcastBytes`."""
+    limit = lookup.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return lookup.size <= int(limit)
+
+
+def fan_out_join(left: DataFrame, right: Measured, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's work is the product of its two counts, however small its share of the rows. Where that
+    exceeds one tile, both sides are cut into bands and each two bands meet in a tile of their own.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.frame.selectExpr(key, "false"))
+    counts = sides.groupBy(key).agg(
+        F.expr("greatest(count_if(is_left), 1) AS lefts"),
+        F.expr("greatest(count_if(NOT is_left), 1) AS rights"),
+    )
+    grids = counts.where(f"lefts > {TILE_ROWS**2} / rights").selectExpr(
+        key, f"ceil(lefts / {TILE_ROWS}) AS _rows", f"ceil(rights / {TILE_ROWS}) AS _columns"
+    )
+    wide = measure(grids, tiles=F.expr("sum(_rows * _columns)"))
+    if not wide.rows:
+        return lookup_join(left, right, [key])
+    configured = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, tile = max(configured, wide.figures["tiles"] // TILES_PER_TASK), ["_row", "_column"]
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        band = F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")).alias(own)
+        across = F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}")
+        seated = lookup_join(side, wide, [key], "left").select(*side.columns, band, across)
+        return seated.repartition(tasks, key, *tile)
+
+    others = in_tiles(right.frame, *reversed(tile)).hint("merge")
+    return in_tiles(left, *tile).join(others, [key, *tile]).drop(*tile)
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 Sets stay in long form, one row per member, so no set has to fit in a task. Equal sets are
 reduced to one before any pairing. Candidates come from prefix filtering (Chaudhuri et al., ICDE
 2006), which misses nothing, or from MinHash bands (Broder, 1997). A bitmap bound (Sandes et al.,
-2017) rejects most of them inside the join, and the rest are counted exactly.
+2017) rejects most small sets inside the join. For large sets, prefixes are longer than they must
+be, and a pair has to meet in them often enough (Wang et al., "Can we beat the prefix filtering?",
+SIGMOD 2012). What is left is counted exactly.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colsight.operators.joins import lookup_join
+from colsight.operators.joins import fan_out_join, lookup_join
 from colsight.workspace import Measured, checkpoint, measure, spread
 
 # With these, a pair of similarity 0.7 shares a band with probability 0.9976.
@@ -24,7 +26,8 @@ MINHASH_ROWS = 4
 CROWDED_BUCKET = 1000
 
 _BITMAP = [f"bits{word}" for word in range(4)]
-_SUMMARY = ["set_id", "size", "shareable", *_BITMAP]
+# As the first or second of a pair, a set is posted up to a rarity, and leaves out `rest` members.
+_SUMMARY = ["set_id", "size", "shareable", *_BITMAP, "first_cut", "second_cut"]
 _PAIR = ["set_id", "size", "other_set_id", "other_size"]
 
 
@@ -182,8 +185,10 @@ def _bitmap() -> list[Column]:
 
 
 def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
-    """Post sets under their rarest members: one that must share k leaves out its k - 1 commonest.
+    """Post sets under their rarest members.
 
+    A set that must share a part t of its members could leave out nearly that part, and any partner
+    would still meet it once. It leaves out only t squared, so that partners meet it many times.
     Members are ordered by a bounded `rarity` level, so a set's cut-off comes from a histogram of
     its levels instead of a sort of its members.
     """
@@ -194,7 +199,9 @@ def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     remaining = histogram.withColumn("remaining", F.sum("n").over(from_commonest))
 
     def cut_off(share: Fraction) -> Column:
-        return F.expr(f"max(IF(remaining >= {_share('size', share)}, rarity, NULL))")
+        cut = "struct(rarity, remaining - n AS rest)"
+        last = f"max(IF(remaining >= {_share('size', share**2)}, {cut}, NULL))"
+        return F.expr(f"IF(sum(n) >= {_share('size', share)}, {last}, NULL)")
 
     summaries = remaining.groupBy("set_id", "size").agg(
         F.expr("sum(n) AS shareable"),
@@ -202,12 +209,12 @@ def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
         cut_off(overlap.of_first).alias("first_cut"),
         cut_off(overlap.of_second).alias("second_cut"),
     )
-    prefixes = lookup_join(members, summaries, ["set_id", "size"]).where("rarity <= second_cut")
-    postings = prefixes.selectExpr(
+    described = lookup_join(members, summaries, ["set_id", "size"])
+    postings = described.where("rarity <= second_cut.rarity").selectExpr(
         *_SUMMARY,
         "holders",
         "xxhash64(member) AS bucket",
-        "rarity <= first_cut AS seeks",
+        "rarity <= first_cut.rarity AS seeks",
         "true AS offers",
     )
     return measure(postings, most_holders=F.expr("coalesce(max(IF(seeks, holders, 0)), 0)"))
@@ -230,7 +237,10 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     )
     viable = signatures.where(f"shareable >= {_share('size', overlap.of_second)}")
     roles = ["true AS seeks", "true AS offers"]
-    return measure(viable.selectExpr(*_SUMMARY, "explode(bands) AS bucket", *roles))
+    # Meeting in a band says nothing about single members, so all of them count as left out.
+    no_prefix = F.expr("struct(0 AS rarity, shareable AS rest)")
+    uncut = viable.withColumns({"first_cut": no_prefix, "second_cut": no_prefix})
+    return measure(uncut.selectExpr(*_SUMMARY, "explode(bands) AS bucket", *roles))
 
 
 def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> DataFrame:
@@ -240,9 +250,13 @@ def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> Da
     only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
     only_second = " - ".join(f"bit_count(other_{name} & ~{name})" for name in _BITMAP)
     at_most = f"least(shareable - {only_first}, other_shareable - {only_second})"
-    met = lookup_join(seekers, others, ["other_bucket"])
+    met = fan_out_join(seekers, others, "other_bucket")
     possible = met.where(f"({overlap.pairing}) AND {at_most} >= {overlap.required}")
-    return _verify(family, possible.select(*_PAIR).distinct(), overlap)
+    # Beyond the prefix that ends first, a pair can share at most what that prefix leaves out.
+    rest = F.expr("least(first_cut, other_second_cut).rest AS rest")
+    meetings = possible.groupBy(*_PAIR, rest).count()
+    promising = meetings.where(f"count + rest >= {overlap.required}")
+    return _verify(family, promising.select(*_PAIR), overlap)
 
 
 def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
