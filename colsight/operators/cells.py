@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colsight.functions.literals import sql_array, sql_name
-from colsight.operators.joins import lookup_join
-from colsight.workspace import Measured
+from colsight.operators.joins import fits_broadcast, lookup_join
+from colsight.workspace import Measured, measure, save
 
 # A column of a raw dataset is known by its position, since names may be blank or repeated.
 BY_POSITION = ("dataset", "ordinal")
@@ -80,6 +80,47 @@ def collection_cells(headers: DataFrame | Measured, records: DataFrame) -> DataF
     )
 
 
+def filled_entries(records: DataFrame) -> DataFrame:
+    """The non-empty entries of all records by `ordinal`, whether or not a header names them.
+
+    Aggregating these and joining the headers to the result keeps raw records out of any shuffle.
+    """
+    carried = [name for name in records.columns if name != "cells"]
+    entries = records.selectExpr(*carried, "posexplode(cells) AS (position, cell_value)")
+    filled = entries.where("cell_value != ''")
+    return filled.selectExpr(*carried, "position + 1 AS ordinal", "cell_value")
+
+
+def sized_columns(headers: DataFrame, records: DataFrame, *by: str) -> DataFrame:
+    """Each header entry with its number of `cells`, for every value of `by` that has records."""
+    sizes = records.groupBy("dataset", *by).agg(F.expr("count(*) AS cells"))
+    entries = headers.join(sizes, "dataset").selectExpr(
+        "dataset", *by, "cells", "posexplode(column_names) AS (position, column_name)"
+    )
+    return entries.selectExpr("dataset", "position + 1 AS ordinal", "column_name", *by, "cells")
+
+
+def collection_values(
+    headers: DataFrame | Measured, records: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The value counts of `collection_cells`, without ever shuffling a record.
+
+    Headers that are too many to broadcast meet the counts instead of the records, and a column's
+    empty cells are then what its filled ones leave of its dataset's rows.
+    """
+    headers = headers if isinstance(headers, Measured) else measure(headers)
+    if fits_broadcast(headers):
+        return count_values(collection_cells(headers, records), keys)
+    filled = save(count_values(filled_entries(records), BY_POSITION))
+    columns = measure(sized_columns(headers.frame, records), as_table=True)
+    used = filled.groupBy(*BY_POSITION).agg(F.expr("sum(freq) AS used"))
+    empty = columns.frame.join(used, list(BY_POSITION), "left").selectExpr(
+        *keys, "string(NULL) AS cell_value", "cells - coalesce(used, 0) AS freq"
+    )
+    named = lookup_join(filled, columns, BY_POSITION).select(*empty.columns)
+    return named.unionByName(empty.where("freq > 0"))
+
+
 def count_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Value counts of cells. The shuffle is by value, so a huge column spreads over all tasks."""
     return cells.groupBy(*keys, "cell_value").agg(F.expr("count(*) AS freq"))

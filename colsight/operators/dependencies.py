@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsight.functions.hashing import fingerprint, uniform_draw
-from colsight.operators.cells import BY_POSITION, collection_cells, count_values
+from colsight.operators.cells import BY_POSITION, collection_values
 from colsight.operators.joins import lookup_join
 from colsight.workspace import checkpoint
 
@@ -34,7 +34,8 @@ def find_keys(headers: DataFrame, records: DataFrame, min_rows: int = MIN_ROWS)
     )
     # The rows that share a value in one column must all differ in the other.
     can_differ = "a.commonest <= b.variety AND b.commonest <= a.variety"
-    candidates = _column_pairs(full.where("variety < rows"), can_differ)
+    pairs = _column_pairs(full.where("variety < rows"), f"a.ordinal < b.ordinal AND {can_differ}")
+    candidates = _screen_keys(records, pairs)
     tested = _value_pairs(records, candidates).groupBy(*_PAIR).agg(
         F.expr("max(count) = 1 AS is_unique"), F.expr("sum(count) AS row_count")
     )
@@ -104,8 +105,17 @@ def _screen(records: DataFrame, candidates: DataFrame) -> DataFrame:
     return judged.where(f"100 * nvl(violating_rows, 0) <= {MAX_VIOLATING_PERCENT} * most_compared")
 
 
+def _screen_keys(records: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Drop the candidate keys that repeat within a part of the rows already."""
+    part = records.where(uniform_draw("cells") < SCREENED_FRACTION)
+    tried = _value_pairs(part, candidates.where(f"rows >= {SCREENED_ROWS}"))
+    pair = ["dataset", "from_ordinal", "to_ordinal"]
+    refuted = tried.where("count > 1").select(*_PAIR).distinct().toDF(*pair)
+    return candidates.join(refuted, pair, "anti")
+
+
 def _column_facts(headers: DataFrame, records: DataFrame) -> DataFrame:
-    values = count_values(collection_cells(headers, records), BY_POSITION)
+    values = collection_values(headers, records, BY_POSITION)
     return values.groupBy(*BY_POSITION).agg(
         F.expr("sum(freq) AS rows"),
         F.expr("sum(nvl2(cell_value, freq, 0)) AS filled"),

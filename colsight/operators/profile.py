@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from colsight.functions.value_types import DATE, DATE_FORMATS, INTEGER, REAL, TEXT
 from colsight.operators import moments
-from colsight.operators.cells import BY_POSITION, collection_cells, count_values, header_columns
+from colsight.operators.cells import BY_POSITION, collection_values, header_columns
 from colsight.operators.inference import as_doubles, convert_values
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
-from colsight.workspace import checkpoint, measure
+from colsight.workspace import checkpoint, measure, save
 
 TOP_VALUES = 5
 HISTOGRAM_BINS = 10
@@ -149,7 +149,7 @@ def profile_values(
 
     A type that a column lacks has the count 0 and null for its other figures.
     """
-    typed = checkpoint(convert_values(values, date_formats))
+    typed = save(convert_values(values, date_formats))
     figures = summarize(moments.with_offsets(typed, keys), keys, FIGURES)
     return figures.join(_value_lists(typed, keys, k), list(keys)).select(*keys, *PROFILE_COLUMNS)
 
@@ -162,7 +162,7 @@ def profile_records(
 ) -> DataFrame:
     """The profile of every column of a collection, those of datasets without rows included."""
     stored = measure(headers)
-    values = count_values(collection_cells(stored, records), BY_POSITION)
+    values = collection_values(stored, records, BY_POSITION)
     profile = profile_values(values, BY_POSITION, k, date_formats)
     complete = header_columns(stored.frame).join(profile, list(BY_POSITION), "left")
     return complete.fillna(0, _COUNTS).withColumn(

@@ -98,20 +98,19 @@ def is_placeholder(value: Column) -> Column:
     return ~value.rlike(f"[{ALPHANUMERIC}]") | fold(value).isin(*PLACEHOLDERS)
 
 
-def placeholder_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The columns in which placeholders pose as data, with the commonest of them."""
+def placeholder_counts(columns: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns, given with their `cells`, among whose entries placeholders pose as data."""
     value = F.col("cell_value")
-    counts = cells.groupBy(*keys, F.when(is_placeholder(value), value).alias("placeholder")).agg(
-        F.expr("count(cell_value) AS filled"), F.expr("count_if(cell_value IS NULL) AS empty")
-    )
-    commonest = "min(nvl2(placeholder, struct(-filled, placeholder), NULL)).placeholder"
-    columns = counts.groupBy(*keys).agg(
-        F.expr("sum(empty) AS empty_cells"),
-        F.expr("sum(nvl2(placeholder, filled, 0)) AS placeholder_cells"),
-        F.expr("sum(nvl2(placeholder, 0, filled)) AS usable_cells"),
+    placeholder = F.when(is_placeholder(value), value).alias("placeholder")
+    commonest = "min(nvl2(placeholder, struct(-count, placeholder), NULL)).placeholder"
+    found = entries.groupBy(*keys, placeholder).count().groupBy(*keys).agg(
+        F.expr("sum(nvl2(placeholder, count, 0)) AS placeholder_cells"),
+        F.expr("sum(nvl2(placeholder, 0, count)) AS usable_cells"),
         F.expr(f"{commonest} AS top_placeholder"),
     )
-    return columns.where("placeholder_cells > 0")
+    affected = columns.join(found.where("placeholder_cells > 0"), list(keys))
+    empty = F.expr("cells - placeholder_cells - usable_cells")
+    return affected.withColumn("cells", empty).withColumnRenamed("cells", "empty_cells")
 
 
 def shape_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,11 +147,15 @@ def with_month(records: DataFrame) -> DataFrame:
     return dated.withColumn("month_start", month_start).drop("published_at")
 
 
-def monthly_drift(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How far each month's mix of cell classes is from the column's previous month, 0 to 1."""
-    months = infer_types(cells).groupBy(*keys, "month_start").agg(
-        F.expr("count(*) AS cells"), *class_counts()
-    )
+def monthly_drift(columns: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How far each month's mix of cell classes is from the column's previous month, 0 to 1.
+
+    `columns` has each column's `cells` by `month_start`, and `entries` the non-empty ones.
+    """
+    month = [*keys, "month_start"]
+    typed = infer_types(entries).groupBy(*month).agg(F.expr("count(*) AS filled"), *class_counts())
+    months = columns.join(typed, month, "left").fillna(0)
+    months = months.withColumn("empty_cells", F.expr("cells - filled"))
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month_start)"
     changes = [f"abs({name} / cells - lag({name} / cells) {in_order})" for name in CELL_CLASSES]
     return months.selectExpr(

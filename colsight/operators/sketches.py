@@ -25,13 +25,17 @@ SAMPLE_ROWS = 1000
 _SKETCH = f"hll_sketch_agg(cell_value, {HLL_PRECISION})"
 
 
-def estimate_distinct(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each column's exact `cells` and its `distinct_estimate`, the empty value included."""
-    filled = f"least(hll_sketch_estimate({_SKETCH}), count(cell_value))"
-    return cells.groupBy(*keys).agg(
-        F.expr("count(*) AS cells"),
-        F.expr(f"{filled} + int(count(cell_value) < count(*)) AS distinct_estimate"),
+def estimate_distinct(columns: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `distinct_estimate` to columns with a count of `cells`, from their non-empty entries.
+
+    Any cells without an entry count as one more value.
+    """
+    sketched = entries.groupBy(*keys).agg(
+        F.expr("count(*) AS filled"), F.expr(f"hll_sketch_estimate({_SKETCH}) AS variety")
     )
+    estimate = "coalesce(least(variety, filled), 0) + int(coalesce(filled, 0) < cells)"
+    joined = columns.join(sketched, list(keys), "left")
+    return joined.selectExpr(*columns.columns, f"{estimate} AS distinct_estimate")
 
 
 def monthly_sketches(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

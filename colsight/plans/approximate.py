@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators import sketches
-from colsight.operators.cells import BY_POSITION, BY_POSITION_NAMED, collection_cells, table_cells
+from colsight.operators.cells import (
+    BY_POSITION,
+    BY_POSITION_NAMED,
+    collection_cells,
+    filled_entries,
+    sized_columns,
+    table_cells,
+)
+from colsight.operators.quality import with_month
 from colsight.operators.relatedness import similar_columns
 from colsight.plans import inputs
 from colsight.sources.portal import load_table
@@ -12,15 +20,18 @@ from colsight.workspace import save
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values of every raw column."""
-    return sketches.estimate_distinct(inputs.cells(spark, data_dir), BY_POSITION_NAMED)
+    headers, records = inputs.collection(spark, data_dir)
+    columns = sized_columns(headers, records)
+    return sketches.estimate_distinct(columns, filled_entries(records), BY_POSITION)
 
 
 def approx_distinct_growth(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save a small sketch per column and month, and show from them how distinct counts grow."""
-    months = sketches.monthly_sketches(inputs.monthly_cells(spark, data_dir), BY_POSITION)
-    return sketches.distinct_growth(save(months, output), BY_POSITION)
+    months = sketches.monthly_sketches(with_month(inputs.entries(spark, data_dir)), BY_POSITION)
+    named = inputs.with_column_names(months, data_dir)
+    return sketches.distinct_growth(save(named, output), BY_POSITION)
 
 
 def approx_frequent_values(
@@ -32,7 +43,8 @@ def approx_frequent_values(
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of every raw column's numbers, which outliers do not distort."""
-    return sketches.estimate_percentiles(inputs.cells(spark, data_dir), BY_POSITION)
+    estimates = sketches.estimate_percentiles(inputs.entries(spark, data_dir), BY_POSITION)
+    return inputs.with_column_names(estimates, data_dir).drop("column_name")
 
 
 def sampled_semantic_shares(spark: SparkSession, data_dir: str) -> DataFrame:

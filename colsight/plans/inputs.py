@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.functions.routing import SEMANTIC_TYPES
-from colsight.operators.cells import (
-    BY_NAME,
-    BY_POSITION,
-    BY_POSITION_NAMED,
-    collection_cells,
-    count_values,
-    header_columns,
-    pool_values,
-)
+from colsight.operators import cells as raw
+from colsight.operators.cells import BY_NAME, BY_POSITION, BY_POSITION_NAMED, pool_values
 from colsight.operators.detectors import DETECTORS
 from colsight.operators.dictionaries import clean_codes, term_entries
 from colsight.operators.evaluation import clean_labels
 from colsight.operators.joins import lookup_join
 from colsight.operators.lexicon import build_lexicon
-from colsight.operators.quality import with_month
 from colsight.sources.portal import load_table
 from colsight.workspace import Measured, spread
 
@@ -30,28 +22,21 @@ def collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return tuple(load_table(spark, data_dir, name) for name in ("dataset_headers", "dataset_rows"))
 
 
-def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the raw datasets, for jobs that work on each cell rather than each value."""
-    headers, records = collection(spark, data_dir)
-    return collection_cells(headers, spread(records, "row_id"))
-
-
-def monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the dated records, each with the `month_start` of its publication."""
-    headers, records = collection(spark, data_dir)
-    return collection_cells(headers, with_month(spread(records, "row_id")))
+def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The non-empty entries of the raw records; `with_column_names` keeps those with a header."""
+    return raw.filled_entries(spread(load_table(spark, data_dir, "dataset_rows"), "row_id"))
 
 
 def collection_values(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = BY_POSITION_NAMED
 ) -> DataFrame:
     """The value counts of the raw datasets."""
-    return count_values(collection_cells(*collection(spark, data_dir)), keys)
+    return raw.collection_values(*collection(spark, data_dir), keys)
 
 
 def with_column_names(findings: DataFrame, data_dir: str) -> DataFrame:
-    """Put `column_name` after the position that identifies each row's column."""
-    names = header_columns(load_table(findings.sparkSession, data_dir, "dataset_headers"))
+    """Put `column_name` after each row's position, and leave out positions that have none."""
+    names = raw.header_columns(load_table(findings.sparkSession, data_dir, "dataset_headers"))
     rest = [name for name in findings.columns if name not in BY_POSITION]
     return lookup_join(findings, names, BY_POSITION).select(*BY_POSITION_NAMED, *rest)
 

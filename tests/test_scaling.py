@@ -1,16 +1,19 @@
 """What keeps the jobs balanced at scale: salting, bounded rankings and the shape of the plans."""
 
+import random
 import re
+from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from colsight.operators.joins import lookup_join
-from colsight.operators.ranking import number_rows, top_k
+from colsight.operators import set_joins
+from colsight.operators.joins import fan_out_join, lookup_join
+from colsight.operators.ranking import number_rows, top_k, with_totals_before
 from colsight.plans.registry import JOBS
-from colsight.workspace import measure, shared_folder, spread
+from colsight.workspace import checkpoint, measure, shared_folder, spread
 from tests.support import NO_BROADCASTS, assert_rows, frame, rows_of, settings
 
 
@@ -99,3 +102,64 @@ def test_frequent_values_are_cut_before_columns_are_gathered(spark, portal, caps
 def test_scans_read_only_the_columns_they_need(spark, portal, capsys):
     plan = plan_of(JOBS["route_columns"](spark, portal), capsys)
     assert "ReadSchema: struct<dataset:string,column_name:string>" in plan
+
+
+def test_running_totals_span_the_ranges_of_a_hot_group(spark):
+    table = spark.range(600).selectExpr("id", "int(id >= 590) AS part")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_totals_before(table, ["id"], ["part"], place=F.lit(1), total=F.col("id"))
+        starts = [(n, 590 * (n >= 590)) for n in range(600)]
+        assert_rows(found, [(n, int(at > 0), n - at, sum(range(at, n))) for n, at in starts])
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("colsight.operators.joins.TILE_ROWS", 10)
+    rows = spark.range(5000).selectExpr("IF(id < 100, -1, id) AS key", "id")
+    others = measure(rows.withColumnRenamed("id", "other"))
+    joined = fan_out_join(rows, others, "key")
+    assert_rows(joined, rows_of(rows.join(others.frame, "key")))
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = -1")
+    assert max(count for _, count in rows_of(tasks.groupBy("task").count())) < 100 * 100 / 3
+
+
+@pytest.mark.parametrize(
+    ("join", "threshold"),
+    [(set_joins.contained_sets, Fraction(9, 10)), (set_joins.similar_sets, Fraction(1, 2))],
+)
+def test_large_sets_that_overlap_by_chance_are_not_verified(spark, monkeypatch, join, threshold):
+    rng = random.Random(0)
+    sets = [rng.sample(range(30_000), 3000) for _ in range(200)]
+    sets[1][:2700] = sets[0][:2700]
+    members = frame(spark, enumerate(sets), "name int, members array<int>")
+    family = set_joins.build_family(members.selectExpr("*", "explode(members) member"), ["name"], 1)
+    monkeypatch.setattr(set_joins, "_verify", lambda family, candidates, overlap: candidates)
+    assert 1 <= join(family, threshold).count() <= 2
+
+
+@pytest.mark.parametrize(
+    "counting", ["profile_collection", "collection_value_counts", "approx_distinct_counts"]
+)
+def test_records_are_not_shuffled_to_meet_their_headers(spark, portal, monkeypatch, counting):
+    shuffled = []
+
+    def note_shuffles(plan) -> None:
+        if plan.nodeName() == "Exchange":
+            shuffled.append(plan.schema().catalogString())
+        for child in range(plan.children().size()):
+            note_shuffles(plan.children().apply(child))
+
+    def watch(owner: type, action: str) -> None:
+        original = getattr(owner, action)
+
+        def watched(self, *args, **options):
+            source = self._df if owner is DataFrameWriter else self
+            note_shuffles(source._jdf.queryExecution().executedPlan())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    watch(DataFrameWriter, "parquet")
+    watch(type(spark.range(1)), "checkpoint")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        checkpoint(JOBS[counting](spark, portal))
+    assert shuffled and not any("cells:array" in columns for columns in shuffled)
