@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from colsight.functions.literals import sql_array
 from colsight.functions.routing import SEMANTIC_TYPES
-from colsight.operators.cells import BY_POSITION, collection_cells, count_values
+from colsight.operators.cells import BY_POSITION, collection_values
 from colsight.operators.classify import route_columns
 from colsight.operators.detectors import DETECTORS
+from colsight.operators.dictionaries import CODE_LIST
 from colsight.operators.semantic import semantic_profile
 from colsight.sinks.keyed_table import KeyedTable
-from colsight.sources.sheets import CODE_LIST
 from colsight.workspace import Measured, checkpoint
 
 VALUE_KEYS = (*BY_POSITION, "cell_value")
@@ -23,12 +23,13 @@ def merge_delivery(
 ) -> bool:
     """Add the value counts of newly delivered records to a table keyed by `VALUE_KEYS`.
 
-    Only the values in the delivery are written. A `delivery` name that was merged before is
-    ignored, so a retry is safe; the result tells whether anything was merged.
+    Only the buckets of the delivered datasets are read, and only the delivered values are written.
+    A `delivery` name that was merged before is ignored, so a retry is safe; the result tells
+    whether anything was merged.
     """
     if table.has(delivery):
         return False
-    delivered = count_values(collection_cells(headers, records), BY_POSITION)
+    delivered = collection_values(headers, records, BY_POSITION)
     counts = delivered.withColumn("added", F.col("freq"))
     if table.exists():
         counts = checkpoint(counts)

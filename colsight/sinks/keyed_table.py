@@ -2,117 +2,160 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colsight.operators.ranking import top_k
 from colsight.storage import locate
 
-_FULL, _CHANGES = "full", "changes"
+BUCKETS = 16
 
 
-class _Commit(NamedTuple):
-    """The dot-separated parts of a marker file's name."""
+class _State(NamedTuple):
+    """The latest commit. `folders` has, for each bucket, the writes that hold it, oldest first."""
 
-    version: str
-    kind: str
-    folder: str
+    version: int
     tag: str
+    schema: dict
+    buckets: int
+    folders: dict[str, list[str]]
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    Each write goes to a new folder under `data/` and counts only once its marker is in
-    `commits/`, so a write that stops halfway leaves the table as it was. An upsert writes just
-    the changed rows; after `max_changes` of them the table is written out in full again. A write
-    may carry a `tag` by which to recognise it later. Nothing is ever deleted.
+    Rows are divided into `buckets` by their first key; the first write fixes how many. Each write
+    goes to a new folder under `data/` and counts only once `state.json` names it, so a write that
+    stops halfway leaves the table as it was. An upsert writes just the changed rows, and a bucket
+    is written out in full again after `max_changes` writes to it. A write may carry a `tag` by
+    which to recognise it later. No data is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        buckets: int = BUCKETS,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
-        self._files, self._markers = locate(spark, f"{path}/commits")
+        self._files, self._root = locate(spark, path)
+        self.buckets = self._state().buckets if self.exists() else buckets
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._files.get_file_info(f"{self._root}/state.json").is_file
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been committed."""
-        return any(commit.tag == quote(tag, "") for commit in self._commits())
+        is_latest = self.exists() and self._state().tag == tag
+        return is_latest or self._files.get_file_info(self._tag_marker(tag)).is_file
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the result."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        full, *changes = map(self._rows, self._live_commits())
-        if not changes:
-            return full
-        versions = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, versions)
-        kept = _filter_by_key(full, changed, self.keys, "anti")
-        if len(changes) > 1:
-            changed = top_k(changed, self.keys, [F.desc("_version")], 1)
-        return kept.unionByName(changed.select(*full.columns))
+        state = self._state()
+        return self._read(state, state.folders)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that equal one of `rows` in the columns `on`, nulls included.
 
-        When `rows` are few, Spark filters the table during the scan instead of shuffling it.
+        `on` must include the first key. Only the buckets that `rows` fall into are read.
         """
-        return _filter_by_key(self.read(), rows, on, "semi")
+        if self.keys[0] not in on:
+            raise ValueError(f"Rows are looked up by {self.keys[0]}.")
+        touched = rows.select(self._bucket()).distinct().collect()
+        stored = self._read(self._state(), [f"bucket={number}" for (number,) in touched])
+        return _filter_by_key(stored, rows, on, "semi")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, _FULL, tag)
+        self._commit(rows, tag, kept={})
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert `rows`, which have distinct keys, in place of any stored under those keys."""
-        self._commit(rows, _CHANGES if self.exists() else _FULL, tag)
-        if len(self._live_commits()) > self.max_changes:
-            self.replace(self.read())
+        state = self._commit(rows, tag, self._state().folders if self.exists() else {})
+        kept = {name: held for name, held in state.folders.items() if len(held) <= self.max_changes}
+        if worn := state.folders.keys() - kept.keys():
+            self._commit(self._read(state, worn), tag, kept)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no new reader will need, for a retention policy to act on."""
-        commits = self._commits()
-        return [self._folder(old) for old in commits[: len(commits) - len(self._live_commits())]]
-
-    def _commits(self) -> list[_Commit]:
-        markers = self._files.get_file_info(fs.FileSelector(self._markers, allow_not_found=True))
-        names = sorted(marker.base_name for marker in markers)
-        return [_Commit(*name.split(".", 3)) for name in names if not name.startswith(".")]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        last_full = max((n for n, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/{commit.folder}"
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        with self._files.open_input_file(f"{self._markers}/{'.'.join(commit)}") as marker:
-            schema = StructType.fromJson(json.loads(marker.read()))
-        return self.spark.read.schema(schema).parquet(self._folder(commit))
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, quote(tag, ""))
-        rows.write.parquet(self._folder(commit))
-        self._files.create_dir(self._markers)
-        draft = f"{self._markers}/.{commit.folder}"
-        with self._files.open_output_stream(draft) as marker:
-            marker.write(rows.schema.json().encode())
-        self._files.move(draft, f"{self._markers}/{'.'.join(commit)}")
+        state = self._state()
+        return [
+            f"{self.path}/data/{folder}/{bucket}"
+            for folder in self._subfolders("data")
+            if int(folder.partition("-")[0]) <= state.version
+            for bucket in self._subfolders(f"data/{folder}")
+            if folder not in state.folders.get(bucket, ())
+        ]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+
+    def _state(self) -> _State:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        with self._files.open_input_file(f"{self._root}/state.json") as stored:
+            return _State(**json.loads(stored.read()))
+
+    def _tag_marker(self, tag: str) -> str:
+        return f"{self._root}/tags/{quote(tag, '')}.done"
+
+    def _subfolders(self, folder: str) -> list[str]:
+        entries = self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}"))
+        return sorted(entry.base_name for entry in entries if not entry.is_file)
+
+    def _read(self, state: _State, buckets: Iterable[str]) -> DataFrame:
+        schema, by_age = StructType.fromJson(state.schema), defaultdict(list)
+        for bucket in buckets:
+            for age, folder in enumerate(state.folders.get(bucket, ())):
+                by_age[age].append(f"{self.path}/data/{folder}/{bucket}")
+        layers = [self.spark.read.schema(schema).parquet(*paths) for paths in by_age.values()]
+        oldest, *changes = layers or [self.spark.createDataFrame([], schema)]
+        if not changes:
+            return oldest
+        versions = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes)]
+        changed = reduce(DataFrame.unionByName, versions)
+        kept = _filter_by_key(oldest, changed, self.keys, "anti")
+        if len(changes) > 1:
+            changed = top_k(changed, self.keys, [F.desc("_version")], 1)
+        return kept.unionByName(changed.select(*oldest.columns))
+
+    def _commit(self, rows: DataFrame, tag: str, kept: dict[str, list[str]]) -> _State:
+        previous = self._state() if self.exists() else None
+        version = previous.version + 1 if previous else 0
+        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        if self.buckets == 1:
+            rows.write.parquet(f"{self.path}/data/{folder}/bucket=0")
+        else:
+            # Rebalancing gathers a small bucket in one file and splits a large one over many.
+            dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            dealt.write.parquet(f"{self.path}/data/{folder}", partitionBy="bucket")
+        touched = self._subfolders(f"data/{folder}")
+        folders = kept | {bucket: [*kept.get(bucket, ()), folder] for bucket in touched}
+        state = _State(version, tag, rows.schema.jsonValue(), self.buckets, folders)
+
+        # The state names only the latest tag, so the one before it gets a marker first.
+        if previous and previous.tag:
+            self._files.create_dir(f"{self._root}/tags")
+            self._files.open_output_stream(self._tag_marker(previous.tag)).close()
+        draft = f"{self._root}/.{folder}.draft"
+        with self._files.open_output_stream(draft) as stream:
+            stream.write(json.dumps(state._asdict()).encode())
+        self._files.move(draft, f"{self._root}/state.json")
+        return state
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -8,6 +8,7 @@ from colsight.operators.cells import BY_NAME
 from colsight.operators.classify import count_types
 from colsight.operators.evaluation import clean_labels, compare_labels, with_verdict
 from colsight.operators.semantic import predict_labels
+from colsight.sinks.keyed_table import BUCKETS
 from colsight.streaming.runner import Result, start
 from colsight.workspace import Measured, checkpoint
 
@@ -15,6 +16,7 @@ _COLUMN_TYPE = [*BY_NAME, "semantic_type"]
 _PREDICTED = Result(
     "dataset string, column_name string, semantic_type string, cells bigint, is_label boolean",
     _COLUMN_TYPE,
+    BUCKETS,
 )
 _GIVEN = Result(
     "dataset string, column_name string, line_no bigint, labels array<string>, verdict string",

@@ -10,14 +10,18 @@ from colsight.sinks.keyed_table import KeyedTable
 
 
 class Result(NamedTuple):
-    """The layout of the table that a streaming job keeps current."""
+    """The layout of the table that a streaming job keeps current.
+
+    Several `buckets` pay off for a job that looks rows up in its table.
+    """
 
     schema: str
     keys: Sequence[str]
+    buckets: int = 1
 
     def table(self, spark: SparkSession, output: str) -> KeyedTable:
         """The table of the job that writes to `output`."""
-        return KeyedTable(spark, f"{output}/table", self.keys)
+        return KeyedTable(spark, f"{output}/table", self.keys, buckets=self.buckets)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The rows as of the last complete batch; none before the first."""

@@ -13,7 +13,7 @@ ROW_SCHEMA = "key string, n int"
 
 
 def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3, buckets=1)
     expected = {}
     for change in [{"a": 1, None: 1}, {None: 2, "b": 2}, {"b": 3}, {"c": 4}, {}]:
         table.upsert(frame(spark, change.items(), ROW_SCHEMA))
@@ -64,3 +64,19 @@ def test_a_dictionary_change_refreshes_only_the_columns_it_can_affect(spark, lex
     labels = ["column_name", "predicted_labels", "revision"]
     assert_rows(before.select(labels), [("boro", ["NEIGHBORHOOD"], "v1"), ("color", [], "v1")])
     assert_rows(table.read().select(labels), [("boro", ["CITY"], "v2"), ("color", [], "v1")])
+
+
+def test_a_change_to_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    rows = [(str(n), n) for n in range(200)]
+    created = KeyedTable(spark, str(tmp_path), ["key"], buckets=8)
+    created.replace(frame(spark, rows, ROW_SCHEMA), "a")
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=1)
+    change = frame(spark, [("7", -1)], ROW_SCHEMA)
+    stored, matching = set(table.read().inputFiles()), table.matching(change, ["key"])
+    assert (len(stored), len(matching.inputFiles())) == (8, 1)
+    assert_rows(matching, [("7", 7)])
+
+    table.upsert(change, "b")
+    assert len(stored & set(table.read().inputFiles())) == 7
+    assert table.has("a") and table.has("b")
+    assert_rows(table.read(), (dict(rows) | {"7": -1}).items())
