@@ -7,27 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.functions.routing import header_labels
-from colsight.operators.cells import BY_NAME, BY_POSITION_NAMED, collection_cells, count_values
-from colsight.operators.dictionaries import term_entries
-from colsight.operators.joins import lookup_join
+from colsight.operators.cells import BY_NAME, BY_POSITION_NAMED, collection_values
+from colsight.operators.dictionaries import CODE_LIST, term_entries
 from colsight.operators.lexicon import build_lexicon
 from colsight.operators.semantic import semantic_profile
+from colsight.operators.term_lists import SERVED_TYPES, list_status
 from colsight.plans.profiling import save_profiles
-from colsight.sinks.documents import semantic_documents
+from colsight.sinks.documents import save_semantic_profiles
 from colsight.sinks.reports import write_csv
 from colsight.sources import manifests as manifest_files
 from colsight.sources.column_files import scan_column_files, screen_lines
 from colsight.sources.sheets import read_codes, read_term_lists, read_terms
-from colsight.sources.tsv import read_datasets
-from colsight.storage import exists, list_files, locate, write_files
+from colsight.sources.tsv import parse_files, read_datasets
+from colsight.storage import Listing, exists, list_files, locate
 from colsight.workspace import Measured, checkpoint, measure, save
 
-# Up to this many listed files are picked out by name; beyond it the scan is joined to the list.
-MAX_NAMED_FILES = 10_000
-
 logger = logging.getLogger(__name__)
 
 
+class MissingListError(FileNotFoundError):
+    """Columns need a term list or code list that is absent or empty."""
+
+
 def profile_file(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Profile one tab-separated file and save `<file name>.json`, unless that exists."""
     files, location = locate(spark, path)
@@ -42,14 +43,15 @@ def profile_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Profile each tab-separated file by its own header, into the new folder `output`."""
     if exists(spark, output):
         raise FileExistsError(f"{output} exists already")
-    names = list_files(spark, folder).selectExpr("file_name AS dataset")
-    saved = save_profiles(*read_datasets(spark, folder), output, names)
+    listing = list_files(spark, folder)
+    names = listing.frame.selectExpr("file_name AS dataset")
+    saved = save_profiles(*parse_files(listing), output, names)
     return saved.withColumnRenamed("dataset", "file_name")
 
 
 def folder_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The value counts of every column of a folder of tab-separated files."""
-    values = count_values(collection_cells(*read_datasets(spark, folder)), BY_POSITION_NAMED)
+    values = collection_values(*read_datasets(spark, folder), BY_POSITION_NAMED)
     return values.withColumnRenamed("dataset", "file_name")
 
 
@@ -59,8 +61,32 @@ def save_dictionaries(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def read_lexicon(spark: SparkSession, folder: str) -> Measured:
-    """The lexicon of a folder of term lists and its code list."""
-    return build_lexicon(term_entries(read_term_lists(spark, folder)), read_codes(spark, folder))
+    """The lexicon of a folder of term lists and its code list.
+
+    A list that a detector needs matches nothing if it is absent or empty, so a warning names it.
+    """
+    needed = set(SERVED_TYPES)
+    lists = read_term_lists(spark, folder).where(F.col("dict_name").isin(*needed))
+    terms = measure(term_entries(lists), names=F.collect_set("dict_name"))
+    codes = read_codes(spark, folder)
+    if missing := sorted(needed - set(terms.figures["names"])) + [CODE_LIST] * (codes is None):
+        sheets = ", ".join(f"{name}.csv" for name in missing)
+        logger.warning("%s lacks these lists, so their terms count as OTHER: %s", folder, sheets)
+    return build_lexicon(terms.frame, codes)
+
+
+def check_dictionaries(values: DataFrame, folder: str, strict: bool = True) -> DataFrame:
+    """Report on every list that the columns need or the folder has.
+
+    With `strict`, needed lists that are absent or empty raise an error that names them all.
+    """
+    spark = values.sparkSession
+    lists = read_term_lists(spark, folder, beside_codes=True)
+    missing = F.expr("sort_array(collect_list(IF(status = 'MISSING', list_name, NULL)))")
+    report = measure(list_status(lists, read_codes(spark, folder), values), missing=missing)
+    if strict and report.figures["missing"]:
+        raise MissingListError(f"{folder} lacks {', '.join(report.figures['missing'])}")
+    return report.frame
 
 
 def profile_listed_columns(
@@ -78,8 +104,10 @@ def profile_listed_columns(
     quarantined there and left out.
     """
     reports = f"{output}/_runs/{uuid.uuid4().hex}"
-    chosen = measure(manifest_files.choose_files(_reconcile(spark, manifests, columns, reports)))
-    lines = _scan_chosen(spark, columns, chosen)
+    present = list_files(spark, columns)
+    wanted = manifest_files.choose_files(_reconcile(spark, manifests, present, reports))
+    chosen = Listing.of(present.folder, wanted.join(present.frame, "file_name"))
+    lines = scan_column_files(chosen)
     set_aside = screen_lines(lines, None if strict else f"{reports}/quarantine")
 
     found = semantic_profile(lines.where("problem IS NULL"), read_lexicon(spark, dictionaries))
@@ -93,23 +121,16 @@ def profile_listed_columns(
         *(f"coalesce({name}, array()) AS {name}" for name in lists),
     )
     profiles = checkpoint(filled.withColumn("header_labels", header_labels("column_name")))
-    write_files(semantic_documents(profiles), output, replace=True)
+    save_semantic_profiles(profiles, output)
     return profiles
 
 
-def _reconcile(spark: SparkSession, manifests: str, columns: str, reports: str) -> DataFrame:
+def _reconcile(spark: SparkSession, manifests: str, columns: Listing, reports: str) -> DataFrame:
     entries = manifest_files.read_manifests(spark, manifests)
-    reconciled = manifest_files.reconcile(entries, list_files(spark, columns))
+    reconciled = manifest_files.reconcile(entries, columns.frame)
     names = measure(reconciled, missing=F.expr("count_if(status = 'MISSING')"))
     if missing := names.figures["missing"]:
         report = f"{reports}/missing_files"
         write_csv(names.frame.where("status = 'MISSING'").select("file_name"), report)
-        logger.warning("%d listed files are missing from %s; see %s", missing, columns, report)
+        logger.warning("%d listed files are not in %s; see %s", missing, columns.folder, report)
     return names.frame
-
-
-def _scan_chosen(spark: SparkSession, columns: str, chosen: Measured) -> DataFrame:
-    if chosen.rows > MAX_NAMED_FILES:
-        return lookup_join(scan_column_files(spark, columns), chosen, ["file_name"], "semi")
-    names = [row.file_name for row in chosen.frame.select("file_name").collect()]
-    return scan_column_files(spark, columns, only=names)

@@ -19,7 +19,7 @@ from colsight.operators.inference import convert_values, infer_types
 from colsight.plans import inputs
 from colsight.sinks.documents import profile_documents, profile_file_name, read_profile_documents
 from colsight.sources.portal import load_table
-from colsight.storage import exists, read_files, write_files
+from colsight.storage import existing_files, exists, write_files
 from colsight.workspace import checkpoint, measure, new_folder, save, spread
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "customer", "part", "documents")
@@ -35,7 +35,7 @@ def save_profiles(
     """
     datasets = headers if datasets is None else datasets
     if exists(headers.sparkSession, output):
-        if clash := read_files(datasets.select(profile_file_name()), output).dropna().first():
+        if clash := existing_files(datasets.select(profile_file_name()), output).first():
             raise FileExistsError(f"{output}/{clash.file_name} exists already")
     profiles = checkpoint(profile.profile_records(headers, records))
     write_files(profile_documents(profiles, datasets), output)

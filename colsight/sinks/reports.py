@@ -12,6 +12,12 @@ def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     frame.write.csv(path, header=header, **CSV_DIALECT)
 
 
+def write_term_lists(lists: DataFrame, folder: str) -> None:
+    """Write a new folder with a sheet per `dict_name`, in the form that `read_term_lists` takes."""
+    sheets = lists.withColumn("dict_name", F.concat("dict_name", F.lit(".csv")))
+    sheets.write.partitionBy("dict_name").csv(folder, header=True, **CSV_DIALECT)
+
+
 def write_evaluation(slots: DataFrame, scores: DataFrame, folder: str) -> None:
     """Write `comparison`, headerless and keyed by DATASET.COLUMN, and `scores` under `folder`."""
     column_id = F.concat_ws(".", "dataset", "column_name")

@@ -1,13 +1,15 @@
 """Read column extracts: files named `<dataset>.<column>[.ext]` of `value<TAB>count` lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.functions.barrier import computed_once
-from colsight.functions.literals import sql_string
-from colsight.sources.files import FILE_NAME, with_column_key
+from colsight.sources.files import with_column_key
+from colsight.sources.text_files import Split, map_splits, plan_splits, without_breaks
+from colsight.storage import Listing, list_files
 from colsight.workspace import save
 
 
@@ -15,18 +17,14 @@ class BadLineError(ValueError):
     """A column file has a line that is not a value with a count."""
 
 
-def scan_column_files(
-    spark: SparkSession, folder: str, only: Sequence[str] | None = None
-) -> DataFrame:
-    """Every line of the folder's files, or of `only` those named, with its `problem` if any.
+def scan_column_files(listing: Listing) -> DataFrame:
+    """Every line of the listed files, with its `problem` if any.
 
     The problem is BAD_NAME, NO_TAB or BAD_COUNT. Such a line keeps its whole text as
     `cell_value` and has a null `freq`.
     """
-    scan = spark.read.text(folder)
-    if only is not None:
-        scan = scan.where(f"{FILE_NAME} IN ({', '.join(map(sql_string, only)) or 'NULL'})")
-    lines = with_column_key(scan.selectExpr(f"{FILE_NAME} AS file_name", "value"))
+    raw = map_splits(listing, plan_splits(listing), _read_lines, "line binary")
+    lines = with_column_key(raw.selectExpr("file_name", "string(line) AS value"))
     count = F.regexp_extract("value", r"\A[^\t]*+\t *+([+-]?\d++) *+(?:\t|\z)", 1)
     problem = """
         CASE
@@ -57,6 +55,11 @@ def screen_lines(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
 
 def read_column_files(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Scan and screen a folder of column files. Without a quarantine, a bad line is an error."""
-    lines = scan_column_files(spark, folder)
+    lines = scan_column_files(list_files(spark, folder))
     screen_lines(lines, quarantine)
     return lines
+
+
+def _read_lines(split: Split, _: dict) -> Iterator[dict[str, pa.Array]]:
+    for lines in split.own_lines(returns_break=True):
+        yield {"line": without_breaks(lines.content, lines.bounds)}

@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# SQL for the name of the file that a row is read from, without Spark's percent-encoding.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 
 def with_column_key(frame: DataFrame) -> DataFrame:
     """Add the upper-cased `dataset` and `column_name` of a `<dataset>.<column>[.ext]` file name.

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.sources.files import FILE_NAME, with_column_key
+from colsight.sources.files import with_column_key
+from colsight.storage import list_files, read_files
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """The entries of one manifest or of a folder of them."""
-    texts = spark.read.text(path, wholetext=True)
-    return manifest_entries(texts.selectExpr(f"{FILE_NAME} AS manifest_name", "value AS file_text"))
+    listing = list_files(spark, path)
+    texts = read_files(listing.frame, listing.folder)
+    return manifest_entries(texts.withColumnRenamed("file_name", "manifest_name"))
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

@@ -3,19 +3,19 @@
 A sheet is one CSV file, or a folder of files that follow each other in name order.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.operators.dictionaries import clean_codes, clean_terms
+from colsight.operators.dictionaries import CODE_LIST, clean_codes, clean_terms
 from colsight.operators.ranking import number_rows
 from colsight.storage import exists
 
 TERM_FIELDS = ("term", "short_form")
 CODE_FIELDS = ("code", "description")
 LABEL_FIELDS = ("dataset", "column_name", "label1", "label2")
-CODE_LIST = "BUILDING_CLASSIFICATION"
 
 
 def read_term_list(spark: SparkSession, path: str, dict_name: str) -> DataFrame:
@@ -24,13 +24,20 @@ def read_term_list(spark: SparkSession, path: str, dict_name: str) -> DataFrame:
     return rows.select(F.lit(dict_name).alias("dict_name"), *TERM_FIELDS)
 
 
-def read_term_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The same for all of a folder's `<dict_name>.csv` sheets but the code list, in one scan."""
+def read_term_lists(spark: SparkSession, folder: str, beside_codes: bool = False) -> DataFrame:
+    """The same for all of a folder's `<dict_name>.csv` sheets, in one scan.
+
+    With `beside_codes`, the sheet that `read_codes` takes is left out.
+    """
     sheets = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     rows = _read_csv(sheets, folder, TERM_FIELDS, header=True)
-    sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)\.csv(?:/[^/]+)?\z", 1)
-    lists = rows.select(F.url_decode(sheet).alias("dict_name"), *TERM_FIELDS)
-    return lists.where(F.col("dict_name") != CODE_LIST)
+    sheet = _decoded(F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv(?:/[^/]+)?\z", 1))
+    # Spark writes the partitions of a table as `dict_name=<name>`, and escapes that name once more.
+    partition = _decoded(F.substring_index(sheet, "=", -1))
+    name = F.when(sheet.startswith("dict_name="), partition).otherwise(sheet)
+    if beside_codes:
+        rows = rows.where(sheet != CODE_LIST)
+    return rows.select(name.alias("dict_name"), *TERM_FIELDS)
 
 
 def read_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,4 +65,9 @@ def read_sheet(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFra
 def _read_csv(reader: DataFrameReader, path: str, fields: Sequence[str], header: bool) -> DataFrame:
     # With a null marker other than '', a quoted empty field stays '' and only a bare one is null.
     schema = ", ".join(f"{name} string" for name in fields)
-    return reader.csv(path, schema, header=header, escape='"', multiLine=True, nullValue="\\N")
+    unused = uuid.uuid4().hex
+    return reader.csv(path, schema, header=header, escape='"', multiLine=True, nullValue=unused)
+
+
+def _decoded(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

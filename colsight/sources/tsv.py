@@ -2,61 +2,50 @@
 
 A field that opens with a double quote runs to its closing quote and may hold tabs and line
 breaks; inside it a backslash escapes a quote or a backslash. Spark's CSV reader handles such
-fields only by giving each file to one task, and lines up different files by position. Here files
-are read as plain lines, so a large one is split like any other, and window functions work out
-which lines continue a record.
+fields only by giving each file to one task, and lines up different files by position. Here a large
+file is split like any other: each split is first reduced to one row that says what it does to the
+quoting, those rows are chained, and then every split is parsed where it lies. No text is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from colsight.operators.joins import lookup_join
-from colsight.sources.files import FILE_NAME
-from colsight.workspace import measure
+from colsight.sources.quoting import read_records, summarize
+from colsight.sources.text_files import Split, map_splits, plan_splits, split_bytes
+from colsight.storage import Listing, list_files
 
-_OPENED = r'"(?:[^"\\]++|\\.?+)*+'
-_FIELD = rf'(?:{_OPENED}"|(?!"))[^\t]*+'
-_ENDS_INSIDE_QUOTES = rf"(?s)\A(?:{_FIELD}\t)*+{_OPENED}\z"
-_TAB_AND_FIELD = rf"(?s)\t((?:{_OPENED})?+[^\t]*+)"
+_TAB_AND_FIELD = r'(?s)\t((?:"(?:[^"\\]++|\\.?+)*+)?+[^\t]*+)'
 _QUOTING = r'\A"|"\z|\\(["\\])'
-
-_BLOCK = ["dataset", "block"]
-# A quote still open this far on is taken for a stray one, and no more lines are joined to it.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+_SUMMARY = """start bigint, end bigint, open_from_outside boolean, open_from_inside boolean,
+    last_quote bigint, has_text boolean"""
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of a file or folder, with the file's name as `dataset` and the split as `block`."""
-    return reader.text(path, lineSep="\n").selectExpr(
-        f"{FILE_NAME} AS dataset", "_metadata.file_block_start AS block", "value AS line"
-    )
+def read_datasets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The headers and records of one file or of a folder of files."""
+    return parse_files(list_files(spark, path))
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers (dataset, column_names) and records (dataset, cells) of freshly read lines.
+def parse_files(listing: Listing) -> tuple[DataFrame, DataFrame]:
+    """The headers (dataset, column_names) and records (dataset, cells) of the listed files.
 
     Empty lines are skipped. An empty name becomes `_c` plus its position from 0, and names that
-    repeat, ignoring case, get that position appended.
+    repeat, ignoring case, get that position appended. A quote that is never closed ends with its
+    line.
     """
-    numbered = _number_records(lines)
-    headers = _split_fields(_join_lines(numbered.where("record_no = 1"))).selectExpr(
+    whole_files = listing.frame.selectExpr("file_name", "0L AS start", "size AS end")
+    first_records = map_splits(listing, whole_files, _read_header, "record binary")
+    headers = _split_fields(first_records).selectExpr(
         "*", "transform(cells, name -> lower(name)) AS lowered"
     )
     names = """transform(cells, (name, position) -> CASE
         WHEN name = '' THEN '_c' || position
         WHEN size(array_remove(lowered, lower(name))) < size(lowered) - 1 THEN name || position
         ELSE name END)"""
-    # Only the lines of records that span several are brought together.
-    body = numbered.where("record_no > 1")
-    whole = body.where("NOT is_partial").selectExpr("dataset", "piece.line AS record")
-    records = _split_fields(whole.unionByName(_join_lines(body.where("is_partial"))))
-    return headers.selectExpr("dataset", f"{names} AS column_names"), records
-
-
-def read_datasets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The headers and records of one file or of a folder of files."""
-    return parse_lines(read_lines(spark.read, path))
+    body = map_splits(listing, _chained_splits(listing), _read_body, "record binary")
+    return headers.selectExpr("dataset", f"{names} AS column_names"), _split_fields(body)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -70,94 +59,50 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr(*cells).toDF(*names)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record within the file.
+def _chained_splits(listing: Listing) -> DataFrame:
+    """Each split with whether it `starts_inside` quotes or `has_header`, and the `last_quote`.
 
-    A split may begin inside a quoted field. So each split is numbered both ways, the splits of a
-    file are chained from their last lines alone, and every line then takes the way that applies.
+    Only files of several splits have to be read for this.
     """
-    stored = measure(_number_within_splits(lines), any_split=F.expr("any(block > 0)"))
-    if stored.figures["any_split"]:
-        started = lookup_join(stored.frame, _block_starts(stored.frame), _BLOCK)
-    else:
-        started = stored.frame.selectExpr(
-            "*", "false AS starts_inside", "0 AS records_before", "0 AS open_bytes"
-        )
-    within = "IF(starts_inside, within_from_inside, within_from_outside)"
-    begun = "IF(starts_inside, records_from_inside, records_from_outside)"
-    placed = started.selectExpr(
-        "dataset",
-        f"{begun} = 0 AND starts_inside AND open_bytes > {MAX_RECORD_BYTES} AS is_runaway",
-        f"records_before + {begun} + int(is_runaway) AS record_no",
-        "struct(block, position, line) AS piece",
-        f"({within} OR open_from_outside) AND NOT is_runaway AS is_partial",
+    splits, size = plan_splits(listing), split_bytes(listing)
+    place = ["file_name", "start", "end"]
+    alone = splits.where(F.col("size") <= size).selectExpr(
+        *place, "false AS starts_inside", "true AS has_header", "bigint(NULL) AS last_quote"
     )
-    return placed.where("is_partial OR piece.line NOT IN ('', '\\r')")
-
-
-def _number_within_splits(lines: DataFrame) -> DataFrame:
-    """Count the records begun up to each line, if its split starts outside or inside quotes."""
-    quoted = F.expr("contains(line, '\"')")
-    continued = F.concat(F.lit('"'), "line")
-    effects = lines.withColumns({
-        "position": F.monotonically_increasing_id(),
-        "open_from_outside": quoted & F.col("line").rlike(_ENDS_INSIDE_QUOTES),
-        "open_from_inside": ~quoted | continued.rlike(_ENDS_INSIDE_QUOTES),
-    })
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    return _chain_quotes(effects, in_block).withColumns({
-        f"records_from_{start}": F.expr(
-            f"count_if(NOT within_from_{start} AND line NOT IN ('', '\\r'))"
-        ).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-        for start in ("outside", "inside")
-    })
-
-
-def _block_starts(numbered: DataFrame) -> DataFrame:
-    """For each split, whether it starts inside quotes and how many records began before it.
-
-    `open_bytes` is the size of the splits just before it in which no record began.
-    """
-    figures = []
-    for start in ("outside", "inside"):
-        ends_open = f"IF(within_from_{start}, open_from_inside, open_from_outside)"
-        figures.append(F.expr(f"max_by({ends_open}, position) AS open_from_{start}"))
-        figures.append(F.expr(f"max(records_from_{start}) AS records_from_{start}"))
-    in_file = Window.partitionBy("dataset").orderBy("block")
-    blocks = _chain_quotes(numbered.groupBy(*_BLOCK).agg(*figures), in_file)
-    records = F.expr("IF(within_from_outside, records_from_inside, records_from_outside)")
-    after_a_start = F.when(F.lag(records).over(in_file) > 0, F.col("block"))
-    return blocks.select(
-        *_BLOCK,
-        F.col("within_from_outside").alias("starts_inside"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
-        (F.col("block") - F.max(after_a_start).over(in_file)).alias("open_bytes"),
+    if listing.size <= size:
+        return alone
+    summaries = map_splits(listing, splits.where(F.col("size") > size), _summarize, _SUMMARY)
+    in_file = Window.partitionBy("file_name")
+    before = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # The state before a split is the last one that was set, flipped once for every flip since.
+    flips = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(before)
+    sets = "IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)"
+    last_set = F.coalesce(F.expr(f"last({sets}, true)").over(before), F.lit(False))
+    chained = summaries.withColumn("flipped", flips % 2 == 1).select(
+        *place,
+        (last_set != F.col("flipped")).alias("starts_inside"),
+        (F.count_if("has_text").over(before) == 0).alias("has_header"),
+        F.max("last_quote").over(in_file).alias("last_quote"),
     )
+    return alone.unionByName(chained)
 
 
-def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add whether each piece of text starts within quotes, if the first starts outside or inside.
+def _summarize(split: Split, _: dict) -> Iterator[dict[str, pa.Array]]:
+    facts = {"start": split.start, "end": split.end, **summarize(split)._asdict()}
+    yield {name: pa.array([fact]) for name, fact in facts.items()}
 
-    A piece says how it ends in either case, `open_from_outside` and `open_from_inside`. So it
-    keeps the state, flips it, or sets it regardless. The state before a piece is then the last
-    one set, flipped once for every flip since.
-    """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(before)
-    sets = "IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)"
-    chained = pieces.withColumn("flipped", flips % 2 == 1).withColumn(
-        "last_set", F.expr(f"last({sets}, true)").over(before)
-    )
-    return chained.selectExpr(
-        *pieces.columns,
-        "coalesce(last_set, false) != flipped AS within_from_outside",
-        "coalesce(last_set, true) != flipped AS within_from_inside",
-    )
+
+def _read_header(split: Split, _: dict) -> Iterator[dict[str, pa.Array]]:
+    for records in filter(len, read_records(split, False, None)):
+        yield {"record": records.take([0])}
+        return
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    record = F.expr("array_join(sort_array(collect_list(piece)).line, '\\n') AS record")
-    return lines.groupBy("dataset", "record_no").agg(record).drop("record_no")
+def _read_body(split: Split, row: dict) -> Iterator[dict[str, pa.Array]]:
+    skipped = int(row["has_header"])
+    for records in filter(len, read_records(split, row["starts_inside"], row["last_quote"])):
+        yield {"record": records[skipped:]}
+        skipped = 0
 
 
 def _split_fields(records: DataFrame) -> DataFrame:
@@ -165,8 +110,8 @@ def _split_fields(records: DataFrame) -> DataFrame:
         unescaped = F.regexp_replace(field, _QUOTING, "$1")
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    without_return = "IF(endswith(record, '\\r'), left(record, length(record) - 1), record) AS text"
     fields = F.regexp_extract_all(F.concat(F.lit("\t"), "text"), F.lit(_TAB_AND_FIELD), 1)
     has_quotes = F.col("text").contains('"')
     cells = F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split("text", "\t"))
-    return records.selectExpr("dataset", without_return).select("dataset", cells.alias("cells"))
+    texts = records.selectExpr("file_name AS dataset", "string(record) AS text")
+    return texts.select("dataset", cells.alias("cells"))

@@ -4,8 +4,9 @@ Paths are resolved as Spark resolves them and opened through `pyarrow.fs`, so a
 any file system that both support. File contents only ever pass through tasks.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,10 +15,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colsight.tasks import Batches
+from colsight.workspace import measure
+
 # Hadoop's names for file systems that Arrow knows by another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_NAME_PART = 120
 _FILES_PER_BATCH = 100
+_FILES_PER_TASK = 2000
+# What writers leave beside their data: Spark's marker, Hadoop's checksums and this module's drafts.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc|\.[0-9a-f]{32}\.draft")
+
+
+class Listing(NamedTuple):
+    """Files of one `folder`, as (file_name, size) rows, with their `count` and total `size`."""
+
+    folder: str
+    frame: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, folder: str, files: DataFrame) -> "Listing":
+        """Store and measure rows that name files."""
+        stored = measure(files, total=F.expr("coalesce(sum(size), 0)"))
+        return cls(folder, stored.frame, stored.rows, stored.figures["total"])
 
 
 def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
@@ -34,20 +56,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.get_file_info(location).type != fs.FileType.NotFound
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `size` of a folder's visible files.
-
-    Spark's readers pass over empty files, so a job that must account for them needs the listing.
-    """
-    files, root = locate(spark, folder)
-    visible = [
-        entry
-        for entry in files.get_file_info(fs.FileSelector(root))
-        if entry.is_file and not entry.base_name.startswith((".", "_"))
-    ]
-    names = pa.array([entry.base_name for entry in visible], pa.string())
-    sizes = pa.array([entry.size for entry in visible], pa.int64())
-    return spark.createDataFrame(pa.table({"file_name": names, "size": sizes}))
+def list_files(spark: SparkSession, path: str) -> Listing:
+    """One file, or all files of a folder, empty ones and those named like hidden ones included."""
+    files, location = locate(spark, path)
+    found = files.get_file_info(location)
+    if found.is_file:
+        path, entries = path.removesuffix(found.base_name) or ".", [found]
+    else:
+        entries = [
+            entry
+            for entry in files.get_file_info(fs.FileSelector(location))
+            if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name)
+        ]
+    names = pa.array([entry.base_name for entry in entries], pa.string())
+    sizes = [entry.size for entry in entries]
+    table = pa.table({"file_name": names, "size": pa.array(sizes, pa.int64())})
+    return Listing(path, spark.createDataFrame(table), len(sizes), sum(sizes))
+
+
+def file_tasks(spark: SparkSession, count: int) -> int:
+    """How many tasks should share so many files. Their cost is in their number, however small."""
+    return max(1, min(count, spark.sparkContext.defaultParallelism), count // _FILES_PER_TASK)
 
 
 def name_part(text: Column | str) -> Column:
@@ -62,6 +91,18 @@ def name_part(text: Column | str) -> Column:
     return F.when(F.length(visible) > _LONGEST_NAME_PART, shortened).otherwise(visible)
 
 
+def existing_files(wanted: DataFrame, folder: str) -> DataFrame:
+    """The rows whose `file_name` exists, which tasks look up without opening or listing files."""
+    files, root = locate(wanted.sparkSession, folder)
+
+    def keep_existing(batches: Batches) -> Batches:
+        for batch in batches:
+            paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
+            yield batch.filter([entry.is_file for entry in files.get_file_info(paths)])
+
+    return _by_file(wanted).mapInArrow(keep_existing, wanted.schema)
+
+
 def read_files(wanted: DataFrame, folder: str) -> DataFrame:
     """Add the `file_text` of each row's `file_name`, or null if there is no such file.
 
@@ -76,7 +117,7 @@ def read_files(wanted: DataFrame, folder: str) -> DataFrame:
         except FileNotFoundError:
             return None
 
-    def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def get_all(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 rows = batch.slice(start, _FILES_PER_BATCH)
@@ -109,7 +150,7 @@ def write_files(contents: DataFrame, folder: str, replace: bool = False) -> int:
         files.move(draft, target)
         return True
 
-    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put_all(batches: Batches) -> Batches:
         for batch in batches:
             saved = [put(name.as_py(), text.as_py()) for name, text in zip(*batch.columns)]
             yield pa.record_batch({"file_name": batch[0], "saved": pa.array(saved, pa.bool_())})
@@ -123,5 +164,5 @@ def write_files(contents: DataFrame, folder: str, replace: bool = False) -> int:
 
 
 def _by_file(rows: DataFrame) -> DataFrame:
-    """The cost of files is in their number, so even little data is worth every core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_name")
+    stored = measure(rows)
+    return stored.frame.repartition(file_tasks(rows.sparkSession, stored.rows), "file_name")

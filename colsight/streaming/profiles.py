@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from colsight.operators.cells import BY_POSITION, collection_cells, table_cells, with_headers
 from colsight.operators.inference import CELL_CLASSES, class_counts, convert_values, infer_types
 from colsight.operators.profile import FIGURES, TOP_VALUES, frequent_values
-from colsight.sources.tsv import parse_lines, read_lines
-from colsight.storage import list_files
+from colsight.sources.tsv import parse_files
+from colsight.streaming.inbox import Inbox
 from colsight.streaming.runner import Result, keep_current, start
 from colsight.workspace import checkpoint, measure
 
@@ -44,24 +44,20 @@ def track_files(
 ) -> StreamingQuery:
     """Summarise each tab-separated file that appears in `folder`, exactly once.
 
-    Files must appear whole, as they do when they are moved in after downloading.
+    Files must appear whole, as they do when they are moved in after downloading. Neither their
+    names nor their modification times matter.
     """
     table = _FILES.table(spark, output)
+    inbox = Inbox(spark, folder, f"{output}/arrivals", files_per_batch, keeps_watching=bool(every))
 
-    def add_summaries(lines: DataFrame, tag: str) -> None:
-        # An empty file has no lines, so it can only be noticed in the folder's listing.
-        empty = list_files(spark, folder).where("size = 0").select("file_name")
-        if table.exists():
-            empty = empty.join(table.read(), "file_name", "anti")
-        names = lines.selectExpr("dataset AS file_name").distinct().unionByName(empty)
-        summaries = _file_summaries(*parse_lines(lines))
-        table.upsert(names.join(summaries, "file_name", "left").fillna(0), tag)
-
-    # Without this option Spark reads a batch once more for every name in it that looks like a glob.
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return start(read_lines(reader, folder), add_summaries, table, output, every)
+    def add_summaries(notices: DataFrame, tag: str) -> None:
+        arrived = inbox.take(notices)
+        if arrived.count:
+            summaries = _file_summaries(*parse_files(arrived))
+            names = arrived.frame.select("file_name")
+            table.upsert(names.join(summaries, "file_name", "left").fillna(0), tag)
+
+    return start(inbox.notices(), add_summaries, table, output, every)
 
 
 def current_files(spark: SparkSession, output: str) -> DataFrame:

@@ -29,7 +29,7 @@ def build_portal(folder: Path, more: dict[str, list] | None = None) -> str:
         "dataset_rows": [(10**6 + n, *record) for n, record in enumerate(records)],
         "service_requests": [[None] * 24, [""] * 24, *([value] * 24 for value in ODD_VALUES[::5])],
         "column_values": _extracts(rng),
-        "dictionary_terms": TERMS,
+        "dictionary_terms": [*TERMS, ("A+B", "\\N", None), ("BUILDING_CLASSIFICATION", "R2", None)],
         "building_codes": [(10**6 + 3 * n, *line) for n, line in enumerate(CODES)],
         "hand_labels": [
             (-5, "cases", "city", "CITY", None),
@@ -43,9 +43,12 @@ def build_portal(folder: Path, more: dict[str, list] | None = None) -> str:
             (9009, "edition-6", "chain", "CITY", None),
             (9010, "copy-1", "same", "OTHER", None),
             (9011, "superset", "same", "CITY", None),
+            (9012, "nowhere", "\\N", "\\N", None),
         ],
         "tsv_files": [
             ("empty.tsv", ""),
+            ("_a.tsv", "x\n1\n"),
+            (".b: c.tsv.gz", "x\n2\n"),
             ("blank lines.tsv", "\n\r\n\n"),
             ("header+only.tsv", "a\t\tA"),
             ("quoted.tsv", '\n"x\ny"\tz\r\n"1\t\\"\r\n\n\\\\"\t""\r\n \n2\t3\t4\n5" disk\t7'),
@@ -55,11 +58,14 @@ def build_portal(folder: Path, more: dict[str, list] | None = None) -> str:
             ("ODD.CITY", "ASTORIA\t9223372036854775808\nBROKLYN\t2\nALBANY\t5\nALBANY\t-5"),
             ("odd.ZIP_CODE.txt", ""),
             ("nodot", "x\t1\n"),
+            ("_d.ZIP.txt", "10001\t2\n"),
+            ("d.ZIP: START.txt.gz", "\ufeff10001\t2\n10002\t1\n"),
         ],
         "manifests": [
             ("odd-1", "['ODD.CITY', 'odd.City.txt', 'nodot', 'gone.X', 'odd.ZIP_CODE.txt']\n"),
             ("odd-2", "['ODD.CITY', '', ' nodot']"),
             ("odd-3", "[]"),
+            ("_odd-4", "['_d.ZIP.txt', 'd.ZIP: START.txt.gz']"),
         ],
     }
     for name, rows in (more or {}).items():

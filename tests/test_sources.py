@@ -1,15 +1,18 @@
 """Column files, manifests and CSV sheets. All files are made up, their damage included."""
 
+import gzip
+
 import pytest
 
 from colsight.operators.dictionaries import clean_terms
 from colsight.operators.evaluation import clean_labels
 from colsight.plans import folders
+from colsight.sinks.reports import write_term_lists
 from colsight.sources import sheets
-from colsight.sources.column_files import BadLineError, read_column_files, scan_column_files
+from colsight.sources.column_files import BadLineError, read_column_files
 from colsight.sources.manifests import choose_files, read_manifests, reconcile
 from colsight.storage import list_files
-from tests.support import assert_rows, write_tree
+from tests.support import assert_rows, frame, write_tree
 
 
 def test_bad_lines_fail_by_default_and_are_quarantined_on_request(spark, tmp_path):
@@ -29,10 +32,12 @@ def test_bad_lines_fail_by_default_and_are_quarantined_on_request(spark, tmp_pat
     assert spark.read.parquet(quarantine).count() == 5
 
 
-def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
-    write_tree(tmp_path, {"it's 5+5%.x": "a\t1", "unreadable.x.gz": "not compressed"})
-    assert scan_column_files(spark, str(tmp_path), only=["it's 5+5%.x"]).count() == 1
-    assert scan_column_files(spark, str(tmp_path), only=[]).isEmpty()
+def test_every_file_is_read_whatever_its_name_says(spark, tmp_path):
+    names = ["_d.ZIP.txt", ".ZIP", "d.TIME: START.txt", "d.plain.txt.gz", "it's 5+5%.x"]
+    write_tree(tmp_path, dict.fromkeys([*names, "_SUCCESS", ".d.x.crc"], "\ufeffa\t1"))
+    (tmp_path / "d.packed.txt").write_bytes(gzip.compress("\ufeffa\t1".encode()))
+    lines = read_column_files(spark, str(tmp_path)).select("file_name", "cell_value")
+    assert_rows(lines, [(name, "\ufeffa") for name in [*names, "d.packed.txt"]])
 
 
 def test_the_existing_file_listed_last_stands_for_its_column(spark, tmp_path):
@@ -42,24 +47,25 @@ def test_the_existing_file_listed_last_stands_for_its_column(spark, tmp_path):
         **{f"columns/{name}": "" for name in ("d.X.txt", "D.x", "d.x.old", "nodot", "d.unlisted")},
     })
     entries = read_manifests(spark, str(tmp_path / "lists"))
-    reconciled = reconcile(entries, list_files(spark, str(tmp_path / "columns")))
+    reconciled = reconcile(entries, list_files(spark, str(tmp_path / "columns")).frame)
     assert_rows(choose_files(reconciled), [("D", "X", "D.x")])
 
 
-def test_a_list_too_long_to_name_its_files_gives_the_same_profiles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_NAMED_FILES", 1)
+def test_only_listed_files_are_opened_and_absent_lists_are_named(spark, tmp_path, caplog):
     write_tree(tmp_path, {
-        "list": "['d.zip', 'd.Color']",
-        "columns/d.zip": "10001\t2\nbad\n",
+        "lists/_1": "['_d.zip', 'd.Color']",
+        "columns/_d.zip": "10001\t2\nbad\n",
         "columns/d.Color": "",
-        "columns/d.unlisted": "bad\n",
-        "terms/COLOR.csv": "name\n",
+        "terms/COLOR.csv": "name\nRed\n",
     })
-    paths = [str(tmp_path / name) for name in ("list", "columns", "terms", "out")]
+    (tmp_path / "columns/d.unlisted").write_bytes(gzip.compress(b"cut off")[:12])
+    paths = [str(tmp_path / name) for name in ("lists", "columns", "terms", "out")]
     assert_rows(folders.profile_listed_columns(spark, *paths, strict=False), [
-        ("D", "ZIP", "d.zip", 1, ["ZIP_CODE"], [2], ["ZIP_CODE"], []),
+        ("_D", "ZIP", "_d.zip", 1, ["ZIP_CODE"], [2], ["ZIP_CODE"], []),
         ("D", "COLOR", "d.Color", 0, [], [], [], ["COLOR"]),
     ])
+    assert " CITY.csv" in caplog.text and "BUILDING_CLASSIFICATION.csv" in caplog.text
+    assert "COLOR.csv" not in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -84,3 +90,18 @@ def test_a_sheet_of_several_files_is_numbered_in_name_order(spark, tmp_path):
     assert_rows(clean_labels(sheets.read_labels(spark, str(tmp_path))), [
         ("D", "A", ["CITY"], 3, 2), ("D", "B", ["COLOR"], 53, 50),
     ])
+
+
+def test_sheets_keep_every_name_and_value(spark, tmp_path):
+    names = ["A+B", "BUILDING_CLASSIFICATION"]
+    write_tree(tmp_path, {f"plain/{name}.csv": "header\n\\N,\\N,\\N\n" for name in names})
+    folder = str(tmp_path / "plain")
+    assert_rows(sheets.read_terms(spark, folder), [(name, "\\N", 1) for name in names])
+    assert_rows(sheets.read_term_lists(spark, folder, beside_codes=True), [("A+B", "\\N", "\\N")])
+    assert_rows(sheets.read_codes(spark, folder), [("header", [], 1), ("\\N", ["N"], 2)])
+    labels = clean_labels(sheets.read_labels(spark, f"{folder}/A+B.csv"))
+    assert_rows(labels, [("\\N", "\\N", ["\\N"], 2, 1)])
+
+    rows = [(name, "\\N") for name in [*names, "_a/b=c: 5%"]]
+    write_term_lists(frame(spark, rows, "dict_name string, term string"), str(tmp_path / "written"))
+    assert_rows(sheets.read_terms(spark, str(tmp_path / "written")).drop("entries"), rows)

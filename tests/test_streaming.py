@@ -1,5 +1,7 @@
 """Streaming jobs lose and double nothing when they are stopped, or crash, and are resumed."""
 
+import os
+import time
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
@@ -50,11 +52,13 @@ def test_new_files_are_summarised_once(spark, tmp_path):
     arrivals = [
         {"a.tsv": 'x\ty\n1\t"two\nlines"\n2.5\n', "a[1].tsv": "x\ty\tz"},
         {"empty.tsv": ""},
-        {"b.tsv": "x\n5/2019"},
+        {"_b: old.tsv": "x\n5/2019"},
     ]
     for files in arrivals:
         for name, text in files.items():
             (inbox / name).write_text(text)
+            if "old" in name:
+                os.utime(inbox / name, (0, time.time() - 366 * 86_400))
         profiles.track_files(spark, str(inbox), str(output)).awaitTermination()
         if "a.tsv" in files:
             forget_first_commit(output)
@@ -62,10 +66,25 @@ def test_new_files_are_summarised_once(spark, tmp_path):
         ("a.tsv", 2, 2, 1, 1, 1, 0, 1),
         ("a[1].tsv", 3, 0, 0, 0, 0, 0, 0),
         ("empty.tsv", 0, 0, 0, 0, 0, 0, 0),
-        ("b.tsv", 1, 1, 0, 0, 0, 1, 0),
+        ("_b: old.tsv", 1, 1, 0, 0, 0, 1, 0),
     ])
 
 
+def test_a_running_watch_notices_files_that_arrive_later(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    job = profiles.track_files(spark, str(inbox), output, every="100 milliseconds")
+    try:
+        (tmp_path / "download").write_text("x\n1\n")
+        (tmp_path / "download").rename(inbox / ".late.tsv")
+        deadline = time.monotonic() + 120
+        while profiles.current_files(spark, output).isEmpty() and time.monotonic() < deadline:
+            job.awaitTermination(0.5)
+    finally:
+        job.stop()
+    assert_rows(profiles.current_files(spark, output), [(".late.tsv", 1, 1, 0, 1, 0, 0, 0)])
+
+
 def test_column_profile(spark, feed, headers):
     def start(records, output):
         return profiles.track_column_profile(headers, records, output)

@@ -2,11 +2,14 @@
 
 import gzip
 import random
+import re
 
 import pytest
+from pyarrow import fs
 
-from colsight.sources import tsv
-from colsight.sources.tsv import read_datasets, read_lines, read_table
+from colsight.sources import text_files
+from colsight.sources.quoting import read_records, summarize
+from colsight.sources.tsv import read_datasets, read_table
 from tests.support import assert_rows, rows_of, settings
 
 
@@ -37,9 +40,8 @@ def test_random_files_survive_a_round_trip(spark, tmp_path, split_bytes):
         records += [(name, row) for row in rows]
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        splits = read_lines(spark.read, str(tmp_path)).rdd.getNumPartitions()
         found_headers, found_records = read_datasets(spark, str(tmp_path))
-    assert splits > 50 or split_bytes == "128m"
+    assert found_records.rdd.getNumPartitions() > 50 or split_bytes == "128m"
     assert_rows(found_headers, headers)
     assert_rows(found_records, records)
 
@@ -64,11 +66,50 @@ def test_malformed_quoting_stays_within_its_file(spark, tmp_path):
     assert [cells for name, cells in found if name == "fine.tsv"] == [["3"]]
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
-    (tmp_path / "stray.tsv").write_text('a\n"never closed\n' + "row\n" * 200)
-    monkeypatch.setattr(tsv, "MAX_RECORD_BYTES", 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        _, records = read_datasets(spark, str(tmp_path))
-    cells = [cell for _, (cell,) in rows_of(records)]
-    assert max(map(len, cells)) < 400
-    assert sum(cell.count("row") for cell in cells) == 200
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_a_quote_is_stray_only_if_it_never_closes(spark, tmp_path, split_bytes):
+    (tmp_path / "_stray.tsv").write_text('a\n"never closed\n' + "row\n" * 200)
+    (tmp_path / ".closed: late").write_text('\ufeff"a"\n"' + "row\n" * 200 + '"\nlast')
+    (tmp_path / "packed.tsv").write_bytes(gzip.compress((tmp_path / "_stray.tsv").read_bytes(), 0))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        headers, records = read_datasets(spark, str(tmp_path))
+    stray, closed = ["never closed", *["row"] * 200], ["row\n" * 200, "last"]
+    cells = {"_stray.tsv": stray, "packed.tsv": stray, ".closed: late": closed}
+    assert_rows(headers, [(name, ["a"]) for name in cells])
+    assert_rows(records, [(name, [cell]) for name in cells for cell in cells[name]])
+
+
+def test_only_descriptions_of_splits_are_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.tsv").write_text("x\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        read_datasets(spark, str(tmp_path))[1].explain()
+    after_reading = capsys.readouterr().out.partition("MapInArrow")[0]
+    assert "cells" in after_reading and not re.search("Exchange|Sort|Window", after_reading)
+
+
+def test_any_bytes_give_the_same_lines_and_records_at_any_split_and_chunk_size(
+    tmp_path, monkeypatch
+):
+    rng, path = random.Random(4), tmp_path / "random"
+    field = rb'(?:"(?:[^"\\]|\\.)*"[^\t\n]*|"[^\n]*|[^\t\n]*)'
+    for _ in range(400):
+        content = bytes(rng.choices(b'ab""\\\t\n\n\r', k=rng.randint(1, 60)))
+        path.write_bytes(content)
+        for name in ("CHUNK_BYTES", "_FIRST_CHUNK_BYTES"):
+            monkeypatch.setattr(text_files, name, rng.choice([1, 3, 100]))
+        size = rng.choice([2, 7, 100])
+        starts = range(0, len(content), size)
+        splits = [text_files.Split(fs.LocalFileSystem(), str(path), at, at + size) for at in starts]
+
+        chunks = [lines for split in splits for lines in split.own_lines(returns_break=True)]
+        lines = [text_files.without_breaks(each.content, each.bounds) for each in chunks]
+        assert [line.as_py() for chunk in lines for line in chunk] == content.splitlines()
+
+        summaries, inside, records = list(map(summarize, splits)), False, []
+        last_quote = max(each.last_quote for each in summaries) if len(splits) > 1 else None
+        for split, summary in zip(splits, summaries):
+            for found in read_records(split, inside, last_quote):
+                records += found.to_pylist()
+            inside = summary.open_from_inside if inside else summary.open_from_outside
+        expected = re.findall(rb"(?s)(%s(?:\t%s)*)(?:\n|\Z)" % (field, field), content)
+        assert records == list(filter(None, (text.removesuffix(b"\r") for text in expected)))
