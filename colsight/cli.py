@@ -7,16 +7,15 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from colsight.operators.catalog import search_index
 from colsight.operators.evaluation import clean_labels, compare_labels
 from colsight.plans import folders, inputs
-from colsight.plans.evaluation import save_evaluation
+from colsight.plans.evaluation import save_evaluation, saved_predictions
 from colsight.plans.profiling import resume_profiles
 from colsight.plans.registry import JOBS
 from colsight.session import build_session
-from colsight.sinks.documents import read_predicted_labels
 from colsight.sources.column_files import BadLineError
 from colsight.sources.sheets import read_labels
 from colsight.streaming.profiles import track_files
@@ -42,10 +41,17 @@ def profile_columns(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def check_dictionaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if the extracted columns need a term list that a dictionary folder lacks."""
+    values = inputs.extracts(spark, args.data_dir)
+    report = folders.check_dictionaries(values, args.dictionaries, not args.report_only)
+    report.orderBy("list_name").show(report.count(), truncate=False)
+
+
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a folder of semantic profiles against a sheet of hand labels."""
+    """Score the semantic profiles last written to a folder against a sheet of hand labels."""
     truth = clean_labels(read_labels(spark, args.labels))
-    comparison = compare_labels(truth, read_predicted_labels(spark, args.profiles))
+    comparison = compare_labels(truth, saved_predictions(spark, args.profiles))
     save_evaluation(comparison, args.output).show(SHOWN_ROWS, truncate=False)
 
 
@@ -63,17 +69,21 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the datasets that mention all the given words, from a build_value_index table."""
     hits = search_index(spark.read.parquet(args.index), args.words)
-    hits.orderBy(hits.mentions.desc(), "dataset").show(SHOWN_ROWS, truncate=False)
+    _present(hits.orderBy(hits.mentions.desc(), "dataset"), args.save, truncate=False)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
     options = {"output": args.output} if args.output else {}
-    result = JOBS[args.job](spark, args.data_dir, **options)
-    if args.save:
-        result.write.parquet(args.save)
+    _present(JOBS[args.job](spark, args.data_dir, **options), args.save, truncate=True)
+
+
+def _present(result: DataFrame, path: str | None, truncate: bool) -> None:
+    if path:
+        result.write.parquet(path)
     else:
-        result.show(SHOWN_ROWS)
+        result.show(SHOWN_ROWS, truncate)
+        print(f"At most {SHOWN_ROWS} rows are shown; --save writes them all.", file=sys.stderr)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -96,12 +106,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(profile_columns, "manifests", "columns", "dictionaries", "output").add_argument(
         "--quarantine", action="store_true", help="set bad lines aside instead of failing"
     )
+    command(check_dictionaries, "data_dir", "dictionaries").add_argument(
+        "--report-only", action="store_true", help="list missing lists instead of failing"
+    )
     command(evaluate, "labels", "profiles", "output")
     command(resume, "data_dir", "output")
     command(watch, "folder", "output").add_argument(
         "--every", help="keep watching at this interval, such as '1 minute'"
     )
-    command(search, "index", "words")
+    command(search, "index", "words").add_argument(
+        "--save", help="write all hits as Parquet instead of showing the first"
+    )
 
     runner = command(run)
     runner.add_argument("job", choices=JOBS, metavar="job")

@@ -1,13 +1,15 @@
 """Jobs that score the predicted labels of the extracted columns against the hand labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colsight.operators import evaluation
 from colsight.operators.cells import BY_NAME
-from colsight.operators.classify import count_types
+from colsight.operators.classify import count_types, route_columns
 from colsight.operators.joins import lookup_join
 from colsight.operators.semantic import assemble_profiles
 from colsight.plans import inputs
+from colsight.sinks.documents import read_semantic_counts
 from colsight.sinks.reports import write_evaluation
 from colsight.workspace import checkpoint, measure, new_folder
 
@@ -21,6 +23,14 @@ def save_evaluation(comparison: DataFrame, output: str) -> DataFrame:
     return by_type
 
 
+def saved_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of the columns last profiled into a folder, with case variants pooled."""
+    counts = evaluation.upper_keys(read_semantic_counts(spark, folder))
+    pooled = counts.groupBy(*BY_NAME, "semantic_type").agg(F.expr("sum(cells) AS cells"))
+    priority = F.expr("array_position(array_append(candidates, semantic_type), semantic_type)")
+    return assemble_profiles(route_columns(pooled).withColumn("priority", priority), BY_NAME)
+
+
 def evaluate_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute precision and recall per semantic type, and save them with the comparison."""
     return save_evaluation(_comparison(spark, data_dir), output or new_folder(spark, "evaluation"))

@@ -6,10 +6,9 @@ from colsight.operators import classify, diagnostics
 from colsight.operators.cells import BY_NAME
 from colsight.operators.semantic import semantic_profile, values_by_type
 from colsight.plans import inputs
-from colsight.sinks.documents import semantic_documents
+from colsight.sinks.documents import save_semantic_profiles
 from colsight.sources.manifests import manifest_entries, reconcile
 from colsight.sources.portal import load_table
-from colsight.storage import write_files
 from colsight.workspace import checkpoint, new_folder, save, spread
 
 
@@ -40,8 +39,7 @@ def semantic_profile_collection(
     """
     found = semantic_profile(inputs.extracts(spark, data_dir), inputs.lexicon(spark, data_dir))
     profiles = checkpoint(found)
-    output = output or new_folder(spark, "semantic-profiles")
-    write_files(semantic_documents(profiles), output, replace=True)
+    save_semantic_profiles(profiles, output or new_folder(spark, "semantic-profiles"))
     return profiles
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.functions.barrier import computed_once
-from colsight.sources.files import FILE_NAME
-from colsight.storage import name_part, read_files
+from colsight.operators.cells import BY_NAME
+from colsight.sinks.keyed_table import KeyedTable
+from colsight.storage import name_part, read_files, write_files
 
 # The entries of `data_types` in document order: each field and the profile column that fills it.
 _TYPE_ENTRIES = {
@@ -93,17 +94,21 @@ def semantic_documents(profiles: DataFrame) -> DataFrame:
     )
 
 
-def read_predicted_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The `predicted_labels` in a folder of semantic documents, under upper-cased keys."""
-    documents = spark.read.json(
-        folder, "column_name string, predictLabel array<string>", pathGlobFilter="*.json"
-    )
-    dataset = F.replace(F.substring_index(F.expr(FILE_NAME), ".", 1), F.lit(","), F.lit("."))
-    return documents.select(
-        F.upper(F.url_decode(F.ltrim(dataset, F.lit("~")))).alias("dataset"),
-        "column_name",
-        F.col("predictLabel").alias("predicted_labels"),
-    )
+def save_semantic_profiles(profiles: DataFrame, folder: str) -> None:
+    """Write or replace the columns' documents, and keep this run's counts beside them."""
+    write_files(semantic_documents(profiles), folder, replace=True)
+    counts = profiles.select(*BY_NAME, "semantic_types", "type_cells")
+    _latest_run(profiles.sparkSession, folder).replace(counts)
+
+
+def read_semantic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The `cells` of each `semantic_type` of the columns that were last profiled into a folder."""
+    entries = "inline(arrays_zip(semantic_types, type_cells)) AS (semantic_type, cells)"
+    return _latest_run(spark, folder).read().selectExpr(*BY_NAME, entries)
+
+
+def _latest_run(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/_counts", BY_NAME, buckets=1)
 
 
 def _column_entry() -> str:

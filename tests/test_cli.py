@@ -7,7 +7,7 @@ import pytest
 
 from colsight.cli import main
 from colsight.streaming.profiles import current_files
-from tests.support import assert_rows, data_folder, snapshot, write_tree
+from tests.support import assert_rows, data_folder, frame, snapshot, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -102,7 +102,8 @@ def test_from_column_files_to_scores(spark, tmp_path, capsys):
 
     report = tmp_path / "report"
     assert main(["evaluate", str(tmp_path / "labels.csv"), str(out), str(report)]) == 0
-    comparison = ["D1.CITY,CITY,,CITY,BOROUGH", "D9.KEPT,CITY,OTHER,COLOR,"]
+    # The document that an earlier run left behind is kept, but it is no prediction of this run.
+    comparison = ["D1.CITY,CITY,,CITY,BOROUGH", "D9.KEPT,CITY,OTHER,,"]
     assert sorted(csv_lines(report / "comparison")) == comparison
     header, *scores = csv_lines(report / "scores")
     assert header == "semantic_type,correct,actual,predicted,precision,recall"
@@ -117,6 +118,12 @@ def test_run_builds_an_index_that_search_reads(spark, portal, tmp_path, capsys):
         assert main(["search", index, words]) == 0
         assert ("_mixed/up" in capsys.readouterr().out) == found
 
+    rows = [("COMMON", f"d{n}", 1, n) for n in range(40)]
+    postings = frame(spark, rows, "token string, dataset string, ordinal int, cells bigint")
+    postings.write.parquet(index + "2")
+    assert main(["search", index + "2", "common", "--save", str(tmp_path / "hits")]) == 0
+    assert spark.read.parquet(str(tmp_path / "hits")).count() == 40
+
 
 def test_watch_stops_once_it_has_caught_up(spark, tmp_path):
     write_tree(tmp_path, {"in/a.tsv": "x\n1\n"})
@@ -131,3 +138,10 @@ def test_resume_starts_from_nothing_and_then_has_nothing_to_do(tmp_path, capsys)
     assert main(arguments) == main(arguments) == 0
     saved = len(list((tmp_path / "out").iterdir()))
     assert saved and capsys.readouterr().out.split()[1::4] == [str(saved), "0"]
+
+
+def test_a_misnamed_list_fails_the_dictionary_check(portal, tmp_path, capsys):
+    write_tree(tmp_path, {"cities.csv": "name\nAlbany\n", "COLOR.csv": "name\nRed\n"})
+    assert main(["check-dictionaries", portal, str(tmp_path)]) == 1
+    missing = capsys.readouterr().err.rpartition(" lacks ")[2].strip().split(", ")
+    assert len(missing) == 13 and "CITY" in missing and "COLOR" not in missing

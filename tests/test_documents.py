@@ -5,11 +5,12 @@ import json
 import pytest
 
 from colsight.operators.semantic import semantic_profile
+from colsight.plans.evaluation import saved_predictions
 from colsight.plans.profiling import resume_profiles, save_profiles
-from colsight.sinks.documents import read_predicted_labels, semantic_documents
+from colsight.sinks.documents import save_semantic_profiles
 from colsight.sources.portal import SCHEMAS
 from colsight.storage import name_part, write_files
-from tests.support import assert_rows, frame, rows_of, snapshot, values_frame
+from tests.support import assert_rows, extracts_frame, frame, rows_of, snapshot, values_frame
 
 
 @pytest.fixture(scope="module")
@@ -109,8 +110,18 @@ def test_any_text_gives_a_distinct_visible_file_name(spark):
 
 
 def test_semantic_documents_can_be_found_by_any_dataset_and_column(spark, lexicon, tmp_path):
-    keys = [("a.b", "color"), ("a", "b.color"), ("_é/ ", "color"), ("", "color")]
+    keys = [("a", "b.color"), *((dataset, "color") for dataset in ("a.b", "_é/ ", "", "é" * 99))]
     values = frame(spark, [(*key, "RED", 1) for key in keys], SCHEMAS["column_values"])
-    write_files(semantic_documents(semantic_profile(values, lexicon)), str(tmp_path))
-    expected = [(dataset.upper(), column.upper(), ["COLOR"]) for dataset, column in keys]
-    assert_rows(read_predicted_labels(spark, str(tmp_path)), expected)
+    save_semantic_profiles(semantic_profile(values, lexicon), str(tmp_path))
+    assert len(list(tmp_path.glob("*.json"))) == len(keys)
+    expected = [(*map(str.upper, key), ["COLOR"], [1], ["COLOR"]) for key in keys]
+    assert_rows(saved_predictions(spark, str(tmp_path)), expected)
+
+
+def test_saved_predictions_pool_case_variants_and_forget_dropped_columns(spark, lexicon, tmp_path):
+    variants = {"city": [("ALBANY", 1), ("?", 5)], "CITY": [("QUEENS", 9), ("?", 1)]}
+    for columns in (variants | {"color": [("RED", 1)]}, variants):
+        profiles = semantic_profile(extracts_frame(spark, columns), lexicon)
+        save_semantic_profiles(profiles, str(tmp_path))
+    pooled = ("D", "CITY", ["CITY", "BOROUGH", "OTHER"], [1, 9, 6], ["BOROUGH"])
+    assert_rows(saved_predictions(spark, str(tmp_path)), [pooled])
