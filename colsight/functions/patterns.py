@@ -90,3 +90,19 @@ COLLEGE = _any_of(COLLEGE_KEYWORDS)
 
 # For the upper-cased value. Under (?d) a dot matches everything but a line feed.
 BUSINESS = rf"(?d){_any_of(TRADE_STEMS)}|(?:\A|{SPACE})(?:{'|'.join(LEGAL_FORMS)})(?:[.{SPACE}]|\z)"
+
+
+def _spaced_word(keywords: Sequence[str], ending: str = "") -> str:
+    """For the upper-cased value: a keyword that starts a word and, with `ending`, finishes it."""
+    words = _any_of([keyword.strip(" -").upper() for keyword in keywords])
+    return rf"(?:\A|{SPACE}){words}{ending}(?!{WORD})"
+
+
+# For the types whose keywords also match inside words: the keyword as a word of its own.
+KEYWORD_AS_WORD = {
+    "BUSINESS_NAME": f"{_spaced_word(LEGAL_FORMS)}|{_spaced_word(TRADE_STEMS, f'{WORD}*+')}",
+    "CITY_AGENCY": _spaced_word(AGENCY_KEYWORDS, "(?:S|ISTRATION)?"),
+    "COLLEGE_NAME": _spaced_word(COLLEGE_KEYWORDS),
+    "SCHOOL_NAME": _spaced_word(SCHOOL_KEYWORDS),
+    "STREET_NAME": _spaced_word(STREET_SUFFIXES + PLACE_SUFFIXES, rf"{SPACE}*+\z"),
+}

@@ -1,22 +1,25 @@
 """Propose new semantic types for the columns that none of the known types fits.
 
-Columns of codes, dates or amounts belong together when they mostly share a format. Columns of
-words belong together when they share a vocabulary, recognised by its most widespread value.
+Columns of codes or amounts belong together when they mostly share a format, unless that is just a
+number or a date. Columns of words belong together when they share a vocabulary, recognised by its
+most widespread value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.functions.literals import sql_string
 from colsight.functions.text import fold, shape
+from colsight.functions.value_types import TEXT
 from colsight.operators.cells import BY_NAME, pool_values
 from colsight.operators.detectors import CATCH_ALL_RULES
 from colsight.operators.diagnostics import content_labels
+from colsight.operators.inference import infer_types
 from colsight.operators.joins import lookup_join
 from colsight.operators.quality import is_placeholder
 from colsight.operators.ranking import top_k
 from colsight.operators.semantic import LABEL_PERCENT, exceeds_percent
-from colsight.workspace import Measured, checkpoint, measure
+from colsight.workspace import Measured, checkpoint, measure, save
 
 # Two datasets with the same values are usually just two editions of one.
 MIN_DATASETS = 3
@@ -24,8 +27,6 @@ MIN_COVERAGE = 0.6
 # A column has a vocabulary, unlike free text, when its values recur this often on average.
 MIN_REPEATS = 5
 TYPICAL_VALUES = 5
-# The most values that a draft rule for a vocabulary spells out.
-RULE_VALUES = 50
 
 _PROPOSAL = ["kind", "signature"]
 _FORMAT_PATTERNS = {"A": r"\p{L}+", "9": "[0-9]+", " ": r"[\s\p{Z}]+"}
@@ -37,11 +38,14 @@ def propose_types(
     lexicon: Measured,
     min_datasets: int = MIN_DATASETS,
     min_coverage: float = MIN_COVERAGE,
+    term_table: str | None = None,
 ) -> DataFrame:
-    """One row per proposed type, with a name taken from its columns and its `typical_values`.
+    """One row per proposed type, with a unique name from its columns and its `typical_values`.
 
-    `draft_rule` is a regular expression for trimmed, upper-cased values, and `coverage` the share
-    of the columns' cells, placeholders aside, that it accepts.
+    `draft_rule` applies to trimmed, upper-cased values. For a format it is a regular expression.
+    For a vocabulary it is `TERM OF <proposed_name>`: all values that two of the columns share are
+    saved under that `dict_name` in the new table `term_table`. `coverage` is the share of the
+    columns' cells, placeholders aside, that the rule accepts.
     """
     unexplained = checkpoint(_unexplained_values(values, lexicon))
     columns = measure(_signatures(unexplained))
@@ -52,28 +56,34 @@ def propose_types(
     totals = usage.groupBy(*_PROPOSAL).agg(
         F.expr("sum(cells) AS all_cells"),
         F.expr("sum(IF(format = signature, cells, 0)) AS format_cells"),
+        F.expr("sum(IF(columns > 1, cells, 0)) AS term_cells"),
     )
     order = [F.expr("format != signature"), F.desc("columns"), F.desc("cells"), "cell_value"]
-    vocabulary = top_k(usage, _PROPOSAL, order, RULE_VALUES).groupBy(*_PROPOSAL).agg(
-        F.expr("sort_array(collect_list(struct(rank, cell_value))).cell_value AS commonest"),
-        F.expr("sort_array(collect_list(IF(columns > 1, cell_value, NULL))) AS terms"),
-        F.expr("sum(IF(columns > 1, cells, 0)) AS term_cells"),
+    typical = top_k(usage, _PROPOSAL, order, TYPICAL_VALUES).groupBy(*_PROPOSAL).agg(
+        F.expr("sort_array(collect_list(struct(rank, cell_value))).cell_value AS typical_values")
     )
+    covered = F.expr("IF(kind = 'FORMAT', format_cells, term_cells) / all_cells")
+    judged = _describe(columns.frame).join(totals, _PROPOSAL).withColumn("coverage", covered)
+    accepted = judged.where(f"dataset_count >= {min_datasets} AND coverage >= {min_coverage}")
+    proposals = measure(_with_unique_names(accepted).join(typical, _PROPOSAL))
+
+    shared = usage.where("kind = 'VOCABULARY' AND columns > 1")
+    terms = lookup_join(shared, proposals.view(*_PROPOSAL, "proposed_name"), _PROPOSAL)
+    save(terms.selectExpr("proposed_name AS dict_name", "cell_value AS term"), term_table)
+
     format_rule = _literal("signature")
     for symbol, pattern in _FORMAT_PATTERNS.items():
         format_rule = f"replace({format_rule}, '{symbol}', {sql_string(pattern)})"
-    term_rule = f"array_join(transform(terms, term -> {_literal('term')}), '|')"
-    proposals = _describe(columns.frame).join(totals, _PROPOSAL).join(vocabulary, _PROPOSAL)
-    drafted = proposals.selectExpr(
+    rules = f"'^(?:' || {format_rule} || ')$', 'TERM OF ' || proposed_name"
+    return proposals.frame.selectExpr(
         "proposed_name",
         *_PROPOSAL,
         "column_count",
         "dataset_count",
-        f"slice(commonest, 1, {TYPICAL_VALUES}) AS typical_values",
-        f"'^(?:' || IF(kind = 'FORMAT', {format_rule}, {term_rule}) || ')$' AS draft_rule",
-        "IF(kind = 'FORMAT', format_cells, term_cells) / all_cells AS coverage",
+        "typical_values",
+        f"IF(kind = 'FORMAT', {rules}) AS draft_rule",
+        "coverage",
     )
-    return drafted.where(f"dataset_count >= {min_datasets} AND coverage >= {min_coverage}")
 
 
 def _unexplained_values(values: DataFrame, lexicon: Measured) -> DataFrame:
@@ -90,17 +100,20 @@ def _unexplained_values(values: DataFrame, lexicon: Measured) -> DataFrame:
 def _signatures(values: DataFrame) -> DataFrame:
     """Each column's dominant format if that has digits, or else its most widespread value."""
     holders = values.groupBy("cell_value").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    formats = lookup_join(values, holders, ["cell_value"], "left").groupBy(*BY_NAME, "format").agg(
+    typed = infer_types(lookup_join(values, holders, ["cell_value"], "left"))
+    formats = typed.groupBy(*BY_NAME, "format").agg(
         F.expr("sum(freq) AS cells"),
+        F.expr(f"sum(IF(value_type = '{TEXT}', freq, 0)) AS text_cells"),
         F.expr("count(*) AS variety"),
         F.expr("min(nvl2(holders, struct(-holders, cell_value), NULL)) AS anchor"),
     )
     columns = formats.groupBy(*BY_NAME).agg(
-        F.expr("max(struct(cells, format, anchor, variety)) AS main")
+        F.expr("max(struct(cells, format, anchor, variety, text_cells)) AS main")
     )
     has_format = "contains(main.format, '9')"
     repeats = f"main.cells >= {MIN_REPEATS} * main.variety"
-    signed = columns.where(f"{has_format} OR {repeats}").selectExpr(
+    textual = columns.where("2 * main.text_cells > main.cells")
+    signed = textual.where(f"{has_format} OR {repeats}").selectExpr(
         *BY_NAME,
         f"IF({has_format}, 'FORMAT', 'VOCABULARY') AS kind",
         f"IF({has_format}, main.format, main.anchor.cell_value) AS signature",
@@ -120,6 +133,14 @@ def _describe(columns: DataFrame) -> DataFrame:
     return names.join(sizes, _PROPOSAL)
 
 
+def _with_unique_names(proposals: DataFrame) -> DataFrame:
+    """Number the proposals that share a name, from the second largest on. Names have no digits."""
+    named = proposals.withColumn("proposed_name", F.expr("nvl(nullif(proposed_name, ''), 'TYPE')"))
+    by_size = Window.partitionBy("proposed_name").orderBy(F.desc("column_count"), *_PROPOSAL)
+    number = F.nullif(F.row_number().over(by_size), F.lit(1))
+    return named.withColumn("proposed_name", F.concat_ws("_", "proposed_name", number))
+
+
 def _literal(text: str) -> str:
     """SQL that escapes the characters of a text that are special in a regular expression."""
     special, escaped = sql_string(r"[\\.^$|?*+()\[\]{}]"), sql_string(r"\\$0")

@@ -8,6 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsight.functions.patterns import KEYWORD_AS_WORD
 from colsight.functions.routing import OTHER
 from colsight.operators.cells import BY_NAME, pool_values
 from colsight.operators.classify import (
@@ -46,14 +47,19 @@ def unmatched_values(
 def values_of_sibling_types(classified: DataFrame, lexicon: Measured) -> DataFrame:
     """The unmatched values of labelled columns that have the type of another column beside them.
 
-    `likely_column` is the first column of the dataset with that type as a label.
+    `likely_column` is the first column of the dataset with that type as a label. Outside its own
+    column a match has to be telling, so a lone token, mere initials and a keyword inside a word do
+    not count.
     """
     classified = checkpoint(classified)
     counts = predict_labels(semantic_counts(classified, BY_NAME), BY_NAME)
     labels = measure(counts.where("is_label").select(*BY_NAME, "semantic_type"))
     missed = classified.where(f"semantic_type = '{OTHER}'").drop("priority", "semantic_type")
     matches = match_all_types(lookup_join(missed, labels, BY_NAME, "semi"), lexicon)
-    telling = matches.where(~F.col("matched_by").isin(*CATCH_ALL_RULES))
+    telling = matches.where(~F.col("matched_by").isin("INITIALS", *CATCH_ALL_RULES))
+    for name, pattern in KEYWORD_AS_WORD.items():
+        by_keyword = F.expr(f"semantic_type = '{name}' AND matched_by != 'TERM'")
+        telling = telling.where(~by_keyword | F.upper("cell_value").rlike(pattern))
     homes = labels.frame.groupBy("dataset", "semantic_type").agg(
         F.expr("min(column_name) AS likely_column")
     )

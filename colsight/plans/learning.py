@@ -53,10 +53,17 @@ def cluster_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(inputs.collection_values(spark, data_dir), BY_POSITION_NAMED)
 
 
-def propose_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover types specific to this collection, each with typical values and a draft rule."""
+def propose_semantic_types(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Discover types specific to this collection, each with typical values and a draft rule.
+
+    The vocabularies that the rules name are saved as one (dict_name, term) table.
+    """
     values = spread(inputs.extracts(spark, data_dir), "cell_value")
-    return propose_types(values, inputs.lexicon(spark, data_dir))
+    output = output or new_folder(spark, "proposed-terms")
+    logger.info("The terms of the proposed vocabularies are saved in %s", output)
+    return propose_types(values, inputs.lexicon(spark, data_dir), term_table=output)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

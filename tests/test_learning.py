@@ -125,7 +125,7 @@ def test_clusters_are_tight_and_stable(spark, folder):
     assert (own <= distances.min(axis=1)).mean() >= 0.98
 
 
-def test_proposals_cover_unknown_formats_and_vocabularies_only(spark, lexicon):
+def test_proposals_cover_unknown_formats_and_vocabularies_only(spark, lexicon, tmp_path):
     columns = {
         "PermitCode": lambda n: [f"{letter}Q-{n}0{n}" for letter in "abc"] + ["N/A"],
         "case_status": lambda n: ["Open", "closed (paid)", "On hold", "-"][n % 2 :],
@@ -133,10 +133,31 @@ def test_proposals_cover_unknown_formats_and_vocabularies_only(spark, lexicon):
         "remarks": lambda n: ["unlike any other " + "xyz"[n]],
     }
     rows = [(f"d{n}", name, v, 9) for n in range(3) for name in columns for v in columns[name](n)]
-    proposed = propose_types(frame(spark, rows, SCHEMAS["column_values"]), lexicon)
+    values, table = frame(spark, rows, SCHEMAS["column_values"]), str(tmp_path / "terms")
+    proposed = propose_types(values, lexicon, term_table=table)
     code, status = proposed.orderBy("proposed_name").collect()
     assert (code.proposed_name, code.kind, code.column_count) == ("CODE", "FORMAT", 3)
     assert (status.proposed_name, status.kind, status.coverage) == ("STATUS", "VOCABULARY", 1)
-    for proposal, other in [(code, status), (status, code)]:
-        assert all(regex.match(proposal.draft_rule, value) for value in proposal.typical_values)
-        assert not any(regex.match(proposal.draft_rule, value) for value in other.typical_values)
+    assert all(regex.match(code.draft_rule, value) for value in code.typical_values)
+    assert not any(regex.match(code.draft_rule, value) for value in status.typical_values)
+    assert status.draft_rule == "TERM OF STATUS"
+    assert_rows(spark.read.parquet(table), [("STATUS", value) for value in status.typical_values])
+
+
+def test_a_large_vocabulary_is_proposed_whole_and_plain_numbers_and_dates_are_not(
+    spark, lexicon, tmp_path
+):
+    words = ["Q" + str(n).translate(str.maketrans("0123456789", "BCFGJKQVWZ")) for n in range(1000)]
+    columns = {
+        "species code": words,
+        "permit code": ["AQ-1", "BQ-22"],
+        "floors": ["3", "12"],
+        "due": ["2024-01-05", "2024-02-06"],
+    }
+    rows = [(f"d{n}", name, v, 9) for n in range(3) for name in columns for v in columns[name]]
+    values, table = frame(spark, rows, SCHEMAS["column_values"]), str(tmp_path / "terms")
+    proposed = propose_types(values, lexicon, term_table=table)
+    assert_rows(proposed.select("proposed_name", "draft_rule", "coverage"), [
+        ("CODE", r"^(?:\p{L}+-[0-9]+)$", 1.0), ("CODE_2", "TERM OF CODE_2", 1.0),
+    ])
+    assert_rows(spark.read.parquet(table), [("CODE_2", word) for word in words])
