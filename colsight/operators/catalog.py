@@ -11,6 +11,8 @@ from colsight.functions.value_types import VALUE_TYPES
 from colsight.operators.cells import BY_POSITION, BY_POSITION_NAMED
 from colsight.operators.classify import classify_values, detect
 from colsight.operators.inference import CELL_CLASSES, class_counts, infer_types
+from colsight.operators.joins import lookup_join
+from colsight.operators.ranking import with_totals_before
 from colsight.operators.semantic import predict_labels
 from colsight.workspace import Measured
 
@@ -94,3 +96,38 @@ def search_index(index: DataFrame, text: str) -> DataFrame:
         F.expr("sum(cells) AS mentions"),
     )
     return hits.where(F.col("words_found") == len(words)).drop("words_found")
+
+
+def answer_searches(index: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each distinct `search_text`, every dataset in which one column holds all its words.
+
+    A column's `score` is the least of those words' cell counts, and a dataset is ranked by its best
+    column. Only the columns that hold a search's rarest word are asked for the others, so common
+    words do not multiply the work.
+    """
+    words = F.array_distinct(tokens(F.upper("search_text"))).alias("words")
+    asked = searches.select("search_text").distinct().select("*", words)
+    usage = index.groupBy("token").count()
+    counted = lookup_join(asked.withColumn("token", F.explode("words")), usage, ["token"])
+    rarest = counted.groupBy("search_text", "words").agg(
+        F.expr("min(struct(count, token)).token AS token")
+    )
+    candidates = lookup_join(index, rarest, ["token"]).selectExpr(
+        "search_text", *BY_POSITION, "size(words) AS wanted", "explode(words) AS token"
+    )
+    found = candidates.join(index, ["token", *BY_POSITION]).groupBy("search_text", *BY_POSITION)
+    hits = found.agg(F.expr("min(cells) AS cells"), F.expr("count(*) = max(wanted) AS has_all"))
+    datasets = hits.where("has_all").groupBy("search_text", "dataset").agg(
+        F.expr("min(struct(-cells, ordinal)).ordinal AS ordinal"),
+        F.expr("-max(cells) AS lowest_first"),
+        F.expr("int(count(*)) AS hit_columns"),
+    )
+    order = ["lowest_first", "dataset"]
+    return with_totals_before(datasets, order, ["search_text"], ahead=F.lit(1)).selectExpr(
+        "search_text",
+        "dataset",
+        "int(ahead + 1) AS rank",
+        "ordinal",
+        "-lowest_first AS score",
+        "hit_columns",
+    )

@@ -3,7 +3,7 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsight.functions.text import ALPHANUMERIC
@@ -56,10 +56,7 @@ def similar_headers(
     headers: DataFrame, similarity: Fraction = HEADER_SIMILARITY, min_shared: int = MIN_SHARED_NAMES
 ) -> DataFrame:
     """The pairs of datasets with nearly the same names, whatever their order, case or style."""
-    name = F.regexp_replace(F.upper("name"), f"[^{ALPHANUMERIC}]+", "").alias("member")
-    entries = headers.select("dataset", F.explode("column_names").alias("name"))
-    names = entries.select("dataset", name).where("member != ''")
-    family = set_joins.build_family(names, ["dataset"], min_shared)
+    family = _name_sets(headers, min_shared)
     pairs = set_joins.unordered_owner_pairs(family, set_joins.similar_sets(family, similarity))
     return pairs.where(f"shared >= {min_shared}").selectExpr(
         "dataset AS dataset_a",
@@ -69,19 +66,22 @@ def similar_headers(
     )
 
 
+def header_families(headers: DataFrame) -> DataFrame:
+    """Each dataset that chains of `similar_headers` tie to others, with the first as `family`."""
+    grouped = _chained_groups(_name_sets(headers, MIN_SHARED_NAMES), HEADER_SIMILARITY)
+    return grouped.where("size > 1").selectExpr("first.dataset AS family", "dataset")
+
+
+def plain_name(name: Column | str) -> Column:
+    """A column name in upper case, with nothing but its letters and digits."""
+    return F.regexp_replace(F.upper(name), f"[^{ALPHANUMERIC}]+", "")
+
+
 def find_domains(
     values: DataFrame, similarity: Fraction = LINK_SIMILARITY, min_values: int = MIN_VALUES
 ) -> DataFrame:
     """Each column with the first member and the size of its group under chains of overlaps."""
-    family = _value_sets(values, min_values)
-    links = _links(family, similarity, hubs=family.sets.selectExpr("set_id", "0 AS preference"))
-    components = connected_components(links).toDF("set_id", "component")
-    placed = lookup_join(family.owners, components, ["set_id"], "left")
-    members = placed.selectExpr(*BY_NAME, "coalesce(component, set_id) AS domain")
-    domains = members.groupBy("domain").agg(
-        F.min(F.struct(*BY_NAME)).alias("first"), F.expr("count(*) AS size")
-    )
-    grouped = lookup_join(members, domains, ["domain"])
+    grouped = _chained_groups(_value_sets(values, min_values), similarity)
     return values.select(*BY_NAME).distinct().join(grouped, list(BY_NAME), "left").selectExpr(
         *BY_NAME,
         "coalesce(first.dataset, dataset) AS domain_dataset",
@@ -117,6 +117,24 @@ def spread_labels(
     )
 
 
+def _chained_groups(family: set_joins.SetFamily, similarity: Fraction) -> DataFrame:
+    """Each owner with the `first` owner and the `size` of its group under chains of links."""
+    links = _links(family, similarity, hubs=family.sets.selectExpr("set_id", "0 AS preference"))
+    components = connected_components(links).toDF("set_id", "component")
+    placed = lookup_join(family.owners, components, ["set_id"], "left")
+    members = placed.selectExpr(*family.keys, "coalesce(component, set_id) AS chain")
+    chains = members.groupBy("chain").agg(
+        F.min(F.struct(*family.keys)).alias("first"), F.expr("count(*) AS size")
+    )
+    return lookup_join(members, chains, ["chain"])
+
+
+def _name_sets(headers: DataFrame, min_names: int) -> set_joins.SetFamily:
+    entries = headers.select("dataset", F.explode("column_names").alias("name"))
+    names = entries.select("dataset", plain_name("name").alias("member")).where("member != ''")
+    return set_joins.build_family(names, ["dataset"], min_names)
+
+
 def _value_sets(values: DataFrame, min_values: int) -> set_joins.SetFamily:
     members = values.where("cell_value != ''").selectExpr(*BY_NAME, "cell_value AS member")
     return set_joins.build_family(members, BY_NAME, min_values)

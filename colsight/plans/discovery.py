@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsight.operators import catalog, dependencies, relatedness
+from colsight.operators import catalog, dependencies, editions, relatedness
 from colsight.operators.cells import BY_NAME, BY_POSITION, header_columns
 from colsight.operators.spelling import variant_groups
 from colsight.plans import inputs
@@ -17,16 +17,26 @@ def build_column_catalog(
     """Build one table of every raw column's generic and semantic summary, replacing the last."""
     columns = header_columns(load_table(spark, data_dir, "dataset_headers"))
     values = inputs.collection_values(spark, data_dir)
-    table = KeyedTable(spark, output or new_folder(spark, "catalog"), BY_POSITION)
+    table = KeyedTable(spark, output or new_folder(spark, "catalog"), BY_POSITION, buckets=1)
     table.replace(catalog.column_catalog(columns, values, inputs.lexicon(spark, data_dir)))
     return table.read()
 
 
 def build_value_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save an index from words to the columns that hold them, and summarise each word's use."""
-    index = catalog.token_index(inputs.cells(spark, data_dir))
-    # Sorted files let a search skip pages by their range of tokens.
-    return catalog.token_summary(save(index.sortWithinPartitions("token"), output))
+    return catalog.token_summary(_save_index(spark, data_dir, output))
+
+
+def search_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Search for every dictionary term at once, and save all matching datasets by rank.
+
+    `index` is a table that `build_value_index` saved; without one, it is built first.
+    """
+    postings = spark.read.parquet(index) if index else _save_index(spark, data_dir, None)
+    searches = inputs.term_lists(spark, data_dir).selectExpr("upper(term) AS search_text")
+    return save(catalog.answer_searches(postings, searches), output)
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +70,23 @@ def unionable_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return relatedness.similar_headers(load_table(spark, data_dir, "dataset_headers"))
 
 
+def stack_dataset_editions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stack each dataset's editions by column name, and mark the records published before.
+
+    Writes `output/rows`, sorted so that a filter on `family` skips other families' files, with
+    `output/columns` and the header entries that were `skipped`.
+    """
+    headers, records = inputs.collection(spark, data_dir)
+    output = output or new_folder(spark, "editions")
+    members = editions.family_members(headers)
+    columns = save(editions.family_columns(members), f"{output}/columns")
+    save(editions.skipped_positions(members), f"{output}/skipped")
+    stacked = editions.stack_records(records, members, columns)
+    return save(stacked.orderBy("family", "row_id"), f"{output}/rows")
+
+
 def column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group columns into domains through chains of overlapping values, whatever their names."""
     return relatedness.find_domains(inputs.extracts(spark, data_dir))
@@ -74,3 +101,10 @@ def propagate_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the misspellings within each column and suggest each group's commonest spelling."""
     return variant_groups(inputs.extracts(spark, data_dir), BY_NAME)
+
+
+def _save_index(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    postings = catalog.token_index(inputs.entries(spark, data_dir))
+    index = inputs.with_column_names(postings, data_dir).select(*postings.columns)
+    # Sorted files let a search skip pages by their range of tokens.
+    return save(index.sortWithinPartitions("token"), path)

@@ -1,5 +1,7 @@
 """Jobs that measure how well the dictionaries cover the extracted columns, and extend them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,12 @@ from colsight.operators.dictionaries import clean_terms, folded_terms
 from colsight.operators.growth import grow_terms
 from colsight.operators.lexicon import FUZZY_DICTIONARIES
 from colsight.operators.matching import match_exact, match_fragments, match_fuzzy, match_tokens
+from colsight.operators.term_lists import SERVED_TYPES, starter_terms
 from colsight.plans import inputs
+from colsight.sinks.reports import write_term_lists
+from colsight.workspace import measure, new_folder
+
+logger = logging.getLogger(__name__)
 
 
 def match_exact_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,20 @@ def match_truncated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_starter_dictionaries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Draw first term lists from hand-labelled columns, and write them as a dictionary folder."""
+    found = starter_terms(inputs.extracts(spark, data_dir), inputs.hand_labels(spark, data_dir))
+    terms = measure(found, filled=F.expr("collect_set(IF(accepted, dict_name, NULL))"))
+    accepted = terms.frame.where("accepted").select("dict_name", "term")
+    output = output or new_folder(spark, "dictionaries")
+    write_term_lists(accepted.hint("rebalance", "dict_name"), output)
+    if empty := sorted(SERVED_TYPES.keys() - terms.figures["filled"]):
+        logger.warning("These lists in %s got no term: %s", output, ", ".join(empty))
+    return terms.frame
+
+
 def grow_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose new terms: values that keep turning up in columns which a dictionary covers."""
     terms = folded_terms(inputs.term_lists(spark, data_dir))

@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from colsight.operators import cleaning, quality
-from colsight.operators.cells import BY_NAME, BY_POSITION, BY_POSITION_NAMED
+from colsight.operators import cleaning, quality, validation
+from colsight.operators.cells import BY_NAME, BY_POSITION, collection_values, sized_columns
 from colsight.operators.dictionaries import folded_terms
+from colsight.operators.joins import lookup_join
 from colsight.plans import inputs
 from colsight.sources.portal import load_table
-from colsight.workspace import checkpoint, new_folder, spread
+from colsight.workspace import checkpoint, measure, new_folder, save, spread
 
 # The columns of the service requests that should hold terms, and their dictionaries.
 REQUEST_DICTIONARIES = {
@@ -38,7 +40,8 @@ def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disguised_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that look fuller than they are because of placeholders such as N/A."""
-    return quality.placeholder_counts(inputs.cells(spark, data_dir), BY_POSITION_NAMED)
+    columns = sized_columns(*inputs.collection(spark, data_dir))
+    return quality.placeholder_counts(columns, inputs.entries(spark, data_dir), BY_POSITION)
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,49 @@ def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which date formats each raw column mixes, and where codes merely pass for dates."""
-    return quality.date_format_counts(inputs.cells(spark, data_dir), BY_POSITION_NAMED)
+    formats = quality.date_format_counts(inputs.entries(spark, data_dir), BY_POSITION)
+    return inputs.with_column_names(formats, data_dir)
 
 
 def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each column's mix of empty cells and value types by month, to catch format changes."""
-    return quality.monthly_drift(inputs.monthly_cells(spark, data_dir), BY_POSITION)
+    headers, records = inputs.collection(spark, data_dir)
+    columns = sized_columns(headers, quality.with_month(records), "month_start")
+    entries = quality.with_month(inputs.entries(spark, data_dir))
+    return quality.monthly_drift(columns, entries, BY_POSITION)
+
+
+def validate_delivery(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2024-10-01"
+) -> DataFrame:
+    """Check the rows published `since` a day against rules derived from all other rows."""
+    headers, records = inputs.collection(spark, data_dir)
+    is_new = (F.col("published_at") >= F.lit(since).cast("timestamp_ntz")).eqNullSafe(True)
+    output = output or new_folder(spark, "validation")
+    save_rules(headers, records.where(~is_new), output)
+    return check_delivery(records.where(is_new), output, output)
+
+
+def save_rules(headers: DataFrame, history: DataFrame, folder: str) -> None:
+    """Save each column's `rules`, and the `values` that they need, under `folder`."""
+    values = checkpoint(collection_values(headers, history, BY_POSITION))
+    rules = save(validation.derive_rules(values), f"{folder}/rules")
+    save(validation.remembered_values(values, rules), f"{folder}/values")
+
+
+def check_delivery(records: DataFrame, rules_folder: str, output: str) -> DataFrame:
+    """Sort records into `output/accepted` and `output/quarantine`, and count each rule's failures.
+
+    A quarantined record lists every column and rule that it fails.
+    """
+    read = records.sparkSession.read.parquet
+    rules, values = read(f"{rules_folder}/rules"), read(f"{rules_folder}/values")
+    failures = checkpoint(validation.find_failures(records, rules, values))
+    reasons = F.expr("sort_array(collect_list(struct(ordinal, rule))) AS failures")
+    failing = measure(failures.groupBy("row_id").agg(reasons))
+    lookup_join(records, failing, ["row_id"]).write.parquet(f"{output}/quarantine")
+    lookup_join(records, failing, ["row_id"], "anti").write.parquet(f"{output}/accepted")
+    return validation.summarize_failures(records, rules, failures)
 
 
 def load_typed_table(
