@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
+from os import pathsep
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ def ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parent
     sent = any(f"/{package.name}-library-" in path for path in spark.sparkContext.listFiles)
     # A package that is not a folder came in an archive, which spark-submit has sent already.
-    if sent or not package.is_dir():
+    if sent or not package.is_dir() or _local_workers_find(spark, package):
         return
     path = f"{new_folder(spark, f'{package.name}-library')}.zip"
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,6 +41,14 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _local_workers_find(spark: SparkSession, package: Path) -> bool:
+    """Local workers inherit the JVM's working folder and PYTHONPATH, but not `sys.path`."""
+    system = spark._jvm.System
+    searched = [system.getProperty("user.dir"), *(system.getenv("PYTHONPATH") or "").split(pathsep)]
+    found = package.parent.resolve() in (Path(folder).resolve() for folder in searched if folder)
+    return found and spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @cache
 def _archive(package: Path) -> bytes:
     content = io.BytesIO()

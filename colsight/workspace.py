@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from colsight.functions.literals import sql_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 class Measured(NamedTuple):
     """A stored result with its row count, its size in bytes and any figures asked for."""
@@ -39,6 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="colsight-"))
+    if not context.master.startswith("local"):
+        _warn_if_local(context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
@@ -90,6 +96,12 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.repartition(cores, *map(sql_name, columns or scan.columns))
 
 
+@cache
+def _warn_if_local(folder: str) -> None:
+    if folder.startswith("file:"):
+        logger.warning("%s works only if every machine mounts it at that path.", folder)
+
+
 def _row_size(schema: T.StructType) -> str:
     """SQL for a row's approximate size in memory: a slot per field plus variable-length data."""
     parts = [f"{16 + 8 * len(schema)}L"]
