@@ -95,8 +95,8 @@ def find_anchors(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.
 def _links(nodes: Measured, min_cosine: float, search: CodeSearch) -> DataFrame:
     """`_LINKS` rows that count every pair of distinct nodes once."""
     dimension, random = nodes.figures["dimension"], np.random.default_rng(search.seed)
-    sample = as_matrix(sample_vectors(nodes.frame, search.sample_rows)["embedding"], dimension)
-    anchors, loose = find_anchors(unit_rows(sample), min_cosine)
+    sample = sample_vectors(nodes.frame, nodes.rows, search.sample_rows)["embedding"]
+    anchors, loose = find_anchors(unit_rows(as_matrix(sample, dimension)), min_cosine)
     # A large group counts as one vector, or it would unbalance the bits for all the others.
     training = np.vstack([anchors, loose])
     quantizer = Quantizer.fit(training, random)

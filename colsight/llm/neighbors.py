@@ -20,9 +20,9 @@ from colsight.llm.hilbert import fit_curves
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
 from colsight.operators.ranking import with_totals_before
 from colsight.tasks import Batches, map_batches
-from colsight.workspace import save
+from colsight.workspace import Measured, save
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # A task compares at most so many queries with so many indexed vectors at a time.
 TILE_ROWS = 4096
@@ -73,8 +73,9 @@ def nearest_neighbors(
         return corpus.sparkSession.createDataFrame([], _RESULT)
 
     # One more is needed at every step, because the query may find itself.
-    index = _CurveIndex.build(nodes.frame, nodes.figures["dimension"], k + 1, search)
-    window = max(index.measure_window(search), search.min_window, k + 1)
+    index = _CurveIndex.build(nodes, k + 1, search)
+    probes = sample_vectors(nodes.frame.where("asks"), nodes.figures["asks"], search.sample_queries)
+    window = max(index.measure_window(probes, search.recall), search.min_window, k + 1)
     matches = index.search(window, nodes.figures["indexed"])
 
     copies = _first(members.select("node", "vec_id").distinct(), "node", ["vec_id"], k + 1)
@@ -96,11 +97,11 @@ class _CurveIndex:
     wanted: int
 
     @classmethod
-    def build(
-        cls, nodes: DataFrame, dimension: int, wanted: int, search: CurveSearch
-    ) -> "_CurveIndex":
-        sample = as_matrix(sample_vectors(nodes, search.sample_rows)["embedding"], dimension)
-        curves = fit_curves(unit_rows(sample), search.curves, search.seed)
+    def build(cls, measured: Measured, wanted: int, search: CurveSearch) -> "_CurveIndex":
+        """Fit the curves on a sample, and put every vector in its place on each of them."""
+        nodes, dimension = measured.frame, measured.figures["dimension"]
+        sample = sample_vectors(nodes, measured.rows, search.sample_rows)["embedding"]
+        curves = fit_curves(unit_rows(as_matrix(sample, dimension)), search.curves, search.seed)
 
         def add_keys(batches: Batches) -> Batches:
             for batch in batches:
@@ -117,9 +118,8 @@ class _CurveIndex:
         places = with_totals_before(keyed, ["key", "node"], ["curve"], **counted)
         return cls(nodes, save(places.drop("key")), dimension, wanted)
 
-    def measure_window(self, search: CurveSearch) -> int:
-        """How far along its best curve a true neighbour lies, at the `recall` quantile."""
-        probes = sample_vectors(self.nodes.where("asks"), search.sample_queries)
+    def measure_window(self, probes: pa.RecordBatch, recall: float) -> int:
+        """How far along its best curve a probe's true neighbour lies, at the `recall` quantile."""
         dimension, wanted = self.dimension, self.wanted
 
         def scan(batches: Batches) -> Batches:
@@ -134,8 +134,8 @@ class _CurveIndex:
         gaps = nearest.toArrow()["gap"].to_numpy()
         if not len(gaps):
             return 0
-        window = int(np.quantile(gaps, search.recall, method="higher"))
-        log.info("A window of %d has a sampled recall of %.3f", window, (gaps <= window).mean())
+        window = int(np.quantile(gaps, recall, method="higher"))
+        logger.info("A window of %d has a sampled recall of %.3f", window, (gaps <= window).mean())
         return window
 
     def search(self, window: int, rows: int) -> DataFrame:

@@ -26,10 +26,15 @@ def distinct_vectors(rows: DataFrame, *summaries: Column, **figures: Column) ->
     return measure(distinct, as_table=True, dimension=F.max(F.size("embedding")), **figures)
 
 
-def sample_vectors(nodes: DataFrame, rows: int) -> pa.RecordBatch:
-    """At most `rows` of some nodes. Their names are hashes, so the first are a uniform sample."""
-    table = nodes.select("node", "embedding").orderBy("node").limit(rows).toArrow()
-    return table.combine_chunks().to_batches()[0]
+def sample_vectors(nodes: DataFrame, count: int, rows: int) -> pa.RecordBatch:
+    """At most `rows` of `count` nodes. Their names are hashes, so the first are a uniform sample.
+
+    Names far beyond where the sample must end are dropped during the scan, so the number of rows
+    that are brought together does not grow with the number of partitions.
+    """
+    far_enough = min((2 * rows + 100) * 2**64 // count, 2**64 - 1) - 2**63
+    first = nodes.where(F.col("node") <= far_enough).select("node", "embedding")
+    return first.orderBy("node").limit(rows).toArrow().combine_chunks().to_batches()[0]
 
 
 def as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
