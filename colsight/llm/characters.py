@@ -1,6 +1,8 @@
 """Texts as NumPy arrays of code points, from which the classifiers draw their features."""
 
+import re
 import sys
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -12,6 +14,8 @@ from colsight.llm.batches import SLICE_BYTES, offsets_of
 SPACE = ord(" ")
 # An odd multiplier from the golden ratio; it has an inverse modulo 2^64.
 MULTIPLIER = 0x9E3779B97F4A7C15
+# A section ends at white space if there is any nearby, or else at least between two characters.
+_SECTION_END = re.compile(rb"\S{0,1000}(?:\s|\Z)|[\x80-\xbf]{0,3}")
 
 
 class Characters(NamedTuple):
@@ -24,9 +28,9 @@ class Characters(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def decode(cls, texts: pa.Array) -> "Characters":
+    def decode(cls, texts: list[bytes]) -> "Characters":
         """Read UTF-8 values; malformed bytes become U+FFFD."""
-        padded = [f" {text.decode(errors='replace')} " for text in texts.to_pylist()]
+        padded = [f" {text.decode(errors='replace')} " for text in texts]
         codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
         return cls(codes, offsets_of([len(text) for text in padded]))
 
@@ -40,6 +44,25 @@ class Characters(NamedTuple):
         return np.repeat(np.arange(len(counts)), counts)
 
 
+def sections(texts: pa.Array) -> Iterator[tuple[np.ndarray, Characters]]:
+    """All of some texts, a bounded amount at a time: the rows concerned and a section of each.
+
+    The first step has every row. Only very long texts go on, so they need no more working memory
+    than others. Where a text is cut depends on nothing but the text.
+    """
+    contents = texts.to_pylist()
+    starts = dict.fromkeys(range(len(contents)), 0)
+    while starts:
+        rows, parts = list(starts), []
+        for row in rows:
+            start = starts.pop(row)
+            end = _SECTION_END.match(contents[row], start + SLICE_BYTES).end()
+            parts.append(contents[row][start:end])
+            if end < len(contents[row]):
+                starts[row] = end
+        yield np.array(rows), Characters.decode(parts)
+
+
 class SpanHasher:
     """64-bit hashes of any spans of a code point array, each in constant time.
 

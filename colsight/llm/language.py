@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.llm.batches import SLICE_BYTES, map_texts, slices_by_size, sum_counts, utf8
-from colsight.llm.characters import SPACE, Characters
+from colsight.llm.batches import map_texts, slices_by_size, sum_counts, utf8
+from colsight.llm.characters import SPACE, Characters, sections
 from colsight.llm.sampling import sample_classes
 
 UNDETERMINED = "und"
@@ -38,25 +38,27 @@ class LanguageModel:
 
     def predict_batch(self, texts: pa.Array) -> pa.Array:
         """`predict` for an array of UTF-8 texts."""
-        letters = Characters.decode(texts).folded()
-        known = np.logical_or.reduceat(letters.codes != SPACE, letters.bounds[:-1])
+        joint, known = self._log_joint(texts)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            joint = self._log_joint(letters)[:, known]
+            joint = joint[:, known]
             best[known] = joint.argmax(axis=0)
             score[known] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang", "score"])
 
-    def _log_joint(self, letters: Characters) -> np.ndarray:
-        """The sparse text-by-bucket counts times the model, without building the counts."""
-        joint = np.repeat(self.log_priors[:, None], len(letters.bounds) - 1, axis=1)
-        bits = self.log_likelihoods.shape[1].bit_length() - 1
-        for buckets, bounds in hashed_ngrams(letters, bits):
-            filled = np.flatnonzero(np.diff(bounds))
-            for total, weights in zip(joint, self.log_likelihoods):
-                total[filled] += np.add.reduceat(weights.take(buckets), bounds[filled], dtype=float)
-        return joint
+    def _log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The model times the sparse bucket-by-text counts, and which texts have any n-gram."""
+        joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        known, bits = np.zeros(len(texts), bool), self.log_likelihoods.shape[1].bit_length() - 1
+        for rows, section in sections(texts):
+            for buckets, bounds in hashed_ngrams(section, bits):
+                filled = np.flatnonzero(np.diff(bounds))
+                known[rows[filled]] = True
+                for total, weights in zip(joint, self.log_likelihoods):
+                    sums = np.add.reduceat(weights.take(buckets), bounds[filled], dtype=float)
+                    total[rows[filled]] += sums
+        return joint, known
 
 
 def fit_language_model(
@@ -73,11 +75,11 @@ def fit_language_model(
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         language = np.array([languages.index(name) for name in batch["lang"].to_pylist()])
-        for rows in slices_by_size(batch["text"]):
-            letters = Characters.decode(batch["text"][rows]).folded()
-            for buckets, bounds in hashed_ngrams(letters, bits):
-                cells = np.repeat(language[rows] << bits, np.diff(bounds)) + buckets
-                np.add.at(counts.ravel(), cells, 1)
+        for part in slices_by_size(batch["text"]):
+            for rows, section in sections(batch["text"][part]):
+                for buckets, bounds in hashed_ngrams(section, bits):
+                    cells = np.repeat(language[part][rows] << bits, np.diff(bounds)) + buckets
+                    np.add.at(counts.ravel(), cells, 1)
 
     texts = sample.select("lang", utf8("text").alias("text"))
     counts = sum_counts(texts, count, (len(languages), 2**bits))
@@ -101,21 +103,19 @@ def keep_languages(
     return docs.where(guess["lang"].isin(accepted) & (guess["score"] >= min_score))
 
 
-def hashed_ngrams(letters: Characters, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sparse rows of n-grams: their buckets, and the bounds of each text's share of them.
+def hashed_ngrams(texts: Characters, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, sparse rows of n-grams: their buckets, and the bounds of each text's share.
 
-    N-grams lie within a word and the spaces on either side of it. They come one length and one
-    stretch of characters at a time, so a very long text needs no more working memory than others.
+    N-grams are in lower case, and lie within a word and the spaces on either side of it.
     """
-    for first in range(0, len(letters.codes), 2 * SLICE_BYTES):
-        codes = letters.codes[first : first + 2 * SLICE_BYTES + LONGEST_NGRAM - 1]
-        is_letter = codes != SPACE
-        hashes, valid = codes * _MULTIPLIER, is_letter
-        for length in range(1, LONGEST_NGRAM + 1):
-            if length > 1:
-                hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ codes[length - 1 :]) * _MULTIPLIER
-                inner = is_letter[length - 2 : -1]
-                valid = (inner | is_letter[1:]) if length == 2 else (valid[:-1] & inner)
-            starts = np.flatnonzero(valid[: 2 * SLICE_BYTES])
-            buckets = (hashes.take(starts) >> (32 - bits)).astype(np.intp)
-            yield buckets, np.searchsorted(starts, letters.bounds - first)
+    codes = texts.folded().codes
+    is_letter = codes != SPACE
+    hashes, valid = codes * _MULTIPLIER, is_letter
+    for length in range(1, LONGEST_NGRAM + 1):
+        if length > 1:
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ codes[length - 1 :]) * _MULTIPLIER
+            inner = is_letter[length - 2 : -1]
+            valid = (inner | is_letter[1:]) if length == 2 else (valid[:-1] & inner)
+        starts = np.flatnonzero(valid)
+        buckets = (hashes.take(starts) >> (32 - bits)).astype(np.intp)
+        yield buckets, np.searchsorted(starts, texts.bounds)

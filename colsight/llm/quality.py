@@ -14,21 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsight.llm.batches import map_texts
-from colsight.llm.sampling import labelled_texts
+from colsight.llm.sampling import labelled_texts, sample_classes
 from colsight.llm.text_form import FEATURE_COUNT, form_features
 
 # Strengths are clipped and counted in steps, so their histogram has a fixed greatest size.
 _STRONGEST = 100.0
 _STEPS_PER_UNIT = 1024
 _NEWTON_STEPS = 50
+# Within this distance of zero, the ranker's odds that a document is good or poor are under 3 to 1.
+DOUBTFUL_STRENGTH = 1.0
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """Feature weights, with a bias that puts zero between the training winners and losers."""
+    """Feature weights, with a bias that puts zero between the training winners and losers.
+
+    `poor_share` is the share of the labelled documents that have the lowest grade.
+    """
 
     weights: np.ndarray
     bias: float
+    poor_share: float
 
     def strength(self, text: Column | str = "text") -> Column:
         """The strength of the whole text; null counts as empty, and equal texts tie."""
@@ -40,17 +46,18 @@ class Ranker:
         return map_texts(text, strengths, "double")
 
 
-def fit_from_pairs(pairs: DataFrame, max_pairs: int = 20_000, penalty: float = 1e-5) -> Ranker:
-    """Learn from the texts `preferred` and `rejected` of at most `max_pairs` distinct rows.
+def fit_from_pairs(pairs: DataFrame, max_pairs: int = 20_000, penalty: float = 1e-7) -> Ranker:
+    """Learn from the texts `preferred` and `rejected` of about `max_pairs` distinct rows at most.
 
     Null texts count as empty. Without pairs, all documents get the same strength.
     """
-    distinct = pairs.select("preferred", "rejected").distinct()
-    sample = distinct.orderBy(F.xxhash64("preferred", "rejected")).limit(max_pairs)
-    table = sample.select(_features("preferred"), _features("rejected")).toArrow()
-    features = np.concatenate([_matrix(column) for column in table.columns])
+    texts = pairs.select("preferred", "rejected", F.lit(0).alias("all"))
+    key = F.xxhash64("preferred", "rejected").alias("key")
+    sample = sample_classes(texts, "all", max_pairs, key)[0].distinct()
+    table = sample.select(key, *map(_features, ("preferred", "rejected"))).toArrow().sort_by("key")
+    features = np.concatenate([_matrix(table["preferred"]), _matrix(table["rejected"])])
     winners = np.arange(len(table))
-    return _bradley_terry(features, winners, winners + len(table), penalty)
+    return Ranker(*_bradley_terry(features, winners, winners + len(table), penalty), 0.5)
 
 
 def fit_from_grades(
@@ -59,7 +66,7 @@ def fit_from_grades(
     grade: str = "quality",
     rows_per_grade: int = 10_000,
     rivals: int = 4,
-    penalty: float = 1e-5,
+    penalty: float = 1e-7,
 ) -> Ranker:
     """Learn from the numeric `grade` that `labels` gives a `doc_id`; the higher is preferred.
 
@@ -67,7 +74,7 @@ def fit_from_grades(
     documents of other grades. Null grades, null ids and other columns are ignored, and repeated
     rows count once. With fewer than two grades, all documents get the same strength.
     """
-    sample = labelled_texts(docs, labels, grade, rows_per_grade)
+    sample, counts = labelled_texts(docs, labels, grade, rows_per_grade)
     described = sample.select("label", F.xxhash64("text").alias("key"), _features("text"))
     table = described.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
     grades = table["label"].to_numpy()
@@ -77,7 +84,8 @@ def fit_from_grades(
     rival = np.random.default_rng(0).integers(others[player])
     rival += np.where(rival >= first[player], (last - first)[player], 0)
     winners, losers = np.maximum(player, rival), np.minimum(player, rival)
-    return _bradley_terry(_matrix(table["text"]), winners, losers, penalty)
+    poor_share = counts[min(counts)] / sum(counts.values()) if len(winners) else 0.0
+    return Ranker(*_bradley_terry(_matrix(table["text"]), winners, losers, penalty), poor_share)
 
 
 @dataclass(frozen=True)
@@ -94,10 +102,6 @@ class StrengthDistribution:
         table = steps.toArrow().sort_by("step")
         return cls(table["step"].to_numpy() / _STEPS_PER_UNIT, table["count"].to_numpy())
 
-    def losing_share(self) -> float:
-        """The share of documents that rank with the losers of the training pairs."""
-        return self.counts[self.strengths < 0].sum() / max(self.counts.sum(), 1)
-
     def quantile(self, share: float) -> float:
         """A strength that as many documents as possible, but at most `share`, lie below.
 
@@ -110,14 +114,14 @@ class StrengthDistribution:
         return float(np.clip(0, lowest, highest))
 
 
-def quantile_cut(docs: DataFrame, strength: Column, drop_share: float | None = None) -> float:
-    """The strength below which the weakest `drop_share` of all `docs` lie.
+def quantile_cut(docs: DataFrame, strength: Column, share: float, strict: bool = False) -> float:
+    """The strength below which the weakest `share` of all `docs` lie.
 
-    By default the share is that of the documents that rank with the training losers, so a clean
-    corpus loses nothing.
+    A share that was estimated from labels may not fit the corpus. So unless `strict`, the cut stays
+    among the doubtful strengths: a clean corpus loses no plainly good document to fill the share.
     """
-    distribution = StrengthDistribution.of(docs, strength)
-    return distribution.quantile(distribution.losing_share() if drop_share is None else drop_share)
+    cut = StrengthDistribution.of(docs, strength).quantile(share)
+    return cut if strict else min(max(cut, -DOUBTFUL_STRENGTH), DOUBTFUL_STRENGTH)
 
 
 def quality_score(strength: Column, cut: float, score_at_cut: float = 0.5) -> Column:
@@ -129,18 +133,21 @@ def quality_score(strength: Column, cut: float, score_at_cut: float = 0.5) -> Co
 def keep_strongest(docs: DataFrame, ranker: Ranker, drop_share: float | None = None) -> DataFrame:
     """The rows, with all their columns, that reach the `quantile_cut` of the corpus.
 
-    Texts are scored twice, once for the quantile and once to filter, and are never shuffled.
+    A given `drop_share` is applied strictly; the default is the ranker's `poor_share`. Texts are
+    scored twice, once for the quantile and once to filter, and are never shuffled.
     """
-    return docs.where(ranker.strength() >= quantile_cut(docs, ranker.strength(), drop_share))
+    strict = drop_share is not None
+    cut = quantile_cut(docs, ranker.strength(), drop_share if strict else ranker.poor_share, strict)
+    return docs.where(ranker.strength() >= cut)
 
 
 def _bradley_terry(
     features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float
-) -> Ranker:
-    """Minimise the mean logistic loss of feature differences, plus a ridge, by Newton's method."""
+) -> tuple[np.ndarray, float]:
+    """Weights and bias, by Newton's method on the logistic loss of differences plus a ridge."""
     weights = np.zeros(FEATURE_COUNT)
     if not len(winners):
-        return Ranker(weights, 0.0)
+        return weights, 0.0
     differences = features[winners] - features[losers]
 
     def loss(candidate: np.ndarray) -> float:
@@ -157,7 +164,7 @@ def _bradley_terry(
             step /= 2
         weights = weights - step
     strengths = features @ weights
-    return Ranker(weights, -_boundary(strengths[np.unique(winners)], strengths[np.unique(losers)]))
+    return weights, -_boundary(strengths[np.unique(winners)], strengths[np.unique(losers)])
 
 
 def _boundary(winning: np.ndarray, losing: np.ndarray) -> float:

@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     ranker = quality_ranker(docs, load_table(spark, data_dir, "labels"))
     ranked = save(docs.select("doc_id", ranker.strength().alias("strength")))
-    cut = quantile_cut(ranked, F.col("strength"))
+    cut = quantile_cut(ranked, F.col("strength"), ranker.poor_share)
     score = quality_score(F.col("strength"), cut, MIN_QUALITY)
     return _verdicts(ranked, held_out(5, 0), score, MIN_QUALITY)
 

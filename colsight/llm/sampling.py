@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from colsight.operators.joins import lookup_join
 from colsight.workspace import measure
 
-MAX_CLASSES = 1000
+MAX_CLASSES = 256
 _DRAWS = 2**40
 
 
@@ -37,17 +37,17 @@ def sample_classes(
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int
-) -> DataFrame:
-    """About `rows_per_class` distinct (`label`, `text`) rows per value of the column `label`.
+) -> tuple[DataFrame, dict]:
+    """About `rows_per_class` distinct (`label`, `text`) rows per label, and each label's count.
 
     The labels are sampled before they meet the documents on `doc_id`, so only sampled texts are
     ever shuffled. Null labels and ids are ignored; a text with two labels appears under both.
     """
     by_id = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL")
-    chosen, _ = sample_classes(by_id.distinct(), "label", rows_per_class, F.col("doc_id"))
-    joined = lookup_join(docs.select("doc_id", "text"), chosen, ["doc_id"])
+    chosen, counts = sample_classes(by_id, "label", rows_per_class, F.col("doc_id"))
+    joined = lookup_join(docs.select("doc_id", "text"), chosen.distinct(), ["doc_id"])
     texts = measure(joined.select("label", "text").distinct(), as_table=True)
     if texts.rows <= rows_per_class:
-        return texts.frame
+        return texts.frame, counts
     # One id may stand for any number of texts.
-    return sample_classes(texts.frame, "label", rows_per_class, F.col("text"))[0]
+    return sample_classes(texts.frame, "label", rows_per_class, F.col("text"))[0], counts

@@ -6,31 +6,42 @@ import numpy as np
 import pyarrow as pa
 
 from colsight.llm.batches import run_bounds
-from colsight.llm.characters import Characters, SpanHasher, all_characters, runs
+from colsight.llm.characters import Characters, SpanHasher, all_characters, runs, sections
 
 _BLANK, _LINE_END, _LETTER, _CAPITAL, _DIGIT, _STOP, _PAUSE, _EXCLAMATION, _SYMBOL = range(9)
 _KINDS = 9
 # Word lengths are counted in the ranges that start at these lengths.
 _LENGTH_RANGES = np.array([1, 2, 3, 4, 6, 9, 13, 20])
 _PHRASE_WORDS = (1, 2, 4)
-FEATURE_COUNT = _KINDS**2 + len(_LENGTH_RANGES) + 2 * (len(_PHRASE_WORDS) + 1) + 2
+FEATURE_COUNT = _KINDS**2 + len(_LENGTH_RANGES) + 2 * (len(_PHRASE_WORDS) + 1) + 3
 
 
 def form_features(texts: pa.Array) -> np.ndarray:
-    """A row of `FEATURE_COUNT` numbers of about 0 to 1 for each whole UTF-8 text."""
-    characters = Characters.decode(texts)
+    """A row of `FEATURE_COUNT` numbers of about 0 to 1 for each whole UTF-8 text.
+
+    A very long text gets the mean over all its sections, weighted by their length.
+    """
+    totals, lengths = np.zeros((len(texts), FEATURE_COUNT)), np.zeros((len(texts), 1))
+    for rows, section in sections(texts):
+        length = np.diff(section.bounds)[:, None]
+        totals[rows] += length * _describe(section, len(rows))
+        lengths[rows] += length
+    return totals / lengths
+
+
+def _describe(characters: Characters, texts: int) -> np.ndarray:
     kinds = _kind_table().take(characters.codes)
     hasher = SpanHasher(characters.codes)
     starts, ends = runs(kinds > _LINE_END)
     owners = characters.owners(starts)
-    words = np.bincount(owners, minlength=len(texts))
+    words = np.bincount(owners, minlength=texts)
 
     def shares(owner: np.ndarray, kind: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(owner * width + kind, minlength=len(texts) * width).reshape(-1, width)
+        counts = np.bincount(owner * width + kind, minlength=texts * width).reshape(-1, width)
         # The root keeps rare kinds from vanishing beside letters.
         return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))
 
-    every_owner = np.repeat(np.arange(len(texts)), np.diff(characters.bounds))
+    every_owner = np.repeat(np.arange(texts), np.diff(characters.bounds))
     length_range = np.searchsorted(_LENGTH_RANGES, ends - starts, "right") - 1
     features = [
         shares(every_owner, kinds * _KINDS + np.roll(kinds, -1), _KINDS**2),
@@ -42,13 +53,16 @@ def form_features(texts: pa.Array) -> np.ndarray:
         last = np.arange(size - 1, len(owners))
         last = last[owners[last] == owners[last - size + 1]]
         phrases = hasher(starts[last - size + 1], ends[last])
-        features += _repetition(phrases, owners[last], len(texts))
+        features += _repetition(phrases, owners[last], texts)
+        if size == 1:
+            doubled = (phrases[1:] == phrases[:-1]) & (owners[1:] == owners[:-1])
+            features.append(np.sqrt(np.bincount(owners[1:], doubled, texts) / words.clip(1)))
 
     in_line = kinds != _LINE_END
     in_line[characters.bounds[:-1]] = in_line[characters.bounds[1:] - 1] = False
     line_starts, line_ends = runs(in_line)
     lines = hasher(line_starts, line_ends)
-    features += _repetition(lines, characters.owners(line_starts), len(texts))
+    features += _repetition(lines, characters.owners(line_starts), texts)
     return np.column_stack(features)
 
 

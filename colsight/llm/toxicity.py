@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.llm.batches import map_texts, offsets_of, resize, run_bounds, slices_by_size, utf8
-from colsight.llm.characters import SPACE, Characters, SpanHasher, runs
+from colsight.llm.characters import SPACE, Characters, SpanHasher, runs, sections
 from colsight.llm.factorization import FactorizationMachine, SparseRows
 from colsight.llm.sampling import labelled_texts
 from colsight.tasks import Batches, map_batches
@@ -39,9 +39,9 @@ class Terms(NamedTuple):
     words: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Terms":
+    def of(cls, texts: Characters) -> "Terms":
         """Hash the words, which are runs of letters and digits in lower case, and their stems."""
-        characters = Characters.decode(texts).folded(keep_digits=True)
+        characters = texts.folded(keep_digits=True)
         hasher = SpanHasher(characters.codes)
         starts, ends = runs(characters.codes != SPACE)
         word_owners = characters.owners(starts)
@@ -52,7 +52,8 @@ class Terms(NamedTuple):
             owners.append(word_owners[long_enough])
             hashes.append(hasher(starts[long_enough], starts[long_enough] + length))
         shortened = (np.concatenate(hashes) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-        return cls(np.concatenate(owners), shortened, np.bincount(word_owners, None, len(texts)))
+        words = np.bincount(word_owners, minlength=len(texts.bounds) - 1)
+        return cls(np.concatenate(owners), shortened, words)
 
 
 @dataclass(frozen=True)
@@ -63,14 +64,17 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> SparseRows:
         """A row per text. A term's value rises with its count and falls with the text's length."""
-        terms = Terms.of(texts)
-        likely = np.flatnonzero(self._filter[terms.hashes >> (_HASH_BITS - _FILTER_BITS)])
-        columns = np.searchsorted(self.hashes[:-1], terms.hashes[likely])
-        known = self.hashes[columns] == terms.hashes[likely]
-        entries = terms.owners[likely[known]] << 32 | columns[known]
-        entries, counts = np.unique(entries, return_counts=True)
+        found, words = [], np.zeros(len(texts))
+        for rows, section in sections(texts):
+            terms = Terms.of(section)
+            likely = np.flatnonzero(self._filter[terms.hashes >> (_HASH_BITS - _FILTER_BITS)])
+            columns = np.searchsorted(self.hashes[:-1], terms.hashes[likely])
+            known = self.hashes[columns] == terms.hashes[likely]
+            found.append(rows[terms.owners[likely[known]]] << 32 | columns[known])
+            words[rows] += terms.words
+        entries, counts = np.unique(np.concatenate(found), return_counts=True)
         owners, columns = np.divmod(entries, 2**32)
-        values = np.sqrt(counts) / (1 + terms.words[owners] / _USUAL_WORDS) ** 0.25
+        values = np.sqrt(counts) / (1 + words[owners] / _USUAL_WORDS) ** 0.25
         return SparseRows(np.searchsorted(owners, np.arange(len(texts) + 1)), columns, values)
 
     @cached_property
@@ -121,7 +125,7 @@ def fit_toxicity_model(
     labelled rows, every text scores 0.5.
     """
     flags = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic"))
-    sample = labelled_texts(docs, flags, "toxic", rows_per_class)
+    sample, _ = labelled_texts(docs, flags, "toxic", rows_per_class)
     sample = sample.select("label", utf8("text").alias("text"))
     terms = _choose_terms(sample, telling_terms, common_terms)
     vocabulary = Vocabulary(terms["term"].to_numpy())
@@ -161,11 +165,14 @@ def _count_terms(batches: Batches) -> Batches:
     """For the terms of each few megabytes: how many texts, and how many toxic ones, hold them."""
     for batch in resize(batches, "text", _COUNTING_BYTES):
         labels, found = batch["label"].to_numpy(), []
-        for rows in slices_by_size(batch["text"]):
-            terms = Terms.of(batch["text"][rows])
-            pairs = np.sort(terms.owners << _HASH_BITS | terms.hashes)
-            owners, hashes = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**_HASH_BITS)
-            found.append(hashes << 1 | labels[rows][owners])
+        for part in slices_by_size(batch["text"]):
+            pairs = np.empty(0, np.int64)
+            for rows, section in sections(batch["text"][part]):
+                terms = Terms.of(section)
+                pairs = np.sort(np.append(pairs, rows[terms.owners] << _HASH_BITS | terms.hashes))
+                pairs = pairs[run_bounds(pairs)[:-1]]
+            owners, hashes = np.divmod(pairs, 2**_HASH_BITS)
+            found.append(hashes << 1 | labels[part][owners])
         marked = np.sort(np.concatenate(found))
         bounds = run_bounds(marked >> 1)
         counts = {"texts": np.diff(bounds), "toxic": np.diff(offsets_of(marked & 1)[bounds])}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colsight.llm import language, quality
-from colsight.llm.characters import Characters, SpanHasher
+from colsight.llm.characters import Characters, SpanHasher, sections
 from colsight.llm.factorization import FactorizationMachine, SparseRows
 from colsight.llm.sampling import labelled_texts, sample_classes
 from colsight.llm.text_form import form_features
@@ -65,16 +65,15 @@ def test_language_is_undetermined_without_letters_and_judged_on_the_whole_text(
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(3,)]
 
 
-def test_ngrams_are_those_of_each_padded_word_however_the_text_is_sliced(monkeypatch):
+def test_ngrams_are_those_of_each_padded_word():
     texts = ["Ab, c", "", "déf ab"]
     padded = [[f" {word} " for word in text.lower().replace(",", "").split()] for text in texts]
     expected = [
         [word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)]
         for words in padded
     ]
-    monkeypatch.setattr(language, "SLICE_BYTES", 2)
     found = [[] for _ in texts]
-    for buckets, bounds in language.hashed_ngrams(Characters.decode(as_utf8(texts)).folded(), 30):
+    for buckets, bounds in language.hashed_ngrams(Characters.decode(as_utf8(texts).tolist()), 30):
         for row, start, end in zip(found, bounds, bounds[1:]):
             row.extend(buckets[start:end])
     for buckets, ngrams in zip(found, expected):
@@ -136,8 +135,19 @@ def test_features_of_a_text_do_not_depend_on_its_neighbors():
     assert (form_features(as_utf8(texts)) == alone).all()
 
 
+def test_sections_cover_long_texts_without_breaking_words_or_characters():
+    texts = [LONG_TEXT, "", "中" * 300_000, "short"]
+    parts = [[] for _ in texts]
+    for rows, (codes, bounds) in sections(as_utf8(texts)):
+        assert np.diff(bounds).max() < 270_000
+        for row, start, end in zip(rows, bounds, bounds[1:]):
+            parts[row].append(codes[start + 1 : end - 1].tobytes().decode("utf-32-le"))
+    assert list(map("".join, parts)) == texts
+    assert [word for part in parts[0] for word in part.split()] == LONG_TEXT.split()
+
+
 def test_equal_spans_hash_alike_wherever_they_stand():
-    hasher = SpanHasher(Characters.decode(as_utf8(["abc xabc acb", "z" * 10**6 + "abc"])).codes)
+    hasher = SpanHasher(Characters.decode([b"abc xabc acb", b"z" * 10**6 + b"abc"]).codes)
     starts = np.array([1, 6, 10**6 + 15, 10])
     first, second, far, other = hasher(starts, starts + 3)
     assert first == second == far != other
@@ -179,4 +189,4 @@ def test_samples_are_bounded_by_class_even_when_one_id_has_many_texts(spark):
     sample, sizes = sample_classes(rows, "rare", 100, F.col("text"))
     drawn = dict(rows_of(sample.groupBy("rare").count()))
     assert sizes == {0: 2991, 1: 9} and drawn[1] == 9 and 60 < drawn[0] < 140
-    assert 60 < labelled_texts(rows, rows.where("rare = 1"), "rare", 100).count() < 140
+    assert 60 < labelled_texts(rows, rows.where("rare = 1"), "rare", 100)[0].count() < 140

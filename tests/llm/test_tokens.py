@@ -153,7 +153,7 @@ def test_windows_tile_any_lengths(seed):
     capacity, padding = rng.choice([1, 7, 64]), rng.choice([0, 0.02, 0.3])
     lengths = [rng.randint(1, rng.choice([3, 50, 200])) for _ in range(rng.randint(1, 80))]
     windows = packing.plan_windows(lengths, capacity, padding)
-    assert all(0 < sum(length for length, _ in spans) == load <= capacity for load, spans in windows)
+    assert all(0 < sum(size for size, _ in spans) == load <= capacity for load, spans in windows)
     covered = [at + n for window in windows for length, at in window.spans for n in range(length)]
     assert sorted(covered) == list(range(sum(lengths)))
     assert (len(windows) - 1) * capacity * (1 - padding) < sum(lengths)
