@@ -20,6 +20,7 @@ from colsight.workspace import Measured, measure, save
 # The root of the splitting tree holds a count for every source.
 MAX_SOURCES = 10_000
 _BLOCK = ["source_rank", "block"]
+_KEY = ["source_key", "key"]
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,6 +30,7 @@ class Mix:
 
     docs: DataFrame
     sizes: DataFrame
+    repeated: Measured
     sources: Measured
     placements: Measured
     shards: int
@@ -46,7 +48,8 @@ class Mix:
         """The drawn rows with all their columns: one partition per shard, in shuffled order."""
         has_words = F.col("text").rlike(_WORD).alias("has_words")
         rows = self.docs.select(F.struct("*").alias("row"), *_keys(self.seed), has_words)
-        drawn = self._placed(rows, F.col("has_words")).selectExpr("row", "key", "inline(draws)")
+        placed = self._placed(_tell_apart(rows, self.repeated), F.col("has_words"))
+        drawn = placed.selectExpr("row", "key", "inline(draws)")
         shards = drawn.repartitionById(self.shards, F.col("shard").cast("int"))
         return shards.sortWithinPartitions(F.xxhash64("key", "epoch")).select("row.*")
 
@@ -79,11 +82,13 @@ def plan_mix(
 
     Documents stay whole, and those of one source are drawn equally often, give or take one. A
     source misses its target by at most half of the smallest document that its last blocks omit.
-    Null and empty texts have size 0 and are never drawn. Rows that agree in `doc_id`, `text` and
-    `source` all count and are drawn together. Ties go by hash, so the same rows and `seed` give
-    the same mix under any partitioning. Other columns are carried along; no rows give no rows.
+    Null and empty texts have size 0 and are never drawn. Repeated rows, and rows with a null id,
+    are documents like any other. Ties go by hash, so the same rows and `seed` give the same mix
+    under any partitioning. Other columns are carried along, and no rows give no rows.
     """
     sizes = save(docs.select("doc_id", "source", *_keys(seed), word_count("text").alias("size")))
+    repeated = measure(sizes.groupBy(*_KEY).count().where("count > 1").select(*_KEY))
+    sizes = _tell_apart(sizes, repeated)
     totals = sizes.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
     totals = measure(totals, words=F.sum("source_size"))
     if totals.rows > MAX_SOURCES:
@@ -104,7 +109,7 @@ def plan_mix(
     trimmed = dealt.join(left_out, ["source_rank", "turn"], "left")
     draw = F.struct("epoch", "shard", F.coalesce("left_out", F.array()).alias("left_out"))
     placements = trimmed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(draw)).alias("draws"))
-    return Mix(docs, sizes, sources, measure(placements, as_table=True), shards, seed)
+    return Mix(docs, sizes, repeated, sources, measure(placements, as_table=True), shards, seed)
 
 
 def _keys(seed: int) -> list[Column]:
@@ -113,6 +118,17 @@ def _keys(seed: int) -> list[Column]:
     return [source_key.alias("source_key"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")]
 
 
+def _tell_apart(rows: DataFrame, repeated: Measured) -> DataFrame:
+    """Give each copy of a repeated row a key of its own, so that the copies spread over blocks."""
+    if not repeated.rows:
+        return rows
+    copies = lookup_join(rows, repeated, _KEY, "semi")
+    stored = save(copies.withColumn("arrival", F.monotonically_increasing_id()))
+    numbered = with_totals_before(stored, ["arrival"], _KEY, copy=F.lit(1))
+    rekeyed = numbered.withColumn("key", F.xxhash64("key", "copy")).select(*rows.columns)
+    return lookup_join(rows, repeated, _KEY, "anti").unionByName(rekeyed)
+
+
 def _in_blocks(rows: DataFrame, sources: Measured) -> DataFrame:
     return lookup_join(rows, sources, ["source_key"]).withColumn("block", F.pmod("key", "blocks"))
 
@@ -129,9 +145,10 @@ def _targets(totals: DataFrame, weight: Column, budget: float, max_epochs: int)
         F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"),
         (F.col("source_size") * max_epochs).alias("cap"),
     )
-    order = [F.try_divide("cap", "weight").asc_nulls_last(), "source_rank"]
-    rest = Window.orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    level = F.try_divide(budget - sum_before("cap", order), F.sum("weight").over(rest))
+    order = [F.try_divide("cap", "weight"), F.col("source_rank")]
+    rest = F.sum("weight").over(Window.orderBy(*(key.desc_nulls_first() for key in order)))
+    earlier = sum_before("cap", [key.asc_nulls_last() for key in order])
+    level = F.try_divide(budget - earlier, rest)
     true_level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
     target = F.least("cap", true_level * F.col("weight")).alias("target")
     levelled = weighted.withColumn("level", level)
@@ -141,8 +158,8 @@ def _targets(totals: DataFrame, weight: Column, budget: float, max_epochs: int)
 def _draw_blocks(members: DataFrame, seed: int) -> DataFrame:
     """Each source's blocks by `turn` until its target is met.
 
-    The block that crosses the target has the `gap` that remains to be filled. So have enough blocks
-    after it to fill that gap on their own, in case it consists of one very long document.
+    The block that crosses the target is marked with the `gap` that remains. It may consist of one
+    very long document, so enough further blocks to fill the gap without it are marked too.
     """
     blocks = members.groupBy(*_BLOCK, "source_size", "target").agg(F.sum("size").alias("words"))
     epochs = F.expr("sequence(0, greatest(ceil(target / source_size), 1) - 1)")
@@ -171,7 +188,7 @@ def _left_out(members: DataFrame, drawn: DataFrame, block_words: int) -> DataFra
     unit = f"struct(10 * size < least(source_size, {block_words}) AS is_short, turn, key, size)"
     listed = units.agg(F.sum("size").alias("size")).groupBy(*source)
     listed = listed.agg(F.expr(f"sort_array(collect_list({unit})) AS units"))
-    # `flips` holds the places at which taking turns to passing over or back, which are few.
+    # The fold notes only the few places at which it flips between taking and passing over.
     passed_over = """aggregate(
         units,
         struct(gap, 0 AS place, CAST(array() AS array<int>) AS flips),

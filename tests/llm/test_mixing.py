@@ -90,6 +90,13 @@ def test_the_mix_does_not_depend_on_row_order_or_partitioning(spark, rows, mix):
         assert rows_of(again.documents()) == rows_of(mix.documents())
 
 
+def test_copies_of_one_row_are_drawn_one_by_one_and_spread_over_shards(spark):
+    docs = documents(spark, [(7, "five words in each copy", "only")] * 900, ", source string")
+    mixed = plan_mix(docs, F.lit(1), share=0.5, block_words=50, shard_blocks=9).documents()
+    by_shard = Counter(rows_of(mixed.select(F.spark_partition_id())))
+    assert by_shard.total() == 450 and max(by_shard.values()) < 150
+
+
 def test_a_source_without_weight_gives_nothing_and_the_rest_stop_at_their_cap(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c d e", "other")], ", source string")
     weight = F.when(F.col("source") == "wanted", 1)
