@@ -51,7 +51,7 @@ def write_tokens(
     """Encode the whole `text` of every row and write the ids to a new corpus folder.
 
     A null or empty text is just the end id. Null ids come first; rows with the same `doc_id` are
-    all written, in the byte order of their ids. Other columns are ignored. Blocks hold whole
+    all written, ordered by a hash of their ids. Other columns are ignored. Blocks hold whole
     documents, so a very long one makes its block longer. No rows give a corpus without blocks.
     """
     spark = docs.sparkSession
@@ -67,7 +67,10 @@ def write_tokens(
         np.add.at(counts, from_binary(batch["ids"], encoder.dtype)[0], 1)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    encoded = measure(map_batches(texts, encode, "doc_id bigint, ids binary"), as_table=True)
+    # With these further keys, a shard can end anywhere within a run of equal or null ids.
+    ties = {"content": F.xxhash64("ids"), "arrival": F.monotonically_increasing_id()}
+    tokenized = map_batches(texts, encode, "doc_id bigint, ids binary")
+    encoded = measure(tokenized.withColumns(ties), as_table=True)
     counts = sum_counts(encoded.frame.select("ids"), count, (encoder.id_count,))
     table = FrequencyTable.from_counts(counts)
 
@@ -92,9 +95,8 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist(written)
 
     shards = max(1, math.ceil(encoded.size / (width * shard_tokens)))
-    # The second key lets a range end inside a run of equal ids without sampling whole documents.
-    ranged = encoded.frame.repartitionByRange(shards, "doc_id", F.substring("ids", 1, 32))
-    ordered = ranged.sortWithinPartitions("doc_id", "ids")
+    ranged = encoded.frame.repartitionByRange(shards, "doc_id", *ties)
+    ordered = ranged.sortWithinPartitions("doc_id", *ties).drop(*ties)
     blocks = save(map_batches(ordered, write_shard, _BLOCKS))
     checkpoints = with_totals_before(blocks, ["shard", "byte_offset"], start=F.col("n_tokens"))
     checkpoints.write.parquet(f"{folder}/checkpoints")
