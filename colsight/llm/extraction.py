@@ -18,6 +18,7 @@ THRESHOLD = 0.4
 _PUNCTUATION = ".,;:!?。，、"
 _MOST_LINKED = 0.7
 _ROLE_WEIGHTS = {Role.UNMARKED: 1, Role.MAIN: 8, Role.ARTICLE: 64}
+_HEADLINE_WEIGHT = 8
 # The share of a container's score that reaches the container around it, and those within it.
 _OUTWARD, _INWARD = 0.33, 0.66
 
@@ -47,38 +48,30 @@ def main_text(markup: Column | str = "html", threshold: float = THRESHOLD) -> Co
 
 def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     """The texts of a page's content blocks, in page order."""
-    by_path = defaultdict(list)
-    for block in page.blocks:
-        by_path[block.element.path].append(block)
-    menus = {path for path, blocks in by_path.items() if _mostly_links(blocks)}
-    for path in menus:
-        by_path[path] = [block for block in by_path[path] if not _mostly_links([block])]
-    scores = {path: path_score(blocks) for path, blocks in by_path.items()}
-
-    pooled = [0.0] * len(page.parents)
-    floors = dict.fromkeys(by_path, 0.0)
-    for path, blocks in by_path.items():
-        length = sum(len(block.text) for block in blocks)
-        for block in blocks:
-            pooled[block.element.container] += scores[path] * len(block.text) / length
+    menus = {path for path, blocks in _by_path(page.blocks).items() if _mostly_links(blocks)}
+    blocks = [b for b in page.blocks if not (b.element.path in menus and _mostly_links([b]))]
+    headline = next((block for block in blocks if block.element.tag == "h1"), None)
+
+    pooled, floors = [0.0] * len(page.parents), defaultdict(float)
+    for path, members in _by_path(blocks).items():
+        score, length = path_score(members), sum(len(block.text) for block in members)
+        for block in members:
+            pooled[block.element.container] += score * len(block.text) / length
         # Where every paragraph has a wrapper of its own, the path is all that ties them together.
-        if len({block.element.container for block in blocks}) == len(blocks):
-            floors[path] = scores[path]
+        if len({block.element.container for block in members}) == len(members):
+            floors[path] = score
+    if headline:
+        pooled[headline.element.container] *= _HEADLINE_WEIGHT
     smoothed = _smooth(page, pooled)
 
-    rated = [
-        (max(smoothed[block.element.container], floors[block.element.path]), block.text)
-        for block in page.blocks
-        if not (block.element.path in menus and _mostly_links([block]))
-    ]
-    best = max((score for score, _ in rated), default=0)
-    return [text for score, text in rated if score >= threshold * best]
+    scores = [max(smoothed[b.element.container], floors[b.element.path]) for b in blocks]
+    least = threshold * max(scores, default=0)
+    # A headline often stands beside the article's container rather than in it.
+    return [b.text for b, score in zip(blocks, scores) if score * (1 + (b is headline)) >= least]
 
 
 def path_score(blocks: list[Block]) -> float:
     """Fuse a path's length of unlinked text, its text and punctuation per block, and its role."""
-    if not blocks:
-        return 0.0
     text = "".join(block.text for block in blocks)
     length = len(text) - sum(block.linked for block in blocks)
     text_ratio = length / len(blocks)
@@ -87,6 +80,13 @@ def path_score(blocks: list[Block]) -> float:
     return weight * length * math.sqrt(text_ratio * (punctuation_ratio + 1))
 
 
+def _by_path(blocks: list[Block]) -> dict[int, list[Block]]:
+    paths = defaultdict(list)
+    for block in blocks:
+        paths[block.element.path].append(block)
+    return paths
+
+
 def _mostly_links(blocks: list[Block]) -> bool:
     """Whether blocks look like a menu. A headline may link to its own article."""
     linked = sum(block.linked for block in blocks if block.element.tag != "h1")

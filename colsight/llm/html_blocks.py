@@ -42,6 +42,11 @@ _FURNITURE_WORDS = _words(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget"
 )
+# A name of only these words, such as `content-sidebar-wrap`, may be that of the whole layout.
+_LAYOUT_WORDS = _words(
+    "ads and container content enabled fixed footer header layout left main menu nav page right "
+    "sidebar site sticky with wrap wrapper"
+)
 # Beginnings of class names that describe a state or a topic, as in `has-sidebar`.
 _MODIFIERS = ("has-", "is-", "no-", "with-", "category-", "tag-")
 
@@ -59,10 +64,14 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Role(IntEnum):
-    """What the tags and names along a path say that it is for."""
+    """What the tags and names along a path say that it is for.
+
+    A wrapper is furniture unless an article or main element lies within it; some sites put the
+    whole page in a form.
+    """
 
     FURNITURE = 0
-    FORM = 1
+    WRAPPER = 1
     UNMARKED = 2
     MAIN = 3
     ARTICLE = 4
@@ -153,7 +162,8 @@ class Page:
         if tag in _CONTAINERS:
             container = len(self.parents)
             self.parents.append(parent)
-        if tag == "h1" and parent.tag == "header" and self._stack[-2].role == Role.ARTICLE:
+        # The headline belongs to the article even where it stands in the article's own header.
+        if tag == "h1" and role < Role.UNMARKED and self._stack[-2].role == Role.ARTICLE:
             role = Role.ARTICLE
         self._stack.append(Element(tag, path, container, _inner_role(role, marked)))
         self._open_tags[tag] += 1
@@ -181,7 +191,6 @@ def _inner_role(outer: Role, marked: Role) -> Role:
     """The role of an element that is marked as one thing and lies within another."""
     if marked == Role.UNMARKED or outer == Role.FURNITURE:
         return outer
-    # Some sites wrap the whole page in a form, so an article may stand within one.
     return marked if marked < Role.UNMARKED else max(outer, marked)
 
 
@@ -197,10 +206,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         role = Role.UNMARKED
     elif tag == "main" or values.get("role") == "main":
         role = Role.MAIN
-    elif tag in _FURNITURE or hidden or words & _FURNITURE_WORDS:
+    elif tag in _FURNITURE or hidden:
         role = Role.FURNITURE
+    elif words & _FURNITURE_WORDS:
+        is_layout = tag in _CONTAINERS and len(words) > 1 and words <= _LAYOUT_WORDS
+        role = Role.WRAPPER if is_layout else Role.FURNITURE
     elif tag == "article" or values.get("itemprop") == "articleBody":
         role = Role.ARTICLE
     else:
-        role = Role.FORM if tag == "form" else Role.UNMARKED
+        role = Role.WRAPPER if tag == "form" else Role.UNMARKED
     return " ".join(names) if tag in _CONTAINERS else "", role

@@ -32,6 +32,18 @@ def test_paragraphs_in_wrappers_of_their_own_stay_together():
     assert extract(f"<div>Log in</div><div>{wrapped}</div>") == f"{FIRST * 5} No. {THIRD}"
 
 
+def test_the_headline_tells_an_unmarked_article_from_as_many_unmarked_remarks():
+    remarks = f'<div class="c3"><b>someone</b><p>{REMARK}</p></div>' * 3
+    page = f"<div class=c1><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div class=c2>{remarks}</div>"
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
+def test_a_headline_beside_the_text_and_a_layout_named_after_its_sidebar():
+    page = f"""<div class="content-sidebar-wrap"><main><div><h1>Title</h1></div>
+        <div><p>{FIRST}<p>{SECOND}</div></main><div class="sidebar"><article>{THIRD}</div></div>"""
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
 def test_a_table_layout_keeps_its_longest_cell():
     page = f"<table><tr><td>{MENU}<td><h2>Title</h2><p>{FIRST}<p>{SECOND}<td><p>Buy now</table>"
     assert extract(page) == f"Title {FIRST} {SECOND}"
