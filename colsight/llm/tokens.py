@@ -1,22 +1,25 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded once per worker."""
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from colsight.llm.batches import from_binary, slices_by_size, to_binary
+from colsight.llm.batches import from_binary, offsets_of, slices_by_size, to_binary
+from colsight.llm.characters import SpanHasher
 
-# A worker remembers at most so many words of at most so many bytes: about 100 MB.
-REMEMBERED_WORDS = 650_000
-LONGEST_REMEMBERED = 40
-_SLICE_BYTES = 2 * 1024 * 1024
-_WORDS_PER_CALL = 1000
+# A worker remembers at most so many bytes of words and their ids, in a table of 16 MB more.
+REMEMBERED_BYTES = 24 * 1024 * 1024
+_SLOT_BITS = 22
+_SLICE_BYTES = 1024 * 1024
+_BYTES_PER_CALL = 16 * 1024
 
 _BYTES = np.arange(256)
 _IS_BREAK = np.isin(_BYTES, list(b" \n.,"))
@@ -43,7 +46,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text, as the bytes of an array of `dtype`."""
         slices = slices_by_size(texts, _SLICE_BYTES)
-        return pa.concat_arrays([self._encode_slice(texts[rows]) for rows in slices])
+        ids = pa.concat_arrays([self._encode_slice(texts[rows]) for rows in slices])
+        # Otherwise Arrow's allocator holds on to every copy that the word memory has outgrown.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         memory = _word_memory(self._definition.value, self.dtype)
@@ -54,7 +60,7 @@ class Encoder:
             is_edge[word_breaks(content)] = True
         edges = np.flatnonzero(is_edge)
         words = to_binary(content, edges).dictionary_encode()
-        encoded = memory.encode(words.dictionary.to_pylist()).take(words.indices)
+        encoded = memory.encode(words.dictionary).take(words.indices)
         ids, word_bounds = from_binary(encoded, self.dtype)
         ends = word_bounds[np.searchsorted(edges, bounds)]
         return to_binary(np.insert(ids, ends[1:], self.end_id), ends + np.arange(len(ends)))
@@ -72,31 +78,60 @@ def word_breaks(content: np.ndarray) -> np.ndarray:
 
 
 class _WordMemory:
-    """A tokenizer with the ids of the words that it saw first, which include the common ones."""
+    """A tokenizer with the ids of the words that it saw first, which include the common ones.
+
+    Each slot of a hash table holds the place of one word, or 0 for the empty word.
+    """
 
     def __init__(self, definition: str, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._words = self._ids = pa.array([b""])
         self.splits_at_words = _splits_at_words(self._tokenizer)
-
-    def encode(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, self._dtype).tobytes()
-                if len(words[place]) <= LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
-            if len(self._known) > REMEMBERED_WORDS:
-                for _ in range(len(self._known) // 4):
-                    self._known.popitem()
-        return pa.array(encoded, pa.binary())
+        self._separators = [
+            (token.content.encode(), number)
+            for number, token in self._tokenizer.get_added_tokens_decoder().items()
+            if self.splits_at_words and token.special and not token.lstrip and not token.normalized
+        ]
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        content, bounds = from_binary(words, np.uint8)
+        slots = SpanHasher(content)(bounds[:-1], bounds[1:]).view(np.int64) % 2**_SLOT_BITS
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        vacant = new[places[new] == 0]
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *self._tokenize(words.take(new))])
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        self._slots[slots[vacant]] = places[vacant]
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._slots[self._slots >= kept] = 0
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Many words cost less in one text, in which a special token keeps them apart."""
+        for rows in slices_by_size(words, _BYTES_PER_CALL):
+            texts = words[rows].to_pylist()
+            if self._separators:
+                separator, number = self._separators[-1]
+                ids = self._ids_of(separator.join(texts))
+                cuts = np.flatnonzero(ids == number)
+                if len(cuts) == len(texts) - 1:
+                    lengths = np.diff(cuts, prepend=-1, append=len(ids)) - 1
+                    yield to_binary(np.delete(ids, cuts), offsets_of(lengths))
+                    continue
+            yield pa.array([self._ids_of(text).tobytes() for text in texts], pa.binary())
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        decoded = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.array(encoding.ids, self._dtype)
 
 
 @lru_cache(maxsize=1)

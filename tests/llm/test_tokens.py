@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, pre_tokenizers
+from xxhash import xxh64_intdigest
 
 from colsight.llm import packing, token_files, tokens
 from colsight.llm.batches import resize
@@ -40,13 +41,16 @@ def rows():
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+    small_limits = {"REMEMBERED_BYTES": 20_000, "_SLICE_BYTES": 9000, "_BYTES_PER_CALL": 300}
+    for limit, size in small_limits.items():
+        monkeypatch.setattr(tokens, limit, size)
     rng = random.Random(2)
     pieces = [*"   \n\n\t.,'sdAΣé7!\xa0\x85  　́\x1f中", "<|endoftext|>", "'ll"]
     texts = [*AWKWARD_TEXTS, *("".join(rng.choices(pieces, k=n % 30)) for n in range(3000))]
     encoder = tokens.Encoder(spark, tokenizer_file(name), END)
     encoded = encoder.encode(pa.array([(text or "").encode() for text in texts]))
     assert encoded.to_pylist() == [plain_ids(name, text, "<u2") for text in texts]
+    assert encoder.encode(pa.array([b""])).to_pylist() == [plain_ids(name, "", "<u2")]
 
 
 def test_a_tokenizer_that_merges_across_words_is_given_whole_texts(spark, tmp_path):
@@ -78,7 +82,8 @@ def test_token_files_return_every_document_in_id_order(spark, rows, tmp_path):
     assert len(list((tmp_path / "corpus").glob("*.rans"))) > 2
 
     def order(row: tuple) -> tuple:
-        return row[0] is not None, row[0], plain_ids(WORDS, row[1], "<u2")
+        as_signed = xxh64_intdigest(plain_ids(WORDS, row[1], "<u2"), 42) ^ 2**63
+        return row[0] is not None, row[0], as_signed
 
     expected, start = [], 0
     for doc_id, text in sorted(rows, key=order):
