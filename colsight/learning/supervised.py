@@ -14,7 +14,7 @@ from colsight.learning.classifier import Classifier
 from colsight.learning.features import column_traits, with_name_traits, with_value_traits
 from colsight.operators.cells import BY_NAME
 from colsight.operators.joins import lookup_join
-from colsight.operators.ranking import number_rows
+from colsight.operators.ranking import with_totals_before
 from colsight.workspace import Measured, checkpoint, measure
 
 HOLD_OUT_EVERY = 5
@@ -96,7 +96,9 @@ def doubtful_labels(values: DataFrame, truth: DataFrame, folds: int = FOLDS) ->
         "best.label AS suggested_label",
         "best.probability - label_probability AS suspicion",
     )
-    ranked = number_rows(checkpoint(doubted).orderBy(F.desc("suspicion"), "line_no"), "rank")
+    order = [F.desc("suspicion"), "line_no"]
+    counted = with_totals_before(checkpoint(doubted), order, rank=F.lit(1))
+    ranked = counted.withColumn("rank", F.col("rank") + 1)
     return ranked.select("rank", *doubted.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.operators.joins import lookup_join
-from colsight.workspace import checkpoint, save
+from colsight.workspace import save
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -30,24 +30,8 @@ def top_k(
     return first_rows(frame, keys)
 
 
-def number_rows(frame: DataFrame, name: str, run: Column | None = None) -> DataFrame:
-    """Number the rows from 1 in the order in which they are read.
-
-    `run` identifies stretches of consecutive rows and sorts them, such as the path of an unsplit
-    file. It defaults to the partition, which suits a sorted frame. Only one row per run goes
-    through the running total.
-    """
-    run = F.spark_partition_id() if run is None else run
-    rows = checkpoint(frame.withColumns({"_run": run, "_id": F.monotonically_increasing_id()}))
-    runs = rows.groupBy("_run").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    last_number = F.sum("size").over(Window.orderBy("_run"))
-    offsets = runs.select("_run", (last_number - F.col("last_id")).alias("_offset"))
-    numbered = lookup_join(rows, offsets, ["_run"]).withColumn(name, F.expr("_id + _offset"))
-    return numbered.drop("_run", "_id", "_offset")
-
-
 def with_totals_before(
-    frame: DataFrame, order: Sequence[str], within: Sequence[str] = (), **weights: Column
+    frame: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **weights: Column
 ) -> DataFrame:
     """Add a column for each of `weights`: its sum over the rows that come earlier in `order`.
 

@@ -1,4 +1,4 @@
-"""Finding where records end in a split of tab-separated text whose quoted fields may span lines.
+"""Finding where records end in a split of delimited text whose quoted fields may span lines.
 
 A line either keeps the state of being inside quotes, flips it, or sets it whatever it was. So does
 a whole split, which is why splits can be summarised independently and chained afterwards.
@@ -14,12 +14,6 @@ import pyarrow.compute as pc
 
 from colsight.sources.text_files import Lines, Split, cut, without_breaks
 
-_QUOTED = r'(?:[^"\\]|\\.)*'
-_FIELDS = rf'(?:(?:"{_QUOTED}"[^\t]*|[^"\t][^\t]*)?\t)*'
-_OPEN_FROM_OUTSIDE = rf'(?s)\A{_FIELDS}"{_QUOTED}\\?\z'
-_OPEN_FROM_INSIDE = rf'(?s)\A(?:{_QUOTED}"[^\t]*\t{_FIELDS}")?{_QUOTED}\\?\z'
-_HAS_CLOSING_QUOTE = rf'(?s)\A{_QUOTED}"'
-
 
 class Summary(NamedTuple):
     """What other splits need to know about a split.
@@ -34,68 +28,84 @@ class Summary(NamedTuple):
     has_text: bool
 
 
-def summarize(split: Split) -> Summary:
-    """Read a split once, without knowing the state in which it starts."""
-    states, last_quote, has_text = (False, True), -1, False
-    for lines in map(_without_mark, split.own_lines()):
-        states = tuple(bool(ends[-1]) for ends in _states(lines, states))
-        last_quote = max(last_quote, _last_closing(lines))
-        has_text = has_text or len(_records(lines.content, lines.bounds)) > 0
-    return Summary(*states, last_quote, has_text)
-
+class Dialect:
+    """A way to quote fields, as patterns for what lies `within` quotes and what may come `after`.
 
-def read_records(split: Split, inside: bool, last_quote: int | None) -> Iterator[pa.Array]:
-    """The non-empty records that begin in a split, which may start `inside` quotes.
-
-    The last record is followed beyond the split. A quote that nothing closes is a stray one, and
-    its record ends with its line; `last_quote`, taken over the whole file, tells which these are.
-    If it is None, a second reader looks ahead for closing quotes, only as far as needed.
+    With `returns_break`, a lone carriage return ends a line too.
     """
-    closings = map(_last_closing, split.lines()) if last_quote is None else iter([last_quote])
-    unfinished, is_foreign, closing = [], inside, -1
-    for lines in map(_without_mark, split.lines()):
-        (is_open,) = _states(lines, (inside,))
-        positions = lines.position + lines.bounds
-        while closing < positions[is_open].max(initial=-1):
-            if (further := next(closings, None)) is None:
-                break
-            closing = max(closing, further)
-        is_open &= positions <= closing
-        inside, breaks = is_open[-1], np.flatnonzero(~is_open)
-        is_past_end = lines.owned < len(lines.bounds) - 1
-        if len(breaks):
-            ends = lines.bounds[breaks[: np.searchsorted(breaks, lines.owned) + 1]]
-            if any(unfinished):
-                record = b"".join([*unfinished, lines.content[lines.bounds[0] : ends[0]]])
-                yield _records(record, np.array([0, len(record)]))
-            yield _records(lines.content, ends)
-            if is_past_end and breaks[-1] >= lines.owned:
+
+    def __init__(self, separator: str, within: str, after: str, returns_break: bool):
+        fields = f'(?:(?:"{within}"{after}|[^"{separator}][^{separator}]*)?{separator})*'
+        self._opens = rf'(?s)\A{fields}"{within}\\?\z'
+        self._stays_open = rf'(?s)\A(?:{within}"{after}{separator}{fields}")?{within}\\?\z'
+        self._closes = rf'(?s)\A{within}"{after}(?:{separator}|\z)'
+        self._returns_break = returns_break
+
+    def summarize(self, split: Split) -> Summary:
+        """Read a split once, without knowing the state in which it starts."""
+        states, last_quote, has_text = (False, True), -1, False
+        for lines in map(_without_mark, split.own_lines(self._returns_break)):
+            states = tuple(bool(ends[-1]) for ends in self._states(lines, states))
+            last_quote = max(last_quote, self._last_closing(lines))
+            has_text = has_text or len(_non_empty(lines.content, lines.bounds)) > 0
+        return Summary(*states, last_quote, has_text)
+
+    def records(self, split: Split, inside: bool, last_quote: int | None) -> Iterator[pa.Array]:
+        """The non-empty records that begin in a split, which may start `inside` quotes.
+
+        The last record is followed beyond the split. A quote that nothing closes is a stray one,
+        and its record ends with its line; `last_quote`, taken over the whole file, tells which
+        these are. If it is None, a second reader looks ahead, only as far as needed.
+        """
+        ahead = map(self._last_closing, split.lines(self._returns_break))
+        closings = ahead if last_quote is None else iter([last_quote])
+        unfinished, is_foreign, closing = [], inside, -1
+        for lines in map(_without_mark, split.lines(self._returns_break)):
+            (is_open,) = self._states(lines, (inside,))
+            positions = lines.position + lines.bounds
+            while closing < positions[is_open].max(initial=-1):
+                if (further := next(closings, None)) is None:
+                    break
+                closing = max(closing, further)
+            is_open &= positions <= closing
+            inside, breaks = is_open[-1], np.flatnonzero(~is_open)
+            is_past_end = lines.owned < len(lines.bounds) - 1
+            if len(breaks):
+                ends = lines.bounds[breaks[: np.searchsorted(breaks, lines.owned) + 1]]
+                if any(unfinished):
+                    record = b"".join([*unfinished, lines.content[lines.bounds[0] : ends[0]]])
+                    yield _non_empty(record, np.array([0, len(record)]))
+                yield _non_empty(lines.content, ends)
+                if is_past_end and breaks[-1] >= lines.owned:
+                    return
+                unfinished, is_foreign = [lines.content[ends[-1] : lines.bounds[-1]]], False
+            elif not is_foreign:
+                unfinished.append(lines.content[lines.bounds[0] : lines.bounds[-1]])
+            elif is_past_end:
                 return
-            unfinished, is_foreign = [lines.content[ends[-1] : lines.bounds[-1]]], False
-        elif not is_foreign:
-            unfinished.append(lines.content[lines.bounds[0] : lines.bounds[-1]])
-        elif is_past_end:
-            return
 
+    def _states(self, lines: Lines, starts: tuple[bool, ...]) -> list[np.ndarray]:
+        """For each starting state, whether each bound of the lines lies inside quotes."""
+        if b'"' not in lines.content:
+            return [np.full(len(lines.bounds), start) for start in starts]
+        from_outside = np.append(False, _matches(lines, self._opens))
+        from_inside = np.append(False, _matches(lines, self._stays_open))
+        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        last_set = np.maximum.accumulate((from_outside == from_inside) * np.arange(len(flipped)))
+        settled = (from_outside ^ flipped)[last_set]
+        return [np.where(last_set, settled, start) ^ flipped for start in starts]
 
-def _states(lines: Lines, starts: tuple[bool, ...]) -> list[np.ndarray]:
-    """For each starting state, whether each bound of the lines lies inside quotes."""
-    if b'"' not in lines.content:
-        return [np.full(len(lines.bounds), start) for start in starts]
-    from_outside = np.append(False, _matches(lines, _OPEN_FROM_OUTSIDE))
-    from_inside = np.append(False, _matches(lines, _OPEN_FROM_INSIDE))
-    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
-    last_set = np.maximum.accumulate((from_outside == from_inside) * np.arange(len(flipped)))
-    settled = (from_outside ^ flipped)[last_set]
-    return [np.where(last_set, settled, start) ^ flipped for start in starts]
+    def _last_closing(self, lines: Lines) -> int:
+        """Where the last line with an unescaped quote begins, or -1."""
+        if b'"' not in lines.content:
+            return -1
+        starts = lines.position + lines.bounds[:-1]
+        return int(starts[_matches(lines, self._closes)].max(initial=-1))
 
 
-def _last_closing(lines: Lines) -> int:
-    """Where the last line with an unescaped quote begins, or -1."""
-    if b'"' not in lines.content:
-        return -1
-    starts = lines.position + lines.bounds[:-1]
-    return int(starts[_matches(lines, _HAS_CLOSING_QUOTE)].max(initial=-1))
+# In tab-separated datasets a backslash escapes; in CSV sheets a quote is doubled.
+TSV = Dialect("\t", within=r'(?:[^"\\]|\\.)*', after="[^\t]*", returns_break=False)
+CSV = Dialect(",", within='(?:[^"]|"")*', after='(?:[^",][^,]*)?', returns_break=True)
 
 
 def _matches(lines: Lines, pattern: str) -> np.ndarray:
@@ -103,7 +113,7 @@ def _matches(lines: Lines, pattern: str) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False)
 
 
-def _records(content: bytes, bounds: np.ndarray) -> pa.Array:
+def _non_empty(content: bytes, bounds: np.ndarray) -> pa.Array:
     records = without_breaks(content, bounds)
     return records.filter(pc.binary_length(records).to_numpy() > 0)
 

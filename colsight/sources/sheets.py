@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.operators.dictionaries import CODE_LIST, clean_codes, clean_terms
-from colsight.operators.ranking import number_rows
-from colsight.storage import exists
+from colsight.operators.ranking import with_totals_before
+from colsight.sources.quoting import CSV
+from colsight.sources.records import all_records
+from colsight.storage import exists, list_files
 
 TERM_FIELDS = ("term", "short_form")
 CODE_FIELDS = ("code", "description")
@@ -20,7 +22,7 @@ LABEL_FIELDS = ("dataset", "column_name", "label1", "label2")
 
 def read_term_list(spark: SparkSession, path: str, dict_name: str) -> DataFrame:
     """The raw (dict_name, term, short_form) rows of one sheet with a header, whatever its name."""
-    rows = _read_csv(spark.read, path, TERM_FIELDS, header=True)
+    rows = _read_terms(spark.read, path)
     return rows.select(F.lit(dict_name).alias("dict_name"), *TERM_FIELDS)
 
 
@@ -30,7 +32,7 @@ def read_term_lists(spark: SparkSession, folder: str, beside_codes: bool = False
     With `beside_codes`, the sheet that `read_codes` takes is left out.
     """
     sheets = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    rows = _read_csv(sheets, folder, TERM_FIELDS, header=True)
+    rows = _read_terms(sheets, folder)
     sheet = _decoded(F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv(?:/[^/]+)?\z", 1))
     # Spark writes the partitions of a table as `dict_name=<name>`, and escapes that name once more.
     partition = _decoded(F.substring_index(sheet, "=", -1))
@@ -57,16 +59,27 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sheet(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """A headerless sheet with each record's `line_no`, for rules in which the last line wins."""
-    rows = _read_csv(spark.read, path, fields, header=False)
-    return number_rows(rows, "line_no", run=F.col("_metadata.file_path"))
+    """A headerless sheet with each record's `line_no`, for rules in which the last line wins.
+
+    Label sheets grow with the collection, so a large one is read in splits.
+    """
+    records = all_records(list_files(spark, path), CSV, skip_header=False)
+    numbered = with_totals_before(records, ["file_name", "split", "number"], earlier=F.lit(1))
+    parsed = numbered.withColumn("row", F.from_csv("record", _schema(fields), _csv_options()))
+    return parsed.selectExpr("row.*", "earlier + 1 AS line_no")
+
+
+def _read_terms(reader: DataFrameReader, path: str) -> DataFrame:
+    return reader.csv(path, _schema(TERM_FIELDS), header=True, multiLine=True, **_csv_options())
+
+
+def _schema(fields: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in fields)
 
 
-def _read_csv(reader: DataFrameReader, path: str, fields: Sequence[str], header: bool) -> DataFrame:
-    # With a null marker other than '', a quoted empty field stays '' and only a bare one is null.
-    schema = ", ".join(f"{name} string" for name in fields)
-    unused = uuid.uuid4().hex
-    return reader.csv(path, schema, header=header, escape='"', multiLine=True, nullValue=unused)
+def _csv_options() -> dict[str, str]:
+    """With a null marker that cannot occur, a quoted empty field is '' and only a bare one null."""
+    return {"escape": '"', "nullValue": uuid.uuid4().hex}
 
 
 def _decoded(name: Column) -> Column:

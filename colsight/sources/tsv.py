@@ -1,26 +1,19 @@
 """Read any number of tab-separated datasets at once, each by its own header, all as text.
 
 A field that opens with a double quote runs to its closing quote and may hold tabs and line
-breaks; inside it a backslash escapes a quote or a backslash. Spark's CSV reader handles such
-fields only by giving each file to one task, and lines up different files by position. Here a large
-file is split like any other: each split is first reduced to one row that says what it does to the
-quoting, those rows are chained, and then every split is parsed where it lies. No text is shuffled.
+breaks; inside it a backslash escapes a quote or a backslash. Spark's CSV reader would line up
+different files by position, so here a record is an array of cells beside its file's name.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.sources.quoting import read_records, summarize
-from colsight.sources.text_files import Split, map_splits, plan_splits, split_bytes
+from colsight.sources.quoting import TSV
+from colsight.sources.records import all_records, first_records
 from colsight.storage import Listing, list_files
 
 _TAB_AND_FIELD = r'(?s)\t((?:"(?:[^"\\]++|\\.?+)*+)?+[^\t]*+)'
 _QUOTING = r'\A"|"\z|\\(["\\])'
-_SUMMARY = """start bigint, end bigint, open_from_outside boolean, open_from_inside boolean,
-    last_quote bigint, has_text boolean"""
 
 
 def read_datasets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -35,16 +28,14 @@ def parse_files(listing: Listing) -> tuple[DataFrame, DataFrame]:
     repeat, ignoring case, get that position appended. A quote that is never closed ends with its
     line.
     """
-    whole_files = listing.frame.selectExpr("file_name", "0L AS start", "size AS end")
-    first_records = map_splits(listing, whole_files, _read_header, "record binary")
-    headers = _split_fields(first_records).selectExpr(
+    headers = _split_fields(first_records(listing, TSV)).selectExpr(
         "*", "transform(cells, name -> lower(name)) AS lowered"
     )
     names = """transform(cells, (name, position) -> CASE
         WHEN name = '' THEN '_c' || position
         WHEN size(array_remove(lowered, lower(name))) < size(lowered) - 1 THEN name || position
         ELSE name END)"""
-    body = map_splits(listing, _chained_splits(listing), _read_body, "record binary")
+    body = all_records(listing, TSV, skip_header=True)
     return headers.selectExpr("dataset", f"{names} AS column_names"), _split_fields(body)
 
 
@@ -59,59 +50,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr(*cells).toDF(*names)
 
 
-def _chained_splits(listing: Listing) -> DataFrame:
-    """Each split with whether it `starts_inside` quotes or `has_header`, and the `last_quote`.
-
-    Only files of several splits have to be read for this.
-    """
-    splits, size = plan_splits(listing), split_bytes(listing)
-    place = ["file_name", "start", "end"]
-    alone = splits.where(F.col("size") <= size).selectExpr(
-        *place, "false AS starts_inside", "true AS has_header", "bigint(NULL) AS last_quote"
-    )
-    if listing.size <= size:
-        return alone
-    summaries = map_splits(listing, splits.where(F.col("size") > size), _summarize, _SUMMARY)
-    in_file = Window.partitionBy("file_name")
-    before = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # The state before a split is the last one that was set, flipped once for every flip since.
-    flips = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(before)
-    sets = "IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)"
-    last_set = F.coalesce(F.expr(f"last({sets}, true)").over(before), F.lit(False))
-    chained = summaries.withColumn("flipped", flips % 2 == 1).select(
-        *place,
-        (last_set != F.col("flipped")).alias("starts_inside"),
-        (F.count_if("has_text").over(before) == 0).alias("has_header"),
-        F.max("last_quote").over(in_file).alias("last_quote"),
-    )
-    return alone.unionByName(chained)
-
-
-def _summarize(split: Split, _: dict) -> Iterator[dict[str, pa.Array]]:
-    facts = {"start": split.start, "end": split.end, **summarize(split)._asdict()}
-    yield {name: pa.array([fact]) for name, fact in facts.items()}
-
-
-def _read_header(split: Split, _: dict) -> Iterator[dict[str, pa.Array]]:
-    for records in filter(len, read_records(split, False, None)):
-        yield {"record": records.take([0])}
-        return
-
-
-def _read_body(split: Split, row: dict) -> Iterator[dict[str, pa.Array]]:
-    skipped = int(row["has_header"])
-    for records in filter(len, read_records(split, row["starts_inside"], row["last_quote"])):
-        yield {"record": records[skipped:]}
-        skipped = 0
-
-
 def _split_fields(records: DataFrame) -> DataFrame:
     def unquote(field: Column) -> Column:
         unescaped = F.regexp_replace(field, _QUOTING, "$1")
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit("\t"), "text"), F.lit(_TAB_AND_FIELD), 1)
-    has_quotes = F.col("text").contains('"')
-    cells = F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split("text", "\t"))
-    texts = records.selectExpr("file_name AS dataset", "string(record) AS text")
-    return texts.select("dataset", cells.alias("cells"))
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), "record"), F.lit(_TAB_AND_FIELD), 1)
+    has_quotes = F.col("record").contains('"')
+    cells = F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split("record", "\t"))
+    return records.select(F.col("file_name").alias("dataset"), cells.alias("cells"))

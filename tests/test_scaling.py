@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from colsight.operators import set_joins
 from colsight.operators.joins import fan_out_join, lookup_join
-from colsight.operators.ranking import number_rows, top_k, with_totals_before
+from colsight.operators.ranking import top_k, with_totals_before
 from colsight.plans.registry import JOBS
 from colsight.workspace import checkpoint, measure, shared_folder, spread
 from tests.support import NO_BROADCASTS, assert_rows, frame, rows_of, settings
@@ -54,8 +54,8 @@ def test_top_k_on_both_sides_of_the_group_limit_threshold(skewed, k):
 
 
 def test_rows_are_numbered_across_partitions(skewed):
-    numbered = number_rows(skewed.where("id % 10 = 0 AND id < 3000").select("id"), "n")
-    assert_rows(numbered, [(10 * n, n + 1) for n in range(300)])
+    rows = skewed.where("id % 10 = 0 AND id < 3000").select("id")
+    assert_rows(with_totals_before(rows, ["id"], n=F.lit(1)), [(10 * n, n) for n in range(300)])
 
 
 def test_measure_counts_variable_length_data(spark):

@@ -1,6 +1,8 @@
 """Column files, manifests and CSV sheets. All files are made up, their damage included."""
 
+import csv
 import gzip
+import random
 
 import pytest
 
@@ -12,7 +14,7 @@ from colsight.sources import sheets
 from colsight.sources.column_files import BadLineError, read_column_files
 from colsight.sources.manifests import choose_files, read_manifests, reconcile
 from colsight.storage import list_files
-from tests.support import assert_rows, frame, write_tree
+from tests.support import assert_rows, frame, settings, write_tree
 
 
 def test_bad_lines_fail_by_default_and_are_quarantined_on_request(spark, tmp_path):
@@ -105,3 +107,13 @@ def test_sheets_keep_every_name_and_value(spark, tmp_path):
     rows = [(name, "\\N") for name in [*names, "_a/b=c: 5%"]]
     write_term_lists(frame(spark, rows, "dict_name string, term string"), str(tmp_path / "written"))
     assert_rows(sheets.read_terms(spark, str(tmp_path / "written")).drop("entries"), rows)
+
+
+def test_a_sheet_is_numbered_in_order_across_splits_that_cut_through_quotes(spark, tmp_path):
+    rng, pieces = random.Random(5), [*'aé #,""\\\n\r']
+    rows = [["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in "xy"] for _ in range(150)]
+    with (tmp_path / "_labels.csv").open("w", encoding="utf-8-sig", newline="") as sheet:
+        csv.writer(sheet).writerows(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        found = sheets.read_sheet(spark, str(tmp_path / "_labels.csv"), ["x", "y"])
+    assert_rows(found, [(*row, number) for number, row in enumerate(rows, 1)])

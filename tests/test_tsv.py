@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 
 from colsight.sources import text_files
-from colsight.sources.quoting import read_records, summarize
+from colsight.sources.quoting import TSV
 from colsight.sources.tsv import read_datasets, read_table
 from tests.support import assert_rows, rows_of, settings
 
@@ -105,10 +105,10 @@ def test_any_bytes_give_the_same_lines_and_records_at_any_split_and_chunk_size(
         lines = [text_files.without_breaks(each.content, each.bounds) for each in chunks]
         assert [line.as_py() for chunk in lines for line in chunk] == content.splitlines()
 
-        summaries, inside, records = list(map(summarize, splits)), False, []
+        summaries, inside, records = list(map(TSV.summarize, splits)), False, []
         last_quote = max(each.last_quote for each in summaries) if len(splits) > 1 else None
         for split, summary in zip(splits, summaries):
-            for found in read_records(split, inside, last_quote):
+            for found in TSV.records(split, inside, last_quote):
                 records += found.to_pylist()
             inside = summary.open_from_inside if inside else summary.open_from_outside
         expected = re.findall(rb"(?s)(%s(?:\t%s)*)(?:\n|\Z)" % (field, field), content)
