@@ -16,6 +16,8 @@ from colsight.tasks import Batches, map_batches, ship_library
 SLICE_BYTES = 256 * 1024
 # What a row counts for besides its content, which bounds the number of empty rows in a slice.
 _ROW_BYTES = 64
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def map_groups(
@@ -59,7 +61,14 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind
 
 
 def utf8(text: Column | str) -> Column:
-    """The bytes of a text; null counts as empty."""
+    """The bytes of a text, to be sent to Python; null counts as empty.
+
+    Spark sends up to 64 MB at a time, of which the executor and its worker each hold several
+    copies. So unless the session has chosen a batch size, this sets a smaller one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
