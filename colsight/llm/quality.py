@@ -21,6 +21,7 @@ from colsight.llm.text_form import FEATURE_COUNT, form_features
 _STRONGEST = 100.0
 _STEPS_PER_UNIT = 1024
 _NEWTON_STEPS = 50
+_PAIRS_PER_STEP = 4096
 # Within this distance of zero, the ranker's odds that a document is good or poor are under 3 to 1.
 DOUBTFUL_STRENGTH = 1.0
 
@@ -148,16 +149,23 @@ def _bradley_terry(
     weights = np.zeros(FEATURE_COUNT)
     if not len(winners):
         return weights, 0.0
-    differences = features[winners] - features[losers]
+
+    def margins(candidate: np.ndarray) -> np.ndarray:
+        strengths = features @ candidate
+        return strengths[winners] - strengths[losers]
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ candidate).mean() + penalty / 2 * sum(candidate**2)
+        return np.logaddexp(0, -margins(candidate)).mean() + penalty / 2 * sum(candidate**2)
 
     for _ in range(_NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - upset @ differences / len(upset)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(upset)
-        step = np.linalg.solve(curvature + penalty * np.eye(FEATURE_COUNT), gradient)
+        upsets = np.exp(-np.logaddexp(0, margins(weights)))
+        gradient, curvature = penalty * weights, penalty * np.eye(FEATURE_COUNT)
+        for first in range(0, len(winners), _PAIRS_PER_STEP):
+            pairs = slice(first, first + _PAIRS_PER_STEP)
+            differences, upset = features[winners[pairs]] - features[losers[pairs]], upsets[pairs]
+            gradient -= upset @ differences / len(winners)
+            curvature += (differences.T * (upset * (1 - upset))) @ differences / len(winners)
+        step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-10:
             break
         while loss(weights - step) > loss(weights):
