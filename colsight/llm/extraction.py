@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from colsight.llm.batches import map_texts
-from colsight.llm.html_blocks import Block, Page, Role
+from colsight.llm.html_blocks import Block, Page
+from colsight.llm.html_roles import Role
 
 THRESHOLD = 0.4
 _PUNCTUATION = ".,;:!?。，、"
@@ -48,12 +49,11 @@ def main_text(markup: Column | str = "html", threshold: float = THRESHOLD) -> Co
 
 def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     """The texts of a page's content blocks, in page order."""
-    menus = {path for path, blocks in _by_path(page.blocks).items() if _mostly_links(blocks)}
-    blocks = [b for b in page.blocks if not (b.element.path in menus and _mostly_links([b]))]
+    blocks = _without_teasers(_without_menus(page.blocks))
     headline = next((block for block in blocks if block.element.tag == "h1"), None)
 
     pooled, floors = [0.0] * len(page.parents), defaultdict(float)
-    for path, members in _by_path(blocks).items():
+    for path, members in _grouped(blocks, "path").items():
         score, length = path_score(members), sum(len(block.text) for block in members)
         for block in members:
             pooled[block.element.container] += score * len(block.text) / length
@@ -76,15 +76,41 @@ def path_score(blocks: list[Block]) -> float:
     length = len(text) - sum(block.linked for block in blocks)
     text_ratio = length / len(blocks)
     punctuation_ratio = sum(map(text.count, _PUNCTUATION)) / len(blocks)
-    weight = _ROLE_WEIGHTS[blocks[0].element.role]
+    # Several articles on one path are a list of teasers or comments rather than the article.
+    is_list = len({block.element.article for block in blocks}) > 1
+    weight = 1 if is_list else _ROLE_WEIGHTS[blocks[0].element.role]
     return weight * length * math.sqrt(text_ratio * (punctuation_ratio + 1))
 
 
-def _by_path(blocks: list[Block]) -> dict[int, list[Block]]:
-    paths = defaultdict(list)
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """Drop linked blocks whose path, or outside an article whose container, is mostly links."""
+    loose = [block for block in blocks if block.element.role != Role.ARTICLE]
+    paths, containers = (
+        {key for key, members in groups.items() if _mostly_links(members)}
+        for groups in (_grouped(blocks, "path"), _grouped(loose, "container"))
+    )
+
+    def is_menu(block: Block) -> bool:
+        among_links = block.element.path in paths or block.element.container in containers
+        return among_links and _mostly_links([block])
+
+    return [block for block in blocks if not is_menu(block)]
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    """Where an article element has a headline and text, drop those that have no headline."""
+    articles = _grouped(blocks, "article")
+    headed = {b.element.article for b in blocks if b.element.tag == "h1" and b.element.article}
+    if not any(len(articles[article]) > 1 for article in headed):
+        return blocks
+    return [b for b in blocks if not b.element.article or b.element.article in headed]
+
+
+def _grouped(blocks: list[Block], field: str) -> dict[int, list[Block]]:
+    groups = defaultdict(list)
     for block in blocks:
-        paths[block.element.path].append(block)
-    return paths
+        groups[getattr(block.element, field)].append(block)
+    return groups
 
 
 def _mostly_links(blocks: list[Block]) -> bool:

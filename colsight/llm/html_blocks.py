@@ -3,86 +3,60 @@
 import html
 import re
 from collections import Counter
-from enum import IntEnum
-from functools import lru_cache
+from collections.abc import Set
+from dataclasses import dataclass
 from typing import NamedTuple
 
+from colsight.llm.html_roles import CONTAINERS, SUBHEADINGS, Role, marking, word_set
 
-def _words(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
-# HTML elements by the part that they play.
-_CONTAINERS = _words(
-    "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section td"
-)
-_FLOW = _words(
+# HTML elements by how they divide text.
+_FLOW = word_set(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li "
     "ol p pre summary table tbody tfoot th thead tr ul"
 )
-_VOID = _words("area base br col embed hr img input link meta param source track wbr")
-_RAW = _words("iframe noembed noframes noscript script style textarea title")
-_FURNITURE = _words(
-    "aside audio button canvas dialog footer header menu nav object select svg template video"
-)
+_VOID = word_set("area base br col embed hr img input link meta param source track wbr")
+_RAW = word_set("iframe noembed noframes noscript script style textarea title")
 # Open elements that a start tag ends, beside the paragraph that every block ends.
 _ENDED_BY = {
-    "li": _words("li"),
-    "dd": _words("dd dt"),
-    "dt": _words("dd dt"),
-    "td": _words("td th"),
-    "th": _words("td th"),
-    "tr": _words("td th tr"),
+    "li": word_set("li"),
+    "dd": word_set("dd dt"),
+    "dt": word_set("dd dt"),
+    "td": word_set("td th"),
+    "th": word_set("td th"),
+    "tr": word_set("td th tr"),
+    "main": word_set("aside header li nav ul"),
 }
-# Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = _words(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget"
-)
-# A name of only these words, such as `content-sidebar-wrap`, may be that of the whole layout.
-_LAYOUT_WORDS = _words(
-    "ads and container content enabled fixed footer header layout left main menu nav page right "
-    "sidebar site sticky with wrap wrapper"
-)
-# Beginnings of class names that describe a state or a topic, as in `has-sidebar`.
-_MODIFIERS = ("has-", "is-", "no-", "with-", "category-", "tag-")
+# Furniture with a headline and so many characters of its own may be a misnamed article.
+_SHORTEST_ARTICLE = 200
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*(?:>|\Z))",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Headings of reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios)(?: \(\d+\))?:?|\d+ (?:comment|responses?|repl(?:y|ies))",
+    re.IGNORECASE,
+)
 
 
-class Role(IntEnum):
-    """What the tags and names along a path say that it is for.
+class Element(NamedTuple):
+    """An open element, whose tag path has the number `path`.
 
-    A wrapper is furniture unless an article or main element lies within it; some sites put the
-    whole page in a form.
+    `container`, `article` and `fence` number the nearest layout element, article element and piece
+    of furniture, counting the element itself; 0 is none.
     """
 
-    FURNITURE = 0
-    WRAPPER = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
-
-
-class Element(NamedTuple):
-    """An open element. `path` numbers its tag path, and `container` its nearest layout element."""
-
     tag: str
     path: int
     container: int
+    article: int
+    fence: int
     role: Role
 
 
@@ -94,6 +68,16 @@ class Block(NamedTuple):
     element: Element
 
 
+@dataclass(slots=True)
+class _Fence:
+    """A piece of furniture within `parent`, and what it kept out of the page's blocks."""
+
+    parent: Element
+    certain: bool
+    characters: int = 0
+    has_headline: bool = False
+
+
 class Page:
     """The `blocks` of a page in order, and for each container the element that it lies in.
 
@@ -103,22 +87,27 @@ class Page:
     """
 
     def __init__(self, markup: str):
+        self._read(markup, overruled=frozenset())
+        if misnamed := self._misnamed_fences():
+            self._read(markup, overruled=misnamed)
+
+    def _read(self, markup: str, overruled: Set[int]) -> None:
         self.blocks: list[Block] = []
-        self._stack = [Element("", 0, 0, Role.UNMARKED)]
+        self._stack = [Element("", 0, 0, 0, 0, Role.UNMARKED)]
         self.parents: list[Element] = self._stack[:]
         self._paths: dict[tuple[int, str, str], int] = {}
+        self._fences: dict[int, _Fence] = {}
+        self._overruled = overruled
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = self._position = 0
+        # Containers are numbered as they open, so an open one beyond this has no text yet.
+        self._last_filled = 0
         self._in_link = False
-        self._read(markup)
-
-    def _read(self, markup: str) -> None:
-        position = 0
-        while found := _MARKUP.search(markup, position):
-            if found.start() > position:
-                self._text(markup[position : found.start()])
-            position = found.end()
+        while found := _MARKUP.search(markup, self._position):
+            if found.start() > self._position:
+                self._text(markup[self._position : found.start()])
+            self._position = found.end()
             closing, tag, attributes = found.groups()
             if tag is None:
                 continue
@@ -128,12 +117,34 @@ class Page:
             elif tag not in _RAW:
                 self._open(tag, attributes)
             elif not attributes.endswith("/"):
-                position = _RAW_END[tag].search(markup, position).start()
-        self._text(markup[position:])
+                self._position = _RAW_END[tag].search(markup, self._position).start()
+        self._text(markup[self._position :])
         self._end_block()
 
+    def _misnamed_fences(self) -> set[int]:
+        """The fences around an article that only a guess from their names has kept out.
+
+        That is one with a headline and more text than all the page's blocks, on a page whose own
+        article has no headline.
+        """
+        headed = [key for key, f in self._fences.items() if f.has_headline and not f.certain]
+        owners = (block.element for block in self.blocks)
+        if not headed or any(owner.tag == "h1" and owner.role > Role.UNMARKED for owner in owners):
+            return set()
+        key = max(headed, key=lambda candidate: self._fences[candidate].characters)
+        kept = sum(len(block.text) - block.linked for block in self.blocks)
+        if self._fences[key].characters < max(kept, _SHORTEST_ARTICLE):
+            return set()
+        chain = set()
+        while key and not self._fences[key].certain:
+            chain.add(key)
+            key = self._fences[key].parent.fence
+        return chain
+
     def _text(self, text: str) -> None:
         if self._stack[-1].role < Role.UNMARKED:
+            if not self._in_link:
+                self._fences[self._stack[-1].fence].characters += len(text.strip())
             return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
@@ -142,8 +153,7 @@ class Page:
             self._linked += len(text.strip())
 
     def _open(self, tag: str, attributes: str) -> None:
-        name, marked = _describe(tag, attributes)
-        is_block = tag in _CONTAINERS or tag in _FLOW
+        is_block = tag in CONTAINERS or tag in _FLOW
         if is_block:
             self._end_block()
             while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY.get(tag, ()):
@@ -152,24 +162,39 @@ class Page:
             self._text(" ")
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        if tag in _VOID or (not is_block and tag != "a" and attributes.endswith("/")):
-            return
-        _, path, container, role = parent = self._stack[-1]
+        if tag not in _VOID and (is_block or tag == "a" or not attributes.endswith("/")):
+            self._enter(tag, attributes, is_block)
+
+    def _enter(self, tag: str, attributes: str, is_block: bool) -> None:
+        name, marked, certain = marking(tag, attributes)
+        _, path, container, article, fence, role = parent = self._stack[-1]
+        # By the HTML standard, an article after the text of another is a comment on it.
+        if tag == "article" and 0 < article <= self._last_filled:
+            marked = Role.FURNITURE
+        if self._position in self._overruled:
+            marked = Role.ARTICLE if tag == "article" else Role.UNMARKED
         if is_block:
             path = self._paths.setdefault((path, tag, name), len(self._paths) + 1)
         elif marked != Role.FURNITURE and not self._open_tags[tag]:
             return
-        if tag in _CONTAINERS:
+        if tag in CONTAINERS:
             container = len(self.parents)
+            article = container if tag == "article" else article
             self.parents.append(parent)
-        # The headline belongs to the article even where it stands in the article's own header.
-        if tag == "h1" and role < Role.UNMARKED and self._stack[-2].role == Role.ARTICLE:
-            role = Role.ARTICLE
-        self._stack.append(Element(tag, path, container, _inner_role(role, marked)))
+        if tag == "h1" and role < Role.UNMARKED:
+            self._fences[fence].has_headline = True
+            # The headline belongs to the article even where it stands in the article's own header.
+            outside = self._fences[fence].parent
+            if outside.role == Role.ARTICLE and outside.article == article:
+                role = Role.ARTICLE
+        if marked < Role.UNMARKED:
+            fence = self._position
+            self._fences[fence] = _Fence(parent, certain)
+        self._stack.append(Element(tag, path, container, article, fence, marked.within(role)))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if tag in _CONTAINERS or tag in _FLOW:
+        if tag in CONTAINERS or tag in _FLOW:
             self._end_block()
             self._in_link = False
         elif tag == "a":
@@ -183,36 +208,18 @@ class Page:
             return
         if text := " ".join("".join(self._parts).split()):
             owner = next(item for item in reversed(self._stack) if item.role >= Role.UNMARKED)
-            self.blocks.append(Block(text, min(self._linked, len(text)), owner))
+            opens_section = owner.tag in SUBHEADINGS and owner.container > self._last_filled
+            if self.blocks and opens_section and _COMMENTS_HEADING.fullmatch(text):
+                self._fence_off(owner.container)
+            else:
+                self.blocks.append(Block(text, min(self._linked, len(text)), owner))
+                self._last_filled = max(self._last_filled, owner.container)
         self._parts, self._linked = [], 0
 
-
-def _inner_role(outer: Role, marked: Role) -> Role:
-    """The role of an element that is marked as one thing and lies within another."""
-    if marked == Role.UNMARKED or outer == Role.FURNITURE:
-        return outer
-    return marked if marked < Role.UNMARKED else max(outer, marked)
-
-
-@lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, Role]:
-    """What an element adds to a tag path beside its tag, and the role that it is marked with."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    plain = " ".join(name for name in names if not name.startswith(_MODIFIERS))
-    words = {word.lower() for word in _NAME_WORD.findall(plain)}
-    hidden = "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
-    if tag in ("html", "body"):
-        role = Role.UNMARKED
-    elif tag == "main" or values.get("role") == "main":
-        role = Role.MAIN
-    elif tag in _FURNITURE or hidden:
-        role = Role.FURNITURE
-    elif words & _FURNITURE_WORDS:
-        is_layout = tag in _CONTAINERS and len(words) > 1 and words <= _LAYOUT_WORDS
-        role = Role.WRAPPER if is_layout else Role.FURNITURE
-    elif tag == "article" or values.get("itemprop") == "articleBody":
-        role = Role.ARTICLE
-    else:
-        role = Role.WRAPPER if tag == "form" else Role.UNMARKED
-    return " ".join(names) if tag in _CONTAINERS else "", role
+    def _fence_off(self, container: int) -> None:
+        """Make the rest of an open container furniture."""
+        depth = len(self._stack) - 1
+        while self._stack[depth].container >= container:
+            self._stack[depth] = self._stack[depth]._replace(fence=-container, role=Role.FURNITURE)
+            depth -= 1
+        self._fences[-container] = _Fence(self._stack[depth], certain=True)

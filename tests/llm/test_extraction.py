@@ -11,6 +11,7 @@ from tests.support import assert_rows, frame
 
 FIRST, SECOND, THIRD, REMARK = (prose(random.Random(seed), 60) for seed in range(4))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
 
 
 def extract(markup: str) -> str:
@@ -61,6 +62,48 @@ def test_marked_surroundings_go_even_when_they_outweigh_the_article():
     assert extract(page) == "Title Short text. A link stays, in a sentence."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{story}</article>',
+        '<div class="app sidebar-open">{menu}<article>{story}</article></div>',
+        '<div class="page-with-ads"><div>{story}</div><div class="sidebar">{remark}</div></div>',
+        '<div class="ad-supported"><div class="blog-widget">{story}</div></div><p>Imprint',
+        "<form>{menu}<div>{story}</div><footer>{remark}</footer></form>",
+        '<div aria-hidden="true"><main>{story}</main></div><div role="dialog">{remark}</div>',
+        '<nav><ul><li><a href="/">Home</a><main>{story}</main>',
+        "<article><article>{story}</article></article>",
+    ],
+)
+def test_a_misleading_wrapper_does_not_hide_the_article(layout):
+    page = layout.format(story=STORY, menu=MENU, remark=REMARK)
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("layout", "item"),
+    [
+        ("<article>{story}<div>{items}</div></article>", "<article><h1>Re</h1>{}</article>"),
+        ("<article>{story}</article><section>{items}</section>", "<article><p>{}</article>" * 20),
+        ("<div>{story}</div><div class=more>{items}</div>", "<article><p>{}</article>"),
+        ("<article>{story}<div><h3>2 Comments</h3>{items}</div></article>", "<div><p>{}</div>"),
+        ("<div>{story}</div><div><h2>Kommentare</h2>{items}</div>", "<p>{}" * 20),
+        ("<article>{story}<ol class=commentlist>{items}</ol></article>", "<li>{}"),
+        ("<article>{story}{items}</article>", "<div role=alert>{}</div>"),
+        ("<div class=header><h1>Site</h1>{items}</div><article>{story}</article>", "<p>{}" * 2),
+    ],
+)
+def test_comments_teasers_and_notices_go(layout, item):
+    page = layout.format(story=STORY, items=2 * item.replace("{}", REMARK))
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
+def test_headings_that_only_look_like_furniture_stay():
+    page = f"""<article><header><div><h1>Title</h1></div></header><p>{FIRST}
+        <h2 id="related-work">Related work</h2><p>{SECOND}<h2>Comments</h2><p>{THIRD}</article>"""
+    assert extract(page) == f"Title {FIRST} Related work {SECOND} Comments {THIRD}"
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -70,6 +113,8 @@ def test_marked_surroundings_go_even_when_they_outweigh_the_article():
         ("<form><nav>menu</nav><article>in a form</article>Search</form>", "in a form"),
         ("<div class=a>same.</div><div class=b>same.</div>", "same. same."),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
+        ("<div class=header><h1>Site</h1><p>A motto.</div>", ""),
+        ('<div><a href="/">Home</a></div><div>A bare text.</div>', "A bare text."),
         ("</div></p>stray<p class='never closed", "stray"),
         ("text<script>never closed", "text"),
         pytest.param("&#" + "9" * 9000 + ";", "�", id="huge reference"),
@@ -84,6 +129,7 @@ def test_any_soup_of_tags_gives_clean_text():
     rng = random.Random(1)
     tags = "p div h1 header article nav form a span li td tr svg br main button script".split()
     pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), *"<>&' \nxy" * 3]
+    pieces += ["<h2>Comments", "</h2>", "<div class=ad>", FIRST]
     for _ in range(3000):
         text = extract("".join(rng.choices(pieces, k=rng.randrange(40))))
         assert text == " ".join(text.split())
