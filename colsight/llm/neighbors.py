@@ -2,7 +2,7 @@
 
 All vectors are range-partitioned by their key on each curve and numbered in that order. A query is
 compared with the vectors in a window around its own place on every curve, and the best of all its
-windows are merged. The width of the window is measured, not guessed: it is the least with which a
+windows are merged and reranked. The width of the window is measured: it is the least with which a
 sample of the queries finds enough of its true neighbours. Clustered data needs narrow windows;
 data without structure needs wide ones, and then the search is no cheaper than a full scan.
 """
@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colsight.llm.batches import each_group, map_groups
 from colsight.llm.hilbert import fit_curves
+from colsight.llm.tile_search import MATCHES, best_matches, in_steps, search_tiles
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
-from colsight.operators.ranking import with_totals_before
+from colsight.operators.ranking import top_k, with_totals_before
 from colsight.tasks import Batches, map_batches
 from colsight.workspace import Measured, save
 
@@ -26,9 +26,7 @@ logger = logging.getLogger(__name__)
 
 # A task compares at most so many queries with so many indexed vectors at a time.
 TILE_ROWS = 4096
-_QUERIES_PER_STEP = 256
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_MATCHES = "query bigint, node bigint, first_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -78,12 +76,12 @@ def nearest_neighbors(
     window = max(index.measure_window(probes, search.recall), search.min_window, k + 1)
     matches = index.search(window, nodes.figures["indexed"])
 
-    copies = _first(members.select("node", "vec_id").distinct(), "node", ["vec_id"], k + 1)
+    copies = top_k(members.select("node", "vec_id").distinct(), ["node"], ["vec_id"], k + 1)
     ids = matches.join(copies.drop("rank"), "node").select("query", "vec_id", "score")
     found = asking.selectExpr("vec_id AS query_id", "node AS query").join(ids, "query")
     best = found.where("query_id != vec_id").groupBy("query_id", "vec_id")
     best = best.agg(F.max("score").alias("score"))
-    ranked = _first(best, "query_id", [F.desc("score"), "vec_id"], k)
+    ranked = top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -123,9 +121,10 @@ class _CurveIndex:
         dimension, wanted = self.dimension, self.wanted
 
         def scan(batches: Batches) -> Batches:
-            return (_best_matches(probes, batch, dimension, wanted) for batch in batches)
+            for batch in batches:
+                yield from (best_matches(few, batch, dimension, wanted) for few in in_steps(probes))
 
-        truth = self._merge(map_batches(self.nodes.where("first_id IS NOT NULL"), scan, _MATCHES))
+        truth = self._merge(map_batches(self.nodes.where("first_id IS NOT NULL"), scan, MATCHES))
         # Both broadcasts hold at most `wanted` rows per sampled query and curve.
         pairs = F.broadcast(truth.where("query != node").select("query", "node"))
         origins = self.places.selectExpr("curve", "node AS query", "place AS origin")
@@ -151,48 +150,7 @@ class _CurveIndex:
         residents = paged.join(visits.drop("node").distinct(), ["curve", "page"])
         seats = residents.selectExpr("tile", "node", "false AS visits")
         seats = seats.union(visits.selectExpr("tile", "node", "true"))
-        dimension, wanted = self.dimension, self.wanted
-
-        def compare(tiles: pa.RecordBatch) -> Batches:
-            for seated in each_group(tiles, "tile"):
-                asks = seated["visits"].to_numpy(zero_copy_only=False)
-                yield _best_matches(seated.filter(asks), seated.filter(~asks), dimension, wanted)
-
-        seated = seats.join(self.nodes.drop("asks"), "node")
-        return self._merge(map_groups(seated, "tile", compare, _MATCHES).distinct())
+        return self._merge(search_tiles(seats, self.nodes, self.dimension, self.wanted).distinct())
 
     def _merge(self, matches: DataFrame) -> DataFrame:
-        return _first(matches, "query", [F.desc("score"), "first_id", "node"], self.wanted)
-
-
-def _best_matches(
-    queries: pa.RecordBatch, candidates: pa.RecordBatch, dimension: int, wanted: int
-) -> pa.RecordBatch:
-    """The `wanted` best candidates for each query.
-
-    A matrix product makes a shortlist. Its rounding depends on the shape of the tile, so the
-    shortlist is scored again pair by pair, which gives a pair the same score wherever it meets.
-    """
-    asking, offered = (as_matrix(rows["embedding"], dimension) for rows in (queries, candidates))
-    norms, ids = np.sqrt((offered**2).sum(axis=1)), candidates["first_id"].to_numpy()
-    wanted = min(wanted, len(offered))
-    chosen, scores = [], []
-    for first in range(0, len(asking), _QUERIES_PER_STEP):
-        step = asking[first : first + _QUERIES_PER_STEP]
-        rough = unit_rows(step) @ offered.T / norms
-        shortlists = rough >= np.partition(rough, -wanted)[:, -wanted, None] - 1e-12
-        for query, shortlist in zip(step, map(np.flatnonzero, shortlists)):
-            products = (offered[shortlist] * query).sum(axis=1)
-            exact = products / (norms[shortlist] * np.sqrt((query**2).sum()))
-            best = np.lexsort((ids[shortlist], -exact))[:wanted]
-            chosen.append(shortlist[best])
-            scores.append(exact[best])
-    picked = candidates.select(["node", "first_id"]).take(np.concatenate(chosen))
-    asked = np.repeat(queries["node"].to_numpy(), wanted)
-    return picked.add_column(0, "query", asked).append_column("score", np.concatenate(scores))
-
-
-def _first(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:
-    """The first rows of each key, with their `rank`. Spark cuts each task's share beforehand."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+        return top_k(matches, ["query"], [F.desc("score"), "first_id", "node"], self.wanted)

@@ -4,9 +4,10 @@ import itertools
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from colsight.llm import binary_codes
+from colsight.llm import binary_codes, tile_search
 from colsight.llm.embedding_dedup import CodeSearch, find_anchors, near_duplicate_vectors
 from colsight.llm.hilbert import hilbert_index
 from colsight.llm.neighbors import CurveSearch, nearest_neighbors
@@ -49,6 +50,33 @@ def test_the_window_follows_the_data_and_reaches_the_recall(
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3]))
 
 
+def test_sketches_lose_no_match_even_among_near_copies_that_they_cannot_tell_apart(
+    spark, monkeypatch
+):
+    monkeypatch.setattr("colsight.llm.neighbors.TILE_ROWS", 100)
+    rng = np.random.default_rng(4)
+    groups = [around(rng, rng.normal(size=(1, 16)).repeat(150, 0), s) for s in (1e-4, 0.02, 0.2, 9)]
+    vectors = np.vstack(groups)
+    corpus = embeddings(spark, enumerate(vectors.tolist()))
+    whole_curves = CurveSearch(curves=2, min_window=len(vectors))
+    found = nearest_neighbors(corpus.where("vec_id % 3 = 0"), corpus, 5, whole_curves)
+    order = np.argsort(-vectors @ vectors.T)[:, :6].tolist()
+    truth = [(n, rank, order[n][rank]) for n in range(0, 600, 3) for rank in range(1, 6)]
+    assert_rows(found.drop("score"), truth)
+
+
+@pytest.mark.parametrize(("noise", "crowded"), [(1e-3, True), (9.0, False)])
+def test_shortlists_stay_short_and_bound_the_true_distances(noise, crowded):
+    rng = np.random.default_rng(5)
+    vectors = around(rng, rng.normal(size=(1, 32)).repeat(1000, 0), noise)
+    nodes = pa.record_batch({"node": np.arange(1000), "embedding": list(vectors)})
+    tile = tile_search.sketches(nodes, 32).append_column("tile", np.zeros(1000, np.int64))
+    listed = tile_search.shortlists(tile[:100], tile, wanted=5).to_pandas()
+    distances = np.linalg.norm(vectors[listed["query"]] - vectors[listed["node"]], axis=1)
+    assert ((listed["near"] < distances) & (distances < listed["far"])).all()
+    assert 500 <= len(listed) < 1200 and (listed["crowded"] == crowded).all()
+
+
 def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     copies = [(n, [3.0, 4.0]) for n in range(100, 400)]
     others = [(1, [3 * 2.0**700, 4 * 2.0**700]), (2, [-1.0]), (2, [-1.0]), (None, [-1.0, 0.0])]
