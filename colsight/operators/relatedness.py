@@ -41,7 +41,11 @@ def join_partners(
 def similar_columns(
     values: DataFrame, similarity: Fraction = REPUBLISHED_SIMILARITY, min_values: int = MIN_VALUES
 ) -> DataFrame:
-    """Nearly all pairs of columns with largely the same values, and no other pairs."""
+    """Nearly all pairs of columns with largely the same values.
+
+    The similarity is exact for columns of up to 4,096 values. For larger ones it is off by a few
+    hundredths, and pairs that far below `similarity` may be listed too.
+    """
     family = _value_sets(values, min_values)
     found = set_joins.probably_similar_sets(family, similarity)
     return set_joins.unordered_owner_pairs(family, found).selectExpr(

@@ -5,7 +5,7 @@ reduced to one before any pairing. Candidates come from prefix filtering (Chaudh
 2006), which misses nothing, or from MinHash bands (Broder, 1997). A bitmap bound (Sandes et al.,
 2017) rejects most small sets inside the join. For large sets, prefixes are longer than they must
 be, and a pair has to meet in them often enough (Wang et al., "Can we beat the prefix filtering?",
-SIGMOD 2012). What is left is counted exactly.
+SIGMOD 2012). What is left is counted exactly, or after MinHash estimated from theta sketches.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,11 @@ from colsight.workspace import Measured, checkpoint, measure, spread
 MINHASH_BANDS = 22
 MINHASH_ROWS = 4
 
+# A theta sketch holds up to 2 ** 12 members exactly. Beyond that, the overlap of similar sets has
+# a standard error of about 2%, and is given the benefit of three times as much.
+SKETCH_BITS = 12
+_SKETCH_DOUBT = 0.06
+
 # A member held by more sets than this is not used to pair them all when links are enough.
 CROWDED_BUCKET = 1000
 
@@ -126,9 +131,12 @@ def contained_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
 
 
 def probably_similar_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
-    """Nearly all of `similar_sets`, from a join whose input has a fixed size per set."""
+    """Nearly all of `similar_sets`, at a bounded cost per set and per pair.
+
+    For sets too large for a sketch, `shared` is an estimate and may be a little short of enough.
+    """
     overlap = _jaccard(threshold)
-    return _overlapping(family, _minhash_postings(family, overlap), overlap)
+    return _estimate(family, _candidates(_minhash_postings(family, overlap), overlap), overlap)
 
 
 def owner_pairs(family: SetFamily, set_pairs: DataFrame) -> DataFrame:
@@ -244,7 +252,11 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
 
 
 def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> DataFrame:
-    """Pair each set that `seeks` in a bucket with those it `offers`, and keep the true overlaps."""
+    return _verify(family, _candidates(postings, overlap), overlap)
+
+
+def _candidates(postings: Measured, overlap: _Overlap) -> DataFrame:
+    """Pair each set that `seeks` in a bucket with those it `offers`, unless bounds rule it out."""
     others = _as_other(postings.view("*", where="offers"))
     seekers = postings.frame.where("seeks").selectExpr("bucket AS other_bucket", *_SUMMARY)
     only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
@@ -255,8 +267,7 @@ def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> Da
     # Beyond the prefix that ends first, a pair can share at most what that prefix leaves out.
     rest = F.expr("least(first_cut, other_second_cut).rest AS rest")
     meetings = possible.groupBy(*_PAIR, rest).count()
-    promising = meetings.where(f"count + rest >= {overlap.required}")
-    return _verify(family, promising.select(*_PAIR), overlap)
+    return meetings.where(f"count + rest >= {overlap.required}").select(*_PAIR)
 
 
 def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
@@ -265,3 +276,14 @@ def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> Data
     held = lookup_join(offered, _as_other(family.shared), ["other_set_id", "other_member"], "semi")
     counted = held.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     return counted.where(f"shared >= {overlap.required}")
+
+
+def _estimate(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
+    sketch = F.theta_sketch_agg(F.xxhash64("member"), SKETCH_BITS).alias("sketch")
+    sketches = measure(family.shared.frame.groupBy("set_id").agg(sketch))
+    firsts = lookup_join(candidates, sketches, ["set_id"])
+    pairs = lookup_join(firsts, _as_other(sketches), ["other_set_id"])
+    common = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))
+    counted = pairs.select(*_PAIR, F.least(common, "size", "other_size").alias("shared"))
+    doubt = f"IF(greatest(size, other_size) > {2**SKETCH_BITS}, {_SKETCH_DOUBT}, 0)"
+    return counted.where(f"shared * (1 + {doubt}) >= {overlap.required}")
