@@ -6,23 +6,25 @@ A sheet is one CSV file, or a folder of files that follow each other in name ord
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsight.operators.dictionaries import CODE_LIST, clean_codes, clean_terms
 from colsight.operators.ranking import with_totals_before
 from colsight.sources.quoting import CSV
 from colsight.sources.records import all_records
-from colsight.storage import exists, list_files
+from colsight.storage import Listing, exists, list_files
 
 TERM_FIELDS = ("term", "short_form")
 CODE_FIELDS = ("code", "description")
 LABEL_FIELDS = ("dataset", "column_name", "label1", "label2")
+# Any CSV file, unless Spark has yet to finish writing it.
+_SHEET_FILES = r"(?s)(?!(.*/)?_temporary/).+\.csv"
 
 
 def read_term_list(spark: SparkSession, path: str, dict_name: str) -> DataFrame:
     """The raw (dict_name, term, short_form) rows of one sheet with a header, whatever its name."""
-    rows = _read_terms(spark.read, path)
+    rows = _read_terms(list_files(spark, path))
     return rows.select(F.lit(dict_name).alias("dict_name"), *TERM_FIELDS)
 
 
@@ -31,10 +33,9 @@ def read_term_lists(spark: SparkSession, folder: str, beside_codes: bool = False
 
     With `beside_codes`, the sheet that `read_codes` takes is left out.
     """
-    sheets = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    rows = _read_terms(sheets, folder)
-    sheet = _decoded(F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv(?:/[^/]+)?\z", 1))
-    # Spark writes the partitions of a table as `dict_name=<name>`, and escapes that name once more.
+    rows = _read_terms(list_files(spark, folder, nested=_SHEET_FILES))
+    sheet = F.regexp_extract("file_name", r"([^/]+)\.csv(?:/[^/]+)?\z", 1)
+    # Spark writes the partitions of a table as `dict_name=<name>`, and escapes that name.
     partition = _decoded(F.substring_index(sheet, "=", -1))
     name = F.when(sheet.startswith("dict_name="), partition).otherwise(sheet)
     if beside_codes:
@@ -65,21 +66,18 @@ def read_sheet(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFra
     """
     records = all_records(list_files(spark, path), CSV, skip_header=False)
     numbered = with_totals_before(records, ["file_name", "split", "number"], earlier=F.lit(1))
-    parsed = numbered.withColumn("row", F.from_csv("record", _schema(fields), _csv_options()))
-    return parsed.selectExpr("row.*", "earlier + 1 AS line_no")
+    return _with_fields(numbered, fields).selectExpr(*fields, "earlier + 1 AS line_no")
 
 
-def _read_terms(reader: DataFrameReader, path: str) -> DataFrame:
-    return reader.csv(path, _schema(TERM_FIELDS), header=True, multiLine=True, **_csv_options())
+def _read_terms(sheets: Listing) -> DataFrame:
+    return _with_fields(all_records(sheets, CSV, skip_header=True), TERM_FIELDS)
 
 
-def _schema(fields: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in fields)
-
-
-def _csv_options() -> dict[str, str]:
+def _with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """With a null marker that cannot occur, a quoted empty field is '' and only a bare one null."""
-    return {"escape": '"', "nullValue": uuid.uuid4().hex}
+    schema = ", ".join(f"{name} string" for name in fields)
+    row = F.from_csv("record", schema, {"escape": '"', "nullValue": uuid.uuid4().hex})
+    return records.withColumn("row", row).select(*records.columns, "row.*")
 
 
 def _decoded(name: Column) -> Column:

@@ -4,6 +4,7 @@ Paths are resolved as Spark resolves them and opened through `pyarrow.fs`, so a
 any file system that both support. File contents only ever pass through tasks.
 """
 
+import posixpath
 import re
 import uuid
 from typing import NamedTuple
@@ -56,22 +57,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.get_file_info(location).type != fs.FileType.NotFound
 
 
-def list_files(spark: SparkSession, path: str) -> Listing:
-    """One file, or all files of a folder, empty ones and those named like hidden ones included."""
+def list_files(spark: SparkSession, path: str, nested: str | None = None) -> Listing:
+    """One file, or all files of a folder, empty ones and those named like hidden ones included.
+
+    With a `nested` pattern, the files at any depth whose path within the folder matches it.
+    """
     files, location = locate(spark, path)
     found = files.get_file_info(location)
     if found.is_file:
-        path, entries = path.removesuffix(found.base_name) or ".", [found]
+        path, sizes = path.removesuffix(found.base_name) or ".", {found.base_name: found.size}
     else:
-        entries = [
-            entry
-            for entry in files.get_file_info(fs.FileSelector(location))
+        sizes = {
+            posixpath.relpath(entry.path, location): entry.size
+            for entry in files.get_file_info(fs.FileSelector(location, recursive=bool(nested)))
             if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name)
-        ]
-    names = pa.array([entry.base_name for entry in entries], pa.string())
-    sizes = [entry.size for entry in entries]
-    table = pa.table({"file_name": names, "size": pa.array(sizes, pa.int64())})
-    return Listing(path, spark.createDataFrame(table), len(sizes), sum(sizes))
+        }
+    if nested:
+        sizes = {name: size for name, size in sizes.items() if re.fullmatch(nested, name)}
+    names = pa.array(list(sizes), pa.string())
+    table = pa.table({"file_name": names, "size": pa.array(list(sizes.values()), pa.int64())})
+    return Listing(path, spark.createDataFrame(table), len(sizes), sum(sizes.values()))
 
 
 def file_tasks(spark: SparkSession, count: int) -> int:

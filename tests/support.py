@@ -42,7 +42,7 @@ def extracts_frame(spark: SparkSession, columns: Mapping[str, Iterable[tuple]])
 def write_tree(root: Path, files: Mapping[str, str]) -> None:
     """Write texts to paths under `root`, with their line endings as they are."""
     for name, text in files.items():
-        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(text.encode())
 
 

@@ -109,6 +109,17 @@ def test_sheets_keep_every_name_and_value(spark, tmp_path):
     assert_rows(sheets.read_terms(spark, str(tmp_path / "written")).drop("entries"), rows)
 
 
+def test_term_lists_named_like_hidden_files_are_read_in_splits(spark, tmp_path):
+    names = ["_OLD", ".DRAFT", "TIME: 5%", "CITY"]
+    sheet = "term,short\n" + '"two\nlines",x\n' * 30 + " ,\n#1,\n"
+    others = {"notes.txt": sheet, "CITY.csv.bak": sheet, "_temporary/0/part-0.csv": sheet}
+    write_tree(tmp_path, {f"{name}.csv": sheet for name in names} | others)
+    terms = [*[("two\nlines", "x")] * 30, (" ", None), ("#1", None)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        found = sheets.read_term_lists(spark, str(tmp_path))
+    assert_rows(found, [(name, *term) for name in names for term in terms])
+
+
 def test_a_sheet_is_numbered_in_order_across_splits_that_cut_through_quotes(spark, tmp_path):
     rng, pieces = random.Random(5), [*'aé #,""\\\n\r']
     rows = [["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in "xy"] for _ in range(150)]
