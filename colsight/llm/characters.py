@@ -2,6 +2,7 @@
 
 import re
 import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -12,6 +13,7 @@ import pyarrow as pa
 from colsight.llm.batches import SLICE_BYTES, offsets_of
 
 SPACE = ord(" ")
+_MARK = 0
 # An odd multiplier from the golden ratio; it has an inverse modulo 2^64.
 MULTIPLIER = 0x9E3779B97F4A7C15
 # A section ends at white space if there is any nearby, or else at least between two characters.
@@ -35,8 +37,16 @@ class Characters(NamedTuple):
         return cls(codes, offsets_of([len(text) for text in padded]))
 
     def folded(self, keep_digits: bool = False) -> "Characters":
-        """The same texts in lower case, with a space for everything that is not a letter."""
-        return self._replace(codes=_folding(keep_digits).take(self.codes))
+        """The same texts in lower case, with a space for everything that is not part of a word.
+
+        Combining marks, such as the vowel signs of Indic scripts, belong to the letter before them.
+        """
+        codes = _folding(keep_digits).take(self.codes)
+        if (is_mark := codes == _MARK).any():
+            starts, ends = runs(is_mark)
+            on_letter = np.repeat(codes[starts - 1] != SPACE, ends - starts)
+            codes[is_mark] = np.where(on_letter, self.codes[is_mark], SPACE)
+        return self._replace(codes=codes)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text at each of some ascending positions."""
@@ -104,6 +114,8 @@ def _folding(keep_digits: bool) -> np.ndarray:
     table = np.where(kept, characters.view("<u4"), np.uint32(SPACE))
     capitals = np.flatnonzero(kept & np.char.isupper(characters))
     table[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
+    # The marks of all scripts lie in the first two planes.
+    table[[code for code in range(0x20000) if unicodedata.category(chr(code))[0] == "M"]] = _MARK
     return table
 
 

@@ -14,7 +14,7 @@ from colsight.llm.sampling import labelled_texts, sample_classes
 from colsight.llm.text_form import form_features
 from colsight.llm.toxicity import fit_toxicity_model
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 SYLLABLES = {"aa": "ka lo mi nu re", "bb": "sch ung ö ber ka", "cc": "жи да но ве ру"}
 LONG_TEXT = prose(random.Random(0), 120_000, SYLLABLES["aa"])
@@ -190,3 +190,17 @@ def test_samples_are_bounded_by_class_even_when_one_id_has_many_texts(spark):
     drawn = dict(rows_of(sample.groupBy("rare").count()))
     assert sizes == {0: 2991, 1: 9} and drawn[1] == 9 and 60 < drawn[0] < 140
     assert 60 < labelled_texts(rows, rows.where("rare = 1"), "rare", 100)[0].count() < 140
+
+
+def test_words_that_differ_only_in_combining_marks_are_told_apart(spark):
+    # Two made-up languages with the same consonants and different vowel signs.
+    rng, syllables = random.Random(7), {"aa": "का ला मा तां", "ii": "कि लि मि तिं"}
+    rows = [(n, prose(rng, 30, syllables[name]), name) for n, name in enumerate([*syllables] * 40)]
+    docs = documents(spark, [*rows, (99, "\u0301\u093e 1\ufe0f\u20e3", None)], ", lang string")
+    known = docs.where("doc_id < 60")
+    guessed = docs.select("doc_id", language.fit_language_model(known).predict()["lang"])
+    assert_rows(guessed, [*((n, name) for n, _, name in rows), (99, "und")])
+
+    model = fit_toxicity_model(docs, known.selectExpr("doc_id", "int(lang = 'ii') AS toxic"))
+    flagged = docs.where(model.score() >= 0.7).select("doc_id")
+    assert_rows(flagged, [(n,) for n, _, name in rows if name == "ii"])
