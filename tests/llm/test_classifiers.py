@@ -196,7 +196,8 @@ def test_words_that_differ_only_in_combining_marks_are_told_apart(spark):
     # Two made-up languages with the same consonants and different vowel signs.
     rng, syllables = random.Random(7), {"aa": "का ला मा तां", "ii": "कि लि मि तिं"}
     rows = [(n, prose(rng, 30, syllables[name]), name) for n, name in enumerate([*syllables] * 40)]
-    docs = documents(spark, [*rows, (99, "\u0301\u093e 1\ufe0f\u20e3", None)], ", lang string")
+    without_letters = (99, "\u0301\u093e 1\ufe0f\u20e3", None)
+    docs = documents(spark, [*rows, without_letters], ", lang string")
     known = docs.where("doc_id < 60")
     guessed = docs.select("doc_id", language.fit_language_model(known).predict()["lang"])
     assert_rows(guessed, [*((n, name) for n, _, name in rows), (99, "und")])
