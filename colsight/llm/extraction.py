@@ -6,14 +6,16 @@ path ratios", CIKM 2013). Every page is judged on its own, so nothing is shuffle
 """
 
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from colsight.llm.batches import map_texts
 from colsight.llm.html_blocks import Block, Page
-from colsight.llm.html_roles import Role
+from colsight.llm.html_roles import SUBHEADINGS, Role
 
 THRESHOLD = 0.4
 _PUNCTUATION = ".,;:!?。，、"
@@ -22,6 +24,12 @@ _ROLE_WEIGHTS = {Role.UNMARKED: 1, Role.MAIN: 8, Role.ARTICLE: 64}
 _HEADLINE_WEIGHT = 8
 # The share of a container's score that reaches the container around it, and those within it.
 _OUTWARD, _INWARD = 0.33, 0.66
+# What adverts are labelled with in English, German, French and Spanish.
+_ADVERT_LABEL = re.compile(
+    r"(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad):?",
+    re.IGNORECASE,
+)
+_COPYRIGHT_LINE = re.compile(r"(?:©|copyright (?:©|\(c\)|\d{4})).{0,120}", re.IGNORECASE)
 
 
 def extract_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -49,8 +57,12 @@ def main_text(markup: Column | str = "html", threshold: float = THRESHOLD) -> Co
 
 def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     """The texts of a page's content blocks, in page order."""
-    blocks = _without_teasers(_without_menus(page.blocks))
-    headline = next((block for block in blocks if block.element.tag == "h1"), None)
+    menus = _menus(page.blocks)
+    with_menu = {block.element.container for block in menus}
+    blocks = [block for block in page.blocks if block not in menus]
+    blocks = _without_teasers(_without_labels(page, blocks, with_menu))
+    headlines = (block for block in blocks if block.element.tag == "h1")
+    headline = max(headlines, key=lambda block: block.element.role, default=None)
 
     pooled, floors = [0.0] * len(page.parents), defaultdict(float)
     for path, members in _grouped(blocks, "path").items():
@@ -58,16 +70,24 @@ def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
         for block in members:
             pooled[block.element.container] += score * len(block.text) / length
         # Where every paragraph has a wrapper of its own, the path is all that ties them together.
-        if len({block.element.container for block in members}) == len(members):
+        wrappers = {block.element.container for block in members}
+        if len(wrappers) == len(members) and not _divides_page(page, min(wrappers)):
             floors[path] = score
     if headline:
         pooled[headline.element.container] *= _HEADLINE_WEIGHT
-    smoothed = _smooth(page, pooled)
+    smoothed = _level_series(page, _smooth(page, pooled), with_menu)
 
     scores = [max(smoothed[b.element.container], floors[b.element.path]) for b in blocks]
     least = threshold * max(scores, default=0)
     # A headline often stands beside the article's container rather than in it.
-    return [b.text for b, score in zip(blocks, scores) if score * (1 + (b is headline)) >= least]
+    chosen = [n for n, score in enumerate(scores) if score * (1 + (blocks[n] is headline)) >= least]
+    enclosed = [
+        between
+        for before, after in pairwise(chosen)
+        for between in range(before + 1, after)
+        if _continues(page, blocks[before], blocks[between], blocks[after])
+    ]
+    return [blocks[n].text for n in sorted(chosen + enclosed)]
 
 
 def path_score(blocks: list[Block]) -> float:
@@ -82,8 +102,8 @@ def path_score(blocks: list[Block]) -> float:
     return weight * length * math.sqrt(text_ratio * (punctuation_ratio + 1))
 
 
-def _without_menus(blocks: list[Block]) -> list[Block]:
-    """Drop linked blocks whose path, or outside an article whose container, is mostly links."""
+def _menus(blocks: list[Block]) -> set[Block]:
+    """The linked blocks whose path, or outside an article whose container, is mostly links."""
     loose = [block for block in blocks if block.element.role != Role.ARTICLE]
     paths, containers = (
         {key for key, members in groups.items() if _mostly_links(members)}
@@ -94,7 +114,22 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
         among_links = block.element.path in paths or block.element.container in containers
         return among_links and _mostly_links([block])
 
-    return [block for block in blocks if not is_menu(block)]
+    return set(filter(is_menu, blocks))
+
+
+def _without_labels(page: Page, blocks: list[Block], with_menu: set[int]) -> list[Block]:
+    """Drop a menu's heading, an advert's label or a copyright line that stands by itself."""
+    company = Counter(block.element.container for block in blocks)
+
+    def is_label(block: Block) -> bool:
+        owner = block.element
+        alone = company[owner.container] == 1
+        if owner.role == Role.UNMARKED and _COPYRIGHT_LINE.fullmatch(block.text):
+            return alone or owner.container in page.whole
+        heads_menu = owner.tag in SUBHEADINGS and owner.container in with_menu
+        return alone and (heads_menu or bool(_ADVERT_LABEL.fullmatch(block.text)))
+
+    return [block for block in blocks if not is_label(block)]
 
 
 def _without_teasers(blocks: list[Block]) -> list[Block]:
@@ -114,11 +149,40 @@ def _grouped(blocks: list[Block], field: str) -> dict[int, list[Block]]:
 
 
 def _mostly_links(blocks: list[Block]) -> bool:
-    """Whether blocks look like a menu. A headline may link to its own article."""
-    linked = sum(block.linked for block in blocks if block.element.tag != "h1")
+    linked = sum(block.linked for block in blocks)
     return linked > _MOST_LINKED * sum(len(block.text) for block in blocks)
 
 
+def _divides_page(page: Page, container: int) -> bool:
+    """Whether a container is a nameless child of the body, whose path says nothing about it."""
+    return not page.kinds[container] and page.parents[container].container in page.whole
+
+
+def _continues(page: Page, before: Block, block: Block, after: Block) -> bool:
+    """Whether a weak block between two chosen ones is an inset, a short paragraph or the lead."""
+    first, last = before.element, after.element
+    if first.path == block.element.path == last.path:
+        return True
+    is_lead = first.tag == "h1" and block.element.role == last.role and block.text[-1] in ".!?。"
+    return first.container not in page.whole and (is_lead or first.container == last.container)
+
+
+def _level_series(page: Page, scores: list[float], with_menu: set[int]) -> list[float]:
+    """Give sibling containers of one kind their best score, as parts of one text.
+
+    A kind that also holds a menu, or that divides the whole page, is only layout.
+    """
+    layout = {0, *(page.kinds[container] for container in with_menu)}
+    series = [
+        own if kind in layout or parent.container in page.whole else (parent.container, kind)
+        for own, (parent, kind) in enumerate(zip(page.parents, page.kinds))
+    ]
+    best = defaultdict(float)
+    for key, score in zip(series, scores):
+        best[key] = max(best[key], score)
+    return [best[key] for key in series]
+
+
 def _smooth(page: Page, pooled: list[float]) -> list[float]:
     """Give each container a share of every other's score that falls with distance in the tree.
 

@@ -7,7 +7,15 @@ from collections.abc import Set
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from colsight.llm.html_roles import CONTAINERS, SUBHEADINGS, Role, marking, word_set
+from colsight.llm.html_roles import (
+    CONTAINERS,
+    HEADINGS,
+    SUBHEADINGS,
+    Role,
+    attribute_values,
+    marking,
+    word_set,
+)
 
 # HTML elements by how they divide text.
 _FLOW = word_set(
@@ -43,6 +51,9 @@ _COMMENTS_HEADING = re.compile(
     r"|comentarios)(?: \(\d+\))?:?|\d+ (?:comment|responses?|repl(?:y|ies))",
     re.IGNORECASE,
 )
+# With a count or an invitation, such a heading is not that of one of the article's own sections.
+_COUNT_OR_INVITATION = re.compile(r"\d|leave", re.IGNORECASE)
+_HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]*)?/?(?:index\.\w+)?")
 
 
 class Element(NamedTuple):
@@ -74,6 +85,7 @@ class _Fence:
 
     parent: Element
     certain: bool
+    heads: Role | None = None
     characters: int = 0
     has_headline: bool = False
 
@@ -81,6 +93,9 @@ class _Fence:
 class Page:
     """The `blocks` of a page in order, and for each container the element that it lies in.
 
+    `kinds` has the path of each container that is a section or has a name, and 0 for the others.
+    `whole` has the containers that are the whole page: the root, `html` and `body`.
+
     A tag path is the chain of block-level tags from the root, with the class and id of each
     container. Inline tags are left out, so that a sentence is kept or dropped whole. Reading takes
     linear time and no recursion, however deep or broken the markup.
@@ -95,6 +110,8 @@ class Page:
         self.blocks: list[Block] = []
         self._stack = [Element("", 0, 0, 0, 0, Role.UNMARKED)]
         self.parents: list[Element] = self._stack[:]
+        self.kinds, self.whole = [0], {0}
+        self._characters: Counter[int] = Counter()
         self._paths: dict[tuple[int, str, str], int] = {}
         self._fences: dict[int, _Fence] = {}
         self._overruled = overruled
@@ -103,7 +120,8 @@ class Page:
         self._linked = self._position = 0
         # Containers are numbered as they open, so an open one beyond this has no text yet.
         self._last_filled = 0
-        self._in_link = False
+        # The attributes of the link that is open, if any.
+        self._link = ""
         while found := _MARKUP.search(markup, self._position):
             if found.start() > self._position:
                 self._text(markup[self._position : found.start()])
@@ -143,15 +161,23 @@ class Page:
 
     def _text(self, text: str) -> None:
         if self._stack[-1].role < Role.UNMARKED:
-            if not self._in_link:
+            if not self._link:
                 self._fences[self._stack[-1].fence].characters += len(text.strip())
             return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._parts.append(text)
-        if self._in_link:
+        if self._link and not self._links_to_itself():
             self._linked += len(text.strip())
 
+    def _links_to_itself(self) -> bool:
+        """Headings link to their own anchor and headlines to their article, but logos link home."""
+        tag = self._stack[-1].tag
+        if tag not in HEADINGS:
+            return False
+        target = attribute_values(self._link).get("href", "")
+        return target.startswith("#") or tag == "h1" and not _HOME_PAGE.fullmatch(target)
+
     def _open(self, tag: str, attributes: str) -> None:
         is_block = tag in CONTAINERS or tag in _FLOW
         if is_block:
@@ -161,17 +187,18 @@ class Page:
         elif tag == "br":
             self._text(" ")
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._link = attributes if "href" in attributes.lower() else ""
         if tag not in _VOID and (is_block or tag == "a" or not attributes.endswith("/")):
             self._enter(tag, attributes, is_block)
 
     def _enter(self, tag: str, attributes: str, is_block: bool) -> None:
-        name, marked, certain = marking(tag, attributes)
+        name, marked, certain, heads = marking(tag, attributes)
         _, path, container, article, fence, role = parent = self._stack[-1]
         # By the HTML standard, an article after the text of another is a comment on it.
         if tag == "article" and 0 < article <= self._last_filled:
             marked = Role.FURNITURE
-        if self._position in self._overruled:
+        # In listings, names such as `comment` only choose a colour.
+        if self._position in self._overruled or self._open_tags["pre"] and not certain:
             marked = Role.ARTICLE if tag == "article" else Role.UNMARKED
         if is_block:
             path = self._paths.setdefault((path, tag, name), len(self._paths) + 1)
@@ -181,24 +208,33 @@ class Page:
             container = len(self.parents)
             article = container if tag == "article" else article
             self.parents.append(parent)
-        if tag == "h1" and role < Role.UNMARKED:
-            self._fences[fence].has_headline = True
-            # The headline belongs to the article even where it stands in the article's own header.
-            outside = self._fences[fence].parent
-            if outside.role == Role.ARTICLE and outside.article == article:
-                role = Role.ARTICLE
-        if marked < Role.UNMARKED:
+            self.kinds.append(path if name or tag == "section" else 0)
+            if tag in ("html", "body"):
+                self.whole.add(container)
+        if tag in HEADINGS and role < Role.UNMARKED:
+            self._fences[fence].has_headline |= tag == "h1"
+            role = self._role_of_heading(tag, parent)
+        inner_header = heads and role < Role.UNMARKED and self._fences[fence].heads
+        if marked < Role.UNMARKED and not inner_header:
             fence = self._position
-            self._fences[fence] = _Fence(parent, certain)
+            self._fences[fence] = _Fence(parent, certain, heads)
         self._stack.append(Element(tag, path, container, article, fence, marked.within(role)))
         self._open_tags[tag] += 1
 
+    def _role_of_heading(self, tag: str, parent: Element) -> Role:
+        """An article keeps the headings of its own headers, and a headline that opens it."""
+        fence = self._fences[parent.fence]
+        outside = fence.parent
+        opens_article = tag == "h1" and outside.article == parent.article > self._last_filled
+        in_own_header = fence.heads and outside.role >= fence.heads
+        return outside.role if opens_article or in_own_header else parent.role
+
     def _close(self, tag: str) -> None:
         if tag in CONTAINERS or tag in _FLOW:
             self._end_block()
-            self._in_link = False
+            self._link = ""
         elif tag == "a":
-            self._in_link = False
+            self._link = ""
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
             self._open_tags[self._stack.pop().tag] -= 1
@@ -208,14 +244,23 @@ class Page:
             return
         if text := " ".join("".join(self._parts).split()):
             owner = next(item for item in reversed(self._stack) if item.role >= Role.UNMARKED)
-            opens_section = owner.tag in SUBHEADINGS and owner.container > self._last_filled
-            if self.blocks and opens_section and _COMMENTS_HEADING.fullmatch(text):
+            if self._opens_comments(owner, text):
                 self._fence_off(owner.container)
             else:
                 self.blocks.append(Block(text, min(self._linked, len(text)), owner))
                 self._last_filled = max(self._last_filled, owner.container)
+                self._characters[owner.container] += len(text)
         self._parts, self._linked = [], 0
 
+    def _opens_comments(self, owner: Element, text: str) -> bool:
+        """Whether a block heads reader comments, in a container of their own or after the text."""
+        if owner.tag not in SUBHEADINGS or not _COMMENTS_HEADING.fullmatch(text):
+            return False
+        if owner.container > self._last_filled:
+            return bool(self.blocks)
+        follows_text = owner.container and self._characters[owner.container] >= _SHORTEST_ARTICLE
+        return bool(follows_text and _COUNT_OR_INVITATION.search(text))
+
     def _fence_off(self, container: int) -> None:
         """Make the rest of an open container furniture."""
         depth = len(self._stack) - 1

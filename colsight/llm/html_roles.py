@@ -17,9 +17,10 @@ CONTAINERS = word_set(
     "section td"
 )
 SUBHEADINGS = word_set("h2 h3 h4 h5 h6")
+HEADINGS = SUBHEADINGS | {"h1"}
 _FURNITURE = word_set(
-    "aside audio button canvas dialog footer header menu nav object search select svg template "
-    "video"
+    "aside audio button canvas dialog footer header label menu nav object search select svg "
+    "template video"
 )
 # ARIA roles of what surrounds an article.
 _FURNITURE_ROLES = word_set(
@@ -33,6 +34,13 @@ _FURNITURE_WORDS = word_set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "respond responses share sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
+# Such words run together with another, as in `topnav` and `cookiebar`.
+_RUN_TOGETHER = re.compile(
+    r"(?:main|page|side|site|sub|top)(?:bar|footer|menu|nav)|(?:main|site|top)header"
+    r"|(?:ad|comment|cookie|footer|menu|nav|share)(?:area|banner|bar|box|form|links|notice|slot)"
+)
+# Words that make a header the article's own, as in `post-header`.
+_ARTICLE_WORDS = word_set("article entry post story")
 # A name of only these words, such as `content-sidebar-wrap`, may be that of the whole layout.
 _LAYOUT_WORDS = word_set(
     "ads and container content enabled fixed footer header layout left main menu nav page right "
@@ -70,18 +78,25 @@ class Marking(NamedTuple):
     """What an element adds to a tag path beside its tag, and the role that it is marked with.
 
     Tags, ARIA roles and hiding are `certain`. A class or id is only its author's choice of words.
+    Furniture `heads` the text around it if that has this role or a higher one.
     """
 
     name: str
     role: Role
     certain: bool
+    heads: Role | None = None
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a start tag by lower-case name."""
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
 
 
 @lru_cache(maxsize=1024)
 def marking(tag: str, attributes: str) -> Marking:
     """The marking of a start tag, from the text of its attributes."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if tag == "h1" or tag in SUBHEADINGS:
+    values = attribute_values(attributes)
+    if tag in HEADINGS:
         # The id of a heading repeats its words, as in `related-work`.
         values.pop("id", None)
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
@@ -91,14 +106,21 @@ def marking(tag: str, attributes: str) -> Marking:
         return Marking(name, Role.UNMARKED, True)
     if tag == "main" or values.get("role") == "main":
         return Marking(name, Role.MAIN, True)
-    if tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES or hidden:
+    if values.get("role") in _FURNITURE_ROLES or hidden:
         return Marking(name, Role.FURNITURE, True)
 
     plain = " ".join(part for part in names if not _MODIFIER.search(part))
     words = {word.lower() for word in _NAME_WORD.findall(plain)}
-    if words & _FURNITURE_WORDS:
+    telling = {word for word in words if word in _FURNITURE_WORDS or _RUN_TOGETHER.fullmatch(word)}
+    telling |= {tag} & _FURNITURE
+    heads = None
+    if telling == {"header"}:
+        heads = Role.UNMARKED if words & _ARTICLE_WORDS else Role.MAIN
+    if tag in _FURNITURE:
+        return Marking(name, Role.FURNITURE, True, heads)
+    if telling and not (heads and tag in HEADINGS):
         is_layout = tag in CONTAINERS and len(words) > 1 and words <= _LAYOUT_WORDS
-        return Marking(name, Role.WRAPPER if is_layout else Role.FURNITURE, False)
+        return Marking(name, Role.WRAPPER if is_layout else Role.FURNITURE, False, heads)
     if tag == "article" or values.get("itemprop") == "articleBody":
         return Marking(name, Role.ARTICLE, False)
     # While a notice is open, all the rest of a page may be hidden from screen readers.

@@ -98,6 +98,66 @@ def test_comments_teasers_and_notices_go(layout, item):
     assert extract(page) == f"Title {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><section>{story}</section><section><p>The end.</section></div><div>Imprint</div>",
+        "<div><div class=part>{story}</div><div class=x>Buy</div><div class=part><p>The end.</div>",
+        "<div>{story}<div><div><div><blockquote>The</blockquote></div></div></div><p>end.</div>",
+        "<article>{story}<h2 class=section-header>The</h2><h2><a href=#end>end.</a></h2></article>",
+        "<article>{story}<section><header><h2>The end.</h2>By someone</header></section></article>",
+        '<article>{story}<pre>The <span class="token comment">end.</span></pre></article>',
+    ],
+)
+def test_short_parts_of_an_article_stay(layout):
+    assert extract(layout.format(story=STORY)) == f"Title {FIRST} {SECOND} The end."
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><header><h1>Title</h1>By someone</header><div>{body}</div></main>",
+        "<div><div class=post-header><h1>Title</h1></div><div>{body}</div></div>",
+        "<article><header><div class=header-inner><h2>Title</h2></div></header>{body}</article>",
+        "<article><div class=banner><h1>Title</h1></div>{body}<aside><h1>More</h1></aside>",
+        '<div><h1><a href="/">Site</a></h1></div><div><h1><a href="/a">Title</a></h1>{body}</div>',
+    ],
+)
+def test_the_title_stays_wherever_it_stands(layout):
+    assert extract(layout.format(body=f"<p>{FIRST}<p>{SECOND}")) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<body>{story}<p>© 2020 Example. All rights reserved.",
+        "<article>{story}<div>Advertisement</div><div><h3>More stories</h3>{menu}</div></article>",
+        "<div>{story}<label>Email <input></label><h3>3 Comments</h3><div><p>{remark}</div></div>",
+        "<div><div class=cookiebar>{remark}</div>{story}<div id=sitefooter>{remark}</div></div>",
+        "<div><div class=row>{menu}</div><div class=row>{story}</div><div class=row><p>Imprint",
+    ],
+)
+def test_labels_and_small_print_go(layout):
+    page = layout.format(story=STORY, menu=MENU, remark=REMARK)
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
+def test_small_print_that_is_a_paragraph_of_the_article_stays():
+    page = f"<div>{STORY}<p>Advertisement<p>Copyright 2020 Example.</div>"
+    assert extract(page) == f"Title {FIRST} {SECOND} Advertisement Copyright 2020 Example."
+
+
+def test_a_lead_between_the_headline_and_the_text_stays():
+    page = f"""<div><h1>Title</h1><div class=a>By someone</div><div class=b>In short.</div>
+        <div class=c><p>{FIRST}<p>{SECOND}</div></div>"""
+    assert extract(page) == f"Title In short. {FIRST} {SECOND}"
+
+
+def test_bare_divisions_of_the_body_stay_only_between_the_long_ones():
+    parts = ["Example News", FIRST, "No.", SECOND, "Imprint"]
+    assert extract("".join(f"<div>{part}</div>" for part in parts)) == f"{FIRST} No. {SECOND}"
+
+
 def test_headings_that_only_look_like_furniture_stay():
     page = f"""<article><header><div><h1>Title</h1></div></header><p>{FIRST}
         <h2 id="related-work">Related work</h2><p>{SECOND}<h2>Comments</h2><p>{THIRD}</article>"""
@@ -128,8 +188,9 @@ def test_awkward_markup(markup, text):
 def test_any_soup_of_tags_gives_clean_text():
     rng = random.Random(1)
     tags = "p div h1 header article nav form a span li td tr svg br main button script".split()
+    tags += ["body", "pre", "section", "h2"]
     pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), *"<>&' \nxy" * 3]
-    pieces += ["<h2>Comments", "</h2>", "<div class=ad>", FIRST]
+    pieces += ["<h2>Comments", "</h2>", "<h3>2 Comments", "<div class=ad>", "<a href=#>", FIRST]
     for _ in range(3000):
         text = extract("".join(rng.choices(pieces, k=rng.randrange(40))))
         assert text == " ".join(text.split())
