@@ -9,6 +9,8 @@ from colsight.llm.vectors import principal_axes, random_rotation
 AXES = 12
 BITS_PER_AXIS = 5
 _PRINCIPAL_AXES = 64
+# The curve halves space along one axis after another, so the first ones part neighbours the most.
+_CROSSED_AXES = 9
 
 
 @dataclass(frozen=True)
@@ -20,8 +22,25 @@ class Curve:
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The position along the curve of each unit vector's cell."""
-        cells = map(np.searchsorted, self.borders, (units @ self.projection).T)
-        return hilbert_index(np.array(list(cells)), BITS_PER_AXIS)
+        return hilbert_index(self._cells(units), BITS_PER_AXIS)
+
+    def probe_keys(self, units: np.ndarray, count: int) -> list[np.ndarray]:
+        """At most `count` arrays of keys: the vectors' own, then those across the nearest borders.
+
+        A neighbour on the other side of a coarse border lies far away on the curve, but close to
+        the cell that is just across that border (after Lv et al., "Multi-probe LSH", VLDB 2007).
+        """
+        cells, middle = self._cells(units), 2 ** (BITS_PER_AXIS - 1)
+        margins = np.abs(units @ self.projection - self.borders[:, middle - 1])
+        subsets = np.arange(2 ** min(_CROSSED_AXES, len(cells)))
+        crossed = subsets >> np.arange(len(cells))[:, None] & 1
+        nearest = np.argsort(margins @ crossed, kind="stable")[:, :count]
+        across = middle - (cells >= middle)
+        moved = (np.where(crossed[:, subset], across, cells) for subset in nearest.T)
+        return [hilbert_index(probed, BITS_PER_AXIS) for probed in moved]
+
+    def _cells(self, units: np.ndarray) -> np.ndarray:
+        return np.array(list(map(np.searchsorted, self.borders, (units @ self.projection).T)))
 
 
 def fit_curves(sample: np.ndarray, count: int, seed: int) -> list[Curve]:

@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by cosine, from windows along shifted Hilbert curves.
 
 All vectors are range-partitioned by their key on each curve and numbered in that order. A query is
-compared with the vectors in a window around its own place on every curve, and the best of all its
-windows are merged and reranked. The width of the window is measured: it is the least with which a
-sample of the queries finds enough of its true neighbours. Clustered data needs narrow windows;
-data without structure needs wide ones, and then the search is no cheaper than a full scan.
+compared with the vectors in a window around its own place on every curve, and around the places of
+some adjoining cells. The best of all its windows are merged and reranked. The number and width of
+the windows are measured: they are the cheapest with which a sample of the queries finds enough of
+its true neighbours. Clustered data needs one narrow window per curve. Data without structure needs
+a fixed share of each curve, so that its work is still proportional to queries times rows.
 """
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 from colsight.llm.hilbert import fit_curves
 from colsight.llm.tile_search import MATCHES, best_matches, in_steps, search_tiles
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
+from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k, with_totals_before
 from colsight.tasks import Batches, map_batches
-from colsight.workspace import Measured, save
+from colsight.workspace import Measured, measure, save
 
 logger = logging.getLogger(__name__)
 
-# A task compares at most so many queries with so many indexed vectors at a time.
+# A task compares about so many queries with at most so many indexed vectors at a time.
 TILE_ROWS = 4096
+# The `probe` of an entry that stands for an indexed vector rather than for a query.
+_INDEXED = -1
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 
@@ -34,8 +39,8 @@ class CurveSearch:
     """How to search.
 
     The curves are fitted on at most `sample_rows` vectors. At most `sample_queries` queries are
-    compared with all vectors, to find the window that holds a `recall` share of true neighbours;
-    it reaches at least `min_window` places each way.
+    compared with all vectors, to find the windows that hold a `recall` share of true neighbours:
+    at most `max_probes` per curve, each reaching at least `min_window` places either way.
     """
 
     curves: int = 8
@@ -44,6 +49,25 @@ class CurveSearch:
     sample_rows: int = 4096
     sample_queries: int = 200
     seed: int = 0
+    max_probes: int = 16
+
+
+class Reach(NamedTuple):
+    """A query looks `window` places either way from each of its first `probes` on a curve."""
+
+    window: int
+    probes: int
+
+
+def cheapest_reach(gaps: np.ndarray, recall: float, min_window: int) -> Reach:
+    """The reach that covers a `recall` share of neighbours with the least work.
+
+    `gaps` has a row per true neighbour with its distance from each probe. Bringing a query to one
+    more place costs about as much as comparing it with a tile.
+    """
+    windows = np.quantile(np.minimum.accumulate(gaps, axis=1), recall, axis=0, method="higher")
+    choices = (Reach(max(int(window), min_window), n) for n, window in enumerate(windows, 1))
+    return min(choices, key=lambda reach: reach.probes * (2 * reach.window + TILE_ROWS))
 
 
 def nearest_neighbors(
@@ -72,9 +96,9 @@ def nearest_neighbors(
 
     # One more is needed at every step, because the query may find itself.
     index = _CurveIndex.build(nodes, k + 1, search)
-    probes = sample_vectors(nodes.frame.where("asks"), nodes.figures["asks"], search.sample_queries)
-    window = max(index.measure_window(probes, search.recall), search.min_window, k + 1)
-    matches = index.search(window, nodes.figures["indexed"])
+    trials = sample_vectors(nodes.frame.where("asks"), nodes.figures["asks"], search.sample_queries)
+    reach = index.measure_reach(trials, search.recall, max(search.min_window, k + 1))
+    matches = index.search(reach, nodes.figures["indexed"])
 
     copies = top_k(members.select("node", "vec_id").distinct(), ["node"], ["vec_id"], k + 1)
     ids = matches.join(copies.drop("rank"), "node").select("query", "vec_id", "score")
@@ -87,7 +111,7 @@ def nearest_neighbors(
 
 @dataclass(frozen=True)
 class _CurveIndex:
-    """Distinct vectors with their `place` among the indexed ones, and `turn` among the queries."""
+    """Each indexed vector's `place` on each curve, and the place of each `probe` of a query."""
 
     nodes: DataFrame
     places: DataFrame
@@ -101,56 +125,76 @@ class _CurveIndex:
         sample = sample_vectors(nodes, measured.rows, search.sample_rows)["embedding"]
         curves = fit_curves(unit_rows(as_matrix(sample, dimension)), search.curves, search.seed)
 
+        def entries(rows: pa.RecordBatch, curve: int, probe: int, keys: np.ndarray):
+            fixed = {"curve": np.full(len(rows), curve), "probe": np.full(len(rows), probe)}
+            return pa.record_batch({**fixed, "key": keys, "node": rows["node"]})
+
         def add_keys(batches: Batches) -> Batches:
             for batch in batches:
                 units = unit_rows(as_matrix(batch["embedding"], dimension))
-                roles = {name: batch[name] for name in ("node", "indexed", "asks")}
+                indexed, asks = (np.flatnonzero(batch[role]) for role in ("indexed", "asks"))
+                names = batch.select(["node"])
                 for number, curve in enumerate(curves):
-                    position = {"curve": np.full(len(batch), number), "key": curve.keys(units)}
-                    yield pa.record_batch({**position, **roles})
+                    yield entries(names.take(indexed), number, _INDEXED, curve.keys(units[indexed]))
+                    for probe, keys in enumerate(curve.probe_keys(units[asks], search.max_probes)):
+                        yield entries(names.take(asks), number, probe, keys)
 
         roles = nodes.selectExpr("node", "embedding", "isnotnull(first_id) AS indexed", "asks")
-        schema = "curve bigint, key bigint, node bigint, indexed boolean, asks boolean"
+        schema = "curve bigint, probe bigint, key bigint, node bigint"
         keyed = save(map_batches(roles, add_keys, schema))
-        counted = {"place": F.col("indexed").cast("int"), "turn": F.col("asks").cast("int")}
-        places = with_totals_before(keyed, ["key", "node"], ["curve"], **counted)
+        is_indexed = (F.col("probe") == _INDEXED).cast("int")
+        places = with_totals_before(keyed, ["key", "node", "probe"], ["curve"], place=is_indexed)
         return cls(nodes, save(places.drop("key")), dimension, wanted)
 
-    def measure_window(self, probes: pa.RecordBatch, recall: float) -> int:
-        """How far along its best curve a probe's true neighbour lies, at the `recall` quantile."""
+    def measure_reach(self, trials: pa.RecordBatch, recall: float, min_window: int) -> Reach:
+        """The cheapest reach for some queries, from where their true neighbours lie."""
         dimension, wanted = self.dimension, self.wanted
 
         def scan(batches: Batches) -> Batches:
             for batch in batches:
-                yield from (best_matches(few, batch, dimension, wanted) for few in in_steps(probes))
+                yield from (best_matches(few, batch, dimension, wanted) for few in in_steps(trials))
 
         truth = self._merge(map_batches(self.nodes.where("first_id IS NOT NULL"), scan, MATCHES))
-        # Both broadcasts hold at most `wanted` rows per sampled query and curve.
+        # Both broadcasts hold at most `wanted` rows per sampled query, curve and probe.
         pairs = F.broadcast(truth.where("query != node").select("query", "node"))
-        origins = self.places.selectExpr("curve", "node AS query", "place AS origin")
-        both = self.places.join(F.broadcast(origins.join(pairs, "query")), ["curve", "node"])
-        nearest = both.groupBy("query", "node").agg(F.expr("min(abs(place - origin)) AS gap"))
-        gaps = nearest.toArrow()["gap"].to_numpy()
-        if not len(gaps):
-            return 0
-        window = int(np.quantile(gaps, recall, method="higher"))
-        logger.info("A window of %d has a sampled recall of %.3f", window, (gaps <= window).mean())
-        return window
-
-    def search(self, window: int, rows: int) -> DataFrame:
+        probes = self.places.where(F.col("probe") != _INDEXED)
+        origins = probes.selectExpr("curve", "probe", "node AS query", "place AS origin")
+        both = self._indexed().join(F.broadcast(origins.join(pairs, "query")), ["curve", "node"])
+        keys = ["query", "node", "probe"]
+        nearest = both.groupBy(*keys).agg(F.expr("min(abs(place - origin)) AS gap")).toArrow()
+        if not len(nearest):
+            return Reach(min_window, 1)
+        gaps = nearest.sort_by([(key, "ascending") for key in keys])["gap"].to_numpy()
+        gaps = gaps.reshape(-1, len(nearest["probe"].unique()))
+        reach = cheapest_reach(gaps, recall, min_window)
+        found = (gaps[:, : reach.probes] <= reach.window).any(axis=1).mean()
+        logger.info("Windows of %d around %d probes have a sampled recall of %.3f", *reach, found)
+        return reach
+
+    def search(self, reach: Reach, rows: int) -> DataFrame:
         """Each query's best matches on the pages of the curves that its windows touch."""
-        page_rows = min(max(window // 2, 1), TILE_ROWS)
-        first = f"greatest(place - {window}, 0) div {page_rows}"
-        last = f"least(place + {window}, {rows - 1}) div {page_rows}"
-        pages = F.expr(f"explode(sequence({first}, {last})) AS page")
-        # A page that very many queries visit is copied, so that no tile exceeds its bounds.
-        tile = F.expr(f"xxhash64(curve, page, turn div {TILE_ROWS}) AS tile")
-        visits = self.places.where("asks").select("*", pages).select("curve", "page", "node", tile)
-        paged = self.places.where("indexed").withColumn("page", F.expr(f"place div {page_rows}"))
-        residents = paged.join(visits.drop("node").distinct(), ["curve", "page"])
-        seats = residents.selectExpr("tile", "node", "false AS visits")
-        seats = seats.union(visits.selectExpr("tile", "node", "true"))
-        return self._merge(search_tiles(seats, self.nodes, self.dimension, self.wanted).distinct())
+        page, page_rows = ["curve", "page"], min(max(reach.window // 2, 1), TILE_ROWS)
+        first = f"greatest(place - {reach.window}, 0) div {page_rows}"
+        last = f"least(place + {reach.window}, {rows - 1}) div {page_rows}"
+        probes = self.places.where(F.col("probe").between(0, reach.probes - 1))
+        pages = f"explode(sequence({first}, {last})) AS page"
+        visits = probes.selectExpr("curve", pages, "node").distinct()
+        # A page that very many queries visit is copied, and they are dealt among its copies.
+        copies = F.ceil(F.count("*") / TILE_ROWS).alias("copies")
+        visited = measure(visits.groupBy(*page).agg(copies))
+        paged = self._indexed().withColumn("page", F.expr(f"place div {page_rows}"))
+
+        def seats(side: DataFrame, copy: str, visiting: bool) -> DataFrame:
+            dealt = lookup_join(side, visited, page).withColumn("copy", F.expr(copy))
+            tile = F.xxhash64(*page, "copy").alias("tile")
+            return dealt.select(tile, "node", F.lit(visiting).alias("visits"))
+
+        residents = seats(paged, "explode(sequence(0L, copies - 1))", visiting=False)
+        seated = residents.union(seats(visits, "pmod(node, copies)", visiting=True))
+        return self._merge(search_tiles(seated, self.nodes, self.dimension, self.wanted).distinct())
+
+    def _indexed(self) -> DataFrame:
+        return self.places.where(F.col("probe") == _INDEXED).drop("probe")
 
     def _merge(self, matches: DataFrame) -> DataFrame:
         return top_k(matches, ["query"], [F.desc("score"), "first_id", "node"], self.wanted)

@@ -6,11 +6,12 @@ import logging
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from colsight.llm import binary_codes, tile_search
 from colsight.llm.embedding_dedup import CodeSearch, find_anchors, near_duplicate_vectors
-from colsight.llm.hilbert import hilbert_index
-from colsight.llm.neighbors import CurveSearch, nearest_neighbors
+from colsight.llm.hilbert import fit_curves, hilbert_index
+from colsight.llm.neighbors import CurveSearch, Reach, cheapest_reach, nearest_neighbors
 from colsight.llm.vectors import random_rotation, unit_rows
 from tests.llm.corpus import UNUSABLE_VECTORS, embeddings, least_ids
 from tests.support import assert_rows, rows_of
@@ -50,6 +51,41 @@ def test_the_window_follows_the_data_and_reaches_the_recall(
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3]))
 
 
+def test_probes_across_borders_reach_the_recall_with_fewer_comparisons(spark, monkeypatch):
+    vectors = unit_rows(np.random.default_rng(6).normal(size=(8000, 48)))
+    corpus = embeddings(spark, enumerate(vectors.tolist()))
+    truth = {(q, n) for q in range(0, 8000, 100) for n in np.argsort(-vectors @ vectors[q])[1:6]}
+    compared = []
+
+    def counting_search(seats, *arguments):
+        pairs = F.expr("count_if(visits) * count_if(NOT visits) AS pairs")
+        compared.append(seats.groupBy("tile").agg(pairs).agg(F.sum("pairs")).first()[0])
+        return tile_search.search_tiles(seats, *arguments)
+
+    monkeypatch.setattr("colsight.llm.neighbors.TILE_ROWS", 8)
+    monkeypatch.setattr("colsight.llm.neighbors.search_tiles", counting_search)
+    for max_probes in (1, 16):
+        search = CurveSearch(min_window=1, max_probes=max_probes)
+        found = nearest_neighbors(corpus.where("vec_id % 100 = 0"), corpus, 5, search)
+        assert len(truth & set(rows_of(found.select("query_id", "vec_id")))) >= 0.95 * len(truth)
+    assert compared[1] < 0.7 * compared[0] and compared[1] < 80 * len(vectors)
+
+
+@pytest.mark.parametrize(("dimension", "count"), [(1, 2), (2, 4), (40, 16)])
+def test_probes_start_at_the_own_key_and_never_repeat(dimension, count):
+    units = unit_rows(np.random.default_rng(7).normal(size=(200, dimension)))
+    (curve,) = fit_curves(units, 1, seed=0)
+    keys = np.array(curve.probe_keys(units, 16))
+    assert (keys[0] == curve.keys(units)).all()
+    assert {len(set(probes)) for probes in keys.T.tolist()} == {count}
+
+
+def test_a_further_probe_is_used_only_where_it_saves_more_than_it_costs():
+    gaps = np.array([[1, 900], [900, 2]])
+    assert cheapest_reach(gaps, recall=1, min_window=5) == Reach(window=900, probes=1)
+    assert cheapest_reach(gaps * 10, recall=1, min_window=5) == Reach(window=20, probes=2)
+
+
 def test_sketches_lose_no_match_even_among_near_copies_that_they_cannot_tell_apart(
     spark, monkeypatch
 ):
