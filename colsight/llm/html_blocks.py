@@ -12,7 +12,7 @@ from colsight.llm.html_roles import (
     HEADINGS,
     SUBHEADINGS,
     Role,
-    attribute_values,
+    link_target,
     marking,
     word_set,
 )
@@ -175,7 +175,7 @@ class Page:
         tag = self._stack[-1].tag
         if tag not in HEADINGS:
             return False
-        target = attribute_values(self._link).get("href", "")
+        target = link_target(self._link)
         return target.startswith("#") or tag == "h1" and not _HOME_PAGE.fullmatch(target)
 
     def _open(self, tag: str, attributes: str) -> None:

@@ -87,15 +87,16 @@ class Marking(NamedTuple):
     heads: Role | None = None
 
 
-def attribute_values(attributes: str) -> dict[str, str]:
-    """The attributes of a start tag by lower-case name."""
-    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+@lru_cache(maxsize=16)
+def link_target(attributes: str) -> str:
+    """Where a link leads, from the text of its attributes."""
+    return _values(attributes).get("href", "")
 
 
 @lru_cache(maxsize=1024)
 def marking(tag: str, attributes: str) -> Marking:
     """The marking of a start tag, from the text of its attributes."""
-    values = attribute_values(attributes)
+    values = _values(attributes)
     if tag in HEADINGS:
         # The id of a heading repeats its words, as in `related-work`.
         values.pop("id", None)
@@ -127,3 +128,7 @@ def marking(tag: str, attributes: str) -> Marking:
     if tag == "form" or values.get("aria-hidden") == "true":
         return Marking(name, Role.WRAPPER if tag in CONTAINERS else Role.FURNITURE, False)
     return Marking(name, Role.UNMARKED, False)
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
