@@ -124,19 +124,21 @@ class _CurveIndex:
         nodes, dimension = measured.frame, measured.figures["dimension"]
         sample = sample_vectors(nodes, measured.rows, search.sample_rows)["embedding"]
         curves = fit_curves(unit_rows(as_matrix(sample, dimension)), search.curves, search.seed)
+        # More probes than these would cost more than a full scan, however narrow their windows.
+        probes = min(search.max_probes, max(measured.rows // (search.curves * TILE_ROWS), 1))
 
-        def entries(rows: pa.RecordBatch, curve: int, probe: int, keys: np.ndarray):
-            fixed = {"curve": np.full(len(rows), curve), "probe": np.full(len(rows), probe)}
-            return pa.record_batch({**fixed, "key": keys, "node": rows["node"]})
+        def entries(names: pa.Array, curve: int, probe: int, keys: np.ndarray) -> pa.RecordBatch:
+            fixed = {"curve": np.full(len(names), curve), "probe": np.full(len(names), probe)}
+            return pa.record_batch({**fixed, "key": keys, "node": names})
 
         def add_keys(batches: Batches) -> Batches:
             for batch in batches:
                 units = unit_rows(as_matrix(batch["embedding"], dimension))
                 indexed, asks = (np.flatnonzero(batch[role]) for role in ("indexed", "asks"))
-                names = batch.select(["node"])
+                names = batch["node"]
                 for number, curve in enumerate(curves):
                     yield entries(names.take(indexed), number, _INDEXED, curve.keys(units[indexed]))
-                    for probe, keys in enumerate(curve.probe_keys(units[asks], search.max_probes)):
+                    for probe, keys in enumerate(curve.probe_keys(units[asks], probes)):
                         yield entries(names.take(asks), number, probe, keys)
 
         roles = nodes.selectExpr("node", "embedding", "isnotnull(first_id) AS indexed", "asks")
