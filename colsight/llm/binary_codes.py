@@ -63,22 +63,28 @@ class HammingTables:
 
     @classmethod
     def fit(
-        cls, differences: np.ndarray, bits: int, recall: float, random: np.random.Generator
+        cls, trials: list[np.ndarray], bits: int, recall: float, random: np.random.Generator
     ) -> "HammingTables":
-        """The fewest tables that retrieve a `recall` share of pairs whose codes differ like these.
+        """The fewest tables that retrieve a `recall` share of the pairs of every one of `trials`.
 
-        Substrings have `bits` bits, or fewer if `MAX_TABLES` of that length are not enough.
+        A trial holds the code differences of one kind of pair. Substrings have `bits` bits, or
+        fewer if `MAX_TABLES` of that length are not enough.
         """
-        distances = np.bitwise_count(differences).sum(axis=1)
-        radius = int(distances.max() + distances.std())
+        distances = [np.bitwise_count(trial).sum(axis=1) for trial in trials]
+        radius = max(int(each.max() + each.std()) for each in distances)
         for length in range(bits, 0, -1):
             masks = _substrings(length, random)
-            found = np.logical_or.accumulate([~(differences & mask).any(axis=1) for mask in masks])
-            enough = np.flatnonzero(found.mean(axis=1) >= recall)
+            worst = np.min([_met(trial, masks).mean(axis=1) for trial in trials], axis=0)
+            enough = np.flatnonzero(worst >= recall)
             if len(enough):
                 return cls(masks[: enough[0] + 1], radius)
         return cls(np.zeros((1, CODE_WORDS), np.uint64), radius)
 
+    def retrieves(self, differences: np.ndarray) -> np.ndarray:
+        """Which of the pairs whose codes differ like these become candidates."""
+        within = np.bitwise_count(differences).sum(axis=1) <= self.radius
+        return within & _met(differences, self.masks)[-1]
+
     def buckets(self, codes: np.ndarray) -> np.ndarray:
         """Each code's bucket in each table."""
         keys = np.arange(len(self.masks), dtype=np.uint64)
@@ -99,13 +105,24 @@ class HammingTables:
 
 def trial_differences(
     quantizer: Quantizer, sample: np.ndarray, cosine: float, random: np.random.Generator
-) -> np.ndarray:
-    """The code bits that change when sampled vectors are turned at random to just that cosine."""
-    origins = sample[random.integers(len(sample), size=_TRIAL_PAIRS)]
-    noise = random.normal(size=origins.shape)
-    across = unit_rows(noise - (noise * origins).sum(axis=1, keepdims=True) * origins)
-    turned = unit_rows(cosine * origins + math.sqrt(1 - cosine**2) * across)
-    return quantizer.encode(origins) ^ quantizer.encode(turned)
+) -> list[np.ndarray]:
+    """The code bits that change when sampled vectors are turned to just that cosine, in two ways.
+
+    One turns them in any direction, and one along differences of sampled vectors. Codes see only
+    the principal axes, so in wide vectors the second can flip many more bits than the first.
+    """
+    origins, starts, ends = sample[random.integers(len(sample), size=(3, _TRIAL_PAIRS))]
+    codes, trials = quantizer.encode(origins), []
+    for offsets in (random.normal(size=origins.shape), ends - starts):
+        across = unit_rows(offsets - (offsets * origins).sum(axis=1, keepdims=True) * origins)
+        turned = unit_rows(cosine * origins + math.sqrt(1 - cosine**2) * across)
+        trials.append(codes ^ quantizer.encode(turned))
+    return trials
+
+
+def _met(differences: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """For each table, which pairs share a bucket in it or in an earlier one."""
+    return np.logical_or.accumulate([~(differences & mask).any(axis=1) for mask in masks])
 
 
 def _substrings(length: int, random: np.random.Generator) -> np.ndarray:

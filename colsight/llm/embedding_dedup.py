@@ -6,7 +6,9 @@ groups cheap and whole: equal vectors are one node, crowded buckets are cut into
 within half the linking angle of one anchor are known to be linked without being compared.
 """
 
+import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,20 +18,25 @@ from pyspark.sql import functions as F
 
 from colsight.llm.batches import each_group, from_binary, map_groups, to_binary
 from colsight.llm.binary_codes import CODE_WORDS, HammingTables, Quantizer, trial_differences
+from colsight.llm.characters import scramble
 from colsight.llm.groups import duplicate_groups
 from colsight.llm.vectors import as_matrix, distinct_vectors, sample_vectors, unit_rows, vector_node
 from colsight.operators.graph import lowest_reachable
 from colsight.operators.joins import lookup_join
-from colsight.operators.ranking import sum_before
+from colsight.operators.ranking import sum_before, top_k
 from colsight.tasks import Batches, map_batches
 from colsight.workspace import Measured, save
 
 MAX_ANCHORS = 256
 _LEAST_ANCHORED = 8
 _NO_CLIQUE = -1
+_TRIAL_LINKS_PER_QUERY = 8
+_SCAN_ROWS = 512
 # `links` counts the rows that a node is linked to; `neighbor` is some node of its component.
 _LINKS = "node bigint, neighbor bigint, links bigint"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CodeSearch:
@@ -37,8 +44,9 @@ class CodeSearch:
 
     Codes are learned on at most `sample_rows` vectors. Substrings are long enough for buckets of
     about `bucket_rows`, and there are enough tables to find a `recall` share of the pairs that lie
-    exactly at the threshold; closer pairs are found more surely. A task compares about `tile_rows`
-    vectors with as many at a time.
+    exactly at the threshold; closer pairs are found more surely. At most `sample_queries` vectors
+    are then compared with all others, and the tables are sized anew if they would find a smaller
+    share of those true links. A task compares about `tile_rows` vectors with as many at a time.
     """
 
     recall: float = 0.995
@@ -46,6 +54,7 @@ class CodeSearch:
     tile_rows: int = 1024
     sample_rows: int = 4096
     seed: int = 0
+    sample_queries: int = 1024
 
 
 def near_duplicate_vectors(
@@ -95,21 +104,33 @@ def find_anchors(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.
 def _links(nodes: Measured, min_cosine: float, search: CodeSearch) -> DataFrame:
     """`_LINKS` rows that count every pair of distinct nodes once."""
     dimension, random = nodes.figures["dimension"], np.random.default_rng(search.seed)
-    sample = sample_vectors(nodes.frame, nodes.rows, search.sample_rows)["embedding"]
-    anchors, loose = find_anchors(unit_rows(as_matrix(sample, dimension)), min_cosine)
+    sample = sample_vectors(nodes.frame, nodes.rows, search.sample_rows + search.sample_queries)
+    # Codes suit the vectors that they were learned on best, so others check them where possible.
+    learned, queries = sample[: search.sample_rows], sample[-search.sample_queries :]
+    anchors, loose = find_anchors(unit_rows(as_matrix(learned["embedding"], dimension)), min_cosine)
     # A large group counts as one vector, or it would unbalance the bits for all the others.
     training = np.vstack([anchors, loose])
     quantizer = Quantizer.fit(training, random)
     bits = max(1, math.ceil(math.log2(nodes.rows / search.bucket_rows)))
-    differences = trial_differences(quantizer, training, min_cosine, random)
-    tables = HammingTables.fit(differences, bits, search.recall, random)
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
 
+    def describe(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        units = unit_rows(as_matrix(batch["embedding"], dimension))
+        cliques = np.full(len(units), _NO_CLIQUE)
+        np.maximum.at(cliques, *np.nonzero(units @ anchors.T >= half_angle_cosine))
+        return units, quantizer.encode(units), cliques
+
+    trials = trial_differences(quantizer, training, min_cosine, random)
+    tables = HammingTables.fit(trials, bits, search.recall, random)
+    if len(truth := _true_differences(nodes.frame, queries, describe, min_cosine)):
+        if tables.retrieves(truth).mean() < search.recall:
+            tables = HammingTables.fit([*trials, truth], bits, search.recall, random)
+        figures = len(tables.masks), tables.radius, tables.retrieves(truth).sum(), len(truth)
+        logger.info("%d tables of radius %d find %d of %d sampled links", *figures)
+
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            units = unit_rows(as_matrix(batch["embedding"], dimension))
-            codes, cliques = quantizer.encode(units), np.full(len(units), _NO_CLIQUE)
-            np.maximum.at(cliques, *np.nonzero(units @ anchors.T >= half_angle_cosine))
+            _, codes, cliques = describe(batch)
             described = {
                 "clique": cliques,
                 "code": to_binary(codes.ravel(), np.arange(len(codes) + 1) * CODE_WORDS),
@@ -140,6 +161,45 @@ def _links(nodes: Measured, min_cosine: float, search: CodeSearch) -> DataFrame:
     return map_groups(fetched, "tile", rerank, _LINKS).union(_clique_links(coded))
 
 
+def _true_differences(
+    nodes: DataFrame,
+    queries: pa.RecordBatch,
+    describe: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]],
+    min_cosine: float,
+) -> np.ndarray:
+    """The code differences of links that a brute-force scan finds for `queries`.
+
+    `describe` gives unit vectors, codes and cliques. Links within a clique need no table. Of its
+    other links each query draws a few, so that a large group cannot hide the misses elsewhere.
+    """
+
+    def scan(batches: Batches) -> Batches:
+        names, (asking, own_codes, own_cliques) = queries["node"].to_numpy(), describe(queries)
+        salts = scramble(names.view(np.uint64))
+        for batch in batches:
+            for start in range(0, len(batch), _SCAN_ROWS):
+                block = batch.slice(start, _SCAN_ROWS)
+                others, (units, codes, cliques) = block["node"].to_numpy(), describe(block)
+                query, other = np.nonzero(asking @ units.T >= min_cosine)
+                apart = (own_cliques[query] != cliques[other]) | (cliques[other] == _NO_CLIQUE)
+                draws = scramble(salts[query] + others.view(np.uint64)[other]).view(np.int64)
+                kept = np.flatnonzero(apart & (names[query] != others[other]))
+                kept = kept[np.lexsort((draws[kept], query[kept]))]
+                ranks = np.arange(len(kept)) - np.searchsorted(query[kept], query[kept])
+                kept = kept[ranks < _TRIAL_LINKS_PER_QUERY]
+                if len(kept):
+                    flipped = (own_codes[query[kept]] ^ codes[other[kept]]).ravel()
+                    bits = to_binary(flipped, np.arange(len(kept) + 1) * CODE_WORDS)
+                    drawn = {"query": names[query[kept]], "draw": draws[kept]}
+                    yield pa.record_batch({**drawn, "bits": bits})
+
+    links = map_batches(
+        nodes.select("node", "embedding"), scan, "query bigint, draw bigint, bits binary"
+    )
+    found = top_k(links, ["query"], ["draw"], _TRIAL_LINKS_PER_QUERY).toArrow().sort_by("draw")
+    return np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint64).reshape(-1, CODE_WORDS)
+
+
 def _tiles(coded: DataFrame, tile_rows: int) -> DataFrame:
     """Seat each code in the tiles in which it has to be compared.
 

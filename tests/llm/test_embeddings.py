@@ -162,6 +162,23 @@ def test_pairs_just_above_the_threshold_are_found_and_those_just_below_never(spa
     assert all(row[1:] == (0, row[0]) for row in found[1000:])
 
 
+@pytest.mark.parametrize("differing_axes", [768, 32])
+def test_wide_pairs_that_differ_along_the_strong_axes_are_found(spark, differing_axes):
+    rng = np.random.default_rng(8)
+    # As in text embeddings, the variance falls from axis to axis.
+    origins, offsets = rng.normal(size=(2, 600, 768)) / np.sqrt(np.arange(1, 769))
+    origins, offsets = unit_rows(origins), offsets * (np.arange(768) < differing_axes)
+    across = unit_rows(offsets - (offsets * origins).sum(axis=1, keepdims=True) * origins)
+    vectors = np.vstack([origins, 0.9501 * origins + np.sqrt(1 - 0.9501**2) * across])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(1200), "embedding": list(vectors)}))
+
+    found = sorted(rows_of(near_duplicate_vectors(table, 0.95, CodeSearch(bucket_rows=8))))
+
+    counts, truth = np.array(found)[:, 1], (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert int(counts.sum()) >= 0.99 * int(truth.sum())
+    assert (counts <= truth).all()
+
+
 def test_the_learned_rotation_loses_less_and_gives_balanced_bits():
     rng = np.random.default_rng(3)
     sample = unit_rows(rng.normal(size=(1000, 16)) * np.linspace(0.2, 3, 16) + 2)
