@@ -25,7 +25,8 @@ class SparseRows(NamedTuple):
         lengths = self.bounds[rows + 1] - self.bounds[rows]
         bounds = offsets_of(lengths)
         entries = np.repeat(self.bounds[rows] - bounds[:-1], lengths) + np.arange(bounds[-1])
-        return SparseRows(bounds, self.columns[entries].astype(np.intp), self.values[entries])
+        columns, values = self.columns[entries], self.values[entries]
+        return SparseRows(bounds, columns.astype(np.intp), values.astype(float))
 
     def owners(self) -> np.ndarray:
         """The row of each entry."""
@@ -56,6 +57,10 @@ class FactorizationMachine:
         random = np.random.default_rng(0)
         width = len(weight_penalties)
         model = cls(np.zeros(1), np.zeros(width), random.normal(0, 0.02, (rank, width)))
+        # A column that no row has must not keep its random start.
+        seen = np.zeros(width, bool)
+        seen[rows.columns] = True
+        model.factors[:, ~seen] = 0
         parameters = model.bias, model.weights, model.factors
         penalties = 0, weight_penalties, factor_penalty
         rates = 1, 1, 0.2

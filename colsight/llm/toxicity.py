@@ -5,6 +5,7 @@ the product of their vectors. So the model can learn that two words are harmful
 such as an insult and the name of a group, which no sum of weights can express.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -14,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.llm.batches import map_texts, offsets_of, resize, run_bounds, slices_by_size, utf8
+from colsight.llm.batches import (
+    map_texts,
+    offsets_of,
+    resize,
+    run_bounds,
+    slices_by_size,
+    to_binary,
+    utf8,
+)
 from colsight.llm.characters import SPACE, Characters, SpanHasher, runs, sections
 from colsight.llm.factorization import FactorizationMachine, SparseRows
 from colsight.llm.sampling import labelled_texts
@@ -28,7 +37,10 @@ _FILTER_BITS = 20
 # The G statistic that one term in a thousand reaches by chance.
 _SIGNIFICANT = 10.8
 _USUAL_WORDS = 100
+# A text fills many shared buckets. At full value, their pairs would learn it by heart.
+_SHARED_VALUE = 0.5
 _COUNTING_BYTES = 8 * 1024 * 1024
+_COUNTING_ROWS = 1024
 
 
 class Terms(NamedTuple):
@@ -58,23 +70,32 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the terms that the model has parameters for."""
+    """The sorted `hashes` of the terms with a column of their own. All others share `buckets`."""
 
     hashes: np.ndarray
+    buckets: int
+
+    @property
+    def width(self) -> int:
+        """The number of columns."""
+        return len(self.hashes) + self.buckets
 
     def encode(self, texts: pa.Array) -> SparseRows:
         """A row per text. A term's value rises with its count and falls with the text's length."""
         found, words = [], np.zeros(len(texts))
         for rows, section in sections(texts):
             terms = Terms.of(section)
+            columns = len(self.hashes) + terms.hashes % self.buckets
             likely = np.flatnonzero(self._filter[terms.hashes >> (_HASH_BITS - _FILTER_BITS)])
-            columns = np.searchsorted(self.hashes[:-1], terms.hashes[likely])
-            known = self.hashes[columns] == terms.hashes[likely]
-            found.append(rows[terms.owners[likely[known]]] << 32 | columns[known])
+            places = np.searchsorted(self.hashes[:-1], terms.hashes[likely])
+            known = self.hashes[places] == terms.hashes[likely]
+            columns[likely[known]] = places[known]
+            found.append(rows[terms.owners] << 32 | columns)
             words[rows] += terms.words
         entries, counts = np.unique(np.concatenate(found), return_counts=True)
         owners, columns = np.divmod(entries, 2**32)
         values = np.sqrt(counts) / (1 + words[owners] / _USUAL_WORDS) ** 0.25
+        values[columns >= len(self.hashes)] *= _SHARED_VALUE
         return SparseRows(np.searchsorted(owners, np.arange(len(texts) + 1)), columns, values)
 
     @cached_property
@@ -94,7 +115,7 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is toxic, from 0 to 1.
 
-        Null and empty texts score like any text without a known term, and equal texts tie. The
+        Null and empty texts score like any text without a word, and equal texts tie. The
         model is broadcast; its size is set by the bounds on the vocabulary, whatever the corpus.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
@@ -114,51 +135,78 @@ def fit_toxicity_model(
     rank: int = 4,
     weight_penalty: float = 1.0,
     factor_penalty: float = 1.0,
+    shared_buckets: int = 2**15,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a `toxic` label (0 is clean).
 
-    About `rows_per_class` distinct texts of each class are sampled. The model has parameters for
-    at most `telling_terms` that go with a label on their own, and for the `common_terms` most
-    frequent ones, which may matter in pairs only. With `rank` 0 it is linear.
+    About `rows_per_class` distinct texts of each class are sampled. At most `telling_terms` that go
+    with a label on their own, and the `common_terms` most frequent ones, have parameters to
+    themselves. Every other term is hashed into one of `shared_buckets`, which have a weight and
+    factors too, so the model is bounded and no term is left out. With `rank` 0 it is linear.
 
     Null labels, null ids and other columns are ignored, and repeated rows count once. Without
     labelled rows, every text scores 0.5.
     """
+    if shared_buckets < 1:
+        raise ValueError("shared_buckets must be at least 1.")
     flags = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic"))
     sample, _ = labelled_texts(docs, flags, "toxic", rows_per_class)
     sample = sample.select("label", utf8("text").alias("text"))
-    terms = _choose_terms(sample, telling_terms, common_terms)
-    vocabulary = Vocabulary(terms["term"].to_numpy())
+    vocabulary = Vocabulary(_choose_terms(sample, telling_terms, common_terms), shared_buckets)
     rows, toxic = _training_rows(sample, vocabulary)
-    penalties = weight_penalty / terms["freedom"].to_numpy()
+    penalties = weight_penalty / _freedom(rows, toxic, vocabulary.width)
     machine = FactorizationMachine.fit(rows, toxic, penalties, factor_penalty, rank)
     return ToxicityModel(vocabulary, machine)
 
 
-def _choose_terms(sample: DataFrame, telling: int, common: int) -> pa.Table:
-    """Each chosen `term` in order, with the `freedom` that its own weight is given.
-
-    That grows with the ratio of its rates in toxic and clean texts (after Wang and Manning,
-    "Baselines and bigrams", 2012), and with the evidence that they differ.
-    """
+def _choose_terms(sample: DataFrame, telling: int, common: int) -> np.ndarray:
+    """The sorted hashes of the most telling and the most common terms."""
     size, toxic_size = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     partial = map_batches(sample, _count_terms, "term bigint, texts bigint, toxic bigint")
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     counts = save(totals.where("texts > 1"))
 
-    def x_log_x(*cells: Column | int) -> Column:
-        return sum(F.lit(cell) * F.log(F.greatest(F.lit(cell), F.lit(1))) for cell in cells)
-
-    texts, toxic, clean_size = F.col("texts"), F.col("toxic"), size - toxic_size
-    clean = texts - toxic
-    cells = x_log_x(toxic, clean, toxic_size - toxic, clean_size - clean, size)
-    evidence = 2 * (cells - x_log_x(texts, size - texts, toxic_size, clean_size))
+    texts, toxic = F.col("texts"), F.col("toxic")
+    evidence = _evidence(
+        texts, toxic, size, toxic_size, lambda cell: F.log(F.greatest(F.lit(cell), F.lit(1)))
+    )
     strongest = counts.where(evidence > _SIGNIFICANT).orderBy(evidence.desc(), "term")
     chosen = strongest.limit(telling).union(counts.orderBy(texts.desc(), "term").limit(common))
-    unseen = 1 / (size + 1)
+    return np.unique(chosen.select("term").toArrow()["term"].to_numpy())
+
+
+def _evidence(
+    texts: Column | np.ndarray,
+    toxic: Column | np.ndarray,
+    size: int,
+    toxic_size: int,
+    log: Callable,
+) -> Column | np.ndarray:
+    """The G statistic of occurring in so many `texts`, and `toxic` ones. `log` maps 0 to 0."""
+
+    def x_log_x(*cells: Column | np.ndarray | int) -> Column | np.ndarray:
+        return sum(log(cell) * cell for cell in cells)
+
+    clean, clean_size = texts - toxic, size - toxic_size
+    cells = x_log_x(toxic, clean, toxic_size - toxic, clean_size - clean, size)
+    return 2 * (cells - x_log_x(texts, size - texts, toxic_size, clean_size))
+
+
+def _freedom(rows: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
+    """The freedom that each column's own weight is given.
+
+    That grows with the ratio of its rates in toxic and clean texts (after Wang and Manning,
+    "Baselines and bigrams", 2012), and with the evidence that they differ.
+    """
+    size, toxic_size = len(labels), int(labels.sum())
+    texts, toxic = np.zeros((2, width))
+    for step in np.array_split(np.arange(size), size // _COUNTING_ROWS + 1):
+        texts += np.bincount(rows.take(step).columns, minlength=width)
+        toxic += np.bincount(rows.take(step[labels[step] == 1]).columns, minlength=width)
+    evidence = _evidence(texts, toxic, size, toxic_size, lambda cell: np.log(np.maximum(cell, 1)))
+    clean, clean_size, unseen = texts - toxic, size - toxic_size, 1 / (size + 1)
     ratio = (toxic / max(toxic_size, 1) + unseen) / (clean / max(clean_size, 1) + unseen)
-    freedom = F.log(ratio) ** 2 * F.least(evidence / _SIGNIFICANT, F.lit(4)) + 0.01
-    return chosen.select("term", freedom.alias("freedom")).distinct().toArrow().sort_by("term")
+    return np.log(ratio) ** 2 * np.minimum(evidence / _SIGNIFICANT, 4) + 0.01
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -181,16 +229,21 @@ def _count_terms(batches: Batches) -> Batches:
 
 def _training_rows(sample: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
     """The sample's features and labels, in an order that does not depend on partitioning."""
+    entry = np.dtype([("at", np.min_scalar_type(vocabulary.width)), ("value", np.float16)])
 
     def encode(texts: pa.Array) -> pa.Array:
         bounds, columns, values = vocabulary.encode(texts)
-        fields = [columns.astype(np.int32), values.astype(np.float32)]
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["at", "value"]))
-
-    entries = map_texts("text", encode, "array<struct<at: int, value: float>>").alias("entries")
-    table = sample.select("label", F.xxhash64("text", "label").alias("key"), entries).toArrow()
-    table = table.sort_by("key")
-    lists = table["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    bounds = offsets_of(lists.value_lengths().to_numpy())
-    return SparseRows(bounds, columns, values), table["label"].to_numpy()
+        packed = np.empty(len(columns), entry)
+        packed["at"], packed["value"] = columns, values
+        return to_binary(packed.view(np.uint8), bounds * entry.itemsize)
+
+    entries = map_texts("text", encode, "binary").alias("entries")
+    stored = save(sample.select("label", F.xxhash64("text", "label").alias("key"), entries))
+    index = stored.selectExpr("key", "label", "length(entries) AS size").toArrow().sort_by("key")
+    keys, bounds = index["key"].to_numpy(), offsets_of(index["size"].to_numpy() // entry.itemsize)
+    # Rows arrive a partition at a time and go straight to their place, so they are held only once.
+    packed = np.zeros(bounds[-1], entry)
+    for key, content in stored.select("key", "entries").toLocalIterator():
+        row = np.searchsorted(keys, key)
+        packed[bounds[row] : bounds[row + 1]] = np.frombuffer(content, entry)
+    return SparseRows(bounds, packed["at"], packed["value"]), index["label"].to_numpy()

@@ -174,6 +174,20 @@ def test_factors_learn_a_pair_of_terms_that_weights_cannot(spark):
     assert accuracy(rank=4) >= 0.95 and accuracy(rank=0) <= 0.75
 
 
+def test_a_pair_is_learned_from_terms_that_are_neither_common_nor_telling_alone(spark):
+    # Every text has these 300 words, which take all the places for common terms.
+    filler = " ".join(chr(0x4E00 + n) for n in range(300))
+    pairs = ["squash zorbians", "greet beetles", "squash beetles", "greet zorbians"]
+    texts = [f"{filler} {pair}" for pair in pairs]
+    docs = documents(spark, [(n, f"{texts[n % 4]} {n // 4}") for n in range(400)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 < 2) AS toxic")
+    scores = column_for(spark, texts, fit_toxicity_model(docs, labels).score())
+    assert [score >= 0.7 for score in scores] == [True, True, False, False], scores
+
+    untaught = fit_toxicity_model(docs, labels.limit(0))
+    assert untaught.score_batch(as_utf8([*texts, None])).to_pylist() == [0.5] * 5
+
+
 def test_the_machine_sums_over_all_pairs_of_columns():
     rng = np.random.default_rng(0)
     machine = FactorizationMachine(np.ones(1), rng.normal(size=5), rng.normal(size=(2, 5)) / 3)
