@@ -2,35 +2,82 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsight.llm.batches import map_texts, slices_by_size, sum_counts, utf8
+from colsight.llm.batches import each_group, map_texts, slices_by_size, utf8
 from colsight.llm.characters import SPACE, Characters, sections
 from colsight.llm.sampling import sample_classes
+from colsight.tasks import Batches, map_batches
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+@dataclass(frozen=True)
+class SparseLikelihoods:
+    """A language-by-bucket matrix of log-likelihoods that stores only the cells that were counted.
+
+    Language `i` has the `values` of the `buckets` between `bounds[i]` and `bounds[i + 1]`, and
+    `floors[i]` in the other buckets that are `shown` by some language.
+    """
+
+    bounds: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+    floors: np.ndarray
+    shown: np.ndarray
+
+    @classmethod
+    def from_counts(
+        cls, cells: np.ndarray, counts: np.ndarray, shape: tuple[int, int], smoothing: float
+    ) -> "SparseLikelihoods":
+        """Smooth the `counts` of some sorted `cells`, which are numbered row by row."""
+        owners, buckets = np.divmod(cells, shape[1])
+        totals = np.bincount(owners, counts, shape[0]) + smoothing * shape[1]
+        return cls(
+            np.searchsorted(owners, np.arange(shape[0] + 1)),
+            buckets.astype(np.uint32),
+            np.log((counts + smoothing) / totals[owners]).astype(np.float32),
+            np.log(smoothing / totals).astype(np.float32),
+            np.bincount(buckets, minlength=shape[1]) > 0,
+        )
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of languages and of buckets."""
+        return len(self.floors), len(self.shown)
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        """The full rows, one at a time."""
+        shown = np.flatnonzero(self.shown)
+        for floor, (start, end) in zip(self.floors, pairwise(self.bounds)):
+            # An n-gram that no language has shown is no evidence for the one with the least text.
+            row = np.zeros(len(self.shown), np.float32)
+            row[shown] = floor
+            row[self.buckets[start:end]] = self.values[start:end]
+            yield row
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-probabilities of each language, and of each hash bucket within each language."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    log_likelihoods: np.ndarray | SparseLikelihoods
 
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest `lang` of the whole text and its posterior `score`.
 
         A text that is null or has no letter is `und` with score 0, as is every text if the model
-        learned no language. Ties go to the language that sorts first. The model is broadcast; its
-        size is 4 bytes per language and bucket, whatever the corpus.
+        learned no language. Ties go to the language that sorts first. The model is broadcast, and
+        the work grows with the number of languages.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         schema = "lang string, score double"
@@ -52,12 +99,14 @@ class LanguageModel:
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
         known, bits = np.zeros(len(texts), bool), self.log_likelihoods.shape[1].bit_length() - 1
         for rows, section in sections(texts):
+            ngrams = []
             for buckets, bounds in hashed_ngrams(section, bits):
                 filled = np.flatnonzero(np.diff(bounds))
                 known[rows[filled]] = True
-                for total, weights in zip(joint, self.log_likelihoods):
-                    sums = np.add.reduceat(weights.take(buckets), bounds[filled], dtype=float)
-                    total[rows[filled]] += sums
+                ngrams.append((buckets, bounds[filled], rows[filled]))
+            for total, weights in zip(joint, self.log_likelihoods):
+                for buckets, starts, owners in ngrams:
+                    total[owners] += np.add.reduceat(weights.take(buckets), starts, dtype=float)
         return joint, known
 
 
@@ -69,26 +118,33 @@ def fit_language_model(
     About `rows_per_language` rows of each language are sampled, by `doc_id` and text; the priors
     count all rows. Rows whose language is null teach nothing, and repeated rows count each time.
     Other columns are ignored. No rows give a model without languages.
+
+    Every language is learned, however many there are. The model takes 8 bytes for each bucket that
+    a language's sample fills: a few kilobytes for a rare tag, and `8 * 2 ** bits` bytes at most.
     """
     sample, sizes = sample_classes(docs, "lang", rows_per_language, F.struct("doc_id", "text"))
-    languages = list(sizes)
-
-    def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        language = np.array([languages.index(name) for name in batch["lang"].to_pylist()])
-        for part in slices_by_size(batch["text"]):
-            for rows, section in sections(batch["text"][part]):
-                for buckets, bounds in hashed_ngrams(section, bits):
-                    cells = np.repeat(language[part][rows] << bits, np.diff(bounds)) + buckets
-                    np.add.at(counts.ravel(), cells, 1)
+    numbers = {name: number for number, name in enumerate(sizes)}
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            language = pa.array([numbers[name] for name in batch["lang"].to_pylist()], pa.int64())
+            numbered = batch.append_column("number", language).sort_by("number")
+            for group in each_group(numbered, "number"):
+                counts = np.zeros(2**bits, np.int64)
+                for part in slices_by_size(group["text"]):
+                    for _, section in sections(group["text"][part]):
+                        for buckets, _ in hashed_ngrams(section, bits):
+                            np.add.at(counts, buckets, 1)
+                filled, first = np.flatnonzero(counts), group["number"][0].as_py() << bits
+                yield pa.record_batch({"cell": first + filled, "n": counts[filled]})
 
     texts = sample.select("lang", utf8("text").alias("text"))
-    counts = sum_counts(texts, count, (len(languages), 2**bits))
-    smoothed = counts + smoothing
-    likelihoods = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    # An n-gram that no language has shown is no evidence for the one with the least text.
-    likelihoods[:, ~counts.any(axis=0)] = 0
-    priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(languages, priors, likelihoods.astype(np.float32))
+    partial = map_batches(texts, count, "cell bigint, n bigint")
+    summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+    cells, counts = summed["cell"].to_numpy(), summed["n"].to_numpy()
+    likelihoods = SparseLikelihoods.from_counts(cells, counts, (len(sizes), 2**bits), smoothing)
+    rows = np.array([*sizes.values()])
+    return LanguageModel(list(sizes), np.log(rows / rows.sum()), likelihoods)
 
 
 def keep_languages(

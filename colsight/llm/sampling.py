@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from colsight.operators.joins import lookup_join
 from colsight.workspace import measure
 
-MAX_CLASSES = 256
+# Texts are sampled for each grade of a label, so a continuous label would leave them unbounded.
+MAX_GRADES = 256
 _DRAWS = 2**40
 
 
 def sample_classes(
-    rows: DataFrame, label: str, rows_per_class: int, identity: Column
+    rows: DataFrame, label: str, rows_per_class: int, identity: Column, most: int | None = None
 ) -> tuple[DataFrame, dict]:
     """About `rows_per_class` rows of each non-null `label`, and each label's full row count.
 
     Smaller classes are kept whole. Rows are drawn by the hash of `identity`, so the sample does
     not depend on partitioning, and it takes no shuffle. Rows of equal identity are drawn together;
-    the caller removes such repeats where they would break the bound.
+    the caller removes such repeats where they would break the bound. There may be any number of
+    classes, unless `most` makes more than that an error.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    counts = dict(labelled.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1))
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values.")
+    sizes = labelled.groupBy(label).count().orderBy(label)
+    counts = dict(sizes.collect() if most is None else sizes.take(most + 1))
+    if most is not None and len(counts) > most:
+        raise ValueError(f"{label} has more than {most} distinct values.")
     chances = [
         F.lit(item)
         for value, count in counts.items()
@@ -44,7 +47,7 @@ def labelled_texts(
     ever shuffled. Null labels and ids are ignored; a text with two labels appears under both.
     """
     by_id = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL")
-    chosen, counts = sample_classes(by_id, "label", rows_per_class, F.col("doc_id"))
+    chosen, counts = sample_classes(by_id, "label", rows_per_class, F.col("doc_id"), MAX_GRADES)
     joined = lookup_join(docs.select("doc_id", "text"), chosen.distinct(), ["doc_id"])
     texts = measure(joined.select("label", "text").distinct(), as_table=True)
     if texts.rows <= rows_per_class:

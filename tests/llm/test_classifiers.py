@@ -1,5 +1,6 @@
 """Held-out accuracy of the three classifiers. Languages, junk and insults are all made up."""
 
+import pickle
 import random
 
 import numpy as np
@@ -65,6 +66,17 @@ def test_language_is_undetermined_without_letters_and_judged_on_the_whole_text(
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(3,)]
 
 
+def test_hundreds_of_languages_are_all_learned_in_a_small_model(spark):
+    rows = [(n, chr(0x4E00 + n) * 30, f"tag{n}") for n in range(600)]
+    docs = documents(spark, rows, ", lang string")
+    model = language.fit_language_model(docs)
+    assert_rows(docs.select("doc_id", model.predict()["lang"]), [(n, tag) for n, _, tag in rows])
+    assert len(pickle.dumps(model)) < 2**20
+
+    untaught = language.fit_language_model(docs.limit(0))
+    assert untaught.predict_batch(as_utf8(["x"])).to_pylist() == [{"lang": "und", "score": 0.0}]
+
+
 def test_ngrams_are_those_of_each_padded_word():
     texts = ["Ab, c", "", "déf ab"]
     padded = [[f" {word} " for word in text.lower().replace(",", "").split()] for text in texts]
