@@ -9,13 +9,14 @@ import math
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from colsight.sources.hadoop_codecs import decompressed
 from colsight.storage import Listing, file_tasks, locate
 from colsight.tasks import Batches, map_batches
 
@@ -83,16 +84,17 @@ class Split(NamedTuple):
                 return
 
     @contextmanager
-    def _open(self) -> Iterator[tuple[pa.NativeFile | None, float]]:
+    def _open(self) -> Iterator[tuple[pa.NativeFile | BinaryIO | None, float]]:
         """The text from the byte before the split, and where the split ends within the text."""
         with self.files.open_input_file(self.path) as file:
             head = file.read(16)
             codec = next((name for name, mark in _SIGNATURES.items() if re.match(mark, head)), None)
+            text = pa.CompressedInputStream(file, codec) if codec else decompressed(file)
             file.seek(max(self.start - 1, 0))
-            if codec is None:
+            if text is None:
                 yield file, self.end
             else:
-                yield None if self.start else pa.CompressedInputStream(file, codec), math.inf
+                yield None if self.start else text, math.inf
 
 
 def split_bytes(listing: Listing) -> int:

@@ -5,6 +5,7 @@ import gzip
 import random
 
 import pytest
+from pyarrow import fs
 
 from colsight.operators.dictionaries import clean_terms
 from colsight.operators.evaluation import clean_labels
@@ -13,6 +14,7 @@ from colsight.sinks.reports import write_term_lists
 from colsight.sources import sheets
 from colsight.sources.column_files import BadLineError, read_column_files
 from colsight.sources.manifests import choose_files, read_manifests, reconcile
+from colsight.sources.text_files import Split
 from colsight.storage import list_files
 from tests.support import assert_rows, frame, settings, write_tree
 
@@ -42,6 +44,34 @@ def test_every_file_is_read_whatever_its_name_says(spark, tmp_path):
     assert_rows(lines, [(name, "\ufeffa") for name in [*names, "d.packed.txt"]])
 
 
+def text_by_splits(path) -> bytes:
+    size = path.stat().st_size
+    halves = [Split(fs.LocalFileSystem(), str(path), *ends) for ends in ((0, 3), (3, size))]
+    found = [lines for split in halves for lines in split.own_lines()]
+    return b"".join(lines.content[lines.bounds[0] : lines.bounds[-1]] for lines in found)
+
+
+@pytest.mark.parametrize("codec", ["snappy", "deflate", "lz4"])
+def test_files_that_hadoop_compressed_are_read_whole_or_refused(spark, tmp_path, codec):
+    lines = [*(f"v{n}\t{n}" for n in range(40_000)), "long " * 120_000 + "\t1", "last\t2"]
+    rows = frame(spark, [(line,) for line in lines], "value string").coalesce(1)
+    rows.write.text(str(tmp_path / "out"), compression=codec)
+    (written,) = (tmp_path / "out").glob("part-*")
+    found = text_by_splits(written).decode(errors="replace").splitlines()
+    assert len(set(found) & set(lines)) == len(lines) and found == lines
+
+    # The cut is made up for the test.
+    (tmp_path / "cut").write_bytes(written.read_bytes()[:-9])
+    with pytest.raises(OSError):
+        text_by_splits(tmp_path / "cut")
+
+
+@pytest.mark.parametrize("text", [b"x^2\t1\n", b"x^2\t1\n" * 9000, b"a\t1\n"], ids=len)
+def test_plain_text_is_not_taken_for_deflate(tmp_path, text):
+    (tmp_path / "d.x.deflate").write_bytes(text)
+    assert text_by_splits(tmp_path / "d.x.deflate") == text
+
+
 def test_the_existing_file_listed_last_stands_for_its_column(spark, tmp_path):
     write_tree(tmp_path, {
         "lists/2.txt": "['d.X.txt', 'D.x', 'd.x.gone']\n",
