@@ -9,11 +9,13 @@ from colsight.functions.barrier import computed_once
 from colsight.functions.text import fold
 from colsight.operators.cells import BY_NAME
 from colsight.operators.joins import lookup_join
-from colsight.workspace import checkpoint, measure
+from colsight.workspace import Measured, checkpoint, measure
 
 MIN_COLUMN_VALUES = 10
 MIN_DATASETS = 3
 
+_ENTRY = ["dict_name", "term"]
+
 
 def grow_terms(
     values: DataFrame,
@@ -26,25 +28,44 @@ def grow_terms(
     A column supports a dictionary when half of its distinct values are terms. A value becomes a
     term when supporting columns of `min_datasets` datasets hold it. New terms win new supporters,
     so this repeats until a pass adds nothing.
+
+    Counts and votes are carried from pass to pass, so each term, supporter and vote is looked up,
+    and possibly broadcast, only once, however many passes there are.
     """
-    known = measure(terms.selectExpr("dict_name", "term", "0 AS added_in", "0L AS dataset_count"))
-    members = _relevant_members(values, known.frame, min_values, min_datasets)
+    news = measure(terms.selectExpr(*_ENTRY, "0 AS added_in", "0L AS dataset_count"))
+    known, coverage, votes = news.frame, None, None
+    members = _relevant_members(values, known, min_values, min_datasets)
     for number in count(1):
-        covered = lookup_join(members, known, ["term"]).groupBy(*BY_NAME, "size", "dict_name")
-        supporters = covered.count().where("2 * count >= size").select(*BY_NAME, "dict_name")
-        offers = lookup_join(members, supporters, BY_NAME)
-        news = lookup_join(offers, known, ["dict_name", "term"], "anti")
-        backed = news.groupBy("dict_name", "term").agg(
-            F.expr(f"{number} AS added_in"), F.expr("count(DISTINCT dataset) AS dataset_count")
+        coverage = _add_coverage(coverage, lookup_join(members, news.view(*_ENTRY), ["term"]))
+        supporters = coverage.where("2 * before < size AND 2 * covered >= size")
+        offers = lookup_join(members, supporters.select(*BY_NAME, "dict_name"), BY_NAME)
+        cast = offers.select(*_ENTRY, "dataset").join(known.hint("merge"), _ENTRY, "anti")
+        votes, changed = _add_votes(votes, measure(cast.distinct()))
+        backed = changed.groupBy(*_ENTRY).agg(
+            F.expr(f"{number} AS added_in"), F.expr("count(*) AS dataset_count")
         )
-        everything = known.frame.unionByName(backed.where(f"dataset_count >= {min_datasets}"))
-        earliest = everything.groupBy("dict_name", "term").agg(
-            F.expr("min(added_in) AS added_in"),
-            F.expr("min_by(dataset_count, added_in) AS dataset_count"),
-        )
-        before, known = known.rows, measure(earliest)
-        if known.rows == before:
-            return known.frame.where("added_in > 0")
+        news = measure(backed.where(f"dataset_count >= {min_datasets}"))
+        if not news.rows:
+            return known.where("added_in > 0")
+        known = checkpoint(known.unionByName(news.frame).repartition(*_ENTRY))
+
+
+def _add_coverage(earlier: DataFrame | None, hits: DataFrame) -> DataFrame:
+    """How many values of a column each dictionary has `covered`, and had `before` these hits."""
+    keys = [*BY_NAME, "size", "dict_name"]
+    counts = hits.selectExpr(*keys, "0L AS before", "1L AS covered")
+    if earlier is not None:
+        counts = counts.unionByName(earlier.withColumn("before", F.col("covered")))
+    totals = [F.sum(name).alias(name) for name in ("before", "covered")]
+    return checkpoint(counts.groupBy(*keys).agg(*totals))
+
+
+def _add_votes(earlier: DataFrame | None, fresh: Measured) -> tuple[DataFrame, DataFrame]:
+    """All votes so far, and the distinct votes for just the values that have got `fresh` ones."""
+    if earlier is None:
+        return fresh.frame, fresh.frame
+    renewed = lookup_join(earlier, fresh.view(*_ENTRY), _ENTRY, "semi")
+    return earlier.unionByName(fresh.frame), renewed.unionByName(fresh.frame).distinct()
 
 
 def _relevant_members(
@@ -57,7 +78,9 @@ def _relevant_members(
     folded = values.select(*BY_NAME, computed_once(fold("cell_value")).alias("term"))
     members = checkpoint(folded.where("term != ''").distinct())
     sizes = members.groupBy(*BY_NAME).agg(F.expr("count(*) AS size"))
-    votes = members.selectExpr("term", "1 AS n").union(terms.selectExpr("term", f"{min_datasets}"))
-    eligible = votes.groupBy("term").agg(F.expr("sum(n) AS n")).where(f"n >= {min_datasets}")
+    listed = terms.selectExpr("term", f"{min_datasets}", "false")
+    votes = members.selectExpr("term", "1 AS n", "true AS held").union(listed)
+    totals = votes.groupBy("term").agg(F.expr("sum(n) AS n"), F.expr("any(held) AS held"))
+    eligible = totals.where(f"held AND n >= {min_datasets}").select("term")
     relevant = lookup_join(members, eligible, ["term"], "semi")
     return checkpoint(lookup_join(relevant, sizes.where(f"size >= {min_values}"), BY_NAME))
