@@ -24,7 +24,7 @@ from colsight.functions.routing import (
 from colsight.operators import rules
 from colsight.operators.cells import pool_values
 from colsight.operators.detectors import DETECTORS
-from colsight.workspace import Measured
+from colsight.workspace import Measured, tasks_for
 
 
 def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
@@ -50,10 +50,17 @@ def classify_candidates(
     """Pool and classify value counts, leaving each column without candidates as one null value.
 
     Such a column is all OTHER, so its values can be added up before the shuffle. That spares free
-    text and identifiers, the bulk of most collections.
+    text and identifiers, the bulk of most collections. The other values hardly repeat, so a large
+    input is first dealt out to tasks of a fixed size, and only then pooled.
     """
-    if_needed = F.expr(f"IF(route < {len(routes)}, cell_value, NULL)")
-    routed = _with_route(values, routes).withColumn("cell_value", if_needed)
+    needed = F.col("route") < len(routes)
+    routed = _with_route(values, routes)
+    if (tasks := tasks_for(values)) > 1:
+        totals = _with_route(values.groupBy(*keys).agg(F.expr("sum(freq) AS freq")), routes)
+        routed = routed.where(needed).unionByName(totals.where(~needed), allowMissingColumns=True)
+        routed = routed.repartition(tasks, *keys, "cell_value")
+    else:
+        routed = routed.withColumn("cell_value", F.when(needed, F.col("cell_value")))
     return _classify_routed(pool_values(routed, [*keys, "route"]), lexicon, routes)
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from colsight.functions.literals import sql_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_BYTES_SETTING = "spark.colsight.fileBytesPerTask"
+# In Parquet this is some 400,000 value counts; each hash table over them is 15 times as large.
+DEFAULT_TASK_BYTES = 4 * 1024 * 1024
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +99,22 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.repartition(cores, *map(sql_name, columns or scan.columns))
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """How many tasks should share the rows of `frame` if each keeps all of its rows in memory.
+
+    Spark sizes tasks by compressed bytes, which is far too coarse for a chain of aggregates with
+    a group per row. This goes by the size of the files that `frame` reads, and runs no job. It is
+    1 if they are small or if there are none, and otherwise enough to use every core.
+    """
+    spark = frame.sparkSession
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    files = [source for source in sources if source.nodeName() == "LogicalRelation"]
+    size = sum(source.relation().sizeInBytes() for source in files)
+    tasks = -(-size // int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 @cache
 def _warn_if_local(folder: str) -> None:
     if folder.startswith("file:"):
