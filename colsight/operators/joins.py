@@ -23,12 +23,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to `lookup` on the columns named in `on`.
 
     The lookup side is stored and measured first; pass a `Measured` to reuse it. It is broadcast
     if it is within `spark.colsight.maxBroadcastBytes`. Otherwise both sides are shuffled, with
-    the rows of each hot key split over as many tasks as their number calls for.
+    the rows of each hot key split over as many tasks as their number calls for. Finding those keys
+    computes `rows` a second time, unless `keys_like` is a cheaper table with much the same keys.
 
     `how` is inner, left, semi or anti. The last two accept a further `condition`.
     """
@@ -41,7 +43,7 @@ def lookup_join(
 
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup.frame), on, how, condition)
-    salted, copies = _salt(rows, lookup.frame, on)
+    salted, copies = _salt(rows, lookup.frame, on, rows if keys_like is None else keys_like)
     return _join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
@@ -91,13 +93,15 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), [*equal_keys, condition], how)
 
 
-def _salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], keys_like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Give every row one of its key's salts, and copy each lookup row once per salt."""
     if rows.isStreaming:
         rows, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
         rows, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, lookup))
-        hot = F.broadcast(_hot_keys(rows))
+        hot = F.broadcast(_hot_keys(keys_like.withColumn("_key", F.xxhash64(*on))))
         rows, lookup = (side.join(hot, "_key", "left").drop("_key") for side in (rows, lookup))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads identical rows; a retried task draws the same salts again.

@@ -31,8 +31,9 @@ _SKETCH_DOUBT = 0.06
 CROWDED_BUCKET = 1000
 
 _BITMAP = [f"bits{word}" for word in range(4)]
+_OUTLINE = ["set_id", "size", "shareable", *_BITMAP]
 # As the first or second of a pair, a set is posted up to a rarity, and leaves out `rest` members.
-_SUMMARY = ["set_id", "size", "shareable", *_BITMAP, "first_cut", "second_cut"]
+_SUMMARY = [*_OUTLINE, "first_cut", "second_cut"]
 _PAIR = ["set_id", "size", "other_set_id", "other_size"]
 
 
@@ -76,8 +77,9 @@ def build_family(members: DataFrame, keys: Sequence[str], min_size: int) -> SetF
     )
     sets = measure(first_owners.withColumn("set_id", F.monotonically_increasing_id()))
     holders = distinct.groupBy("member").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    kept = lookup_join(distinct.select(F.struct(*keys).alias("owner"), "member"), sets, ["owner"])
-    shared = lookup_join(kept.select("set_id", "size", "member"), holders, ["member"])
+    owned = distinct.select(F.struct(*keys).alias("owner"), "member")
+    kept = lookup_join(owned, sets.frame.select("owner", "set_id", "size"), ["owner"])
+    shared = lookup_join(kept.drop("owner"), holders, ["member"], keys_like=distinct)
     return SetFamily(
         keys,
         owners=lookup_join(owners, sets, ["size", "content"]).select(*keys, "set_id"),
@@ -105,22 +107,30 @@ def similarity_links(family: SetFamily, threshold: Fraction, hubs: DataFrame) ->
         return _overlapping(family, postings, overlap)
 
     crowds = postings.frame.where(f"holders > {CROWDED_BUCKET}")
-    hub = "min_by(struct(set_id, size), struct(preference, xxhash64(set_id))) AS hub"
-    chosen = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
-    facing = lookup_join(postings.frame, chosen, ["bucket"], "left").selectExpr(
-        "*", "hub.set_id AS other_set_id", "hub.size AS other_size"
+    hub = f"min_by(struct({', '.join(_OUTLINE)}), struct(preference, xxhash64(set_id))) AS hub"
+    best = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
+    chosen = best.selectExpr("bucket", *(f"hub.{name} AS other_{name}" for name in _OUTLINE))
+    facing = lookup_join(crowds, chosen, ["bucket"], "left")
+    candidates = facing.where(f"set_id != other_set_id AND {_within_bounds(overlap)}")
+    spokes = measure(_verify(family, candidates.select(*_PAIR).distinct(), overlap))
+    placed = checkpoint(
+        lookup_join(facing, spokes, _PAIR, "left").selectExpr(
+            *_SUMMARY, "bucket", "seeks", "shared IS NOT NULL AS on_spoke"
+        )
     )
-    candidates = facing.where("set_id != other_set_id").select(*_PAIR).distinct()
-    spokes = measure(_verify(family, candidates, overlap))
-    placed = lookup_join(facing, spokes, _PAIR, "left")
     # A set on a spoke looks for partners in a second bucket, in which only the others are offered.
-    copies = placed.selectExpr("*", "explode(array(false, true)) AS for_spokes").selectExpr(
-        *_SUMMARY,
-        "xxhash64(bucket, for_spokes) AS bucket",
-        "seeks AND for_spokes = (shared IS NOT NULL) AS seeks",
-        "NOT for_spokes OR shared IS NULL AS offers",
+    seekers = placed.where("seeks AND on_spoke")
+    sought = seekers.select("bucket").distinct()
+    offered = lookup_join(placed.where("NOT on_spoke"), sought, ["bucket"], "semi")
+    second = seekers.unionByName(offered).selectExpr(
+        *_SUMMARY, "xxhash64(bucket) AS bucket", "on_spoke AS seeks", "NOT on_spoke AS offers"
     )
-    rest = _overlapping(family, measure(copies.where("seeks OR offers")), overlap)
+    roles = ["seeks AND NOT on_spoke AS seeks", "true AS offers"]
+    quiet = postings.frame.where(f"holders <= {CROWDED_BUCKET}").drop("holders")
+    copies = quiet.unionByName(placed.selectExpr(*_SUMMARY, "bucket", *roles)).unionByName(second)
+    # All parts are stored already, and no posting has more than two copies.
+    doubled = postings._replace(frame=copies, rows=2 * postings.rows, size=2 * postings.size)
+    rest = _overlapping(family, doubled, overlap)
     return rest.unionByName(spokes.frame)
 
 
@@ -259,21 +269,32 @@ def _candidates(postings: Measured, overlap: _Overlap) -> DataFrame:
     """Pair each set that `seeks` in a bucket with those it `offers`, unless bounds rule it out."""
     others = _as_other(postings.view("*", where="offers"))
     seekers = postings.frame.where("seeks").selectExpr("bucket AS other_bucket", *_SUMMARY)
-    only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
-    only_second = " - ".join(f"bit_count(other_{name} & ~{name})" for name in _BITMAP)
-    at_most = f"least(shareable - {only_first}, other_shareable - {only_second})"
     met = fan_out_join(seekers, others, "other_bucket")
-    possible = met.where(f"({overlap.pairing}) AND {at_most} >= {overlap.required}")
+    possible = met.where(f"({overlap.pairing}) AND {_within_bounds(overlap)}")
     # Beyond the prefix that ends first, a pair can share at most what that prefix leaves out.
     rest = F.expr("least(first_cut, other_second_cut).rest AS rest")
     meetings = possible.groupBy(*_PAIR, rest).count()
     return meetings.where(f"count + rest >= {overlap.required}").select(*_PAIR)
 
 
+def _within_bounds(overlap: _Overlap) -> str:
+    """SQL for whether the sizes and bitmaps of two sets leave room for enough shared members."""
+    only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
+    only_second = " - ".join(f"bit_count(other_{name} & ~{name})" for name in _BITMAP)
+    at_most = f"least(shareable - {only_first}, other_shareable - {only_second})"
+    return f"{at_most} >= {overlap.required}"
+
+
+def _members_of(family: SetFamily, set_ids: DataFrame) -> DataFrame:
+    return lookup_join(family.shared.frame, set_ids.toDF("set_id").distinct(), ["set_id"], "semi")
+
+
 def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
+    pairs = measure(candidates)
     members = family.shared.frame.selectExpr("set_id", "member AS other_member")
-    offered = lookup_join(members, candidates, ["set_id"])
-    held = lookup_join(offered, _as_other(family.shared), ["other_set_id", "other_member"], "semi")
+    keys = ["other_set_id", "other_member"]
+    others = _members_of(family, pairs.frame.select("other_set_id")).select("set_id", "member")
+    held = lookup_join(lookup_join(members, pairs, ["set_id"]), others.toDF(*keys), keys, "semi")
     counted = held.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     return counted.where(f"shared >= {overlap.required}")
 
