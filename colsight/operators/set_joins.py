@@ -6,16 +6,18 @@ reduced to one before any pairing. Candidates come from prefix filtering (Chaudh
 2017) rejects most small sets inside the join. For large sets, prefixes are longer than they must
 be, and a pair has to meet in them often enough (Wang et al., "Can we beat the prefix filtering?",
 SIGMOD 2012). What is left is counted exactly, or after MinHash estimated from theta sketches.
+Where links are enough, sets that consist largely of common members are compared whole, in tiles.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsight.operators.joins import fan_out_join, lookup_join
+from colsight.operators.set_tiles import similar_in_tiles
 from colsight.workspace import Measured, checkpoint, measure, spread
 
 # With these, a pair of similarity 0.7 shares a band with probability 0.9976.
@@ -43,7 +45,8 @@ class SetFamily:
 
     `owners` has the keys of every owner with its `set_id`. `sets` has each set's `size` and its
     number of `copies`. `shared` has the members that more than one owner holds, as only those
-    can be in an overlap, with their number of `holders`.
+    can be in an overlap, with their number of `holders`. There a `member` is a serial number, and
+    `digest` is the hash of its value.
     """
 
     keys: Sequence[str]
@@ -79,7 +82,10 @@ def build_family(members: DataFrame, keys: Sequence[str], min_size: int) -> SetF
     holders = distinct.groupBy("member").agg(F.expr("count(*) AS holders")).where("holders > 1")
     owned = distinct.select(F.struct(*keys).alias("owner"), "member")
     kept = lookup_join(owned, sets.frame.select("owner", "set_id", "size"), ["owner"])
-    shared = lookup_join(kept.drop("owner"), holders, ["member"], keys_like=distinct)
+    numbered = holders.withColumn("number", F.monotonically_increasing_id())
+    shared = lookup_join(kept.drop("owner"), numbered, ["member"], keys_like=distinct).selectExpr(
+        "set_id", "size", "number AS member", "xxhash64(member) AS digest", "holders"
+    )
     return SetFamily(
         keys,
         owners=lookup_join(owners, sets, ["size", "content"]).select(*keys, "set_id"),
@@ -106,32 +112,24 @@ def similarity_links(family: SetFamily, threshold: Fraction, hubs: DataFrame) ->
     if postings.figures["most_holders"] <= CROWDED_BUCKET:
         return _overlapping(family, postings, overlap)
 
-    crowds = postings.frame.where(f"holders > {CROWDED_BUCKET}")
-    hub = f"min_by(struct({', '.join(_OUTLINE)}), struct(preference, xxhash64(set_id))) AS hub"
-    best = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
-    chosen = best.selectExpr("bucket", *(f"hub.{name} AS other_{name}" for name in _OUTLINE))
-    facing = lookup_join(crowds, chosen, ["bucket"], "left")
-    candidates = facing.where(f"set_id != other_set_id AND {_within_bounds(overlap)}")
-    spokes = measure(_verify(family, candidates.select(*_PAIR).distinct(), overlap))
-    placed = checkpoint(
-        lookup_join(facing, spokes, _PAIR, "left").selectExpr(
-            *_SUMMARY, "bucket", "seeks", "shared IS NOT NULL AS on_spoke"
-        )
+    # A set with a crowded bucket in its prefix would meet a share of all others there, pair by
+    # pair. Two such sets are compared in tiles. Any other pair meets in quiet buckets only.
+    crowded = _lowest_level(CROWDED_BUCKET + 1)
+    quiet = postings.view("*", where=f"{_lowest_level('holders')} < {crowded}")
+    either_quiet = f"least(second_cut.rarity, other_second_cut.rarity) < {crowded}"
+    pairing = f"({overlap.pairing}) AND {either_quiet}"
+    rest = _overlapping(family, quiet, replace(overlap, pairing=pairing))
+
+    spokes = _spokes(family, postings.frame.where(f"holders > {CROWDED_BUCKET}"), hubs, overlap)
+    common = postings.frame.where(f"second_cut.rarity >= {crowded}").select("set_id").distinct()
+    choices = common.selectExpr("set_id", "set_id AS hub", "true AS alone").union(
+        spokes.selectExpr("explode(array(set_id, other_set_id))", "other_set_id", "false")
     )
-    # A set on a spoke looks for partners in a second bucket, in which only the others are offered.
-    seekers = placed.where("seeks AND on_spoke")
-    sought = seekers.select("bucket").distinct()
-    offered = lookup_join(placed.where("NOT on_spoke"), sought, ["bucket"], "semi")
-    second = seekers.unionByName(offered).selectExpr(
-        *_SUMMARY, "xxhash64(bucket) AS bucket", "on_spoke AS seeks", "NOT on_spoke AS offers"
-    )
-    roles = ["seeks AND NOT on_spoke AS seeks", "true AS offers"]
-    quiet = postings.frame.where(f"holders <= {CROWDED_BUCKET}").drop("holders")
-    copies = quiet.unionByName(placed.selectExpr(*_SUMMARY, "bucket", *roles)).unionByName(second)
-    # All parts are stored already, and no posting has more than two copies.
-    doubled = postings._replace(frame=copies, rows=2 * postings.rows, size=2 * postings.size)
-    rest = _overlapping(family, doubled, overlap)
-    return rest.unionByName(spokes.frame)
+    choice = F.expr("min_by(hub, struct(alone, xxhash64(hub))) AS group_id")
+    members = lookup_join(family.shared.frame, choices.groupBy("set_id").agg(choice), ["set_id"])
+    whole = F.collect_list("member").alias("members")
+    tiled = similar_in_tiles(members.groupBy("set_id", "size", "group_id").agg(whole), threshold)
+    return rest.unionByName(spokes).unionByName(tiled)
 
 
 def contained_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
@@ -195,13 +193,18 @@ def _as_other(measured: Measured) -> Measured:
 
 def _bitmap() -> list[Column]:
     """Aggregates that set one of 256 bits for each member."""
-    slot = f"pmod(hash(member), {64 * len(_BITMAP)})"
+    slot = f"pmod(digest, {64 * len(_BITMAP)})"
     return [
         F.expr(f"bit_or(IF({slot} DIV 64 = {word}, shiftleft(1L, {slot} % 64), 0L)) AS {name}")
         for word, name in enumerate(_BITMAP)
     ]
 
 
+def _lowest_level(holders: str | int) -> str:
+    """SQL for the first of the 64 `rarity` levels of members with about so many holders."""
+    return f"int(log2({holders}) * 4) * 64"
+
+
 def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     """Post sets under their rarest members.
 
@@ -210,7 +213,7 @@ def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     Members are ordered by a bounded `rarity` level, so a set's cut-off comes from a histogram of
     its levels instead of a sort of its members.
     """
-    level = "int(log2(holders) * 4) * 64 + pmod(hash(member), 64)"
+    level = f"{_lowest_level('holders')} + pmod(digest, 64)"
     members = family.shared.frame.selectExpr("*", f"{level} AS rarity")
     histogram = members.groupBy("set_id", "size", "rarity").agg(F.expr("count(*) AS n"), *_bitmap())
     from_commonest = Window.partitionBy("set_id", "size").orderBy(F.desc("rarity"))
@@ -231,7 +234,7 @@ def _prefix_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     postings = described.where("rarity <= second_cut.rarity").selectExpr(
         *_SUMMARY,
         "holders",
-        "xxhash64(member) AS bucket",
+        "member AS bucket",
         "rarity <= first_cut.rarity AS seeks",
         "true AS offers",
     )
@@ -249,8 +252,7 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
         )
         for band in range(MINHASH_BANDS)
     )
-    members = family.shared.frame.withColumn("digest", F.xxhash64("member"))
-    signatures = members.groupBy("set_id", "size").agg(
+    signatures = family.shared.frame.groupBy("set_id", "size").agg(
         F.expr("count(*) AS shareable"), *_bitmap(), F.expr(f"array({bands}) AS bands")
     )
     viable = signatures.where(f"shareable >= {_share('size', overlap.of_second)}")
@@ -277,6 +279,16 @@ def _candidates(postings: Measured, overlap: _Overlap) -> DataFrame:
     return meetings.where(f"count + rest >= {overlap.required}").select(*_PAIR)
 
 
+def _spokes(family: SetFamily, crowds: DataFrame, hubs: DataFrame, overlap: _Overlap) -> DataFrame:
+    """Each set that is posted in `crowds` with those hubs of its buckets that are similar to it."""
+    hub = f"min_by(struct({', '.join(_OUTLINE)}), struct(preference, xxhash64(set_id))) AS hub"
+    best = lookup_join(crowds, hubs, ["set_id"]).groupBy("bucket").agg(F.expr(hub))
+    chosen = best.selectExpr("bucket", *(f"hub.{name} AS other_{name}" for name in _OUTLINE))
+    facing = lookup_join(crowds, chosen, ["bucket"])
+    candidates = facing.where(f"set_id != other_set_id AND {_within_bounds(overlap)}")
+    return checkpoint(_verify(family, candidates.select(*_PAIR).distinct(), overlap))
+
+
 def _within_bounds(overlap: _Overlap) -> str:
     """SQL for whether the sizes and bitmaps of two sets leave room for enough shared members."""
     only_first = " - ".join(f"bit_count({name} & ~other_{name})" for name in _BITMAP)
@@ -300,7 +312,7 @@ def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> Data
 
 
 def _estimate(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
-    sketch = F.theta_sketch_agg(F.xxhash64("member"), SKETCH_BITS).alias("sketch")
+    sketch = F.theta_sketch_agg("digest", SKETCH_BITS).alias("sketch")
     sketches = measure(family.shared.frame.groupBy("set_id").agg(sketch))
     firsts = lookup_join(candidates, sketches, ["set_id"])
     pairs = lookup_join(firsts, _as_other(sketches), ["other_set_id"])

@@ -43,3 +43,20 @@ def test_hubs_that_cannot_be_similar_are_not_verified(spark, monkeypatch):
     hubs = family.owners.selectExpr("set_id", "name AS preference")
     found = named_pairs(family, set_joins.similarity_links(family, HALF, hubs))
     assert set(found) == set(similar_pairs(sets)) and sum(verified) < 10
+
+
+def test_sets_from_one_vocabulary_are_linked_without_shuffling_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_joins, "CROWDED_BUCKET", 20)
+    rng = random.Random(2)
+    sets = [rng.sample(range(1500), 400) for _ in range(400)]
+    # Just similar and just not; then sets of rare members, one of which also has many common ones.
+    sets += [sets[0][:200], sets[1][:199], *(sets[n][n:] for n in range(2, 30))]
+    rare = list(range(2000, 2100))
+    sets += [rare, rare[:90], [*rare, *range(70)]]
+    family = family_of(spark, sets)
+    no_hubs = family.sets.selectExpr("set_id", "0 AS preference").where("false")
+    with costs_of(spark) as costs:
+        found = named_pairs(family, set_joins.similarity_links(family, HALF, no_hubs))
+    assert found == similar_pairs(sets)
+    # Ranking the members by rarity takes about one row for each of them.
+    assert costs.shuffled_rows < 1.25 * sum(map(len, sets))
