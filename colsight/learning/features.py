@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsight.functions.text import ALPHANUMERIC, fold, grams, shape, tokens
+from colsight.operators.joins import lookup_join
+from colsight.workspace import tasks_for
 
 # Traits are hashed into this many slots, which bounds the size of a model and of a column's traits.
 SLOTS = 2**14
 # A trait of every value of a column is listed this many times, rarer ones less often.
 _FULL_STRENGTH = 8
+# The traits of a column with more values than this are counted by several tasks.
+VALUES_PER_PIECE = 100_000
 
 
 def with_value_traits(values: DataFrame, with_grams: bool = True) -> DataFrame:
@@ -45,10 +49,12 @@ def with_name_traits(columns: DataFrame) -> DataFrame:
 def column_traits(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Describe each column by its values' traits, repeated by the root of their share."""
     filled = values.withColumn("cell_value", F.coalesce("cell_value", F.lit("")))
-    described = with_value_traits(filled, with_grams=False)
-    extra = "array('value', 'count ' || int(log10(freq)))"
-    each = described.selectExpr(*keys, f"explode(concat(traits, {extra})) AS trait")
-    slots = each.groupBy(*keys, _slot("trait")).count()
+    if (tasks := tasks_for(values)) > 1:
+        pieces = _in_pieces(filled, keys).repartition(tasks, *keys, "piece")
+        counted = _count_slots(pieces, [*keys, "piece"]).repartition(tasks, *keys)
+        slots = counted.groupBy(*keys, "slot").agg(F.expr("sum(count) AS count"))
+    else:
+        slots = _count_slots(filled, keys)
     columns = slots.groupBy(*keys).agg(
         F.expr("collect_list(struct(slot, count)) AS slots"), F.expr("max(count) AS most")
     )
@@ -57,5 +63,20 @@ def column_traits(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return columns.selectExpr(*keys, f"{traits} AS traits")
 
 
+def _count_slots(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    described = with_value_traits(values, with_grams=False)
+    extra = "array('value', 'count ' || int(log10(freq)))"
+    each = described.selectExpr(*keys, f"explode(concat(traits, {extra})) AS trait")
+    return each.groupBy(*keys, _slot("trait")).count()
+
+
+def _in_pieces(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `piece` of its column that each value falls in; most columns are one piece."""
+    sizes = values.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {VALUES_PER_PIECE}) AS pieces"))
+    sized = lookup_join(values, sizes.where("pieces > 1"), keys, "left")
+    piece = "pmod(xxhash64(cell_value), coalesce(pieces, 1)) AS piece"
+    return sized.select(*values.columns, F.expr(piece))
+
+
 def _slot(trait: str) -> Column:
     return F.expr(f"pmod(hash({trait}), {SLOTS}) AS slot")

@@ -46,3 +46,21 @@ def test_profiles_are_the_same_when_values_are_dealt_out(spark, portal):
     name = "semantic_profile_collection"
     with settings(spark, {TASK_BYTES: "10000"}):
         assert_matches_sql(JOBS[name](spark, portal).toArrow(), load_definitions()[name], portal)
+
+
+def test_traits_are_counted_in_small_tasks(spark, large_portal):
+    values = inputs.extracts(spark, large_portal).selectExpr(
+        *BY_NAME, "translate(cell_value, '0123456789', 'ABCDEFGHIJ') AS cell_value", "freq"
+    )
+    assert_small_tasks(spark, lambda: column_traits(values, BY_NAME))
+
+
+def test_traits_are_the_same_when_columns_are_cut_into_pieces(spark, portal, monkeypatch):
+    def traits() -> dict:
+        found = rows_of(column_traits(inputs.extracts(spark, portal), BY_NAME))
+        return {(dataset, name): sorted(traits) for dataset, name, traits in found}
+
+    whole = traits()
+    monkeypatch.setattr("colsight.learning.features.VALUES_PER_PIECE", 10)
+    with settings(spark, {TASK_BYTES: "10000"}):
+        assert traits() == whole
