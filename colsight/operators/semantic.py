@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from colsight.functions.routing import OTHER, ROUTES, Route, header_labels
 from colsight.operators.cells import BY_NAME
 from colsight.operators.classify import count_types
-from colsight.workspace import Measured
+from colsight.workspace import Measured, deal
 
 # A type labels a column when it holds more than this percentage of the matched cells.
 LABEL_PERCENT = 40
@@ -68,7 +68,8 @@ def semantic_profile(
 def values_by_type(classified: DataFrame) -> DataFrame:
     """Every value met for each type except OTHER, with its cells, columns and datasets."""
     matched = classified.where(F.col("semantic_type") != OTHER)
-    return matched.groupBy("semantic_type", "cell_value").agg(
+    dealt = deal(matched, "semantic_type", "cell_value", "dataset")
+    return dealt.groupBy("semantic_type", "cell_value").agg(
         F.expr("sum(freq) AS cells"),
         F.expr("count(*) AS column_count"),
         F.expr("count(DISTINCT dataset) AS dataset_count"),

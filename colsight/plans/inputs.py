@@ -14,7 +14,7 @@ from colsight.operators.evaluation import clean_labels
 from colsight.operators.joins import lookup_join
 from colsight.operators.lexicon import build_lexicon
 from colsight.sources.portal import load_table
-from colsight.workspace import Measured, spread
+from colsight.workspace import Measured, deal, spread
 
 
 def collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +48,7 @@ def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted columns with one row per value."""
-    return pool_values(extracts(spark, data_dir), BY_NAME)
+    return pool_values(deal(extracts(spark, data_dir), *BY_NAME, "cell_value"), BY_NAME)
 
 
 def term_lists(

@@ -115,6 +115,12 @@ def tasks_for(frame: DataFrame) -> int:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
 
 
+def deal(frame: DataFrame, *columns: str) -> DataFrame:
+    """Share out a large input over its `tasks_for`, ahead of a grouping by nearly unique keys."""
+    tasks = tasks_for(frame)
+    return frame.repartition(tasks, *map(sql_name, columns)) if tasks > 1 else frame
+
+
 @cache
 def _warn_if_local(folder: str) -> None:
     if folder.startswith("file:"):

@@ -64,3 +64,14 @@ def test_traits_are_the_same_when_columns_are_cut_into_pieces(spark, portal, mon
     monkeypatch.setattr("colsight.learning.features.VALUES_PER_PIECE", 10)
     with settings(spark, {TASK_BYTES: "10000"}):
         assert traits() == whole
+
+
+@pytest.mark.parametrize(
+    "classifying",
+    [
+        "values_by_semantic_type",
+        "classify_values",
+    ],
+)
+def test_values_are_classified_in_small_tasks(spark, large_portal, classifying):
+    assert_small_tasks(spark, lambda: JOBS[classifying](spark, large_portal))
