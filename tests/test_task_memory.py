@@ -72,6 +72,7 @@ def test_traits_are_the_same_when_columns_are_cut_into_pieces(spark, portal, mon
         "values_by_semantic_type",
         "classify_values",
         "dictionary_gaps",
+        "misplaced_values",
     ],
 )
 def test_values_are_classified_in_small_tasks(spark, large_portal, classifying):
