@@ -77,3 +77,8 @@ def test_traits_are_the_same_when_columns_are_cut_into_pieces(spark, portal, mon
 )
 def test_values_are_classified_in_small_tasks(spark, large_portal, classifying):
     assert_small_tasks(spark, lambda: JOBS[classifying](spark, large_portal))
+
+
+def test_term_lists_are_checked_in_small_tasks(spark, large_portal):
+    lists, values = inputs.term_lists(spark, large_portal), inputs.extracts(spark, large_portal)
+    assert_small_tasks(spark, lambda: list_status(lists, None, values))
