@@ -73,6 +73,7 @@ def test_traits_are_the_same_when_columns_are_cut_into_pieces(spark, portal, mon
         "classify_values",
         "dictionary_gaps",
         "misplaced_values",
+        "label_combinations",
     ],
 )
 def test_values_are_classified_in_small_tasks(spark, large_portal, classifying):
