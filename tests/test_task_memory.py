@@ -83,3 +83,14 @@ def test_values_are_classified_in_small_tasks(spark, large_portal, classifying):
 def test_term_lists_are_checked_in_small_tasks(spark, large_portal):
     lists, values = inputs.term_lists(spark, large_portal), inputs.extracts(spark, large_portal)
     assert_small_tasks(spark, lambda: list_status(lists, None, values))
+
+
+def test_stored_profiles_are_made_and_refreshed_in_small_tasks(spark, large_portal, lexicon):
+    def relabel() -> DataFrame:
+        values = inputs.extracts(spark, large_portal)
+        table = KeyedTable(spark, new_folder(spark, "profiles"), BY_NAME)
+        incremental.store_semantic_profiles(table, values, lexicon, "first")
+        incremental.refresh_semantic_profiles(table, values, lexicon, "second", ["CITY"])
+        return table.read()
+
+    assert_small_tasks(spark, relabel)
