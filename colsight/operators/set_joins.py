@@ -31,6 +31,8 @@ _SKETCH_DOUBT = 0.06
 
 # A member held by more sets than this is not used to pair them all when links are enough.
 CROWDED_BUCKET = 1000
+# A set with more members than this is summarised by several tasks.
+MEMBERS_PER_PIECE = 50_000
 
 _BITMAP = [f"bits{word}" for word in range(4)]
 _OUTLINE = ["set_id", "size", "shareable", *_BITMAP]
@@ -252,7 +254,7 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
         )
         for band in range(MINHASH_BANDS)
     )
-    signatures = family.shared.frame.groupBy("set_id", "size").agg(
+    signatures = _gathered(family.shared.frame).groupBy("set_id", "size").agg(
         F.expr("count(*) AS shareable"), *_bitmap(), F.expr(f"array({bands}) AS bands")
     )
     viable = signatures.where(f"shareable >= {_share('size', overlap.of_second)}")
@@ -263,6 +265,15 @@ def _minhash_postings(family: SetFamily, overlap: _Overlap) -> Measured:
     return measure(uncut.selectExpr(*_SUMMARY, "explode(bands) AS bucket", *roles))
 
 
+def _gathered(members: DataFrame) -> DataFrame:
+    """Bring the members of each set together, those of a very large set in several pieces.
+
+    Every task that sees a set sends on a partial summary of it, which outweighs a few members.
+    """
+    piece = F.expr(f"pmod(digest, ceil(size / {MEMBERS_PER_PIECE}))")
+    return members.repartition("set_id", piece)
+
+
 def _overlapping(family: SetFamily, postings: Measured, overlap: _Overlap) -> DataFrame:
     return _verify(family, _candidates(postings, overlap), overlap)
 
@@ -313,7 +324,9 @@ def _verify(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> Data
 
 def _estimate(family: SetFamily, candidates: DataFrame, overlap: _Overlap) -> DataFrame:
     sketch = F.theta_sketch_agg("digest", SKETCH_BITS).alias("sketch")
-    sketches = measure(family.shared.frame.groupBy("set_id").agg(sketch))
+    candidates = checkpoint(candidates)
+    members = _members_of(family, candidates.selectExpr("explode(array(set_id, other_set_id))"))
+    sketches = measure(_gathered(members).groupBy("set_id").agg(sketch))
     firsts = lookup_join(candidates, sketches, ["set_id"])
     pairs = lookup_join(firsts, _as_other(sketches), ["other_set_id"])
     common = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))

@@ -60,3 +60,16 @@ def test_sets_from_one_vocabulary_are_linked_without_shuffling_their_pairs(spark
     assert found == similar_pairs(sets)
     # Ranking the members by rarity takes about one row for each of them.
     assert costs.shuffled_rows < 1.25 * sum(map(len, sets))
+
+
+def test_a_set_is_not_summarised_anew_by_every_task(spark):
+    rng = random.Random(3)
+    sets = [rng.sample(range(5000), 40) for _ in range(1000)]
+    sets.append(sets[0][:39])
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_tasks):
+        family = family_of(spark, sets)
+    with costs_of(spark) as costs:
+        found = named_pairs(family, set_joins.probably_similar_sets(family, Fraction(7, 10)))
+    assert found == [(0, 1000, 39)]
+    assert costs.shuffled_bytes < 100 * sum(map(len, sets))
