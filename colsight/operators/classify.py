@@ -24,7 +24,11 @@ from colsight.functions.routing import (
 from colsight.operators import rules
 from colsight.operators.cells import pool_values
 from colsight.operators.detectors import DETECTORS
-from colsight.workspace import Measured, tasks_for
+from colsight.operators.joins import lookup_join
+from colsight.workspace import Measured, measure, row_size, task_size, tasks_for, tasks_for_size
+
+# Pieces of large columns are dealt out by hash, so a task needs many for its load to even out.
+PIECES_PER_TASK = 32
 
 
 def route_columns(frame: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
@@ -53,14 +57,11 @@ def classify_candidates(
     text and identifiers, the bulk of most collections. The other values hardly repeat, so a large
     input is first dealt out to tasks of a fixed size, and only then pooled.
     """
-    needed = F.col("route") < len(routes)
-    routed = _with_route(values, routes)
-    if (tasks := tasks_for(values)) > 1:
-        totals = _with_route(values.groupBy(*keys).agg(F.expr("sum(freq) AS freq")), routes)
-        routed = routed.where(needed).unionByName(totals.where(~needed), allowMissingColumns=True)
-        routed = routed.repartition(tasks, *keys, "cell_value")
-    else:
-        routed = routed.withColumn("cell_value", F.when(needed, F.col("cell_value")))
+    if tasks_for(values) > 1:
+        pooled = pool_values(_deal_columns(values, keys, routes), [*keys, "route", "_piece"])
+        return _classify_routed(pooled, lexicon, routes).drop("_piece")
+    kept = F.when(F.col("route") < len(routes), F.col("cell_value"))
+    routed = _with_route(values, routes).withColumn("cell_value", kept)
     return _classify_routed(pool_values(routed, [*keys, "route"]), lexicon, routes)
 
 
@@ -120,6 +121,31 @@ def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
 
 
+def _deal_columns(values: DataFrame, keys: Sequence[str], routes: Sequence[Route]) -> DataFrame:
+    """Route value counts and share them out by the measured size of the columns with candidates.
+
+    A column stays together, so that one task adds up its types, unless it is large: then it is
+    cut by value, with a `_piece` number for each part. A column without candidates becomes one row.
+    """
+    spark, values = values.sparkSession, values.select(*keys, "cell_value", "freq")
+    needed, column = F.col("route") < len(routes), F.xxhash64(*keys).alias("_column")
+    sums = values.groupBy(*keys).agg(
+        F.expr("sum(freq) AS freq"), F.expr(f"sum({row_size(values.schema)}) AS _size")
+    )
+    columns = measure(_with_route(sums, routes), load=F.sum(F.when(needed, F.col("_size"))))
+    pieces = F.ceil(F.col("_size") * PIECES_PER_TASK / task_size(spark))
+    large = columns.frame.where(needed & (pieces > 1))
+    cuts = large.groupBy(column).agg(F.max(pieces).alias("_pieces"))
+
+    routed = _with_route(values, routes).where(needed).select("*", column)
+    cut = lookup_join(routed, cuts, ["_column"], "left").selectExpr(
+        *values.columns, "route", "pmod(xxhash64(cell_value), coalesce(_pieces, 1)) AS _piece"
+    )
+    totals = columns.frame.where(~needed).drop("_size")
+    tasks = tasks_for_size(spark, columns.size + (columns.figures["load"] or 0))
+    return cut.unionByName(totals, allowMissingColumns=True).repartition(tasks, *keys, "_piece")
+
+
 def _classify_routed(routed: DataFrame, lexicon: Measured, routes: Sequence[Route]) -> DataFrame:
     lists = [[*candidates, OTHER] for candidates in candidate_lists(routes)]
     types = sorted({name for names in lists for name in names})

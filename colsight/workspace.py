@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TASK_BYTES_SETTING = "spark.colsight.fileBytesPerTask"
 # In Parquet this is some 400,000 value counts; each hash table over them is 15 times as large.
 DEFAULT_TASK_BYTES = 4 * 1024 * 1024
+# Where the rows themselves are measured, so many of their bytes count as one byte of a file.
+ROW_BYTES_PER_FILE_BYTE = 3
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +82,7 @@ def measure(frame: DataFrame, *, as_table: bool = False, **figures: Column) -> M
     observed = frame.observe(
         observation,
         F.expr("count(*) AS row_count"),
-        F.expr(f"coalesce(sum({_row_size(frame.schema)}), 0) AS byte_count"),
+        F.expr(f"coalesce(sum({row_size(frame.schema)}), 0) AS byte_count"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
     stored = save(observed) if as_table else checkpoint(observed)
@@ -106,28 +108,32 @@ def tasks_for(frame: DataFrame) -> int:
     a group per row. This goes by the size of the files that `frame` reads, and runs no job. It is
     1 if they are small or if there are none, and otherwise enough to use every core.
     """
-    spark = frame.sparkSession
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sources = [leaves.apply(number) for number in range(leaves.size())]
     files = [source for source in sources if source.nodeName() == "LogicalRelation"]
     size = sum(source.relation().sizeInBytes() for source in files)
-    tasks = -(-size // int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES))))
+    return tasks_for_size(frame.sparkSession, size * ROW_BYTES_PER_FILE_BYTE)
+
+
+def tasks_for_size(spark: SparkSession, size: int) -> int:
+    """Like `tasks_for`, from the sum of `row_size`, which no compression can make look small."""
+    tasks = -(-size // task_size(spark))
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
 
 
+def task_size(spark: SparkSession) -> int:
+    """The sum of `row_size` that one task should keep in memory."""
+    file_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return file_bytes * ROW_BYTES_PER_FILE_BYTE
+
+
 def deal(frame: DataFrame, *columns: str) -> DataFrame:
     """Share out a large input over its `tasks_for`, ahead of a grouping by nearly unique keys."""
     tasks = tasks_for(frame)
     return frame.repartition(tasks, *map(sql_name, columns)) if tasks > 1 else frame
 
 
-@cache
-def _warn_if_local(folder: str) -> None:
-    if folder.startswith("file:"):
-        logger.warning("%s works only if every machine mounts it at that path.", folder)
-
-
-def _row_size(schema: T.StructType) -> str:
+def row_size(schema: T.StructType) -> str:
     """SQL for a row's approximate size in memory: a slot per field plus variable-length data."""
     parts = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
@@ -137,3 +143,9 @@ def _row_size(schema: T.StructType) -> str:
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             parts.append(f"2L * coalesce(octet_length(to_json({name})), 0)")
     return " + ".join(parts)
+
+
+@cache
+def _warn_if_local(folder: str) -> None:
+    if folder.startswith("file:"):
+        logger.warning("%s works only if every machine mounts it at that path.", folder)

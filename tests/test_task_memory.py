@@ -17,7 +17,7 @@ from colsight.sinks.keyed_table import KeyedTable
 from colsight.workspace import new_folder
 from tests.costs import costs_of
 from tests.portal import build_portal
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, rows_of, settings
 
 TASK_BYTES = "spark.colsight.fileBytesPerTask"
 
@@ -29,6 +29,14 @@ def large_portal(tmp_path_factory) -> str:
     return build_portal(tmp_path_factory.mktemp("large"), {"column_values": rows})
 
 
+@pytest.fixture(scope="module")
+def packed_portal(tmp_path_factory) -> str:
+    """A data folder with 300 more columns of the same 500 values, which take almost no space."""
+    cities = [(f"d{n // 500}", "city", str(10_000 + n % 500), 1) for n in range(150_000)]
+    notes = [("d0", "notes", str(n**3), 1) for n in range(15_000)]
+    return build_portal(tmp_path_factory.mktemp("packed"), {"column_values": cities + notes})
+
+
 def assert_small_tasks(spark, job: Callable[[], DataFrame]) -> None:
     """With one shuffle partition, as if the input had outgrown the session's settings."""
     with settings(spark, {"spark.sql.shuffle.partitions": "1", TASK_BYTES: "100000"}):
@@ -95,3 +103,16 @@ def test_stored_profiles_are_made_and_refreshed_in_small_tasks(spark, large_port
         return table.read()
 
     assert_small_tasks(spark, relabel)
+
+
+def test_gaps_of_well_compressed_values_are_found_in_small_tasks(spark, packed_portal):
+    assert_small_tasks(spark, lambda: JOBS["dictionary_gaps"](spark, packed_portal))
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_gaps_are_the_same_when_columns_are_cut_into_pieces(spark, tmp_path, joins):
+    repeated = [("d", "zip", f"none {n % 700}", n % 7) for n in range(2000)]
+    folder = build_portal(tmp_path, {"column_values": [("d", "zip", "10001", 1), *repeated]})
+    name = "dictionary_gaps"
+    with settings(spark, {TASK_BYTES: "10000", **joins}):
+        assert_matches_sql(JOBS[name](spark, folder).toArrow(), load_definitions()[name], folder)
