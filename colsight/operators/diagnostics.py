@@ -22,7 +22,7 @@ from colsight.operators.detectors import CATCH_ALL_RULES
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
 from colsight.operators.semantic import LABEL_PERCENT, exceeds_percent, predict_labels
-from colsight.workspace import Measured, checkpoint, measure
+from colsight.workspace import Measured, checkpoint, measure, row_size, tasks_for_size
 
 GAPS_PER_TYPE = 50
 MIN_COMBINATION_SUPPORT = Fraction(2, 1000)
@@ -49,13 +49,18 @@ def values_of_sibling_types(classified: DataFrame, lexicon: Measured) -> DataFra
 
     `likely_column` is the first column of the dataset with that type as a label. Outside its own
     column a match has to be telling, so a lone token, mere initials and a keyword inside a word do
-    not count.
+    not count. Matching keeps a group per value, so many values are dealt out to tasks of a fixed
+    size first.
     """
-    classified = checkpoint(classified)
-    counts = predict_labels(semantic_counts(classified, BY_NAME), BY_NAME)
+    is_missed = F.col("semantic_type") == OTHER
+    stored = measure(classified, load=F.sum(F.when(is_missed, F.expr(row_size(classified.schema)))))
+    counts = predict_labels(semantic_counts(stored.frame, BY_NAME), BY_NAME)
     labels = measure(counts.where("is_label").select(*BY_NAME, "semantic_type"))
-    missed = classified.where(f"semantic_type = '{OTHER}'").drop("priority", "semantic_type")
-    matches = match_all_types(lookup_join(missed, labels, BY_NAME, "semi"), lexicon)
+    missed = stored.frame.where(is_missed).drop("priority", "semantic_type")
+    labelled = lookup_join(missed, labels, BY_NAME, "semi")
+    if (tasks := tasks_for_size(classified.sparkSession, stored.figures["load"] or 0)) > 1:
+        labelled = labelled.repartition(tasks, *BY_NAME, "cell_value")
+    matches = match_all_types(labelled, lexicon)
     telling = matches.where(~F.col("matched_by").isin("INITIALS", *CATCH_ALL_RULES))
     for name, pattern in KEYWORD_AS_WORD.items():
         by_keyword = F.expr(f"semantic_type = '{name}' AND matched_by != 'TERM'")

@@ -116,3 +116,16 @@ def test_gaps_are_the_same_when_columns_are_cut_into_pieces(spark, tmp_path, joi
     name = "dictionary_gaps"
     with settings(spark, {TASK_BYTES: "10000", **joins}):
         assert_matches_sql(JOBS[name](spark, folder).toArrow(), load_definitions()[name], folder)
+
+
+def test_many_misplaced_values_are_matched_in_small_tasks(spark, tmp_path):
+    homes = [("d", "zip", "10001", 1), ("d", "boro", "K", 1)]
+    strays = [("d", "boro", f"{10_000 + n // 2}-000{n % 2}", 1) for n in range(150_000)]
+    folder = build_portal(tmp_path, {"column_values": homes + strays})
+    assert_small_tasks(spark, lambda: JOBS["misplaced_values"](spark, folder))
+
+
+def test_misplaced_values_are_the_same_when_dealt_out(spark, portal):
+    name = "misplaced_values"
+    with settings(spark, {TASK_BYTES: "5000"}):
+        assert_matches_sql(JOBS[name](spark, portal).toArrow(), load_definitions()[name], portal)
