@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from colsight.learning.features import column_traits
 from colsight.operators.cells import BY_NAME
+from colsight.operators.classify import classify_candidates
 from colsight.operators.evaluation import upper_keys
 from colsight.operators.semantic import semantic_profile
 from colsight.operators.term_lists import list_status
@@ -129,3 +130,8 @@ def test_misplaced_values_are_the_same_when_dealt_out(spark, portal):
     name = "misplaced_values"
     with settings(spark, {TASK_BYTES: "5000"}):
         assert_matches_sql(JOBS[name](spark, portal).toArrow(), load_definitions()[name], portal)
+
+
+def test_term_lists_for_well_compressed_values_are_checked_in_small_tasks(spark, packed_portal):
+    lists, values = inputs.term_lists(spark, packed_portal), inputs.extracts(spark, packed_portal)
+    assert_small_tasks(spark, lambda: list_status(lists, None, values))
