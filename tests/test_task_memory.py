@@ -135,3 +135,7 @@ def test_misplaced_values_are_the_same_when_dealt_out(spark, portal):
 def test_term_lists_for_well_compressed_values_are_checked_in_small_tasks(spark, packed_portal):
     lists, values = inputs.term_lists(spark, packed_portal), inputs.extracts(spark, packed_portal)
     assert_small_tasks(spark, lambda: list_status(lists, None, values))
+
+
+def test_labels_of_well_compressed_values_are_combined_in_small_tasks(spark, packed_portal):
+    assert_small_tasks(spark, lambda: JOBS["label_combinations"](spark, packed_portal))
