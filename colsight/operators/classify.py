@@ -142,7 +142,8 @@ def _deal_columns(values: DataFrame, keys: Sequence[str], routes: Sequence[Route
         *values.columns, "route", "pmod(xxhash64(cell_value), coalesce(_pieces, 1)) AS _piece"
     )
     totals = columns.frame.where(~needed).drop("_size")
-    tasks = tasks_for_size(spark, columns.size + (columns.figures["load"] or 0))
+    load = columns.size + (columns.figures["load"] or 0)
+    tasks = max(tasks_for_size(spark, load), spark.sparkContext.defaultParallelism)
     return cut.unionByName(totals, allowMissingColumns=True).repartition(tasks, *keys, "_piece")
 
 

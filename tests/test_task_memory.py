@@ -139,3 +139,21 @@ def test_term_lists_for_well_compressed_values_are_checked_in_small_tasks(spark,
 
 def test_labels_of_well_compressed_values_are_combined_in_small_tasks(spark, packed_portal):
     assert_small_tasks(spark, lambda: JOBS["label_combinations"](spark, packed_portal))
+
+
+def test_well_compressed_values_are_relabelled_in_small_tasks(spark, packed_portal, lexicon):
+    def relabel() -> DataFrame:
+        values = inputs.extracts(spark, packed_portal)
+        table = KeyedTable(spark, new_folder(spark, "profiles"), BY_NAME)
+        incremental.store_semantic_profiles(table, values, lexicon, "first")
+        incremental.refresh_semantic_profiles(table, values, lexicon, "second", ["CITY"])
+        return table.read()
+
+    assert_small_tasks(spark, relabel)
+
+
+def test_a_few_columns_of_a_large_input_still_use_every_core(spark, packed_portal, lexicon):
+    values = inputs.extracts(spark, packed_portal).where("dataset IN ('d1', 'd2')")
+    with settings(spark, {TASK_BYTES: "100000"}):
+        tasks = classify_candidates(values, BY_NAME, lexicon).rdd.getNumPartitions()
+    assert tasks == spark.sparkContext.defaultParallelism
