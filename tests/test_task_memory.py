@@ -157,3 +157,7 @@ def test_a_few_columns_of_a_large_input_still_use_every_core(spark, packed_porta
     with settings(spark, {TASK_BYTES: "100000"}):
         tasks = classify_candidates(values, BY_NAME, lexicon).rdd.getNumPartitions()
     assert tasks == spark.sparkContext.defaultParallelism
+
+
+def test_well_compressed_values_are_profiled_in_small_tasks(spark, packed_portal):
+    assert_small_tasks(spark, lambda: JOBS["semantic_profile_collection"](spark, packed_portal))
