@@ -24,7 +24,7 @@ from colsight.functions.routing import (
 from colsight.operators import rules
 from colsight.operators.cells import pool_values
 from colsight.operators.detectors import DETECTORS
-from colsight.operators.joins import lookup_join
+from colsight.operators.joins import fits_broadcast, lookup_join
 from colsight.workspace import Measured, measure, row_size, task_size, tasks_for, tasks_for_size
 
 # Pieces of large columns are dealt out by hash, so a task needs many for its load to even out.
@@ -60,8 +60,7 @@ def classify_candidates(
     if tasks_for(values) > 1:
         pooled = pool_values(_deal_columns(values, keys, routes), [*keys, "route", "_piece"])
         return _classify_routed(pooled, lexicon, routes).drop("_piece")
-    kept = F.when(F.col("route") < len(routes), F.col("cell_value"))
-    routed = _with_route(values, routes).withColumn("cell_value", kept)
+    routed = _route_values(values, routes)
     return _classify_routed(pool_values(routed, [*keys, "route"]), lexicon, routes)
 
 
@@ -73,7 +72,13 @@ def semantic_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_types(
     values: DataFrame, keys: Sequence[str], lexicon: Measured, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
-    """The `semantic_counts` of value counts, in which a value may come more than once."""
+    """The `semantic_counts` of value counts, in which a value may come more than once.
+
+    The sums are the same whether or not repeats are pooled. So with a broadcast lexicon a large
+    input is classified as it is read, and only the sums of each column are kept and shuffled.
+    """
+    if tasks_for(values) > 1 and fits_broadcast(lexicon):
+        return semantic_counts(_classify_in_place(values, keys, lexicon, routes), keys)
     return semantic_counts(classify_candidates(values, keys, lexicon, routes), keys)
 
 
@@ -121,6 +126,11 @@ def _with_route(frame: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return named.selectExpr(*frame.columns, f"{route_number('upper_name', routes)} AS route")
 
 
+def _route_values(values: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    kept = F.when(F.col("route") < len(routes), F.col("cell_value"))
+    return _with_route(values, routes).withColumn("cell_value", kept)
+
+
 def _deal_columns(values: DataFrame, keys: Sequence[str], routes: Sequence[Route]) -> DataFrame:
     """Route value counts and share them out by the measured size of the columns with candidates.
 
@@ -148,11 +158,30 @@ def _deal_columns(values: DataFrame, keys: Sequence[str], routes: Sequence[Route
 
 
 def _classify_routed(routed: DataFrame, lexicon: Measured, routes: Sequence[Route]) -> DataFrame:
+    lists, types, candidates = _trials(routes)
+    found = rules.found_keys(routed, types, lexicon, candidates)
+    return _first_match(rules.holding_rules(found, types), lists)
+
+
+def _classify_in_place(
+    values: DataFrame, keys: Sequence[str], lexicon: Measured, routes: Sequence[Route]
+) -> DataFrame:
+    """The type and `freq` of every row, repeated or not, without its value."""
+    lists, types, candidates = _trials(routes)
+    routed = _route_values(values.select(*keys, "cell_value", "freq"), routes)
+    numbered = routed.withColumn("_number", F.monotonically_increasing_id())
+    found = rules.found_keys(numbered, types, lexicon, candidates).drop("cell_value")
+    return _first_match(rules.fold_rules(found, "_number"), lists)
+
+
+def _trials(routes: Sequence[Route]) -> tuple[list[list[str]], list[str], str]:
+    """Each route's types with OTHER last, the types of all routes, and SQL for those of a row."""
     lists = [[*candidates, OTHER] for candidates in candidate_lists(routes)]
     types = sorted({name for names in lists for name in names})
-    candidates = f"{sql_list(map(rules.type_numbers, lists))}[route]"
-    tried = rules.holding_rules(rules.found_keys(routed, types, lexicon, candidates), types)
+    return lists, types, f"{sql_list(map(rules.type_numbers, lists))}[route]"
+
 
+def _first_match(tried: DataFrame, lists: Sequence[Sequence[str]]) -> DataFrame:
     masks = sql_list(sql_list(map(rules.type_mask, names)) for names in lists)
     places = range(max(map(len, lists)))
     matches = " ".join(f"WHEN holding & get(masks, {n}) != 0 THEN {n}" for n in places)

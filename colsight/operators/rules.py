@@ -11,13 +11,17 @@ In a plan, types and rules go by number, and a rule's number is also its bit.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colsight.functions.literals import sql_array, sql_list
 from colsight.functions.text import tokens
 from colsight.operators.detectors import DETECTORS, Rule
 from colsight.operators.lexicon import keep_found, probe_inputs
+from colsight.tasks import Batches
 from colsight.workspace import Measured
 
 _TYPES = list(DETECTORS)
@@ -81,6 +85,41 @@ def holding_rules(found: DataFrame, types: Sequence[str]) -> DataFrame:
     return found.groupBy(*value).agg(F.expr(f"{holding} AS holding"))
 
 
+def fold_rules(found: DataFrame, number: str) -> DataFrame:
+    """Like `holding_rules`, without a shuffle and with one batch in memory, not a group per value.
+
+    Each partition of `found` has to be in the order in which its keys were made, as a broadcast
+    lexicon leaves it. `number` names a column that rises from value to value; it is dropped.
+    """
+    folded = [number, "rule", "key_count"]
+    value = [name for name in found.columns if name not in (*folded, "i")]
+    needs_all = np.array([rule.probe.needs_all for _, rule in _RULES])
+
+    def fold(batch: pa.RecordBatch) -> pa.RecordBatch:
+        numbers, rule, key_count = (batch[name].to_numpy() for name in folded)
+        is_first = np.r_[True, np.diff(numbers) != 0]
+        starts = np.flatnonzero(is_first | np.r_[True, np.diff(rule) != 0])
+        needed = np.where(needs_all[rule[starts]], key_count[starts], 1)
+        bits = (np.diff(starts, append=len(batch)) >= needed).astype(np.int64) << rule[starts]
+        holding = np.bitwise_or.reduceat(bits, np.flatnonzero(is_first[starts]))
+        return batch.select(value).filter(is_first).append_column("holding", pa.array(holding))
+
+    def fold_all(batches: Batches) -> Batches:
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*unfinished, batch])
+            numbers = rows[number].to_numpy()
+            if (np.diff(numbers) < 0).any():
+                raise ValueError("The found keys were reordered; use holding_rules.")
+            if last := np.searchsorted(numbers, numbers[-1]):
+                yield fold(rows.slice(0, last))
+            unfinished = [rows.slice(last)]
+        yield from map(fold, unfinished)
+
+    schema = StructType([found.schema[name] for name in value]).add("holding", "long")
+    return found.select(*value, *folded).mapInArrow(fold_all, schema)
+
+
 def _rules_of(types: Sequence[str]) -> dict[int, Rule]:
     return {number: rule for number, (name, rule) in enumerate(_RULES) if name in types}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from colsight.functions.hashing import uniform_draw
 from colsight.functions.routing import OTHER
-from colsight.operators.classify import count_types, route_columns
+from colsight.operators.classify import classify_candidates, route_columns, semantic_counts
 from colsight.operators.inference import as_doubles
 from colsight.operators.joins import lookup_join
 from colsight.operators.ranking import top_k
@@ -106,7 +106,8 @@ def sample_records(records: DataFrame, size: int = SAMPLE_ROWS, seed: int = 0) -
 def semantic_shares(cells: DataFrame, keys: Sequence[str], lexicon: Measured) -> DataFrame:
     """The share of each column's upper-cased cells that goes to each candidate type and OTHER."""
     values = cells.selectExpr(*keys, "upper(cell_value) AS cell_value", "1 AS freq")
-    columns = count_types(values, keys, lexicon).groupBy(*keys).agg(
+    # Raw cells repeat far more than value counts, so it pays to pool them before matching.
+    columns = semantic_counts(classify_candidates(values, keys, lexicon), keys).groupBy(*keys).agg(
         F.expr("sum(cells) AS sampled_rows"),
         F.expr("map_from_entries(collect_list(struct(semantic_type, cells))) AS found"),
     )
