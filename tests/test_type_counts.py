@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from colsight.operators import rules
 from colsight.operators.cells import BY_NAME
 from colsight.operators.classify import classify_candidates, count_types, semantic_counts
+from colsight.operators.term_lists import list_status
 from colsight.plans import inputs
 from colsight.plans.definitions import load_definitions
 from colsight.plans.registry import JOBS
@@ -57,3 +58,9 @@ def test_labels_are_combined_without_holding_the_values(spark, large_portal):
     name = "label_combinations"
     rows = rows_counted_in_place(spark, lambda: JOBS[name](spark, large_portal))
     assert sorted(rows) == sorted(run_sql(load_definitions()[name], large_portal)[1])
+
+
+def test_term_lists_are_checked_without_holding_the_values(spark, large_portal):
+    lists, values = inputs.term_lists(spark, large_portal), inputs.extracts(spark, large_portal)
+    rows = rows_counted_in_place(spark, lambda: list_status(lists, None, values))
+    assert_rows(list_status(lists, None, values), rows)
