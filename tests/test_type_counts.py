@@ -64,3 +64,9 @@ def test_term_lists_are_checked_without_holding_the_values(spark, large_portal):
     lists, values = inputs.term_lists(spark, large_portal), inputs.extracts(spark, large_portal)
     rows = rows_counted_in_place(spark, lambda: list_status(lists, None, values))
     assert_rows(list_status(lists, None, values), rows)
+
+
+def test_columns_are_profiled_without_holding_the_values(spark, large_portal):
+    name = "semantic_profile_collection"
+    rows = rows_counted_in_place(spark, lambda: JOBS[name](spark, large_portal))
+    assert sorted(rows) == sorted(run_sql(load_definitions()[name], large_portal)[1])
